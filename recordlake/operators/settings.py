@@ -1,0 +1,8 @@
+"""What operators need to know about the cluster."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many tasks a shuffle is spread over, and so how far it pays to split a hot key."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
