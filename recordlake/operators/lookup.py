@@ -9,13 +9,19 @@ from recordlake.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 10_000
-_HOT_KEY_SAMPLE = 0.01
+HOT_KEY_SAMPLE = 0.01
+_NARROW_ROW_BYTES = 64
 
 
-def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure the table. Materialise it first if it is costly to compute."""
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return size <= (BROADCAST_BYTES if limit is None else limit)
+    return size <= BROADCAST_BYTES
+
+
+def count_fits_broadcast(rows: int) -> bool:
+    """:func:`fits_broadcast` for a table of a few numbers to a row, whose rows are counted already."""
+    return rows * _NARROW_ROW_BYTES <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), keys, how)
 
-    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).groupBy(F.struct(*keys).alias("_hot")).count()
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.struct(*keys).alias("_hot")).count()
     hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
     is_hot = F.struct(*keys) == F.col("_hot")
     hot_part = rows.join(hot, is_hot, "semi").join(F.broadcast(table.join(hot, is_hot, "semi")), keys, how)

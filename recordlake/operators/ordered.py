@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.sampling import draw
-from recordlake.operators.settings import shuffle_partitions
+from recordlake.settings import shuffle_partitions
 from recordlake.sources.scratch import materialize
 
 # Ranges are not made smaller than this on average.

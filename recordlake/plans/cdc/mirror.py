@@ -7,7 +7,7 @@ from recordlake.functions.dates import utc_date
 from recordlake.plans.cdc.events import DELETE, LOG_POS, set_unsound_aside, sound
 from recordlake.plans.etl.current import current_of_partitions
 from recordlake.plans.etl.standardise import stamp_partition, standardise
-from recordlake.schema import KEY, LAYER_COLUMNS
+from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_TYPES
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import Table
 
@@ -16,7 +16,8 @@ APPLIED = "last_log_pos"
 
 def mirror_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
     """The mirror. A deleted customer leaves a hidden mark, so that an older event cannot bring it back."""
-    return KeyedTable(spark, name, location, [KEY], [APPLIED], [*LAYER_COLUMNS, APPLIED], visible="NOT deleted")
+    types = {**LAYER_TYPES, APPLIED: "bigint", "deleted": "boolean"}
+    return KeyedTable(spark, name, location, types, [KEY], [APPLIED], hidden=["deleted"], visible="NOT deleted")
 
 
 def as_mirror_rows(events: DataFrame) -> DataFrame:

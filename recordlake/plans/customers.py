@@ -1,6 +1,6 @@
 """What a customer is now, according to its update history. Most jobs start here."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +24,23 @@ def current_rows(history: DataFrame) -> DataFrame:
     return latest_per_key(keyed(history), [KEY], VERSION_ORDER)
 
 
-def current_with_updates(history: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
+def current_with_updates(history: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Those columns of every customer's latest row beside its number of ``updates``, in one shuffle."""
     return (
-        history.where(F.isnotnull(key))
-        .groupBy(key)
+        keyed(history)
+        .groupBy(KEY)
         .agg(latest(columns, VERSION_ORDER).alias("current"), F.count("*").alias("updates"))
-        .select(key, "current.*", "updates")
+        .select(KEY, "current.*", "updates")
     )
 
 
+def newest_values(history: DataFrame, values: Mapping[str, Column], *more: Column) -> DataFrame:
+    """For every customer, each value from the latest row in which it is not null, and ``more`` aggregates."""
+    version = F.struct(*VERSION_ORDER)
+    newest = (F.max_by(name, F.when(F.isnotnull(name), version)).alias(name) for name in values)
+    return keyed(history).withColumns(dict(values)).groupBy(KEY).agg(*newest, *more)
+
+
 def country() -> Column:
     """The country as a report label."""
     return label("nm_pais_cliente")

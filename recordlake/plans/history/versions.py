@@ -10,7 +10,7 @@ from recordlake.functions.phones import valid_phone
 from recordlake.functions.text import code, names_where
 from recordlake.operators.latest import latest_per_key
 from recordlake.operators.ordered import with_previous
-from recordlake.plans.customers import VERSION_ORDER, income, keyed, person_type
+from recordlake.plans.customers import VERSION_ORDER, income, keyed, newest_values, person_type
 from recordlake.plans.etl.standardise import standardise
 from recordlake.schema import (
     ATTRIBUTES,
@@ -102,13 +102,5 @@ def last_good_values(history: DataFrame, run_date: date) -> DataFrame:
         "tp_pessoa": person_type(),
         "vl_renda": income(),
     }
-    version = F.struct(*VERSION_ORDER)
-    return (
-        keyed(history)
-        .withColumns(good)
-        .groupBy(KEY)
-        .agg(
-            *(F.max_by(name, F.when(F.isnotnull(name), version)).alias(name) for name in good),
-            ((F.count(PHONE) > 0) & F.max_by(F.isnull(PHONE), version)).alias("phone_recovered"),
-        )
-    )
+    recovered = (F.count(PHONE) > 0) & F.max_by(F.isnull(PHONE), F.struct(*VERSION_ORDER))
+    return newest_values(history, good, recovered.alias("phone_recovered"))

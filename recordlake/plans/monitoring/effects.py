@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from recordlake.functions.dates import day_stamp
 from recordlake.functions.phones import is_phone
 from recordlake.operators.latest import latest
-from recordlake.operators.settings import shuffle_partitions
 from recordlake.plans.customers import VERSION_ORDER, keyed
 from recordlake.schema import KEY, LOADED, PARTITION, RECORD, SOURCE_ATTRIBUTES, SOURCE_PHONE, UPDATED
+from recordlake.settings import shuffle_partitions
 
 _EFFECTS = ("new", "changed", "unchanged", "outdated")
 

@@ -50,8 +50,8 @@ def hot_customers(history: DataFrame, share: float = HOT_SHARE) -> DataFrame:
         .select(KEY, (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("updates"), F.expr(f"approx_top_k_accumulate({KEY}, {_COUNTERS}) AS sketch"))
+        .groupBy(F.lit("all groups"))
         .agg(F.sum("updates").alias("updates"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS}) AS sketch"))
-        .where("updates > 0")
         .selectExpr("updates", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
         .selectExpr(f"item AS {KEY}", "count AS estimated_updates", "count / updates AS estimated_share")
         .where(F.col("estimated_share") >= share)

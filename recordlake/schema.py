@@ -1,5 +1,7 @@
 """The columns of the customer register, from the source files to the Silver layer."""
 
+from collections.abc import Mapping
+
 KEY = "cod_cliente"
 UPDATED = "dt_atualizacao"
 BORN = "dt_nascimento_cliente"
@@ -28,7 +30,7 @@ SOURCE_TYPES = {
 PERSON_TYPES = ("PF", "PJ")
 
 
-def ddl(types: dict[str, str]) -> str:
+def ddl(types: Mapping[str, str]) -> str:
     """A schema string for Spark's readers."""
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
@@ -44,13 +46,15 @@ SOURCE_ATTRIBUTES = [name for name in SOURCE_COLUMNS if name not in (KEY, UPDATE
 TEXT_FIELDS = [*SOURCE_COLUMNS, PHONE, PARTITION]
 
 CUSTOMER_COLUMNS = _lake_names(SOURCE_COLUMNS)
+CUSTOMER_TYPES = dict(zip(CUSTOMER_COLUMNS, SOURCE_TYPES.values()))
 ATTRIBUTES = _lake_names(SOURCE_ATTRIBUTES)
-LAYER_COLUMNS = [*CUSTOMER_COLUMNS, PARTITION]
+LAYER_TYPES = {**CUSTOMER_TYPES, PARTITION: "string"}
+LAYER_COLUMNS = list(LAYER_TYPES)
 
 _IMAGE_TYPES = {name: data_type for name, data_type in SOURCE_TYPES.items() if name != KEY}
 
 SOURCE_SCHEMA = ddl(SOURCE_TYPES)
-LAYER_SCHEMA = ddl(dict(zip(LAYER_COLUMNS, [*SOURCE_TYPES.values(), "string"])))
+LAYER_SCHEMA = ddl(LAYER_TYPES)
 HISTORY_SCHEMA = ddl({RECORD: "bigint", **SOURCE_TYPES, LOADED: "date"})
 TEXT_RECORD_SCHEMA = ddl({RECORD: "bigint", **dict.fromkeys(TEXT_FIELDS, "string")})
 CHANGE_SCHEMA = ddl(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.csv_fields import split_fields
 from recordlake.operators.lookup import broadcast_if_small
-from recordlake.schema import SOURCE_SCHEMA, TEXT_FIELDS
+from recordlake.schema import BORN, SOURCE_SCHEMA, TEXT_FIELDS, UPDATED
 from recordlake.sources.scratch import materialize
 
 POSITION = "position"
@@ -38,7 +38,7 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
     )
-    return records.withColumn(POSITION, position)
+    return _with_real_dates(records.withColumn(POSITION, position))
 
 
 def stream_typed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_typed(spark: SparkSession, path: str, files_per_batch: int | None = N
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     with _required(path):
         records = reader.csv(path)
-    return records.withColumn("file_name", _base_name(_source_path(F.col("_metadata.file_path"))))
+    return _with_real_dates(records.withColumn("file_name", _base_name(_source_path(F.col("_metadata.file_path")))))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +75,11 @@ def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS
     return records.selectExpr("ordinal", "file_name", "record_no", *named)
 
 
+def _with_real_dates(records: DataFrame) -> DataFrame:
+    """Spark's reader also takes the year 0 and signed years, which Python and most databases cannot hold."""
+    return records.withColumns({name: F.expr(f"if(year({name}) BETWEEN 1 AND 9999, {name}, NULL)") for name in (BORN, UPDATED)})
+
+
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
     with _required(path):
         lines = spark.read.text(path, recursiveFileLookup=True)

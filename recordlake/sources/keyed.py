@@ -1,10 +1,11 @@
 """A table with one row for each key, kept up to date without rewriting it for every small batch."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.operators.latest import latest_per_key
+from recordlake.schema import ddl
 from recordlake.sources import files
 from recordlake.sources.tables import SnapshotTable
 
@@ -15,9 +16,9 @@ _SPARE_FILES = 1_000
 class KeyedTable:
     """For every key, the row that is greatest in ``order`` among all that were ever written.
 
-    Since the greatest row wins, writing rows again or out of order is harmless. ``name`` is a view
-    on the table ``<name>_versions``; it shows ``columns`` of the winning rows that meet ``visible``.
-    A row that fails ``visible``, such as the mark of a deletion, still keeps older rows from winning.
+    Since the greatest row wins, writing rows again or out of order is harmless. ``name`` is a view on
+    the table ``<name>_versions``. It shows the winning rows that meet ``visible``, without the ``hidden``
+    columns. A row that is not visible, such as the mark of a deletion, still keeps older rows from winning.
     """
 
     def __init__(
@@ -25,15 +26,23 @@ class KeyedTable:
         spark: SparkSession,
         name: str,
         location: str,
+        types: Mapping[str, str],
         keys: Sequence[str],
         order: Sequence[str],
-        columns: Sequence[str],
+        hidden: Sequence[str] = (),
         visible: str = "true",
     ):
         self.spark = spark
         self.name = name
         self.versions = SnapshotTable(spark, f"{name}_versions", location)
-        self._keys, self._order, self._columns, self._visible = keys, order, columns, visible
+        self._types, self._keys, self._order = types, keys, order
+        self._hidden, self._visible = hidden, visible
+
+    def create(self) -> None:
+        """Create the table and its view, both empty, unless they exist."""
+        if not self.spark.catalog.tableExists(self.name):
+            self.versions.create(ddl(self._types))
+            self._show(self.versions.name)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -42,12 +51,13 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Rewrite the table with the rows applied. It switches from all old to all new in one step."""
-        if self.versions.exists():
-            rows = self.versions.read().unionByName(rows)
-        self.versions.replace(self._winners(rows))
+        self.versions.create(ddl(self._types))
+        self.versions.replace(self._winners(self.versions.read().unionByName(rows)))
         self._show(self.versions.name)
         merged = self._usage()
-        self.spark.sql(f"ALTER TABLE {self.versions.name} SET TBLPROPERTIES (files = {merged.files}, size = {merged.size})")
+        self.spark.sql(
+            f"ALTER TABLE {self.versions.name} SET TBLPROPERTIES (files = {merged.files}, size = {merged.size})"
+        )
 
     def upsert(self, rows: DataFrame) -> None:
         """Apply the rows at a cost that, over time, follows their number and not the table's size.
@@ -66,7 +76,7 @@ class KeyedTable:
         return latest_per_key(rows, self._keys, self._order)
 
     def _show(self, winners: str) -> None:
-        columns = ", ".join(self._columns)
+        columns = ", ".join(name for name in self._types if name not in self._hidden)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {winners} WHERE {self._visible}")
 
     def _usage(self) -> files.Usage:

@@ -5,9 +5,8 @@ A table has one writer at a time. It is created from the first rows written to i
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
@@ -15,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.schema import PARTITION
+from recordlake.settings import session_settings
 from recordlake.sources import files
 
 log = logging.getLogger(__name__)
 
 Layout = Callable[[DataFrame], DataFrame]
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_THREADS = 8
 
@@ -125,7 +124,7 @@ class PartitionedTable(Table):
         """The partition values that the catalog lists, as text."""
         return [_folder_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
 
-    def add_partition(self, value: str) -> None:
+    def add_partition(self, value: str | None) -> None:
         """Register one partition unless the catalog has it."""
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {self._spec(value)}")
 
@@ -147,7 +146,8 @@ class PartitionedTable(Table):
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in and leave all others alone."""
-        with _dynamic_overwrite(rows.sparkSession):
+        # An insert ignores the writer option of this name and would empty the whole table.
+        with session_settings(rows.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             self._aligned(rows).write.insertInto(self.name, overwrite=True)
 
     def clear_partition(self, value: str | None) -> None:
@@ -214,14 +214,3 @@ class PartitionedTable(Table):
 def _folder_value(folder: str) -> str | None:
     value = unquote(folder.partition("=")[2])
     return None if value == _NULL_PARTITION else value
-
-
-@contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
-    """An insert ignores the writer option of this name and would empty the whole table; the setting works."""
-    before = spark.conf.get(_OVERWRITE_MODE)
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, before)

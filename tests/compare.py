@@ -1,6 +1,7 @@
 """Comparing a DataFrame with what DuckDB makes of the same Parquet tables."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -32,7 +33,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on Spark."""
-    return sorted((tuple(row) for row in (frame.select(*columns) if columns else frame).collect()), key=_order)
+    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Tuples sorted with nulls first and NaN last."""
+    return sorted(rows, key=_order)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -41,7 +47,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [column.cast("int64") if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_order)
+    return in_order(zip(*(column.to_pylist() for column in columns)))
 
 
 def _order(row: tuple) -> list[tuple]:
