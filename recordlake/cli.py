@@ -55,11 +55,11 @@ def _place(spark: SparkSession, argument: str) -> tuple[SparkSession, str, str |
     return spark, name, location or None
 
 
-def _target(spark: SparkSession, args: Arguments, suffix: str = "") -> tuple[SparkSession, str, str]:
+def _target(spark: SparkSession, args: Arguments) -> tuple[SparkSession, str, str]:
     _, name, location = _place(spark, args.target)
     if not location:
         raise SystemExit("--target needs a location: NAME=LOCATION")
-    return spark, name + suffix, location.rstrip("/") + suffix
+    return spark, name, location
 
 
 def _layer(spark: SparkSession, argument: str) -> PartitionedTable:
@@ -172,7 +172,7 @@ def _stream_silver(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-quality", *_FEED, "target", "quarantine", "date")
 def _stream_quality(spark: SparkSession, args: Arguments) -> None:
     """Keep the audit's totals current on arriving records."""
-    tables = SnapshotTable(*_target(spark, args)), Table(*_target(spark, args, "_keys")), Table(*_place(spark, args.quarantine))
+    tables = SnapshotTable(*_target(spark, args)), Table(*_place(spark, args.quarantine))
     quality.monitor_quality(spark, _feed(args), *tables, args.date).awaitTermination()
 
 

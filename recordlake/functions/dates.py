@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 365.25
 
-# ISO 8601 calendar and week dates from year 1, written with all of their hyphens or with none.
-_CALENDAR_DATE = r"\A(?!0000)([0-9]{4})(-?)([0-9]{2})\2([0-9]{2})\z"
-_WEEK_DATE = r"\A(?!0000)([0-9]{4})(-?)W([0-9]{2})(?:\2([1-7]))?\z"
+# ISO 8601 calendar and week dates, written with all of their hyphens or with none. They lie in the
+# years 1 to 9999, and the last of those ends on the Friday of its week 52.
+_CALENDAR_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
+_WEEK_DATE = r"\A(?!0000|9999-?W52-?[67])[0-9]{4}(-?)W(?!00)[0-9]{2}(?:\1[1-7])?\z"
+
+
+def parse_calendar_date(text: Column) -> Column:
+    """The date that text of the form ``YYYY-MM-DD`` names, or null."""
+    return F.when(text.rlike(_CALENDAR_DATE), text.try_cast("date"))
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -17,17 +24,21 @@ def parse_iso_date(text: Column) -> Column:
 
     A cast would not do: it takes ``2025`` and ``2025-3-7`` but not ``20250307`` or ``2025-W10-5``.
     """
-    calendar_date = F.regexp_replace(text, _CALENDAR_DATE, "$1-$3-$4").try_cast("date")
-    return F.when(text.rlike(_CALENDAR_DATE), calendar_date).when(text.rlike(_WEEK_DATE), _week_date(text))
+    return (
+        parse_calendar_date(text)
+        .when(text.rlike(_COMPACT_DATE), F.regexp_replace(text, _COMPACT_DATE, "$1-$2-$3").try_cast("date"))
+        .when(text.rlike(_WEEK_DATE), _week_date(text))
+    )
 
 
 def _week_date(text: Column) -> Column:
-    year, week, weekday = (F.regexp_extract(text, _WEEK_DATE, group).try_cast("int") for group in (1, 3, 4))
-    one = F.lit(1)
-    # The first week of a year is the one that holds 4 January.
-    first_monday = F.trunc(F.make_date(year, one, F.lit(4)), "week")
-    day = F.date_add(first_monday, week * 7 + F.ifnull(weekday, one) - 8)
-    return F.when((F.weekofyear(day) == week) & (F.year(day) <= 9999), day)
+    # A week without a day means its Monday.
+    compact = F.concat(F.replace(text, F.lit("-")), F.lit("1"))
+    year, week, weekday = (part.try_cast("int") for part in (text.substr(1, 4), compact.substr(6, 2), compact.substr(8, 1)))
+    # The first week of a year holds 4 January, and the last one 28 December.
+    first_monday = F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week")
+    weeks = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))
+    return F.when(week <= weeks, F.date_add(first_monday, week * 7 + weekday - 8))
 
 
 def day_stamp(day: Column | str) -> Column:

@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNSIGNED = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-INTEGER = r"\A[+-]?[0-9]++\z"
-DECIMAL = rf"\A[+-]?{_UNSIGNED}\z"
-_DECIMAL_OR_INFINITY = rf"\A[+-]?(?:{_UNSIGNED}|(?i:inf|infinity))\z"
-_DIGIT_SEPARATOR = r"(?<=[0-9])_(?=[0-9])"
+def _unsigned(digits: str) -> str:
+    return rf"(?:{digits}(?:\.(?:{digits})?)?|\.{digits})(?:[eE][+-]?{digits})?"
+
+
+_DIGITS = "[0-9]++"
+_GROUPED_DIGITS = "[0-9]++(?:_[0-9]++)*+"
+
+INTEGER = rf"\A[+-]?{_DIGITS}\z"
+DECIMAL = rf"\A[+-]?{_unsigned(_DIGITS)}\z"
+_NUMBER = rf"\A[+-]?(?:{_unsigned(_GROUPED_DIGITS)}|(?i:inf|infinity))\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -17,8 +22,7 @@ def parse_number(text: Column) -> Column:
     Decimals, exponents, ``2_500`` and ``inf`` are numbers. ``nan``, ``7d`` and ``0x1p4`` are not,
     although a cast would take them.
     """
-    plain = F.regexp_replace(text, _DIGIT_SEPARATOR, "")
-    return F.when(plain.rlike(_DECIMAL_OR_INFINITY), plain.try_cast("double"))
+    return F.when(text.rlike(_NUMBER), F.replace(text, F.lit("_")).try_cast("double"))
 
 
 def finite_amount(amount: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # The 29 characters that Unicode-aware stripping removes; the last of them is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The same characters for a regular expression, which would try a list of them one by one.
+_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 
 UNKNOWN = "UNKNOWN"
 
@@ -34,7 +36,7 @@ def label(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """The stripped text with every inner run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, _WHITE_SPACE_RUN, " "))
 
 
 def comparable(text: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Neighbours and running totals along an order, for keys too large for one task.
 
 A plain window sorts all rows of a key in one task. Here a sample of the rows serves as cut points,
-which fall mostly into the large keys, and the window runs over the ranges between them. There are
-at most a few cut points for each shuffle partition, so the table of ranges is safe to broadcast.
+which fall mostly into the large keys, and the window runs over the ranges between them. The number
+of cut points has a fixed bound, so they are safe to broadcast.
 
 ``order`` must tell the rows of a key apart. The input is read more than once: materialise it first
 if it is costly to compute.
@@ -19,89 +19,90 @@ from recordlake.sources.scratch import materialize
 
 # Ranges are not made smaller than this on average.
 RANGE_ROWS = 20_000
-_RANGES_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 16
+# Rows for fewer ranges than this are little enough for one task.
+_FEWEST_RANGES = 10
+_MOST_RANGES = 100_000
 
-_HELPERS = ("_key", "_at", "_range_key", "_low", "_high")
 
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``previous``, the ``value`` of the key's row before this one, or null."""
+    return _with_neighbour(rows, keys, order, "previous", F.lag(value), keep="_copy = 0")
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str = "previous") -> DataFrame:
-    """Add ``value`` of the key's row before this one, or null."""
-    return _with_neighbour(rows, keys, order, name, F.lag(value), "_low")
 
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``next``, the ``value`` of the key's row after this one, or null."""
+    return _with_neighbour(rows, keys, order, "next", F.lead(value), keep="_copy = _is_cut")
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str = "next") -> DataFrame:
-    """Add ``value`` of the key's row after this one, or null."""
-    return _with_neighbour(rows, keys, order, name, F.lead(value), "_high")
 
-
-def _with_neighbour(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, shift: Column, spare_end: str) -> DataFrame:
-    """A cut row lies in the ranges on both its sides: in one it has its neighbour, in the other it is one."""
-    placed = _placed(rows, keys, order)
-    ranges = _ranges(placed)
-    if ranges is None:
+def _with_neighbour(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, shift: Column, keep: str
+) -> DataFrame:
+    """A cut row ends its range and is copied to the next: in one it has its neighbour, in the other it is one."""
+    ranged = _in_ranges(rows, keys, order)
+    if ranged is None:
         return rows.withColumn(name, shift.over(Window.partitionBy(*keys).orderBy(*order)))
     return (
-        _in_ranges(placed, ranges, "_at >= _low")
-        .withColumn(name, shift.over(Window.partitionBy("_key", "_low").orderBy("_at")))
-        .where(f"NOT (_at <=> {spare_end})")
-        .drop(*_HELPERS)
+        ranged.withColumn("_copy", F.explode(F.expr("sequence(0, _is_cut)")))
+        .withColumn("_range", F.col("_range") + F.col("_copy"))
+        # Left to the window, the shuffle would carry the value beside the columns that it is made of.
+        .repartition(*keys, "_range")
+        .withColumn(name, shift.over(Window.partitionBy(*keys, "_range").orderBy(*order)))
+        .where(keep)
+        .select(*rows.columns, name)
     )
 
 
-def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
     """Add ``running_<amount>``, the key's sum up to and including the row, and ``total_<amount>``."""
-    placed = _placed(rows, keys, order)
-    ranges = _ranges(placed)
-    if ranges is None:
-        return rows.withColumns(_sums(amounts, Window.partitionBy(*keys), order))
+    ranged = _in_ranges(rows, keys, order)
+    if ranged is None:
+        return rows.withColumns(_sums(amounts, keys, order))
 
-    ranged = _in_ranges(placed, ranges, "_at > _low")
     # What the other ranges of its key add to the sums of a range.
+    place = F.struct(*keys, "_range")
+    others = (f"{kind}_{amount} - {amount}" for amount in amounts for kind in ("running", "total"))
+    sums = _sums(amounts, [*keys, "_range"], order)
     carried = (
-        ranged.where(F.isnotnull("_range_key"))
-        .groupBy("_key", "_low")
+        ranged.where("_key_is_cut")
+        .groupBy(*keys, "_range")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns(_sums(amounts, Window.partitionBy("_key"), ["_low"]))
-        .selectExpr(
-            "struct(_key, _low) AS _range",
-            *(f"{kind}_{amount} - {amount} AS _{kind}_{amount}" for amount in amounts for kind in ("running", "total")),
-        )
+        .withColumns(_sums(amounts, keys, ["_range"]))
+        .select(place.alias("_place"), *(F.expr(added).alias(f"_{name}") for name, added in zip(sums, others)))
     )
-    sums = _sums(amounts, Window.partitionBy("_key", "_low"), ["_at"])
     return (
         ranged.withColumns(sums)
-        .join(F.broadcast(carried), F.expr("struct(_key, _low) = _range"), "left")
+        .join(F.broadcast(carried), place == F.col("_place"), "left")
         .selectExpr(*rows.columns, *(f"{name} + ifnull(_{name}, 0) AS {name}" for name in sums))
     )
 
 
-def _sums(amounts: Sequence[str], group: Window, order: Sequence[str]) -> Mapping[str, Column]:
-    up_to_here = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = up_to_here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frames = {"running": up_to_here, "total": whole}
+def _sums(amounts: Sequence[str], keys: Sequence[str], order: Sequence[str]) -> Mapping[str, Column]:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "running": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
     return {f"{kind}_{amount}": F.sum(amount).over(frame) for amount in amounts for kind, frame in frames.items()}
 
 
-def _placed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.withColumns({"_key": F.struct(*keys), "_at": F.struct(*order)})
-
-
-def _ranges(placed: DataFrame) -> DataFrame | None:
-    """The ranges of the keys that are cut, open at the outer ends; none if all rows fit in one."""
-    total = placed.count()
-    wanted = min(total // RANGE_ROWS, shuffle_partitions(placed) * _RANGES_PER_PARTITION)
-    if not wanted:
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The rows with their ``_range``, which counts the key's cut points below them; none if they need no cutting."""
+    total = rows.count()
+    wanted = min(total // RANGE_ROWS, shuffle_partitions(rows) * _RANGES_PER_PARTITION, _MOST_RANGES)
+    if wanted < _FEWEST_RANGES:
         return None
-    cuts = placed.select("_key", "_at").where(draw(0, "_key", "_at") < wanted / total).limit(2 * wanted)
-    along = Window.partitionBy("_key").orderBy("_at")
-    return materialize(
-        cuts.withColumns({"_before": F.lag("_at").over(along), "_last": F.isnull(F.lead("_at").over(along))})
-        .selectExpr("_key AS _range_key", "_last", "stack(2, _before, _at, _at, NULL) AS (_low, _high)")
-        .where("_high IS NOT NULL OR _last")
-        .drop("_last")
+    most = 2 * wanted
+    placed = rows.withColumns({"_key": F.struct(*keys), "_at": F.struct(*order), "_range": F.lit(0)})
+    drawn = placed.where(draw(0, "_key", "_at") < wanted / total).limit(most)
+    cuts = materialize(drawn.groupBy("_key").agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+
+    # A binary search with one projection for each step. A loop function would copy the cuts for every row.
+    ranged = placed.join(F.broadcast(cuts), "_key", "left")
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        ranged = ranged.withColumn("_range", F.expr(f"_range + if(get(_cuts, _range + {step - 1}) < _at, {step}, 0)"))
+    return ranged.selectExpr(
+        *rows.columns, "_range", "int(get(_cuts, _range) <=> _at) AS _is_cut", "_cuts IS NOT NULL AS _key_is_cut"
     )
-
-
-def _in_ranges(placed: DataFrame, ranges: DataFrame, above_low: str) -> DataFrame:
-    inside = f"_key = _range_key AND (_low IS NULL OR {above_low}) AND (_high IS NULL OR _at <= _high)"
-    return placed.join(F.broadcast(ranges), F.expr(inside), "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.dates import day_stamp, parse_iso_date
 from recordlake.functions.numbers import parse_number
 from recordlake.functions.phones import is_phone
-from recordlake.functions.text import names_where, strip_to_empty
+from recordlake.functions.text import names_where, strip
 from recordlake.schema import BORN, PARTITION, PERSON_TYPES, PHONE, SOURCE_PHONE, TEXT_FIELDS, UPDATED
 
 # The fields that every record must have, in the order in which they are reported.
@@ -53,13 +53,14 @@ def prepare(records: DataFrame) -> DataFrame:
         records = records.withColumn(PHONE, F.col(SOURCE_PHONE))
         types[PHONE] = types[SOURCE_PHONE]
 
-    def text(name: str) -> Column | str:
-        if name not in types:
-            return F.lit(None).cast("string")
-        return name if types[name] == "string" else F.col(name).cast("string")
+    def text(name: str) -> Column:
+        if types.get(name) == "string":
+            return strip(name)
+        return (F.col(name) if name in types else F.lit(None)).cast("string")
 
-    stripped = {name: strip_to_empty(text(name)) for name in TEXT_FIELDS}
-    stripped["phone"] = strip_to_empty(F.ifnull(text(PHONE), text(SOURCE_PHONE)))
+    empty = F.lit("")
+    stripped = {name: F.coalesce(text(name), empty) for name in TEXT_FIELDS}
+    stripped["phone"] = F.coalesce(text(PHONE), text(SOURCE_PHONE), empty)
     typed, parsed = {}, {}
     for name, field, data_type, parse in (
         ("birth_date", BORN, "date", parse_iso_date),

@@ -15,10 +15,12 @@ from recordlake.sources.scratch import materialize
 SAMPLES = 10
 SAMPLE_VALUES = ["phone", "nm_cliente", "tp_pessoa", UPDATED, BORN, "vl_renda", PARTITION]
 
+_SCOUTS_PER_SAMPLE = 100
+
 
 def verdict_counts() -> list[Column]:
     """Aggregates: ``total_rows``, ``valid_rows`` and ``failed_rows``."""
-    counts = ("count(*) AS total_rows", "count_if(is_valid) AS valid_rows", "count_if(NOT is_valid) AS failed_rows")
+    counts = ("count(is_valid) AS total_rows", "count_if(is_valid) AS valid_rows", "count_if(NOT is_valid) AS failed_rows")
     return [F.expr(count) for count in counts]
 
 
@@ -82,9 +84,16 @@ def failing(judged: DataFrame) -> DataFrame:
 
 
 def first_failures(judged: DataFrame, place: Sequence[str], limit: int = SAMPLES) -> DataFrame:
-    """The failing records that come first by ``place``, with the values that were checked."""
+    """The failing records that come first by ``place``, which is never null, with the values that were checked.
+
+    Any few failures tell how far in the first ones can lie at most, so the records beyond need no judging.
+    """
+    met = sorted(row[0] for row in failing(judged).select(place[0]).take(limit * _SCOUTS_PER_SAMPLE))
+    if len(met) >= limit:
+        judged = judged.where(F.col(place[0]) <= met[limit - 1])
     columns = list(dict.fromkeys([*place, "missing_fields", "failed_rules", *SAMPLE_VALUES]))
-    return failing(judged).select(columns).orderBy(columns).limit(limit).withColumn("tp_pessoa", F.upper("tp_pessoa"))
+    first = failing(judged).select(columns).orderBy(columns).limit(limit)
+    return first.withColumn("tp_pessoa", F.upper("tp_pessoa"))
 
 
 def with_ordinals(samples: DataFrame, records: DataFrame) -> DataFrame:

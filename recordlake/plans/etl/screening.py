@@ -3,19 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlake.functions.dates import parse_calendar_date
 from recordlake.functions.numbers import DECIMAL, INTEGER
 from recordlake.functions.text import names_where
 from recordlake.operators.filters import where_computed
 from recordlake.schema import SOURCE_COLUMNS, SOURCE_TYPES
 from recordlake.sources.csv_files import read_lines
 
-# How a value of each type must be written.
-_NOTATION = {
-    "bigint": INTEGER,
-    "int": INTEGER,
-    "double": DECIMAL,
-    "date": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-}
+# How a number of each type must be written.
+_NOTATION = {"bigint": INTEGER, "int": INTEGER, "double": DECIMAL}
 
 PLACE = ["file_name", "record_no"]
 FAULTS = ["line", "field_count", "wrong_width", "missing_key", "bad_fields"]
@@ -26,13 +22,12 @@ def screen(lines: DataFrame) -> DataFrame:
     fields, empty = F.col("fields"), F.lit("")
     texts = {name: F.nullif(F.get(fields, index), empty) for index, name in enumerate(SOURCE_COLUMNS)}
     typed = lines.withColumns({name: _typed(texts[name], data_type) for name, data_type in SOURCE_TYPES.items()})
-    damaged = {
-        name: texts[name].isNotNull() & F.isnull(name) for name, data_type in SOURCE_TYPES.items() if data_type in _NOTATION
-    }
+    parsed = [name for name, data_type in SOURCE_TYPES.items() if data_type != "string"]
+    damaged = {name: texts[name].isNotNull() & F.isnull(name) for name in parsed}
     return typed.withColumns(
         {
             "field_count": F.size(fields),
-            "wrong_width": F.size(fields) != F.size("header"),
+            "wrong_width": F.size(fields) != F.col("header_width"),
             "missing_key": F.get(fields, 0) == empty,
             "bad_fields": names_where(damaged),
         }
@@ -50,6 +45,8 @@ def screen_files(spark: SparkSession, input_path: str, clean_path: str, quaranti
 
 
 def _typed(text: Column, data_type: str) -> Column:
-    if data_type not in _NOTATION:
+    if data_type == "string":
         return text
+    if data_type == "date":
+        return parse_calendar_date(text)
     return F.when(text.rlike(_NOTATION[data_type]), text.try_cast(data_type))

@@ -5,6 +5,7 @@ customers have shown each combination. Fields that usually change together are t
 and a hot customer cannot make its own habits the norm.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,24 +33,28 @@ _JUMP, _LEAP = 3, 20
 def _changes() -> Column:
     """What differs from ``previous``. Case, padding and a value that one side lacks are no change."""
 
-    def both(clean, name: str) -> tuple[Column, Column]:
+    def both(clean: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
         return clean(F.col(name)), clean(F.col(f"previous.{name}"))
 
-    def differs(name: str, clean=comparable) -> Column:
+    def rewritten(name: str) -> Column:
+        return F.col(name) != F.col(f"previous.{name}")
+
+    def differs(name: str, clean: Callable[[Column], Column] = comparable) -> Column:
+        # Most values are repeated to the letter and need no cleaning.
         now, before = both(clean, name)
-        return now != before
+        return rewritten(name) & (now != before)
 
     ratio = F.try_divide(*both(finite_amount, "vl_renda"))
     factor = F.exp(F.abs(F.log(ratio)))
     return names_where(
         {
-            "name": F.levenshtein(*both(comparable, "nm_cliente"), _TYPO_EDITS) < 0,
+            "name": rewritten("nm_cliente") & (F.levenshtein(*both(comparable, "nm_cliente"), _TYPO_EDITS) < 0),
             "country": differs("nm_pais_cliente"),
             "city": differs("nm_cidade_cliente"),
             "street": differs("nm_rua_cliente"),
-            "house": differs("num_casa_cliente", F.abs),
+            "house": rewritten("num_casa_cliente"),
             "phone": differs(SOURCE_PHONE, reformat_phone),
-            "birth_date": differs(BORN, F.unix_date),
+            "birth_date": rewritten(BORN),
             "person_type": differs("tp_pessoa", code),
             "income_jump": (factor >= _JUMP) & (factor < _LEAP),
             "income_leap": factor >= _LEAP,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.text import squeeze, without_accents
+from recordlake.operators.filters import where_computed
 
 
 def standard_spellings(rows: DataFrame, column: str) -> DataFrame:
@@ -12,17 +13,11 @@ def standard_spellings(rows: DataFrame, column: str) -> DataFrame:
     The rows are counted first, so the accent folding and the window only see distinct spellings.
     """
     spellings = rows.groupBy(F.col(column).alias("spelling")).agg(F.count("*").alias("row_count"))
+    filled = where_computed(spellings.withColumn("name", squeeze("spelling")), F.col("name") != "")
     same_name = Window.partitionBy("name")
-    return (
-        spellings.withColumn("squeezed", squeeze("spelling"))
-        .withColumn("name", F.when(F.col("squeezed") != "", F.upper(without_accents(F.col("squeezed")))))
-        .select(
-            "spelling",
-            F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).over(same_name).alias("standard_spelling"),
-            "row_count",
-            F.sum("row_count").over(same_name).alias("name_rows"),
-            "name",
-        )
-        .where(F.isnotnull("name"))
-        .drop("name")
+    return filled.withColumn("name", F.upper(without_accents(F.col("name")))).select(
+        "spelling",
+        F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).over(same_name).alias("standard_spelling"),
+        "row_count",
+        F.sum("row_count").over(same_name).alias("name_rows"),
     )

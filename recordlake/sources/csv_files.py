@@ -21,6 +21,7 @@ POSITION = "position"
 # With line breaks inside fields, Spark's reader needs a width; fields beyond it are not read.
 MULTILINE_WIDTH = 96
 
+_PART = r"/part-[0-9]{5}[^/]*\z"
 _DIALECT = {"escape": '"', "recursiveFileLookup": True}
 _TYPED = {**_DIALECT, "header": True, "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": False}
 
@@ -32,12 +33,8 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
     """
     with _required(path):
         records = spark.read.options(**_TYPED).schema(SOURCE_SCHEMA).csv(path)
-    position = F.struct(
-        _source_path(F.col("_metadata.file_path")).alias("source"),
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("line"),
-    )
+    path_order = _path_order(F.col("_metadata.file_path"))
+    position = F.struct(path_order, "_metadata.file_block_start", F.monotonically_increasing_id())
     return _with_real_dates(records.withColumn(POSITION, position))
 
 
@@ -48,12 +45,12 @@ def stream_typed(spark: SparkSession, path: str, files_per_batch: int | None = N
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     with _required(path):
         records = reader.csv(path)
-    return _with_real_dates(records.withColumn("file_name", _base_name(_source_path(F.col("_metadata.file_path")))))
+    return _with_real_dates(records.withColumn("file_name", _file_name(F.col("_metadata.file_path"))))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every record as its ``line`` and ``fields``, with its file's ``header``; numbered like :func:`read_text`."""
-    return _numbered(_scan_lines(spark, path))
+    """Every record as its ``line`` and ``fields``, with its file's ``header_width``; numbered as text records are."""
+    return _numbered(_scan_lines(spark, path), F.size("header").alias("header_width"))
 
 
 def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
@@ -65,13 +62,16 @@ def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS
     """
     scan = _scan_multiline(spark, path) if multiline else _scan_lines(spark, path).drop("line")
 
-    def value(name: Column) -> Column:
+    def index_of(name: Column) -> Column:
         # Where a header names a field twice, the later one counts.
-        from_end = F.array_position(F.reverse("header"), name)
-        return F.when(from_end > 0, F.ifnull(F.get("fields", (F.size("header") - from_end).cast("int")), F.lit("")))
+        from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
+        return (F.size("header") - from_end).cast("int")
 
-    records = _numbered(scan).withColumn("values", F.transform(F.lit(list(names)), value))
-    named = (f"values[{index}] AS `{name}`" for index, name in enumerate(names))
+    records = _numbered(scan, F.transform(F.lit(list(names)), index_of).alias("indexes"))
+    named = (
+        f"if(indexes[{number}] IS NULL, NULL, ifnull(get(fields, indexes[{number}]), '')) AS `{name}`"
+        for number, name in enumerate(names)
+    )
     return records.selectExpr("ordinal", "file_name", "record_no", *named)
 
 
@@ -98,8 +98,8 @@ def _place() -> list[Column | str]:
     return ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_row")]
 
 
-def _numbered(scan: DataFrame) -> DataFrame:
-    """Drop the headers and number the records without shuffling them.
+def _numbered(scan: DataFrame, from_header: Column) -> DataFrame:
+    """Drop the headers and number the records without shuffling them. Each gets ``from_header`` of its ``header``.
 
     Row ids run without gaps through a split, so a record's number is its id plus an offset of the
     split. Only the table of splits, one row for each, is sorted. The scan is materialised because
@@ -109,7 +109,7 @@ def _numbered(scan: DataFrame) -> DataFrame:
     split = ["file_path", "file_block_start"]
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     in_source = Window.partitionBy("source").orderBy(*split)
-    overall = Window.orderBy("source", *split)
+    overall = Window.orderBy(_path_order(F.col("file_path")), "file_block_start")
     first_record = F.col("first_row") + F.col("headers")
 
     def offset(window: Window) -> Column:
@@ -128,8 +128,8 @@ def _numbered(scan: DataFrame) -> DataFrame:
         .withColumn("records", F.col("lines") - F.col("headers"))
         .select(
             *split,
-            "header",
-            _base_name("source").alias("file_name"),
+            from_header,
+            _file_name(F.col("file_path")).alias("file_name"),
             first_record.alias("_first_record"),
             offset(in_source).alias("_file_offset"),
             offset(overall).alias("_offset"),
@@ -145,13 +145,21 @@ def _numbered(scan: DataFrame) -> DataFrame:
 
 
 def _source_path(file_path: Column) -> Column:
-    """The readable path of the file, or of the folder that it is a part of."""
-    whole = F.regexp_replace(file_path, r"/part-[0-9]{5}[^/]*\z", "")
-    return F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
+    """The path of the file, or of the folder that it is a part of."""
+    return F.when(file_path.contains("/part-"), F.regexp_replace(file_path, _PART, "")).otherwise(file_path)
+
+
+def _file_name(file_path: Column) -> Column:
+    return _readable(F.substring_index(_source_path(file_path), "/", -1))
+
+
+def _path_order(file_path: Column) -> Column:
+    """Sorts name by name, so that a folder of parts takes the place that a file of its name would."""
+    return F.replace(_readable(file_path), F.lit("/"), F.lit("\x01"))
 
 
-def _base_name(path: Column | str) -> Column:
-    return F.substring_index(path, "/", -1)
+def _readable(path: Column) -> Column:
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 @contextmanager

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordlake.operators.lookup import lookup
 from recordlake.plans.audit.gate import judge_keeping_raw, rejects
 from recordlake.plans.audit.records import RULES
 from recordlake.plans.audit.totals import failure_counts, verdict_counts
@@ -19,59 +18,38 @@ from recordlake.streaming.feed import Feed
 
 BATCH = "batch"
 
+_VERDICTS = ["is_valid", "missing_fields", "failed_rules", *(f"{rule}_ok" for rule in RULES)]
+
 
 def monitor_quality(
-    spark: SparkSession,
-    feed: Feed,
-    totals: SnapshotTable,
-    sightings: Table,
-    quarantine: Table,
-    run_date: date,
+    spark: SparkSession, feed: Feed, totals: SnapshotTable, quarantine: Table, run_date: date
 ) -> StreamingQuery:
     """Keep the audit's totals in one row and append every failing record to the quarantine.
 
-    ``sightings`` notes the batch in which a key came for the first and for the second time, which is all
-    that it takes to count duplicates across batches. The totals are stored last, with their batch number.
+    Keys are counted in Spark's state, so a batch costs the same however many came before it.
+    The totals are stored last, with their batch number, which tells a repeated batch from a new one.
     """
-    verdicts = ["is_valid", "missing_fields", "failed_rules", *(f"{rule}_ok" for rule in RULES)]
-    judged = judge_keeping_raw(feed.read(spark, TEXT_RECORD_SCHEMA), run_date).select(KEY, "raw", *verdicts)
-    counts = [*verdict_counts(), *failure_counts("invalid_")]
-    names = [*judged.agg(*counts).columns, "duplicate_keys", BATCH]
+    judged = judge_keeping_raw(feed.read(spark, TEXT_RECORD_SCHEMA), run_date)
+    # Each key comes out once, in the batch that brings it for the second time. Wrapping it in an array
+    # puts a shuffle between the two states, which Spark cannot hold in one task.
+    repeated = judged.groupBy(KEY).count().where("count > 1")
+    duplicates = repeated.select(F.array(KEY).alias("duplicate")).dropDuplicates()
+    findings = judged.select("raw", *_VERDICTS).unionByName(duplicates, allowMissingColumns=True)
+    counts = [*verdict_counts(), *failure_counts("invalid_"), F.count("duplicate").alias("duplicate_keys")]
+    names = [*findings.agg(*counts).columns, BATCH]
 
     def store(figures: Mapping[str, int]) -> None:
         row = [figures.get(name, 0) for name in names]
         totals.replace(small_frame(spark, [row], ddl(dict.fromkeys(names, "bigint"))).coalesce(1))
 
-    def update(records: DataFrame, number: int) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         before = totals.read().first()
         if before[BATCH] == number:
             return
-        append_once(rejects(records), quarantine, RECORD)
-        added = records.agg(*counts).first().asDict() | {"duplicate_keys": _note_sightings(records, sightings, number)}
+        append_once(rejects(batch), quarantine, RECORD)
+        added = batch.agg(*counts).first().asDict()
         store({name: before[name] + count for name, count in added.items()} | {BATCH: number})
 
-    sightings.create(f"{KEY} string, seen int, {BATCH} bigint")
     if not totals.exists():
         store({BATCH: -1})
-    return feed.for_each_batch(judged, update)
-
-
-def _note_sightings(records: DataFrame, sightings: Table, number: int) -> int:
-    """Store the keys that this batch brings for the first or second time, and return how many became duplicates."""
-    keys = records.select(KEY)
-    # What a failed attempt at this batch left behind is ignored now and does no harm later.
-    earlier = lookup(sightings.read().where(F.col(BATCH) < number), keys.distinct(), [KEY], "semi").select(KEY, "seen")
-    news = (
-        keys.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(KEY)
-        .agg(F.expr("ifnull(max(seen), 0) AS before"), F.count_if(F.isnull("seen")).alias("now"))
-        .where("before < 2")
-        .selectExpr(KEY, "int(least(before + now, 2)) AS seen", f"{number}L AS {BATCH}")
-        .persist()
-    )
-    try:
-        duplicates = news.where("seen = 2").count()
-        sightings.append(news)
-        return duplicates
-    finally:
-        news.unpersist()
+    return feed.for_each_batch(findings, update, "update")

@@ -31,6 +31,11 @@ def test_strip_removes_what_python_removes(apply):
     assert apply(text.strip, values) == [value.strip() for value in values]
 
 
+def test_squeeze_knows_the_same_white_space(apply):
+    values = [f"a{chr(point) * 2}b" for point in range(0x3100)]
+    assert apply(text.squeeze, values) == [" ".join(value.split()) for value in values]
+
+
 def test_comparable_squeezes_and_upper_cases(apply):
     values = VALUES["nm_cliente"]
     assert apply(text.comparable, values) == [" ".join((value or "").split()).upper() or None for value in values]
@@ -54,6 +59,7 @@ def test_dates_parse_as_in_python(apply):
 
     weeks = [f"{year}-W{week:02}-{day}" for year in range(2014, 2028) for week in (0, 1, 52, 53, 54) for day in (0, 1, 7, 8)]
     values = [*DATE_TEXTS, *weeks, None, "", "   ", "not-a-date", "2024", "2024-5-1", "2024-w19-5", "２０２４-05-10", "1500-02-29"]
+    values += ["0001-W01-1", "9999-W52-5", "9999-W52-6", "9999W527", "9999-W53", "2024W19", "2024-W195", "2024-0510"]
     assert apply(dates.parse_iso_date, values) == [expected(value) for value in values]
 
 

@@ -125,7 +125,7 @@ def test_close_pairs_are_exact(spark, any_size):
 def test_similar_pairs_are_true_and_nearly_all(spark, any_size):
     chance = random.Random(5)
     letters = "ABCDEFGHIJKLMNOPQRSTUVÉ𝒜\n"
-    names = ["".join(chance.choices(letters, k=12)) for _ in range(90)]
+    names = ["".join(chance.choices(letters, k=12)) for _ in range(110)]
     # Everybody lives at one long address, which crowds the buckets with pairs that are not quite similar.
     texts = [mistyped(chance, name, typos, letters) + " AVENIDA DAS NAÇÕES UNIDAS 1 SÃO PAULO" for name in names for typos in (0, 1, 2)]
     texts += ["A B C"] * 5 + ["A B CD", "A B CDE", "A B CDEF", "ABAB", "BABA", "ABABAB"]

@@ -121,7 +121,7 @@ def test_late_events_split_intervals(spark, workspace, feed, play):
 
 
 def test_the_monitor_agrees_with_the_batch_audit(spark, workspace, feed, play, odd_dir):
-    tables = workspace.snapshot("totals"), workspace.table("sightings"), workspace.table("quarantine")
+    tables = workspace.snapshot("totals"), workspace.table("quarantine")
     records = read_table(spark, odd_dir, "audit_records").withColumn(KEY, F.expr(f"if({RECORD} > 0, string({RECORD} div 5), {KEY})"))
     play(lambda: quality.monitor_quality(spark, feed, *tables, TODAY), *scattered(records))
     judged = judge(records, TODAY)
@@ -130,7 +130,7 @@ def test_the_monitor_agrees_with_the_batch_audit(spark, workspace, feed, play, o
         assert found[name] == expected[name]
     for rule in RULES:
         assert found[f"invalid_{rule}"] == expected.total_rows - expected[f"valid_{rule}"]
-    assert rows_of(tables[2].read(), RECORD) == rows_of(totals.failing(judged), RECORD)
+    assert rows_of(tables[1].read(), RECORD) == rows_of(totals.failing(judged), RECORD)
 
 
 def test_a_customer_can_climb_into_the_ranking(spark, workspace, feed, play):
