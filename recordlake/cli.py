@@ -5,15 +5,15 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.plans.analysis.report import analyse_files
 from recordlake.plans.audit import gate
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
-from recordlake.plans.etl import load, maintenance, screening
-from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, LAYER_SCHEMA, TEXT_RECORD_SCHEMA
+from recordlake.plans.etl import current, load, maintenance, screening
+from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, TEXT_RECORD_SCHEMA
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
 from recordlake.streaming import activity, changes, ingest, quality
 from recordlake.streaming.feed import Feed
@@ -62,13 +62,16 @@ def _target(spark: SparkSession, args: Arguments) -> tuple[SparkSession, str, st
     return spark, name, location
 
 
-def _layer(spark: SparkSession, argument: str) -> PartitionedTable:
-    """A Bronze or Silver table. One that is new to the catalog takes up the partitions found at its location."""
-    table = PartitionedTable(*_place(spark, argument))
-    if table.location and not table.exists():
-        table.create(LAYER_SCHEMA)
-        table.register_folders()
-    return table
+def _partitioned(spark: SparkSession, argument: str) -> PartitionedTable:
+    return PartitionedTable(*_place(spark, argument)).attach()
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> Table:
+    return Table(*_place(spark, args.quarantine)).attach()
+
+
+def _read(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(args.input)
 
 
 def _feed(args: Arguments) -> Feed:
@@ -78,14 +81,31 @@ def _feed(args: Arguments) -> Feed:
 @_command("load", "input", "bronze", "silver", "date", "rerun")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
-    load.load_files(spark, args.input, _layer(spark, args.bronze), _layer(spark, args.silver), args.date, args.rerun)
+    load.load_files(spark, args.input, _partitioned(spark, args.bronze), _partitioned(spark, args.silver), args.date, args.rerun)
 
 
 @_command("load-history", "input", "bronze", "silver", "first", "last", "rerun")
 def _load_history(spark: SparkSession, args: Arguments) -> None:
     """Run a range of loads from a Parquet update history."""
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(args.input)
-    load.load_history(history, _layer(spark, args.bronze), _layer(spark, args.silver), args.first, args.last, args.rerun)
+    history = _read(spark, args, HISTORY_SCHEMA)
+    load.load_history(history, _partitioned(spark, args.bronze), _partitioned(spark, args.silver), args.first, args.last, args.rerun)
+
+
+@_command("rebuild", "input", "silver", "date")
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Write the latest row of every customer in a Parquet update history as one Silver partition."""
+    load.rebuild_silver(_read(spark, args, HISTORY_SCHEMA), _partitioned(spark, args.silver), args.date)
+
+
+@_command("upsert", "input", "silver", "target", "quarantine")
+def _upsert(spark: SparkSession, args: Arguments) -> None:
+    """Merge Parquet updates into a current table, which starts from Silver if it is new."""
+    table = SnapshotTable(*_target(spark, args))
+    if not table.attach().exists():
+        keyless = SnapshotTable(spark, f"{table.name}_keyless", f"{table.location}_keyless")
+        current.build_current(_partitioned(spark, args.silver).read(), table, keyless)
+    merged = current.merge_updates(_read(spark, args, HISTORY_SCHEMA), table, _quarantine(spark, args))
+    merged.groupBy("action").count().orderBy("action").show()
 
 
 @_command("screen", "input", "clean", "rejects")
@@ -109,71 +129,72 @@ def _audit_files(spark: SparkSession, args: Arguments) -> None:
 @_command("audit-table", "table", "report", "date")
 def _audit_table(spark: SparkSession, args: Arguments) -> None:
     """Audit the quality of a Bronze or Silver table."""
-    print(audit_table(_layer(spark, args.table), args.report, args.date).text())
+    print(audit_table(_partitioned(spark, args.table), args.report, args.date).text())
 
 
 @_command("gate", "input", "table", "quarantine", "date")
 def _gate(spark: SparkSession, args: Arguments) -> None:
     """Send untyped Parquet records to a table if they pass every check, and to a quarantine if not."""
-    records = spark.read.schema(TEXT_RECORD_SCHEMA).parquet(args.input)
-    gate.run_gate(records, PartitionedTable(*_place(spark, args.table)), Table(*_place(spark, args.quarantine)), args.date)
+    records = _read(spark, args, TEXT_RECORD_SCHEMA)
+    gate.run_gate(records, _partitioned(spark, args.table), _quarantine(spark, args), args.date)
 
 
 @_command("repair", "table")
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Register the partition folders that the catalog does not know."""
-    table = _layer(spark, args.table)
+    table = _partitioned(spark, args.table)
     maintenance.repair_catalog(table).orderBy(table.column).show(len(table.partitions()))
 
 
 @_command("compact", "table")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop a table's doubled rows and merge its small files."""
-    print(f"{len(maintenance.compact(_layer(spark, args.table)))} partitions rewritten")
+    print(f"{len(maintenance.compact(_partitioned(spark, args.table)))} partitions rewritten")
 
 
 @_command("land-changes", "input", "table", "quarantine")
 def _land_changes(spark: SparkSession, args: Arguments) -> None:
     """Append Parquet change events to a Bronze table, each once."""
-    events = spark.read.schema(CHANGE_SCHEMA).parquet(args.input)
-    landing.land(events, PartitionedTable(*_place(spark, args.table)), Table(*_place(spark, args.quarantine)))
+    events = _read(spark, args, CHANGE_SCHEMA)
+    landing.land(events, _partitioned(spark, args.table), _quarantine(spark, args))
 
 
 @_command("apply-changes", "input", "silver", "target", "quarantine")
 def _apply_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply Parquet change events to a current table, which starts from Silver if it is new."""
     table = mirror.mirror_table(*_target(spark, args))
-    if not spark.catalog.tableExists(table.name):
-        mirror.seed(table, _layer(spark, args.silver).read())
-    mirror.apply_changes(spark.read.schema(CHANGE_SCHEMA).parquet(args.input), table, Table(*_place(spark, args.quarantine)))
+    if not table.versions.attach().exists():
+        mirror.seed(table, _partitioned(spark, args.silver).read())
+    mirror.apply_changes(_read(spark, args, CHANGE_SCHEMA), table, _quarantine(spark, args))
 
 
 @_command("erase", "input", "bronze", "silver")
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Remove the customers that Parquet change events delete from every Bronze and Silver partition."""
-    customers = erasure.deleted_customers(spark.read.schema(CHANGE_SCHEMA).parquet(args.input))
-    account = erasure.erase(customers, {"bronze": _layer(spark, args.bronze), "silver": _layer(spark, args.silver)})
+    customers = erasure.deleted_customers(_read(spark, args, CHANGE_SCHEMA))
+    account = erasure.erase(customers, {"bronze": _partitioned(spark, args.bronze), "silver": _partitioned(spark, args.silver)})
     account.show(account.count())
 
 
 @_command("stream-files", *_FEED, "table", "date")
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Append customer CSV files to a Bronze table as they arrive."""
-    ingest.files_to_bronze(spark, _feed(args), PartitionedTable(*_place(spark, args.table)), args.date).awaitTermination()
+    bronze = PartitionedTable(*_place(spark, args.table))
+    ingest.files_to_bronze(spark, _feed(args), bronze, args.date).awaitTermination()
 
 
 @_command("stream-silver", *_FEED, "target", "quarantine")
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Keep a current Silver table from arriving updates."""
     silver = ingest.current_silver_table(*_target(spark, args))
-    ingest.upsert_silver(spark, _feed(args), silver, Table(*_place(spark, args.quarantine))).awaitTermination()
+    ingest.upsert_silver(spark, _feed(args), silver, _quarantine(spark, args)).awaitTermination()
 
 
 @_command("stream-quality", *_FEED, "target", "quarantine", "date")
 def _stream_quality(spark: SparkSession, args: Arguments) -> None:
     """Keep the audit's totals current on arriving records."""
-    tables = SnapshotTable(*_target(spark, args)), Table(*_place(spark, args.quarantine))
-    quality.monitor_quality(spark, _feed(args), *tables, args.date).awaitTermination()
+    totals = SnapshotTable(*_target(spark, args))
+    quality.monitor_quality(spark, _feed(args), totals, _quarantine(spark, args), args.date).awaitTermination()
 
 
 @_command("stream-ranking", *_FEED, "target")
@@ -186,7 +207,7 @@ def _stream_ranking(spark: SparkSession, args: Arguments) -> None:
 def _stream_mirror(spark: SparkSession, args: Arguments) -> None:
     """Mirror the source database from arriving change events."""
     table = mirror.mirror_table(*_target(spark, args))
-    changes.mirror_changes(spark, _feed(args), table, Table(*_place(spark, args.quarantine))).awaitTermination()
+    changes.mirror_changes(spark, _feed(args), table, _quarantine(spark, args)).awaitTermination()
 
 
 @_command("stream-intervals", *_FEED, "target")

@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def data_names(spark: SparkSession, path: str) -> list[str]:
+    """:func:`list_names` without the markers and hidden files that Spark's readers skip."""
+    return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
+
+
 def usage(spark: SparkSession, path: str) -> Usage:
     """The files and bytes below a folder."""
     file_system, folder = _resolve(spark, path)

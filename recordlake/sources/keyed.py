@@ -39,10 +39,10 @@ class KeyedTable:
         self._hidden, self._visible = hidden, visible
 
     def create(self) -> None:
-        """Create the table and its view, both empty, unless they exist."""
+        """Create the table and its view unless they exist."""
         if not self.spark.catalog.tableExists(self.name):
             self.versions.create(ddl(self._types))
-            self._show(self.versions.name)
+            self._show(self._ranked())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -67,14 +67,18 @@ class KeyedTable:
         if self._merge_is_due():
             self.merge(rows)
             return
-        order = ", ".join(f"{name} DESC NULLS LAST" for name in self._order)
-        rank = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {order})"
-        self._show(f"(SELECT * FROM (SELECT *, {rank} AS _rank FROM {self.versions.name}) WHERE _rank = 1)")
+        self._show(self._ranked())
         self.versions.append(self._winners(rows))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._keys, self._order)
 
+    def _ranked(self) -> str:
+        """The winners among the stored rows, in SQL for the view."""
+        order = ", ".join(f"{name} DESC NULLS LAST" for name in self._order)
+        rank = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {order})"
+        return f"(SELECT * FROM (SELECT *, {rank} AS _rank FROM {self.versions.name}) WHERE _rank = 1)"
+
     def _show(self, winners: str) -> None:
         columns = ", ".join(name for name in self._types if name not in self._hidden)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {winners} WHERE {self._visible}")

@@ -5,9 +5,10 @@ A table has one writer at a time. It is created from the first rows written to i
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timezone
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ Layout = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CATALOG_THREADS = 8
+_VERSION = re.compile(r"v([0-9]{9})-")
+# Spark leaves this file in a folder once a write is complete.
+_FINISHED = "_SUCCESS"
 
 
 def _quote(text: str) -> str:
@@ -54,6 +58,12 @@ class Table:
         place = f"LOCATION {_quote(location)}" if location else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {self._partitioning()} {place}")
 
+    def attach(self) -> Self:
+        """Register what the location holds if the catalog lacks the table, as one without a metastore will."""
+        if self.location and not self.exists() and self._is_stored():
+            self._register_stored()
+        return self
+
     def read(self) -> DataFrame:
         """The rows stored now, whichever session wrote them."""
         self.spark.catalog.refreshTable(self.name)
@@ -70,6 +80,12 @@ class Table:
     def _first_location(self) -> str | None:
         return self.location
 
+    def _is_stored(self) -> bool:
+        return bool(files.data_names(self.spark, self.location))
+
+    def _register_stored(self) -> None:
+        self.create(self.spark.read.parquet(self._first_location()).schema.toDDL())
+
     def _partitioning(self) -> str:
         return ""
 
@@ -86,6 +102,7 @@ class SnapshotTable(Table):
     """A table that is replaced as a whole: each version gets a folder, and the catalog switches in one step.
 
     Versions left by earlier runs are never deleted. Of its own, a writer keeps the last two.
+    If the catalog lacks the table, creating it takes up the newest version that was written to its end.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
@@ -97,7 +114,7 @@ class SnapshotTable(Table):
 
         Columns that the table lacks stay in the version's files and are not visible through the catalog.
         """
-        version = files.OwnFolder(self.spark, self.location, f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}")
+        version = self._next_version()
         schema = rows.schema.toNullable()
         rows.write.parquet(version.path)
         if self.exists():
@@ -110,7 +127,21 @@ class SnapshotTable(Table):
         return self.spark.read.schema(schema).parquet(version.path)
 
     def _first_location(self) -> str:
-        return files.OwnFolder(self.spark, self.location, "initial").path
+        return self._newest_complete() or self._next_version().path
+
+    def _is_stored(self) -> bool:
+        return self._newest_complete() is not None
+
+    def _newest_complete(self) -> str | None:
+        newest_first = (f"{self.location}/{name}" for name in reversed(self._stored_versions()))
+        return next((path for path in newest_first if _FINISHED in files.list_names(self.spark, path)), None)
+
+    def _stored_versions(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self.location) if _VERSION.match(name)]
+
+    def _next_version(self) -> files.OwnFolder:
+        last = max((int(_VERSION.match(name)[1]) for name in self._stored_versions()), default=0)
+        return files.OwnFolder(self.spark, self.location, f"v{last + 1:09}")
 
 
 class PartitionedTable(Table):
@@ -207,6 +238,12 @@ class PartitionedTable(Table):
     def _spec(self, value: str | None) -> str:
         return f"PARTITION ({self.column} = {_quote(_NULL_PARTITION if value is None else value)})"
 
+    def _register_stored(self) -> None:
+        # Left to itself, Spark would take a value such as 20260712 for a number.
+        stored = self.spark.read.parquet(self.location).withColumn(self.column, F.col(self.column).cast("string"))
+        self.create(stored.schema.toDDL())
+        self.register_folders()
+
     def _partitioning(self) -> str:
         return f"PARTITIONED BY ({self.column})"
 

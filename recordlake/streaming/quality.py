@@ -50,6 +50,6 @@ def monitor_quality(
         added = batch.agg(*counts).first().asDict()
         store({name: before[name] + count for name, count in added.items()} | {BATCH: number})
 
-    if not totals.exists():
+    if not totals.attach().exists():
         store({BATCH: -1})
     return feed.for_each_batch(findings, update, "update")

@@ -3,7 +3,7 @@
 import pytest
 
 from recordlake.cli import main
-from recordlake.schema import KEY
+from recordlake.schema import KEY, PARTITION, RECORD
 from tests.builders import event, events, history, line, text_records, write_csv
 from tests.compare import rows_of
 
@@ -20,6 +20,17 @@ def run(spark, workspace, tmp_path):
     return lambda command: main([expand(word) for word in command.split()])
 
 
+@pytest.fixture
+def forget(spark, workspace):
+    """Empties the workspace's catalog and leaves its files, as the end of a session without a metastore does."""
+
+    def drop_tables() -> None:
+        for table in spark.catalog.listTables(workspace.database):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {workspace.database}.{table.name}")
+
+    return drop_tables
+
+
 def test_from_delivery_to_erasure(spark, workspace, tmp_path, run, capsys):
     write_csv(tmp_path / "in" / "a.csv", line(), line(), line(cod_cliente=2, telefone_cliente="none"))
     events(spark, event(1, "D", 1), event(2, "I", 3)).write.parquet(str(tmp_path / "changes"))
@@ -34,14 +45,37 @@ def test_from_delivery_to_erasure(spark, workspace, tmp_path, run, capsys):
     assert rows_of(workspace.table("bronze").read(), KEY) == rows_of(workspace.table("silver").read(), KEY) == [(2,)]
 
 
-def test_a_table_that_the_catalog_forgot_is_found_at_its_location(spark, workspace, tmp_path, run, capsys):
-    history(spark, {}).write.parquet(str(tmp_path / "history"))
+def test_batch_commands_find_their_tables_without_a_lasting_catalog(spark, workspace, tmp_path, run, forget, capsys):
+    history(spark, {}, {KEY: None}).write.parquet(str(tmp_path / "history"))
+    history(spark, {KEY: 2}).write.parquet(str(tmp_path / "more"))
     run("load-history --input ./history --bronze @bronze --silver @silver --first 2026-07-12")
-    spark.sql(f"DROP TABLE {workspace.table('silver').name}")
+    for updates in ("./more", "./history", "./history"):
+        forget()
+        run(f"upsert --input {updates} --silver @silver --target @current --quarantine @keyless")
+    assert rows_of(workspace.table("current").read(), KEY) == [(1,), (2,)]
+    assert workspace.table("keyless").read().count() == 1
+
+    run("rebuild --input ./more --silver @silver --date 2026-07-19")
+    assert rows_of(workspace.table("silver").read(), KEY, PARTITION) == [
+        (None, "20260712"),
+        (1, "20260712"),
+        (2, "20260719"),
+    ]
+    forget()
     run("repair --table @silver")
     assert "20260712|" in capsys.readouterr().out
 
 
+def test_a_stream_resumes_without_a_lasting_catalog(spark, workspace, tmp_path, run, forget):
+    arrivals = [history(spark, *({KEY: key} for key in range(999))), history(spark, {RECORD: 1000}), history(spark)]
+    for number, updates in enumerate(arrivals):
+        forget()
+        updates.coalesce(1).write.parquet(str(tmp_path / "in" / str(number)))
+        run("stream-silver --input ./in --checkpoint ./progress --target @current --quarantine @keyless")
+    stored = rows_of(workspace.table("current").read(), KEY, RECORD)
+    assert stored == [(key, 1000 if key == 1 else key + 1) for key in range(999)]
+
+
 @pytest.mark.parametrize(
     ("command", "printed"),
     [
