@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.plans.analysis.report import analyse_files
-from recordlake.plans.audit import gate
+from recordlake.plans.audit import gate, mending
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
@@ -29,6 +29,7 @@ _OPTIONS = {
     "first": {"type": date.fromisoformat, "help": "first load to run"},
     "last": {"type": date.fromisoformat, "help": "last load to run"},
     "multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "mend": {"action": "store_true", "help": "first mend the values that fail only by the way they are written"},
     "clean": {"required": True, "help": "new folder for the sound records"},
     "rejects": {"required": True, "help": "new folder for the faulty records"},
     "checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
@@ -36,7 +37,10 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "help": "most files in one batch"},
     "output": {"help": "new folder to write the result to as Parquet; by default its first rows are shown"},
     "target": {"required": True, "metavar": "NAME=LOCATION", "help": "the table that the job keeps"},
-    **{name: {"required": True, "metavar": "TABLE", "help": _TABLE_HELP} for name in ("bronze", "silver", "table", "quarantine")},
+    **{
+        name: {"required": True, "metavar": "TABLE", "help": _TABLE_HELP}
+        for name in ("bronze", "silver", "table", "quarantine")
+    },
 }
 _FEED = ("input", "checkpoint", "interval", "files-per-batch")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {}
@@ -81,14 +85,15 @@ def _feed(args: Arguments) -> Feed:
 @_command("load", "input", "bronze", "silver", "date", "rerun")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
-    load.load_files(spark, args.input, _partitioned(spark, args.bronze), _partitioned(spark, args.silver), args.date, args.rerun)
+    bronze, silver = _partitioned(spark, args.bronze), _partitioned(spark, args.silver)
+    load.load_files(spark, args.input, bronze, silver, args.date, args.rerun)
 
 
 @_command("load-history", "input", "bronze", "silver", "first", "last", "rerun")
 def _load_history(spark: SparkSession, args: Arguments) -> None:
     """Run a range of loads from a Parquet update history."""
-    history = _read(spark, args, HISTORY_SCHEMA)
-    load.load_history(history, _partitioned(spark, args.bronze), _partitioned(spark, args.silver), args.first, args.last, args.rerun)
+    bronze, silver = _partitioned(spark, args.bronze), _partitioned(spark, args.silver)
+    load.load_history(_read(spark, args, HISTORY_SCHEMA), bronze, silver, args.first, args.last, args.rerun)
 
 
 @_command("rebuild", "input", "silver", "date")
@@ -132,10 +137,12 @@ def _audit_table(spark: SparkSession, args: Arguments) -> None:
     print(audit_table(_partitioned(spark, args.table), args.report, args.date).text())
 
 
-@_command("gate", "input", "table", "quarantine", "date")
+@_command("gate", "input", "table", "quarantine", "date", "mend")
 def _gate(spark: SparkSession, args: Arguments) -> None:
     """Send untyped Parquet records to a table if they pass every check, and to a quarantine if not."""
     records = _read(spark, args, TEXT_RECORD_SCHEMA)
+    if args.mend:
+        records = mending.mend(records).drop(mending.MENDED)
     gate.run_gate(records, _partitioned(spark, args.table), _quarantine(spark, args), args.date)
 
 
@@ -172,7 +179,8 @@ def _apply_changes(spark: SparkSession, args: Arguments) -> None:
 def _erase(spark: SparkSession, args: Arguments) -> None:
     """Remove the customers that Parquet change events delete from every Bronze and Silver partition."""
     customers = erasure.deleted_customers(_read(spark, args, CHANGE_SCHEMA))
-    account = erasure.erase(customers, {"bronze": _partitioned(spark, args.bronze), "silver": _partitioned(spark, args.silver)})
+    layers = {"bronze": _partitioned(spark, args.bronze), "silver": _partitioned(spark, args.silver)}
+    account = erasure.erase(customers, layers)
     account.show(account.count())
 
 
@@ -248,7 +256,9 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         command.set_defaults(run=run, date=date.today())
-    commands.choices["query"].add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
+    commands.choices["query"].add_argument(
+        "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"
+    )
     return parser
 
 

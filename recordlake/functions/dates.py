@@ -34,7 +34,9 @@ def parse_iso_date(text: Column) -> Column:
 def _week_date(text: Column) -> Column:
     # A week without a day means its Monday.
     compact = F.concat(F.replace(text, F.lit("-")), F.lit("1"))
-    year, week, weekday = (part.try_cast("int") for part in (text.substr(1, 4), compact.substr(6, 2), compact.substr(8, 1)))
+    year = text.substr(1, 4).try_cast("int")
+    week = compact.substr(6, 2).try_cast("int")
+    weekday = compact.substr(8, 1).try_cast("int")
     # The first week of a year holds 4 January, and the last one 28 December.
     first_monday = F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week")
     weeks = F.weekofyear(F.make_date(year, F.lit(12), F.lit(28)))

@@ -62,21 +62,33 @@ def bucket_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return side(left, "a", "b").join(side(right, "b", "a"), ["bucket", "tile_a", "tile_b"])
 
 
-def with_copies(matches: DataFrame, rows: DataFrame, distinct: DataFrame, if_equal: Sequence[Column | str]) -> DataFrame:
+def with_copies(
+    matches: DataFrame, rows: DataFrame, distinct: DataFrame, if_equal: Sequence[Column | str]
+) -> DataFrame:
     """Undo :func:`distinct_values`: from matches between values to matches between rows, ``id_a`` below ``id_b``.
 
     Rows with the same value match each other, and ``if_equal`` fills the columns after the ids for them.
     """
     values = [name for name in distinct.columns if name not in ("id", "copies")]
-    shared = distinct.where("copies > 1").select(*values, F.col("id").alias("value_id"), _tiles("copies").alias("tiles"))
+    shared = distinct.where("copies > 1").select(
+        *values, F.col("id").alias("value_id"), _tiles("copies").alias("tiles")
+    )
     small = fits_broadcast(shared)
-    members = lookup(rows, shared, values, "inner", small).selectExpr("value_id", "id", "int(pmod(xxhash64(id), tiles)) AS tile")
+    members = lookup(rows, shared, values, "inner", small).selectExpr(
+        "value_id", "id", "int(pmod(xxhash64(id), tiles)) AS tile"
+    )
 
     pairs = matches.union(shared.select("value_id", "value_id", *if_equal))
     pairs = pairs.withColumn("same_value", F.col("id_a") == F.col("id_b"))
     for end in ("id_a", "id_b"):
         pairs = (
-            lookup(pairs.withColumnRenamed(end, "value_id"), shared.select("value_id", "tiles"), ["value_id"], "left", small)
+            lookup(
+                pairs.withColumnRenamed(end, "value_id"),
+                shared.select("value_id", "tiles"),
+                ["value_id"],
+                "left",
+                small,
+            )
             .withColumn("tile", F.explode(F.expr("sequence(0, ifnull(tiles, 1) - 1)")))
             .repartition(shuffle_partitions(rows), "value_id", "tile")
             .join(members, ["value_id", "tile"], "left")

@@ -12,7 +12,7 @@ from recordlake.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
-    """Every ``node`` that is linked to another, with the least node of its ``component`` and the component's ``size``."""
+    """Every ``node`` that is linked to another, with its ``component``, named by the least node, and its ``size``."""
     edges = links.select(F.greatest(first, second).alias("child"), F.least(first, second).alias("parent"))
     while True:
         edges = materialize(edges.where("child != parent").distinct())
@@ -42,4 +42,6 @@ def _large_star(edges: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
 def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Attach every node, and its other parents, to its least parent."""
     least = edges.groupBy("child").agg(F.min("parent").alias("least"))
-    return lookup(edges, least, ["child"], "inner", small).selectExpr("if(parent = least, child, parent) AS child", "least AS parent")
+    return lookup(edges, least, ["child"], "inner", small).selectExpr(
+        "if(parent = least, child, parent) AS child", "least AS parent"
+    )

@@ -15,21 +15,39 @@ from recordlake.operators import buckets
 
 
 def close_pairs(rows: DataFrame, max_edits: int) -> DataFrame:
-    """From ``id``, ``block`` and ``text``: ``id_a``, ``id_b``, ``block`` and ``distance`` of each block's close texts."""
+    """The pairs of rows in the same ``block`` whose ``text`` is at most ``max_edits`` apart.
+
+    Rows are named by ``id``. A pair has ``id_a``, ``id_b``, ``block`` and ``distance``.
+    """
     texts = buckets.distinct_values(rows, ["block", "text"])
     # A text is stored under its own length, and probes for the lengths that are up to max_edits shorter.
     whole = (
         texts.withColumn("shorter_by", F.explode(F.lit(list(range(-1, max_edits + 1)))))
         .withColumn("target", F.expr("length(text) - greatest(shorter_by, 0)"))
         .where("target >= 0")
-        .selectExpr("xxhash64(block, target) AS bucket", "id", "block", "text", "shorter_by >= 0 AS probe", "text AS rest", "target")
+        .selectExpr(
+            "xxhash64(block, target) AS bucket",
+            "id",
+            "block",
+            "text",
+            "shorter_by >= 0 AS probe",
+            "text AS rest",
+            "target",
+        )
     )
     split = partial(_by_piece, max_edits=max_edits)
-    entries = buckets.thin_out(split(whole), partial(_crowded, max_edits=max_edits), split, ["id", "block", "text", "probe"])
+    entries = buckets.thin_out(
+        split(whole), partial(_crowded, max_edits=max_edits), split, ["id", "block", "text", "probe"]
+    )
     matches = (
         buckets.bucket_pairs(entries.where("NOT probe"), entries.where("probe"))
         .where("block_a = block_b AND (length(text_a) < length(text_b) OR id_a < id_b)")
-        .select("id_a", "id_b", F.col("block_a").alias("block"), F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
+        .select(
+            "id_a",
+            "id_b",
+            F.col("block_a").alias("block"),
+            F.levenshtein("text_a", "text_b", max_edits).alias("distance"),
+        )
         .where("distance >= 0")
         .distinct()
     )
@@ -69,7 +87,11 @@ def _by_piece(entries: DataFrame, max_edits: int) -> DataFrame:
 def _crowded(entries: DataFrame, max_edits: int) -> DataFrame:
     return (
         entries.groupBy("bucket")
-        .agg(F.count_if("probe").alias("probes"), F.count_if(~F.col("probe")).alias("stored"), F.max("target").alias("target"))
+        .agg(
+            F.count_if("probe").alias("probes"),
+            F.count_if(~F.col("probe")).alias("stored"),
+            F.max("target").alias("target"),
+        )
         .where(f"double(probes + 1) * (stored + 1) > {buckets.BUCKET_PAIRS}")
         .withColumn("size", F.expr("if(least(probes, stored) = 0, 0, greatest(probes, stored))"))
         .selectExpr("bucket", "size", f"size > 0 AND target > {max_edits} AS splittable")

@@ -3,6 +3,10 @@
 Every reported similarity is exact. A pair right at the threshold is found about 99 times in 100, a
 closer one more often, and texts with equal sets always. A crowded bucket, such as that of a large
 address, is split by further bands (Christiani et al., "Scalable and Robust Set Similarity Join", 2018).
+
+Within a bucket, texts are first compared by 128 parity bits, which every run of a text flips one of.
+Two texts differ in at least as many runs as bits, so this rules out most pairs for next to nothing and
+never a similar one (Sandes et al., "Bitmap Filter", 2017).
 """
 
 import math
@@ -14,16 +18,21 @@ from pyspark.sql import functions as F
 
 from recordlake.operators import buckets
 from recordlake.operators.filters import where_computed
+from recordlake.settings import shuffle_partitions
 from recordlake.sources.scratch import materialize
 
 BANDS = 24
 SUB_BANDS = 6
+# Up to this size, comparing the parity bits of a bucket's texts costs less than splitting it.
+BUCKET_ROWS = 512
 
 # The chance that one band holds a pair at the threshold; it sets the number of hashes in a band.
 _BAND_HIT_RATE = 0.25
 # Sub-buckets that keep a larger share of their parent hold more pairs between them than it did.
 _USEFUL_SHARE = 1 / math.sqrt(SUB_BANDS)
 
+_ENTRY = ["id", "runs", "low_bits", "high_bits"]
+
 
 def trigrams(text: Column | str) -> Column:
     """The distinct runs of three code points."""
@@ -31,24 +40,22 @@ def trigrams(text: Column | str) -> Column:
 
 
 def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
-    """From ``id`` and a ``text`` of at least three characters: ``id_a``, ``id_b`` and their Jaccard ``similarity``."""
+    """From ``id`` and a ``text`` of three characters or more: ``id_a``, ``id_b`` and their Jaccard ``similarity``."""
     if not 0.5 <= threshold <= 0.95:
         raise ValueError("threshold must lie between 0.5 and 0.95")
-    hashes = int(math.log(_BAND_HIT_RATE) / math.log(threshold))
     texts = buckets.distinct_values(rows, ["text"])
-
-    def split(crowded: DataFrame) -> DataFrame:
-        keys = _band_keys(F.col("text"), F.col("bucket"), SUB_BANDS, hashes)
-        return crowded.join(texts, "id").select(F.explode(keys).alias("bucket"), "id", F.col("size").alias("parent_size"))
-
-    signatures = materialize(texts.select("id", _band_keys(F.col("text"), F.lit(0).cast("bigint"), BANDS, hashes).alias("keys")))
-    first = signatures.selectExpr("explode(keys) AS bucket", "id", "CAST(NULL AS BIGINT) AS parent_size")
-    entries = buckets.thin_out(first, _crowded, split, ["id"])
+    entries = _entries(texts, threshold)
+    # The similarity reaches the threshold only if at most this share of both texts' runs is not shared.
+    unshared = (1 - threshold) / (1 + threshold)
+    differing_bits = F.expr("bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     matches = (
         buckets.bucket_pairs(entries, entries)
         .where("id_a < id_b")
+        .where(differing_bits <= F.ceil(unshared * F.expr("runs_a + runs_b")))
         .select("id_a", "id_b")
+        # A pair is small but costly to verify, so Spark must not merge these partitions.
+        .repartition(shuffle_partitions(rows), "id_a", "id_b")
         .distinct()
         .join(texts.selectExpr("id AS id_a", "text AS text_a"), "id_a")
         .join(texts.selectExpr("id AS id_b", "text AS text_b"), "id_b")
@@ -59,42 +66,73 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     return buckets.with_copies(kept, rows, texts, [F.lit(1.0)])
 
 
+def _entries(texts: DataFrame, threshold: float) -> DataFrame:
+    """Every text in the buckets of its bands."""
+    hashes = int(math.log(_BAND_HIT_RATE) / math.log(threshold))
+
+    def signed(members: DataFrame, bands: int) -> DataFrame:
+        signature = _signature(F.col("text"), F.col("bucket"), bands, hashes)
+        return members.withColumn("signature", signature).selectExpr("id", "size AS parent_size", "signature.*")
+
+    def spread(signatures: DataFrame) -> DataFrame:
+        return signatures.select(F.explode("buckets").alias("bucket"), "parent_size", *_ENTRY)
+
+    def split(crowded: DataFrame) -> DataFrame:
+        return spread(signed(crowded.select("id", "bucket", "size").join(texts, "id"), SUB_BANDS))
+
+    everything = texts.selectExpr("id", "text", "0L AS bucket", "CAST(NULL AS BIGINT) AS size")
+    return buckets.thin_out(spread(materialize(signed(everything, BANDS))), _crowded, split, _ENTRY)
+
+
 def _crowded(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
-        .where(F.col("size") > math.isqrt(buckets.BUCKET_PAIRS))
+        .where(F.col("size") > BUCKET_ROWS)
         .selectExpr("bucket", "size", f"parent_size IS NULL OR size < {_USEFUL_SHARE}D * parent_size AS splittable")
     )
 
 
-def _band_keys(text: Column, seed: Column, bands: int, hashes: int) -> Column:
-    """For each band, one number that stands for ``hashes`` MinHash values of the text's trigrams.
+def _signature(text: Column, seed: Column, bands: int, hashes: int) -> Column:
+    """A text's number of runs, their parity bits, and for each band a bucket that stands for ``hashes`` MinHash values.
 
     Spark interprets loops over arrays element by element; NumPy hashes a whole batch at once.
     """
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
 
-    @F.arrow_udf("array<bigint>")
-    def keys(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        def scramble(values: np.ndarray) -> np.ndarray:
-            # The finishing steps of the SplitMix64 generator.
-            values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-            values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-            return values ^ (values >> 31)
+    # The helpers are local so that they travel with the function, and executors need not import this package.
+    def scramble(values: np.ndarray) -> np.ndarray:
+        # The finishing steps of the SplitMix64 generator.
+        values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+        return values ^ (values >> 31)
 
-        strings = texts.to_pylist()
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        counts = np.array([len(string) - 2 for string in strings], np.int64)
-        # Skip the last two places of every text, where a run would reach into the next one.
-        starts = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(strings)), counts)
-        runs = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
-        runs = scramble(runs ^ np.repeat(seeds.to_numpy().view(np.uint64), counts))
+    def band_buckets(runs: np.ndarray, counts: np.ndarray) -> pa.Array:
         first_runs = np.cumsum(counts) - counts
-        result = np.zeros((len(strings), bands), np.uint64)
+        result = np.zeros((len(counts), bands), np.uint64)
         for band, row in enumerate(multipliers):
             for multiplier in row:
                 result[:, band] = scramble(result[:, band] ^ np.minimum.reduceat(runs * multiplier, first_runs))
         return pa.ListArray.from_arrays(np.arange(0, result.size + 1, bands, np.int32), result.view(np.int64).ravel())
 
-    return keys(text, seed)
+    def parity_bits(runs: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+        tagged = np.sort(owners << 32 | (runs >> 32).astype(np.int64))
+        distinct = tagged[np.diff(tagged, prepend=-1) != 0]
+        flips = np.bincount((distinct >> 32) * 128 + distinct % 128, minlength=size * 128)
+        return np.packbits(flips % 2 == 1).view(np.int64).reshape(size, 2)
+
+    @F.arrow_udf("struct<runs bigint, low_bits bigint, high_bits bigint, buckets array<bigint>>")
+    def sign(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        strings = texts.to_pylist()
+        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        counts = np.array([len(string) - 2 for string in strings], np.int64)
+        owners = np.repeat(np.arange(len(strings)), counts)
+        # Skip the last two places of every text, where a run would reach into the next one.
+        starts = np.arange(len(owners)) + 2 * owners
+        runs = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
+        runs = scramble(runs ^ seeds.to_numpy().view(np.uint64)[owners])
+        low, high = parity_bits(runs, owners, len(strings)).T
+        parts = {"runs": counts, "low_bits": low, "high_bits": high, "buckets": band_buckets(runs, counts)}
+        return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+    return sign(text, seed)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "position") -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, rank: str = "position"
+) -> DataFrame:
     """The ``limit`` rows of every key that are greatest in ``order``, nulls last, ranked from 1.
 
     Spark applies a limit on a rank, up to 1,000, before the shuffle as well as after it. So however

@@ -29,7 +29,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", small: bool | None = None
+) -> DataFrame:
     """Join ``rows`` to ``table``, which has each key at most once. ``how`` is inner, left, semi or anti.
 
     A small table is broadcast; ``small`` spares the measuring where the caller knows the size.

@@ -47,7 +47,9 @@ class Analysis:
 def analyse(records: DataFrame, run_date: date) -> Analysis:
     """Both results from one pass over the records."""
     days = age_days(BORN, run_date)
-    customers = records.groupBy(KEY).agg(F.count("*").alias(UPDATES), F.sum(days).alias("days"), F.count(days).alias("aged"))
+    customers = records.groupBy(KEY).agg(
+        F.count("*").alias(UPDATES), F.sum(days).alias("days"), F.count(days).alias("aged")
+    )
     customers.persist()
     try:
         avg_age = customers.select(mean_age(F.sum("days"), F.sum("aged"))).first()[0]

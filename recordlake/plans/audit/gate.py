@@ -50,6 +50,8 @@ def run_gate(records: DataFrame, accepted: PartitionedTable, quarantine: Table,
 
 def destinations(accepted: PartitionedTable, quarantine: Table) -> DataFrame:
     """Where every record went and why, with the parsed values of the accepted ones."""
-    passed = accepted.read().selectExpr(RECORD, "'accepted' AS destination", "'' AS reasons", BORN, UPDATED, "vl_renda", PARTITION)
+    passed = accepted.read().selectExpr(
+        RECORD, "'accepted' AS destination", "'' AS reasons", BORN, UPDATED, "vl_renda", PARTITION
+    )
     held = quarantine.read().selectExpr(RECORD, "'quarantine' AS destination", "reasons")
     return passed.unionByName(held, allowMissingColumns=True)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlake.plans.audit import gate, sampling, stages, totals
+from recordlake.plans.audit import gate, mending, sampling, stages, totals, trends
 from recordlake.plans.audit.records import RULES, date_status, judge, prepare
 from recordlake.schema import BORN, PARTITION, RECORD, SOURCE_COLUMNS, SOURCE_PHONE, UPDATED
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
@@ -65,7 +65,17 @@ def audit_failure_samples(spark: SparkSession, data_dir: str, run_date: date = R
 
 def quality_trend_by_partition(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each rule's failure rate in each partition."""
-    return totals.trend_by_partition(judge(_records(spark, data_dir), run_date))
+    return trends.trend_by_partition(judge(_records(spark, data_dir), run_date))
+
+
+def quality_load_alerts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The partitions in which a rule fails far more often than chance can explain."""
+    return trends.alerts(judge(_records(spark, data_dir), run_date))
+
+
+def quality_mended_records(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The failing records that have values to mend, and whether they then pass."""
+    return mending.mended_verdicts(_records(spark, data_dir), run_date)
 
 
 def quality_failure_patterns(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

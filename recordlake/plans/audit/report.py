@@ -34,16 +34,25 @@ class Audit:
         missing = {field: figures[f"missing_{field}"] for field in REQUIRED_FIELDS}
         valid = {asks: figures[f"valid_{rule}"] for rule, asks in RULES.items()}
         content = {
-            "Summary": [f"Records read: {total}", f"Valid records: {figures.valid_rows}", f"Failing records: {figures.failed_rows}"],
-            "Required fields": [f"{field}: {count} missing ({_percent(count, total)}%)" for field, count in missing.items()],
+            "Summary": [
+                f"Records read: {total}",
+                f"Valid records: {figures.valid_rows}",
+                f"Failing records: {figures.failed_rows}",
+            ],
+            "Required fields": [
+                f"{field}: {count} missing ({_percent(count, total)}%)" for field, count in missing.items()
+            ],
             "Duplicates": [f"Values of {KEY} that come more than once: {figures.duplicate_keys}"],
             "Format rules": [f"{asks}: {count} valid, {total - count} invalid" for asks, count in valid.items()],
             "Observations": self._observations(),
             "First failing records": [self._describe(sample) for sample in self.samples],
         }
         title = ["CUSTOMER DATA QUALITY REPORT", f"Run time: {self.run_time:%Y-%m-%d %H:%M:%S}"]
-        numbered = enumerate(content.items(), start=1)
-        return [title, *([f"{number}. {name}", *(f"- {item}" for item in items)] for number, (name, items) in numbered if items)]
+        sections = [title]
+        for number, (name, items) in enumerate(content.items(), start=1):
+            if items:
+                sections.append([f"{number}. {name}", *(f"- {item}" for item in items)])
+        return sections
 
     def text(self) -> str:
         """The report."""
@@ -57,7 +66,10 @@ class Audit:
 
     def figures_frame(self, spark: SparkSession) -> DataFrame:
         """The figures as one row, for a dashboard or a threshold."""
-        types = (f"{name} {'boolean' if isinstance(value, bool) else 'bigint'}" for name, value in self.figures.asDict().items())
+        types = (
+            f"{name} {'boolean' if isinstance(value, bool) else 'bigint'}"
+            for name, value in self.figures.asDict().items()
+        )
         return small_frame(spark, [self.figures], ", ".join(types))
 
     def _observations(self) -> list[str]:
@@ -76,7 +88,7 @@ class Audit:
 
 
 def audit(records: DataFrame, place: tuple[str, ...], run_date: date, run_time: datetime | None = None) -> Audit:
-    """Audit any records. Birth dates are judged against ``run_date``; ``run_time``, by default now, heads the report."""
+    """Audit any records, judging birth dates against ``run_date``. The report is dated ``run_time``, or now."""
     judged = judge(records, run_date)
     figures = totals.summary(judged).first()
     samples = [] if figures.all_valid else totals.first_failures(judged, place).collect()

@@ -33,16 +33,17 @@ def _iso_date(text: str) -> str:
              THEN CASE WHEN isoyear({day}) = {year} AND year({day}) <= 9999 THEN {day} END END"""
 
 
-def judged(records: str) -> str:
-    """A ``WITH`` clause that defines ``judged`` from a relation with ``record_id`` and the thirteen text fields."""
+def judged(records: str, identity: str = "record_id") -> str:
+    """A ``WITH`` clause that defines ``judged`` from a relation with ``identity`` and the thirteen text fields."""
     stripped = ", ".join(f"coalesce({strip(name)}, '') AS {name}" for name in TEXT_FIELDS)
     return f"""
 WITH stripped AS MATERIALIZED (
-    SELECT record_id, {stripped}, coalesce({strip('coalesce(num_telefone_cliente, telefone_cliente)')}, '') AS phone
+    SELECT {identity}, {stripped}, coalesce({strip('coalesce(num_telefone_cliente, telefone_cliente)')}, '') AS phone
     FROM {records}),
 parsed AS MATERIALIZED (
     SELECT *, {_iso_date('dt_nascimento_cliente')} AS birth_date, {_iso_date('dt_atualizacao')} AS update_date,
-           CASE WHEN regexp_full_match(lower(vl_renda), '{_NUMBER}') THEN try_cast(replace(vl_renda, '_', '') AS DOUBLE) END AS income
+           CASE WHEN regexp_full_match(lower(vl_renda), '{_NUMBER}')
+               THEN try_cast(replace(vl_renda, '_', '') AS DOUBLE) END AS income
     FROM stripped),
 prepared AS (
     SELECT * REPLACE (coalesce(nullif(anomesdia, ''), {stamp('update_date')}, '') AS anomesdia),
@@ -67,8 +68,12 @@ judged AS (
 
 JUDGED = judged("audit_records")
 
-VERDICT_COUNTS = f"count(*) AS total_rows, {count_where('is_valid')} AS valid_rows, {count_where('NOT is_valid')} AS failed_rows"
-DUPLICATE_KEY_COUNT = "(SELECT count(*) FROM (SELECT 1 FROM judged GROUP BY cod_cliente HAVING count(*) > 1)) AS duplicate_keys"
+VERDICT_COUNTS = (
+    f"count(*) AS total_rows, {count_where('is_valid')} AS valid_rows, {count_where('NOT is_valid')} AS failed_rows"
+)
+DUPLICATE_KEY_COUNT = (
+    "(SELECT count(*) FROM (SELECT 1 FROM judged GROUP BY cod_cliente HAVING count(*) > 1)) AS duplicate_keys"
+)
 FIGURES = ", ".join(
     [
         VERDICT_COUNTS,
@@ -92,9 +97,11 @@ FROM judged
 
 AUDIT_PARSE_DATES = f"""{JUDGED}
 SELECT record_id, birth_date,
-       CASE WHEN dt_nascimento_cliente = '' THEN 'missing' WHEN birth_date IS NULL THEN 'invalid' ELSE 'ok' END AS birth_status,
+       CASE WHEN dt_nascimento_cliente = '' THEN 'missing' WHEN birth_date IS NULL THEN 'invalid' ELSE 'ok' END
+           AS birth_status,
        update_date,
-       CASE WHEN dt_atualizacao = '' THEN 'missing' WHEN update_date IS NULL THEN 'invalid' ELSE 'ok' END AS update_status
+       CASE WHEN dt_atualizacao = '' THEN 'missing' WHEN update_date IS NULL THEN 'invalid' ELSE 'ok' END
+           AS update_status
 FROM judged
 """
 
@@ -133,13 +140,59 @@ WHERE NOT is_valid ORDER BY record_id LIMIT 10
 
 QUALITY_TREND_BY_PARTITION = JUDGED + " UNION ALL ".join(
     f"""
-    SELECT CASE WHEN partition_ok THEN anomesdia ELSE 'invalid' END AS anomesdia, '{rule}' AS rule, count(*) AS total_rows,
+    SELECT CASE WHEN partition_ok THEN anomesdia ELSE 'invalid' END AS anomesdia, '{rule}' AS rule,
+           count(*) AS total_rows,
            {count_where(f'NOT {rule}_ok')} AS invalid_rows, invalid_rows / total_rows AS invalid_share,
            (SELECT {count_where(f'NOT {rule}_ok')} / count(*) FROM judged) AS overall_share
     FROM judged GROUP BY 1"""
     for rule in RULES
 )
 
+QUALITY_LOAD_ALERTS = f"""
+SELECT anomesdia, rule, total_rows, invalid_rows, invalid_share, (all_invalid - invalid_rows) / others AS usual_share,
+       (invalid_share - usual_share) / sqrt(pooled * (1 - pooled) * (1 / total_rows + 1 / others)) AS z_score
+FROM (SELECT *, sum(invalid_rows) OVER same_rule AS all_invalid, sum(total_rows) OVER same_rule - total_rows AS others,
+             sum(invalid_rows) OVER same_rule / sum(total_rows) OVER same_rule AS pooled
+      FROM ({QUALITY_TREND_BY_PARTITION}) WHERE anomesdia != 'invalid' WINDOW same_rule AS (PARTITION BY rule))
+WHERE others > 0 AND invalid_rows >= 10 AND invalid_share >= 2 * usual_share AND z_score >= 4
+"""
+
+
+def _mended_date(text: str) -> str:
+    day = f"regexp_replace({text}, '[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$', '')"
+    return f"""
+        CASE WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') AND {text} NOT LIKE '%/0000'
+             THEN try_strptime({text}, '%d/%m/%Y')::DATE::TEXT
+             WHEN regexp_full_match({day}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND {text} NOT LIKE '0000%'
+             THEN try_cast({day} AS DATE)::TEXT END"""
+
+
+_PHONE_TEXT = f"coalesce(nullif({strip('num_telefone_cliente')}, ''), telefone_cliente)"
+_PHONE_DIGITS = f"regexp_replace({_PHONE_TEXT}, '[^0-9]', '', 'g')"
+_PROPER_VALUES = {
+    "nm_cliente": code("nm_cliente"),
+    "num_telefone_cliente": f"""
+        CASE WHEN regexp_full_match({_PHONE_DIGITS}, '(55)?[0-9]{{11}}')
+             THEN format('({{}}){{}}-{{}}', {_PHONE_DIGITS}[-11:-10], {_PHONE_DIGITS}[-9:-5], {_PHONE_DIGITS}[-4:])
+        END""",
+    "dt_nascimento_cliente": _mended_date(strip("dt_nascimento_cliente")),
+    "dt_atualizacao": _mended_date(strip("dt_atualizacao")),
+    "tp_pessoa": f"CASE {code('tp_pessoa')} WHEN 'F' THEN 'PF' WHEN 'J' THEN 'PJ' END",
+    "vl_renda": rf"""
+        CASE WHEN regexp_full_match({strip('vl_renda')}, '(R\$ ?)?[0-9]+([.,][0-9]{{2}})?')
+             THEN replace(ltrim({strip('vl_renda')}, 'R$ '), ',', '.') END""",
+}
+_NEW_VALUES = (f"nullif({value}, coalesce({strip(name)}, '')) AS new_{name}" for name, value in _PROPER_VALUES.items())
+_MENDED = f"""(
+    SELECT * REPLACE ({', '.join(f'coalesce(new_{name}, {name}) AS {name}' for name in _PROPER_VALUES)}),
+           {names_where({name: f'new_{name} IS NOT NULL' for name in _PROPER_VALUES})} AS mended_fields
+    FROM (SELECT *, {', '.join(_NEW_VALUES)} FROM audit_records))"""
+
+QUALITY_MENDED_RECORDS = f"""{judged(_MENDED, "record_id, mended_fields")}
+SELECT record_id, mended_fields, {', '.join(_PROPER_VALUES)}, missing_fields, failed_rules, is_valid
+FROM judged WHERE mended_fields != ''
+"""
+
 QUALITY_FAILURE_PATTERNS = f"""{JUDGED}
 SELECT missing_fields, failed_rules, count(*) AS row_count, count(*) / sum(count(*)) OVER () AS share,
        min(record_id) AS example_record_id
@@ -151,7 +204,8 @@ SELECT record_id, 'accepted' AS destination, '' AS reasons, birth_date AS dt_nas
        update_date AS dt_atualizacao, income AS vl_renda, anomesdia
 FROM judged WHERE is_valid AND birth_date_ok
 UNION ALL
-SELECT record_id, 'quarantine', concat_ws(',', CASE WHEN missing_fields != '' THEN 'missing' END, nullif(failed_rules, '')),
+SELECT record_id, 'quarantine',
+       concat_ws(',', CASE WHEN missing_fields != '' THEN 'missing' END, nullif(failed_rules, '')),
        NULL, NULL, NULL, NULL
 FROM judged WHERE NOT (is_valid AND birth_date_ok)
 """

@@ -15,7 +15,11 @@ from recordlake.sources.dataset import small_frame
 def compare_stages(history: DataFrame, run_date: date) -> DataFrame:
     """One row each for the source, Bronze and Silver, with the whole history taken as one load."""
     bronze = to_bronze(history, run_date)
-    stages = {"source": stamp_partition(rename_phone(history), run_date), "bronze": bronze, "silver": to_silver(bronze, RECORD)}
+    stages = {
+        "source": stamp_partition(rename_phone(history), run_date),
+        "bronze": bronze,
+        "silver": to_silver(bronze, RECORD),
+    }
     rows = reduce(DataFrame.unionByName, (frame.withColumn("stage", F.lit(name)) for name, frame in stages.items()))
     counts = {
         "total_rows": F.count("*"),

@@ -20,7 +20,11 @@ _SCOUTS_PER_SAMPLE = 100
 
 def verdict_counts() -> list[Column]:
     """Aggregates: ``total_rows``, ``valid_rows`` and ``failed_rows``."""
-    counts = ("count(is_valid) AS total_rows", "count_if(is_valid) AS valid_rows", "count_if(NOT is_valid) AS failed_rows")
+    counts = (
+        "count(is_valid) AS total_rows",
+        "count_if(is_valid) AS valid_rows",
+        "count_if(NOT is_valid) AS failed_rows",
+    )
     return [F.expr(count) for count in counts]
 
 
@@ -51,7 +55,9 @@ def summary(judged: DataFrame) -> DataFrame:
 
 def completeness(prepared: DataFrame) -> DataFrame:
     """For every required field, how many records lack it."""
-    counts = prepared.agg(F.count("*").alias("total"), *(F.count_if(is_missing(name)).alias(name) for name in REQUIRED_FIELDS))
+    counts = prepared.agg(
+        F.count("*").alias("total"), *(F.count_if(is_missing(name)).alias(name) for name in REQUIRED_FIELDS)
+    )
     percent = rounded_ratio(F.col("missing_rows") * 100, F.col("total"), 1)
     return counts.unpivot("total", list(REQUIRED_FIELDS), "field", "missing_rows").select(
         "field", "missing_rows", F.ifnull(percent, F.lit(0.0)).alias("missing_pct")
@@ -73,7 +79,11 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
     """The keys of several records. Keys are compared as stripped text, so ``01`` is not ``1`` and blank is a key."""
     return (
         records.groupBy(strip_to_empty(F.col(KEY).cast("string")).alias(KEY))
-        .agg(F.count("*").alias("row_count"), F.min(RECORD).alias("first_record_id"), F.max(RECORD).alias("last_record_id"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(RECORD).alias("first_record_id"),
+            F.max(RECORD).alias("last_record_id"),
+        )
         .where("row_count > 1")
     )
 
@@ -102,21 +112,13 @@ def with_ordinals(samples: DataFrame, records: DataFrame) -> DataFrame:
     ids = [row[0] for row in samples.select(RECORD).collect()]
     if not ids:
         return samples.select(RECORD, F.lit(None).cast("bigint").alias("ordinal"), *samples.columns[1:])
-    up_to_each = (F.struct(F.lit(i).cast("bigint").alias(RECORD), F.count_if(F.col(RECORD) <= i).alias("ordinal")) for i in ids)
+    up_to_each = (
+        F.struct(F.lit(i).cast("bigint").alias(RECORD), F.count_if(F.col(RECORD) <= i).alias("ordinal")) for i in ids
+    )
     ordinals = records.where(F.col(RECORD) <= max(ids)).agg(F.array(*up_to_each).alias("all")).select(F.inline("all"))
     return ordinals.join(F.broadcast(samples), RECORD)
 
 
-def trend_by_partition(judged: DataFrame) -> DataFrame:
-    """Every rule's failure rate in every partition, beside its rate overall. Malformed partitions share one label."""
-    partition = F.when(F.col("partition_ok"), F.col(PARTITION)).otherwise("invalid")
-    counts = materialize(failures_by_rule(judged.withColumn(PARTITION, partition), [PARTITION]))
-    overall = counts.groupBy("rule").agg(F.expr("sum(invalid_rows) / sum(total_rows) AS overall_share"))
-    return counts.join(F.broadcast(overall), "rule").selectExpr(
-        PARTITION, "rule", "total_rows", "invalid_rows", "invalid_rows / total_rows AS invalid_share", "overall_share"
-    )
-
-
 def failure_patterns(judged: DataFrame) -> DataFrame:
     """How often each combination of missing fields and failed rules occurs. There are at most 2^15 of them."""
     patterns = failing(judged).groupBy("missing_fields", "failed_rules")

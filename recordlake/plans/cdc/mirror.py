@@ -32,7 +32,9 @@ def as_mirror_rows(events: DataFrame) -> DataFrame:
 
 def seed(mirror: KeyedTable, silver: DataFrame) -> None:
     """Start the mirror from a partitioned Silver table. Any event wins over these rows."""
-    mirror.merge(current_of_partitions(silver).selectExpr("*", f"CAST(NULL AS BIGINT) AS {APPLIED}", "false AS deleted"))
+    mirror.merge(
+        current_of_partitions(silver).selectExpr("*", f"CAST(NULL AS BIGINT) AS {APPLIED}", "false AS deleted")
+    )
 
 
 def apply_changes(events: DataFrame, mirror: KeyedTable, quarantine: Table) -> None:

@@ -54,7 +54,8 @@ def count_where(condition: str) -> str:
 
 def names_where(conditions: dict[str, str]) -> str:
     """The names whose condition holds, joined by commas."""
-    return "concat_ws(',', " + ", ".join(f"CASE WHEN {holds} THEN '{name}' END" for name, holds in conditions.items()) + ")"
+    names = ", ".join(f"CASE WHEN {holds} THEN '{name}' END" for name, holds in conditions.items())
+    return f"concat_ws(',', {names})"
 
 
 COUNTRY = f"coalesce({code('nm_pais_cliente')}, 'UNKNOWN')"

@@ -42,7 +42,10 @@ def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     # Only updates have a record id, so on equal dates they sort after the stored row.
     return (
         rows.groupBy(KEY)
-        .agg(latest([*LAYER_COLUMNS[1:], RECORD], [UPDATED, RECORD]).alias("winner"), F.bool_or(F.isnull(RECORD)).alias("known"))
+        .agg(
+            latest([*LAYER_COLUMNS[1:], RECORD], [UPDATED, RECORD]).alias("winner"),
+            F.bool_or(F.isnull(RECORD)).alias("known"),
+        )
         .select(KEY, "winner.*", "known")
         .withColumn("action", F.when(F.isnull(RECORD), "kept").when(F.col("known"), "updated").otherwise("inserted"))
         .select(*LAYER_COLUMNS, "action")

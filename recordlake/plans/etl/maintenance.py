@@ -21,7 +21,11 @@ def repair_catalog(table: PartitionedTable) -> DataFrame:
         ((value, value in added) for value in table.partitions()),
         "listed string, newly_registered boolean",
     )
-    counts = table.read().groupBy(table.column).agg(F.count("*").alias("row_count"), F.count_distinct(KEY).alias("customers"))
+    counts = (
+        table.read()
+        .groupBy(table.column)
+        .agg(F.count("*").alias("row_count"), F.count_distinct(KEY).alias("customers"))
+    )
     return (
         listed.join(counts, F.col("listed").eqNullSafe(F.col(table.column)), "left")
         .select(F.col("listed").alias(table.column), "row_count", "customers", "newly_registered")

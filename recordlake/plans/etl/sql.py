@@ -1,6 +1,14 @@
 """The results of the table jobs in plain SQL."""
 
-from recordlake.plans.common_sql import CURRENT_ROWS, CURRENT_SILVER, NEWEST_FIRST, NINE_ATTRIBUTES, SILVER_VALUES, TODAY_STAMP, stamp
+from recordlake.plans.common_sql import (
+    CURRENT_ROWS,
+    CURRENT_SILVER,
+    NEWEST_FIRST,
+    NINE_ATTRIBUTES,
+    SILVER_VALUES,
+    TODAY_STAMP,
+    stamp,
+)
 
 SILVER_REBUILD = f"""
 SELECT record_id, cod_cliente, {SILVER_VALUES}, {TODAY_STAMP} AS anomesdia

@@ -38,7 +38,9 @@ def gold_monthly_activity(spark: SparkSession, data_dir: str, run_date: date = R
 def gold_daily_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live customers by day and country, read back from their table."""
     table = Workspace(spark).partitioned("daily_customer_counts", activity.DAY)
-    activity.publish_daily_counts(read_table(spark, data_dir, "silver_base"), read_table(spark, data_dir, "cdc_events"), table)
+    activity.publish_daily_counts(
+        read_table(spark, data_dir, "silver_base"), read_table(spark, data_dir, "cdc_events"), table
+    )
     return table.read().select(activity.DAY, "country", "customers")
 
 

@@ -19,17 +19,20 @@ from recordlake.plans.common_sql import (
 )
 
 GOLD_CUSTOMER_PROFILE = f"""
-SELECT cod_cliente, {code('nm_cliente')} AS nm_cliente, {code('nm_pais_cliente')} AS country, {PERSON_TYPE} AS person_type,
+SELECT cod_cliente, {code('nm_cliente')} AS nm_cliente, {code('nm_pais_cliente')} AS country,
+       {PERSON_TYPE} AS person_type,
        {VALID_PHONE} AS phone, {COMPLETED_YEARS} AS age, {INCOME} AS income, updates, loads, phones_used, last_update
 FROM {CURRENT_ROWS} JOIN (
-    SELECT cod_cliente, count(*) AS updates, count(DISTINCT dt_carga) AS loads, count(DISTINCT {VALID_PHONE}) AS phones_used,
+    SELECT cod_cliente, count(*) AS updates, count(DISTINCT dt_carga) AS loads,
+           count(DISTINCT {VALID_PHONE}) AS phones_used,
            max(dt_atualizacao) AS last_update
     FROM update_history GROUP BY cod_cliente) USING (cod_cliente)
 """
 
 GOLD_SEGMENT_SUMMARY = f"""
 WITH customers AS (
-    SELECT {COUNTRY} AS land, coalesce({PERSON_TYPE}, 'UNKNOWN') AS kind, {AGE} AS age, {INCOME} AS income, {VALID_PHONE} AS phone
+    SELECT {COUNTRY} AS land, coalesce({PERSON_TYPE}, 'UNKNOWN') AS kind, {AGE} AS age, {INCOME} AS income,
+           {VALID_PHONE} AS phone
     FROM {CURRENT_ROWS})
 """ + " UNION ALL ".join(
     f"""
@@ -55,7 +58,8 @@ TOP_UPDATED_BY_COUNTRY = f"""
 SELECT {COUNTRY} AS country,
        row_number() OVER (PARTITION BY country ORDER BY qtd_atualizacoes DESC, cod_cliente DESC)::INT AS position,
        cod_cliente, {upper('nm_cliente')} AS nm_cliente, qtd_atualizacoes
-FROM {CURRENT_ROWS} JOIN (SELECT cod_cliente, count(*) AS qtd_atualizacoes FROM update_history GROUP BY 1) USING (cod_cliente)
+FROM {CURRENT_ROWS} JOIN (SELECT cod_cliente, count(*) AS qtd_atualizacoes FROM update_history
+    GROUP BY 1) USING (cod_cliente)
 QUALIFY position <= 5
 """
 
@@ -74,9 +78,11 @@ GROUP BY this.month_start
 """
 
 GOLD_DAILY_CUSTOMER_COUNTS = f"""
-WITH changes AS (SELECT cod_cliente, {utc('commit_ts')}::DATE AS day, log_pos, op, {COUNTRY} AS country FROM {SOUND_EVENTS}),
+WITH changes AS (SELECT cod_cliente, {utc('commit_ts')}::DATE AS day, log_pos, op, {COUNTRY} AS country
+    FROM {SOUND_EVENTS}),
 days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS snapshot_date FROM changes),
-states AS (SELECT * FROM changes UNION ALL SELECT cod_cliente, DATE '0001-01-01', NULL, 'I', {COUNTRY} FROM {CURRENT_SILVER})
+states AS (SELECT * FROM changes UNION ALL SELECT cod_cliente, DATE '0001-01-01', NULL, 'I', {COUNTRY}
+    FROM {CURRENT_SILVER})
 SELECT snapshot_date, country, count(*) AS customers
 FROM (SELECT * FROM days JOIN states ON day <= snapshot_date
       QUALIFY row_number() OVER (PARTITION BY snapshot_date, cod_cliente ORDER BY log_pos DESC NULLS LAST) = 1)

@@ -45,7 +45,8 @@ FROM openings WINDOW timeline AS (PARTITION BY cod_cliente ORDER BY dt_atualizac
 CUSTOMER_FIELD_CHANGES = f"""
 SELECT record_id, cod_cliente, lag(record_id) OVER timeline AS previous_record_id,
        (dt_atualizacao - lag(dt_atualizacao) OVER timeline)::INT AS days_since_previous,
-       {names_where({name: f'{name} IS DISTINCT FROM lag({name}) OVER timeline' for name in SOURCE_ATTRIBUTES})} AS changed_fields
+       {names_where({name: f'{name} IS DISTINCT FROM lag({name}) OVER timeline' for name in SOURCE_ATTRIBUTES})}
+           AS changed_fields
 FROM {_DATED} WINDOW timeline AS (PARTITION BY cod_cliente ORDER BY dt_atualizacao, record_id)
 QUALIFY previous_record_id IS NOT NULL
 """

@@ -76,9 +76,8 @@ def versions(history: DataFrame) -> DataFrame:
 
 def with_predecessor(history: DataFrame) -> DataFrame:
     """Every update but a customer's first, with the one before it in the struct ``previous``."""
-    columns = [RECORD, UPDATED, *SOURCE_ATTRIBUTES]
-    rows = dated(history).select(KEY, *columns)
-    return with_previous(rows, [KEY], VERSION_ORDER, F.struct(*columns)).where(F.isnotnull("previous"))
+    update = F.struct(RECORD, UPDATED, *SOURCE_ATTRIBUTES)
+    return with_previous(dated(history), [KEY], VERSION_ORDER, update).where(F.isnotnull("previous"))
 
 
 def field_changes(history: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def field_changes(history: DataFrame) -> DataFrame:
 
 
 def last_good_values(history: DataFrame, run_date: date) -> DataFrame:
-    """For each main field of every customer, the newest value that is fit for use, even if a later update spoiled it."""
+    """The newest usable value of each main field of every customer, even if a later update spoiled it."""
     good = {
         "nm_cliente": code("nm_cliente"),
         PHONE: valid_phone(F.col(SOURCE_PHONE)),

@@ -23,7 +23,9 @@ def shared_mark_links(history: DataFrame, max_holders: int = MAX_HOLDERS) -> Dat
     placeholder, so no more than that are ever gathered.
     """
     name_and_birth = F.concat(F.col(BORN).cast("string"), F.lit(" "), comparable("nm_cliente"))
-    marks = keyed(history).select(KEY, F.explode(F.array(valid_phone(F.col(SOURCE_PHONE)), name_and_birth)).alias("mark"))
+    marks = keyed(history).select(
+        KEY, F.explode(F.array(valid_phone(F.col(SOURCE_PHONE)), name_and_birth)).alias("mark")
+    )
     return (
         top_per_key(marks.where(F.isnotnull("mark")).distinct(), ["mark"], [KEY], max_holders + 1)
         .groupBy("mark")
@@ -40,7 +42,9 @@ def linked_groups(history: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFra
     return _with_groups(customers, groups, "group_id", "group_size")
 
 
-def merge_confirmed(history: DataFrame, verdicts: DataFrame, merged: SnapshotTable, key_map: SnapshotTable) -> DataFrame:
+def merge_confirmed(
+    history: DataFrame, verdicts: DataFrame, merged: SnapshotTable, key_map: SnapshotTable
+) -> DataFrame:
     """Merge the keys that stewards confirmed as one person, and return the merged table.
 
     ``merged`` gets each person's latest row under the person's least key. ``key_map`` leads from every

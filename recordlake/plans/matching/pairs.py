@@ -19,7 +19,9 @@ _PAIR = {"id_a": f"{KEY}_a", "id_b": f"{KEY}_b"}
 
 def same_birth_close_name(history: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Every pair of customers born on the same day, placeholder days included, whose names are a few edits apart."""
-    customers = current_rows(history).select(F.col(KEY).alias("id"), F.col(BORN).alias("block"), comparable("nm_cliente").alias("text"))
+    customers = current_rows(history).select(
+        F.col(KEY).alias("id"), F.col(BORN).alias("block"), comparable("nm_cliente").alias("text")
+    )
     customers = materialize(where_computed(customers, F.isnotnull("block") & F.isnotnull("text")))
     return close_pairs(customers, max_edits).withColumnsRenamed({**_PAIR, "block": BORN, "distance": "name_distance"})
 
@@ -27,6 +29,9 @@ def same_birth_close_name(history: DataFrame, max_edits: int = MAX_EDITS) -> Dat
 def similar_name_and_address(history: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """Pairs of customers whose name, street and city read nearly the same, whatever their birth dates say."""
     space = F.lit(" ")
-    text = F.concat(comparable("nm_cliente"), space, comparable("nm_rua_cliente"), space, comparable("nm_cidade_cliente"))
+    text = F.concat(
+        comparable("nm_cliente"), space, comparable("nm_rua_cliente"), space, comparable("nm_cidade_cliente")
+    )
     customers = current_rows(history).select(F.col(KEY).alias("id"), text.alias("text"))
-    return similar_pairs(materialize(where_computed(customers, F.isnotnull("text"))), threshold).withColumnsRenamed(_PAIR)
+    customers = materialize(where_computed(customers, F.isnotnull("text")))
+    return similar_pairs(customers, threshold).withColumnsRenamed(_PAIR)

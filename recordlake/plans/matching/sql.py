@@ -7,7 +7,8 @@ DUPLICATE_CUSTOMER_PAIRS = f"""
 WITH customers AS (SELECT cod_cliente, dt_nascimento_cliente, {comparable('nm_cliente')} AS name FROM {CURRENT_ROWS}),
 pairs AS (
     SELECT a.cod_cliente AS cod_cliente_a, b.cod_cliente AS cod_cliente_b, dt_nascimento_cliente,
-           string_split(a.name, '') AS first, string_split(b.name, '') AS second, list_distinct(first || second) AS alphabet
+           string_split(a.name, '') AS first, string_split(b.name, '') AS second,
+           list_distinct(first || second) AS alphabet
     FROM customers a JOIN customers b USING (dt_nascimento_cliente)
     WHERE a.cod_cliente < b.cod_cliente AND abs(length(a.name) - length(b.name)) <= 2)
 SELECT cod_cliente_a, cod_cliente_b, dt_nascimento_cliente,
@@ -31,11 +32,13 @@ WITH RECURSIVE marks AS (
     SELECT cod_cliente, telefone_cliente AS text, DATE '0001-01-01' AS born, 'phone' AS kind FROM update_history
     WHERE cod_cliente IS NOT NULL AND {is_phone('telefone_cliente')}
     UNION
-    SELECT cod_cliente, {comparable('nm_cliente')}, dt_nascimento_cliente, 'name' FROM update_history WHERE cod_cliente IS NOT NULL),
+    SELECT cod_cliente, {comparable('nm_cliente')}, dt_nascimento_cliente, 'name' FROM update_history
+    WHERE cod_cliente IS NOT NULL),
 telling AS (SELECT * FROM marks QUALIFY count(*) OVER (PARTITION BY text, born, kind) <= 20),
 {_groups("SELECT x.cod_cliente AS a, y.cod_cliente AS b FROM telling x JOIN telling y USING (text, born, kind)")}
 SELECT cod_cliente, coalesce(least_key, cod_cliente) AS group_id, coalesce(size, 1) AS group_size
-FROM (SELECT DISTINCT cod_cliente FROM update_history WHERE cod_cliente IS NOT NULL) LEFT JOIN grouped ON cod_cliente = node
+FROM (SELECT DISTINCT cod_cliente FROM update_history WHERE cod_cliente IS NOT NULL) LEFT JOIN grouped
+    ON cod_cliente = node
 """
 
 MERGE_CONFIRMED_DUPLICATES = f"""

@@ -65,4 +65,6 @@ def impute_incomes(history: DataFrame, model_path: str, report_path: str, run_da
     customers = materialize(describe(history, run_date))
     train(customers, model_path)
     error = F.abs(F.log("predicted_income") - F.log("known_income"))
-    return training.evaluate(predict(customers, model_path), {"median_log_error": F.percentile_approx(error, 0.5)}, report_path)
+    return training.evaluate(
+        predict(customers, model_path), {"median_log_error": F.percentile_approx(error, 0.5)}, report_path
+    )

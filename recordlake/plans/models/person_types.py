@@ -67,5 +67,8 @@ def infer_person_types(history: DataFrame, model_path: str, report_path: str, ru
     """Train, predict for every customer, and report the recall of each type."""
     customers = materialize(describe(history, run_date))
     train(customers, model_path)
-    recalls = {f"recall_{kind}": share_of(F.col("known_type") == kind, F.col("predicted_type") == kind) for kind in PERSON_TYPES}
+    recalls = {
+        f"recall_{kind}": share_of(F.col("known_type") == kind, F.col("predicted_type") == kind)
+        for kind in PERSON_TYPES
+    }
     return training.evaluate(predict(customers, model_path), recalls, report_path)

@@ -16,7 +16,8 @@ def _model_and_report(spark: SparkSession) -> tuple[str, str]:
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each pair put before the stewards is one person."""
     verdicts = read_table(spark, data_dir, "match_labels")
-    return duplicates.learn_matches(verdicts, read_history(spark, data_dir), *_model_and_report(spark)).rows.drop("label")
+    scored = duplicates.learn_matches(verdicts, read_history(spark, data_dir), *_model_and_report(spark))
+    return scored.rows.drop("label")
 
 
 def income_imputation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

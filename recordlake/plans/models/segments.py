@@ -22,12 +22,19 @@ def describe(history: DataFrame, run_date: date) -> DataFrame:
     """The measures of every customer that has a usable birth date and an income above 0."""
     return (
         current_with_updates(history, [BORN, "vl_renda"])
-        .select(KEY, age_years(BORN, run_date).alias("age"), F.log(income()).alias("log_income"), F.log("updates").alias("log_updates"))
+        .select(
+            KEY,
+            age_years(BORN, run_date).alias("age"),
+            F.log(income()).alias("log_income"),
+            F.log("updates").alias("log_updates"),
+        )
         .dropna()
     )
 
 
-def segment_customers(history: DataFrame, summary: SnapshotTable, run_date: date, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+def segment_customers(
+    history: DataFrame, summary: SnapshotTable, run_date: date, segments: int = SEGMENTS, seed: int = 0
+) -> DataFrame:
     """Every customer with its ``segment``, by k-means on the measures scaled to variance 1.
 
     Each segment's size and means are stored in ``summary``.
@@ -35,7 +42,9 @@ def segment_customers(history: DataFrame, summary: SnapshotTable, run_date: date
     customers = materialize(in_fixed_order(describe(history, run_date), KEY))
     spreads = customers.agg(*map(F.stddev_pop, MEASURES)).first()
     # Rounding removes the last digits, which depend on the order in which tasks finish. A constant measure is left out.
-    scaled = [F.col(name) / float(f"{spread:.9g}") for name, spread in zip(MEASURES, spreads) if spread and spread > 1e-9]
+    scaled = [
+        F.col(name) / float(f"{spread:.9g}") for name, spread in zip(MEASURES, spreads) if spread and spread > 1e-9
+    ]
     if scaled:
         points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
         model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment").fit(points)

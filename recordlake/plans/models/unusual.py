@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from recordlake.functions.numbers import finite_amount
 from recordlake.functions.phones import reformat_phone
 from recordlake.functions.text import code, comparable, names_where
-from recordlake.operators.filters import where_computed
 from recordlake.plans.audit.records import judge
 from recordlake.plans.etl.standardise import to_bronze
 from recordlake.plans.history.versions import with_predecessor
@@ -64,9 +63,10 @@ def _changes() -> Column:
 
 def describe(history: DataFrame, run_date: date) -> DataFrame:
     """The ``changes`` of every update that follows another and that the audit would pass in Bronze."""
-    updates = with_predecessor(history).withColumn("changes", _changes()).withColumn("customer", F.col(KEY))
-    valid = where_computed(judge(to_bronze(updates, run_date), run_date), F.col("is_valid"))
-    return valid.select(RECORD, F.col("customer").alias(KEY), F.col(f"previous.{RECORD}").alias("previous_record_id"), "changes")
+    bronze = to_bronze(history.withColumn("source", F.struct(*history.columns)), run_date)
+    updates = with_predecessor(judge(bronze, run_date).select("source.*", "is_valid")).where("is_valid")
+    previous_id = F.col(f"previous.{RECORD}").alias("previous_record_id")
+    return updates.select(RECORD, KEY, previous_id, _changes().alias("changes"))
 
 
 def learn(updates: DataFrame) -> DataFrame:
@@ -95,4 +95,6 @@ def rank_unusual(history: DataFrame, model: SnapshotTable, run_date: date, limit
     order = [F.desc("surprise"), F.col(RECORD)]
     top = updates.where("changes != ''").join(F.broadcast(surprises), "changes").orderBy(*order).limit(limit)
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return top.select(position, RECORD, KEY, "previous_record_id", "changes", F.col("customers").alias("customers_alike"), "surprise")
+    return top.select(
+        position, RECORD, KEY, "previous_record_id", "changes", F.col("customers").alias("customers_alike"), "surprise"
+    )

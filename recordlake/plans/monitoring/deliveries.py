@@ -28,7 +28,9 @@ def timeliness(history: DataFrame, on_time_days: int = ON_TIME_DAYS) -> DataFram
         history.groupBy(LOADED, F.datediff(LOADED, UPDATED).alias("days"))
         .count()
         .withColumns({"lag": F.expr("if(days >= 0, days, NULL)"), "timed": F.expr("if(days >= 0, count, 0)")})
-        .withColumns({"running_timed": F.sum("timed").over(load.orderBy("days")), "total_timed": F.sum("timed").over(load)})
+        .withColumns(
+            {"running_timed": F.sum("timed").over(load.orderBy("days")), "total_timed": F.sum("timed").over(load)}
+        )
         .groupBy(LOADED)
         .agg(
             F.sum("timed").alias("timed_rows"),
@@ -55,7 +57,9 @@ def weekly_volume(history: DataFrame) -> DataFrame:
         .withColumn("week_start", F.explode(F.expr("sequence(week, until, INTERVAL 7 DAYS)")))
         .selectExpr("week_start", "if(week_start = week, count, 0) AS row_count")
         .withColumn("before", F.array_sort(F.collect_list(rows).over(in_order.rowsBetween(-BASELINE_WEEKS, -1))))
-        .withColumn("baseline", F.expr("(get(before, int((size(before) - 1) / 2)) + get(before, int(size(before) / 2))) / 2"))
+        .withColumn(
+            "baseline", F.expr("(get(before, int((size(before) - 1) / 2)) + get(before, int(size(before) / 2))) / 2")
+        )
         .withColumn(
             "status",
             F.when(rows == 0, "missing")
@@ -79,7 +83,11 @@ def income_drift(history: DataFrame) -> DataFrame:
         .selectExpr("income", roles)
         .where(F.isnotnull(LOADED))
         .groupBy(LOADED, "income")
-        .agg(F.sum("own").alias("own"), F.count("previous_load").alias("before"), F.max("previous_load").alias("previous_load"))
+        .agg(
+            F.sum("own").alias("own"),
+            F.count("previous_load").alias("before"),
+            F.max("previous_load").alias("previous_load"),
+        )
     )
     return (
         with_running_totals(counts, [LOADED], ["income"], ["own", "before"])

@@ -47,7 +47,8 @@ def late_updates(history: DataFrame) -> DataFrame:
     The rows of a customer and load are salted into cells, so a hot customer is spread over the join too.
     """
     salt = F.pmod(F.xxhash64(RECORD), shuffle_partitions(history))
-    rows = keyed(history).where(F.col(UPDATED) <= F.col(LOADED)).select(RECORD, KEY, LOADED, UPDATED, salt.alias("salt"))
+    timely = keyed(history).where(F.col(UPDATED) <= F.col(LOADED))
+    rows = timely.select(RECORD, KEY, LOADED, UPDATED, salt.alias("salt"))
     cell = [KEY, LOADED, "salt"]
     earlier_loads = Window.partitionBy(KEY).orderBy(F.unix_date(LOADED)).rangeBetween(Window.unboundedPreceding, -1)
     cells_behind = (
@@ -80,6 +81,8 @@ def reconcile_layers(history: DataFrame) -> DataFrame:
             F.expr(f"sum(if({KEY} IS NULL, 0, updates - 1)) AS superseded_rows"),
             F.expr(f"sum(if({KEY} IS NULL, updates - 1, 0)) AS keyless_dropped"),
             F.expr("count_if(NOT chosen.good_phone) AS phones_nulled"),
-            F.expr(f"count_if({KEY} IS NOT NULL AND any_good_phone AND chosen.good_phone IS NOT TRUE) AS good_phones_lost"),
+            F.expr(
+                f"count_if({KEY} IS NOT NULL AND any_good_phone AND chosen.good_phone IS NOT TRUE) AS good_phones_lost"
+            ),
         )
     )

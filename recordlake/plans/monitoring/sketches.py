@@ -19,7 +19,9 @@ _MERGE_GROUPS = 256
 
 def summarise_loads(history: DataFrame, summaries: SnapshotTable) -> None:
     """Store a HyperLogLog sketch of the customers of each load given; the summaries of other loads stay."""
-    fresh = history.groupBy(LOADED).agg(F.count("*").alias("row_count"), F.hll_sketch_agg(KEY, _HLL_BITS).alias("customers"))
+    fresh = history.groupBy(LOADED).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg(KEY, _HLL_BITS).alias("customers")
+    )
     if summaries.exists():
         fresh = fresh.unionByName(summaries.read().join(history.select(LOADED).distinct(), LOADED, "anti"))
     summaries.replace(fresh)

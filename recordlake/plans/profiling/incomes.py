@@ -43,5 +43,7 @@ def approximate_percentiles(history: DataFrame) -> DataFrame:
         history.where(income().isNotNull())
         .groupBy(country().alias("country"))
         .agg(F.count("*").alias("incomes"), estimates.alias("estimates"))
-        .selectExpr("country", "incomes", *(f"estimates[{index}] AS p{percent:02}" for index, percent in enumerate(PERCENTS)))
+        .selectExpr(
+            "country", "incomes", *(f"estimates[{index}] AS p{percent:02}" for index, percent in enumerate(PERCENTS))
+        )
     )

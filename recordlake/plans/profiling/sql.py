@@ -1,6 +1,16 @@
 """The exact profiles in plain SQL."""
 
-from recordlake.plans.common_sql import COUNTRY, CURRENT_ROWS, INCOME, code, count_where, is_phone, squeeze, strip, upper
+from recordlake.plans.common_sql import (
+    COUNTRY,
+    CURRENT_ROWS,
+    INCOME,
+    code,
+    count_where,
+    is_phone,
+    squeeze,
+    strip,
+    upper,
+)
 from recordlake.schema import TEXT_FIELDS
 
 COLUMN_PROFILE = " UNION ALL ".join(
@@ -8,9 +18,12 @@ COLUMN_PROFILE = " UNION ALL ".join(
     SELECT '{name}' AS column_name, {count_where(f'{name} IS NULL')} AS null_rows,
            {count_where(f"{strip(name)} = ''")} AS blank_rows,
            {count_where(f"{strip(name)} != '' AND {strip(name)} != {name}")} AS padded_rows,
-           count(DISTINCT {name}) AS distinct_values, min(length({name}))::INT AS min_length, max(length({name}))::INT AS max_length,
-           (SELECT {name} FROM audit_records WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
-           (SELECT count(*) FROM audit_records WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY 1 DESC LIMIT 1) AS top_rows
+           count(DISTINCT {name}) AS distinct_values, min(length({name}))::INT AS min_length,
+           max(length({name}))::INT AS max_length,
+           (SELECT {name} FROM audit_records WHERE {name} IS NOT NULL
+               GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value,
+           (SELECT count(*) FROM audit_records WHERE {name} IS NOT NULL
+               GROUP BY {name} ORDER BY 1 DESC LIMIT 1) AS top_rows
     FROM audit_records"""
     for name in TEXT_FIELDS
 )
@@ -24,7 +37,8 @@ FROM update_history WHERE telefone_cliente IS NOT NULL GROUP BY shape
 
 PHONE_REPAIR = f"""
 SELECT record_id, cod_cliente, telefone_cliente,
-       CASE WHEN length(national) = 11 THEN '(' || national[1:2] || ')' || national[3:7] || '-' || national[8:11] END AS repaired_phone
+       CASE WHEN length(national) = 11 THEN '(' || national[1:2] || ')' || national[3:7] || '-' || national[8:11] END
+           AS repaired_phone
 FROM (SELECT *, regexp_replace(telefone_cliente, '[^0-9]', '', 'g') AS digits,
              CASE WHEN length(digits) = 13 AND digits LIKE '55%' THEN digits[3:] ELSE digits END AS national
       FROM update_history WHERE telefone_cliente IS NOT NULL AND NOT {is_phone('telefone_cliente')})

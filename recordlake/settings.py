@@ -1,10 +1,13 @@
 """Reading and briefly changing a session's settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ONE_AT_A_TIME = threading.RLock()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks a shuffle is spread over, and so how far it pays to split a hot key."""
@@ -13,15 +16,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings for the length of a block. Other threads on the session see them too."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    """Apply the settings for the length of a block.
+
+    Other threads on the session see them too. Their blocks wait, so that none takes away what another relies on.
+    """
+    with _ONE_AT_A_TIME:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -4,7 +4,7 @@ An input path is a file, a folder of files or a glob. Every file starts with a h
 ``part-NNNNN`` files, as Spark writes them, counts as one file that has the folder's name.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -50,7 +50,7 @@ def stream_typed(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every record as its ``line`` and ``fields``, with its file's ``header_width``; numbered as text records are."""
-    return _numbered(_scan_lines(spark, path), F.size("header").alias("header_width"))
+    return _numbered(_scan_lines(spark, path), {"header_width": F.size("header")})
 
 
 def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
@@ -62,22 +62,18 @@ def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS
     """
     scan = _scan_multiline(spark, path) if multiline else _scan_lines(spark, path).drop("line")
 
-    def index_of(name: Column) -> Column:
-        # Where a header names a field twice, the later one counts.
-        from_end = F.nullif(F.array_position(F.reverse("header"), name), F.lit(0))
-        return (F.size("header") - from_end).cast("int")
-
-    records = _numbered(scan, F.transform(F.lit(list(names)), index_of).alias("indexes"))
-    named = (
-        f"if(indexes[{number}] IS NULL, NULL, ifnull(get(fields, indexes[{number}]), '')) AS `{name}`"
-        for number, name in enumerate(names)
-    )
-    return records.selectExpr("ordinal", "file_name", "record_no", *named)
+    # Each name becomes the index of its field. Where a header has a name twice, the later one counts.
+    from_end = {name: F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names}
+    records = _numbered(scan, {f"_at_{name}": (F.size("header") - from_end[name]).cast("int") for name in names})
+    values = (f"if(`_at_{name}` IS NULL, NULL, ifnull(get(fields, `_at_{name}`), '')) AS `{name}`" for name in names)
+    return records.selectExpr("ordinal", "file_name", "record_no", *values)
 
 
 def _with_real_dates(records: DataFrame) -> DataFrame:
     """Spark's reader also takes the year 0 and signed years, which Python and most databases cannot hold."""
-    return records.withColumns({name: F.expr(f"if(year({name}) BETWEEN 1 AND 9999, {name}, NULL)") for name in (BORN, UPDATED)})
+    return records.withColumns(
+        {name: F.expr(f"if(year({name}) BETWEEN 1 AND 9999, {name}, NULL)") for name in (BORN, UPDATED)}
+    )
 
 
 def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,7 +86,9 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def _scan_multiline(spark: SparkSession, path: str) -> DataFrame:
     columns = [f"_c{index}" for index in range(MULTILINE_WIDTH)]
     with _required(path):
-        records = spark.read.options(**_DIALECT).csv(path, ", ".join(f"{name} string" for name in columns), multiLine=True)
+        records = spark.read.options(**_DIALECT).csv(
+            path, ", ".join(f"{name} string" for name in columns), multiLine=True
+        )
     return records.select(*_place(), F.array(*columns).alias("fields"))
 
 
@@ -98,8 +96,8 @@ def _place() -> list[Column | str]:
     return ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_row")]
 
 
-def _numbered(scan: DataFrame, from_header: Column) -> DataFrame:
-    """Drop the headers and number the records without shuffling them. Each gets ``from_header`` of its ``header``.
+def _numbered(scan: DataFrame, from_header: Mapping[str, Column]) -> DataFrame:
+    """Drop the headers and number the records without shuffling them. ``from_header`` adds facts of the ``header``.
 
     Row ids run without gaps through a split, so a record's number is its id plus an offset of the
     split. Only the table of splits, one row for each, is sorted. The scan is materialised because
@@ -128,7 +126,7 @@ def _numbered(scan: DataFrame, from_header: Column) -> DataFrame:
         .withColumn("records", F.col("lines") - F.col("headers"))
         .select(
             *split,
-            from_header,
+            *(column.alias(name) for name, column in from_header.items()),
             _file_name(F.col("file_path")).alias("file_name"),
             first_record.alias("_first_record"),
             offset(in_source).alias("_file_offset"),

@@ -56,7 +56,9 @@ class Table:
         if location:
             files.make_folder(self.spark, location)
         place = f"LOCATION {_quote(location)}" if location else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {self._partitioning()} {place}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {self._partitioning()} {place}"
+        )
 
     def attach(self) -> Self:
         """Register what the location holds if the catalog lacks the table, as one without a metastore will."""

@@ -12,7 +12,7 @@ from recordlake.plans.analysis.measures import TOP, UPDATES
 from recordlake.plans.cdc.events import DELETE, INSERT, LOG_POS, UPDATE
 from recordlake.plans.customers import keyed
 from recordlake.plans.history.versions import dated
-from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, KEY, UPDATED
+from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, KEY, UPDATED, ddl
 from recordlake.sources.appends import append_once
 from recordlake.sources.tables import SnapshotTable, Table
 from recordlake.streaming.feed import Feed
@@ -41,7 +41,7 @@ def rank_monthly(spark: SparkSession, feed: Feed, ranking: SnapshotTable, limit:
         newest = contenders.repartition(1).groupBy(month, KEY).agg(F.max(UPDATES).alias(UPDATES))
         ranking.replace(top_per_key(newest, [month], [UPDATES, KEY], limit))
 
-    return feed.for_each_batch(counts, refresh, "update")
+    return feed.for_each_result(counts, refresh, "update")
 
 
 def count_hourly(spark: SparkSession, feed: Feed, rates: SnapshotTable) -> StreamingQuery:
@@ -57,18 +57,31 @@ def count_hourly(spark: SparkSession, feed: Feed, rates: SnapshotTable) -> Strea
     kinds = ("inserts", "updates", "deletes", "other_ops", "too_late")
     hours = (
         _distinct_events(spark, feed)
-        .select(utc_hour("commit_ts").alias("hour_start"), kind.otherwise("other_ops").alias("kind"), F.when(on_time, _delay()).alias("delay"))
+        .select(
+            utc_hour("commit_ts").alias("hour_start"),
+            kind.otherwise("other_ops").alias("kind"),
+            F.when(on_time, _delay()).alias("delay"),
+        )
         .groupBy("hour_start")
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds), (F.max("delay") / 1e6).alias("max_delay_seconds"))
+        .agg(
+            *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds),
+            (F.max("delay") / 1e6).alias("max_delay_seconds"),
+        )
     )
     rates.create(hours.schema.toNullable().toDDL())
-    return feed.for_each_batch(hours, lambda all_hours, _: rates.replace(all_hours.repartition(1)), "complete")
+    return feed.for_each_result(hours, lambda all_hours, _: rates.replace(all_hours.repartition(1)), "complete")
 
 
 class SessionTable:
     """Editing sessions, each once: the view ``name`` joins those that are final and those that may still grow."""
 
-    COLUMNS = (KEY, "session_start", "session_end", "events", "last_log_pos")
+    TYPES = {
+        KEY: "bigint",
+        "session_start": "timestamp",
+        "session_end": "timestamp",
+        "events": "bigint",
+        "last_log_pos": "bigint",
+    }
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
@@ -78,10 +91,10 @@ class SessionTable:
 
     def create(self) -> None:
         """Create the tables and the view unless they exist."""
-        schema = f"{KEY} bigint, session_start timestamp, session_end timestamp, events bigint, last_log_pos bigint, batch bigint"
+        schema = ddl({**self.TYPES, "batch": "bigint"})
         self.closed.create(schema)
         self.open.create(schema)
-        columns = ", ".join(self.COLUMNS)
+        columns = ", ".join(self.TYPES)
         # A session shows as closed only once the open table of the same batch has let go of it.
         self.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {self.name} AS
@@ -96,7 +109,9 @@ class SessionTable:
         return self.spark.table(self.name)
 
 
-def track_sessions(spark: SparkSession, feed: Feed, sessions: SessionTable, gap: timedelta = SESSION_GAP) -> StreamingQuery:
+def track_sessions(
+    spark: SparkSession, feed: Feed, sessions: SessionTable, gap: timedelta = SESSION_GAP
+) -> StreamingQuery:
     """Group each customer's events into sessions without a pause over ``gap``. The feed comes in order of capture.
 
     Events that are too late are left out; any other may extend a session or join two. Spark's streaming
@@ -114,7 +129,7 @@ def track_sessions(spark: SparkSession, feed: Feed, sessions: SessionTable, gap:
         spans = _short_spans(events, gap).unionByName(stored.where(~out_of_reach).drop("batch"))
         sessions.open.replace(_joined(spans, gap).withColumn("batch", F.lit(number).cast("bigint")))
 
-    return feed.for_each_batch(keyed(_distinct_events(spark, feed)).where(_on_time()), update)
+    return feed.for_each_result(keyed(_distinct_events(spark, feed)).where(_on_time()), update)
 
 
 def _short_spans(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -152,8 +167,12 @@ def _joined(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 def _distinct_events(spark: SparkSession, feed: Feed) -> DataFrame:
     """A copy repeats the time of the first capture, so one that comes after the watermark is rightly dropped too."""
-    events = feed.read(spark, CHANGE_SCHEMA).drop("row_image")
-    return events.withWatermark("captured_ts", f"{int(MAX_DISORDER.total_seconds())} seconds").dropDuplicates([LOG_POS, "captured_ts"])
+    return (
+        feed.read(spark, CHANGE_SCHEMA)
+        .drop("row_image")
+        .withWatermark("captured_ts", f"{int(MAX_DISORDER.total_seconds())} seconds")
+        .dropDuplicates([LOG_POS, "captured_ts"])
+    )
 
 
 def _delay() -> Column:

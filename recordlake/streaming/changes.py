@@ -35,18 +35,28 @@ def interval_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
     A late event can only bring an interval's end closer, so the row with the closest end wins.
     Deletes are stored too, hidden, because they end the intervals of events that are yet to arrive.
     """
-    interval = {LOG_POS: "bigint", KEY: "bigint", "valid_from": "timestamp", "valid_to": "timestamp", "closed_by": "string"}
+    interval = {
+        LOG_POS: "bigint",
+        KEY: "bigint",
+        "valid_from": "timestamp",
+        "valid_to": "timestamp",
+        "closed_by": "string",
+    }
     hidden = {"op": "string", "closed_at": "bigint", "closeness": "bigint"}
     types = interval | CUSTOMER_TYPES | hidden
     return KeyedTable(spark, name, location, types, [LOG_POS], ["closeness"], list(hidden), f"op != '{DELETE}'")
 
 
 def track_intervals(spark: SparkSession, feed: Feed, intervals: KeyedTable) -> StreamingQuery:
-    """Keep a validity interval for every state of every customer. A batch writes only the intervals it adds or shortens."""
+    """Keep a validity interval for every state of every customer. A batch writes only those it adds or shortens."""
     intervals.create()
 
     def update(events: DataFrame, _: int) -> None:
-        arrived = standardise(sound(events)).withColumnRenamed("commit_ts", "valid_from").select(*_EVENT, F.lit(True).alias("arrived"))
+        arrived = (
+            standardise(sound(events))
+            .withColumnRenamed("commit_ts", "valid_from")
+            .select(*_EVENT, F.lit(True).alias("arrived"))
+        )
         nearby = latest_per_key(_with_stored_neighbours(arrived, intervals), [LOG_POS], ["arrived"]).persist()
         try:
             intervals.upsert(_changed_intervals(nearby))

@@ -8,13 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from recordlake.settings import session_settings
 
+Handler = Callable[[DataFrame, int], None]
+
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder that files arrive in. Without an ``interval``, such as ``"1 minute"``, a query takes what is there and ends."""
+    """A folder that files arrive in.
+
+    With an ``interval``, such as ``"1 minute"``, a query keeps running. Without one it takes what is there and ends.
+    """
 
     inbox: str
     checkpoint: str
@@ -33,8 +38,12 @@ class Feed:
         writer = rows.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
-    def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
-        """Start a query that hands every batch and its number to ``handle``, which may read the batch several times."""
+    def for_each_batch(self, rows: DataFrame, handle: Handler) -> StreamingQuery:
+        """Start a query without state that hands every batch and its number to ``handle``."""
+        return self.writer(rows).foreachBatch(handle).start()
+
+    def for_each_result(self, rows: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+        """Start a query with state. A batch is cached, so ``handle`` can read it again without touching the state."""
 
         def cached(batch: DataFrame, number: int) -> None:
             batch.persist()

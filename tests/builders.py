@@ -49,7 +49,12 @@ def layer(spark: SparkSession, *changes: dict) -> DataFrame:
 def text_records(spark: SparkSession, *changes: dict) -> DataFrame:
     """Untyped records that pass the audit but for what each dict changes."""
     valid = {name: str(value) for name, value in CUSTOMER.items()}
-    valid |= {"nm_cliente": "ANA LIMA", "telefone_cliente": None, "num_telefone_cliente": GOOD_PHONE, "anomesdia": "20260712"}
+    valid |= {
+        "nm_cliente": "ANA LIMA",
+        "telefone_cliente": None,
+        "num_telefone_cliente": GOOD_PHONE,
+        "anomesdia": "20260712",
+    }
     rows = [valid | {"record_id": number} | change for number, change in enumerate(changes, 1)]
     return frame(spark, TEXT_RECORD_SCHEMA, rows)
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from recordlake.operators import buckets, lookup, ordered
+from recordlake.operators import buckets, jaccard, lookup, ordered
 from recordlake.sources.dataset import Workspace
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny queries, whose generated code is not worth optimising.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC")
+        .config(
+            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        )
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -62,3 +64,4 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(lookup, "HOT_KEY_SAMPLE", 0.5)
     monkeypatch.setattr(buckets, "BUCKET_PAIRS", 36)
     monkeypatch.setattr(buckets, "TILE_ROWS", 3)
+    monkeypatch.setattr(jaccard, "BUCKET_ROWS", 6)

@@ -22,15 +22,17 @@ VALUES = {
     "nm_cliente": [None, "", "\t\xa0", "Ana Souza", "ANA SOUZA", " ana  souza　", "Ana Sousa", "Ána Souza", "Straße",
                    'Rui "Zé", Lima', "123", "Jo", "J", "𝒜na Souza", "Ζωή Λίμα"],
     "nm_pais_cliente": [None, "", " ", "Brasil", "Brasil", " BRASIL\xa0", "Peru", "all", "Unknown"],
-    "nm_cidade_cliente": [None, " ", "São Luís", "SAO  LUIS", "São Luís", " são luís", "Lima", "Lima", "서울"],
+    "nm_cidade_cliente": [None, " ", "São Luís", "SAO  LUIS", "São Luís", " são luís", "Lima", "Lima",
+                          "서울"],
     "nm_rua_cliente": [None, "", "Rua A", "Rua A, fundos", "Rua\nB"],
     "num_casa_cliente": [None, 1, 1, -3, 2**31 - 1],
     "telefone_cliente": [None, "", "(00)00000-0000", "(00)00000-0000", "(11)91111-1111\n", " (11)91111-1111",
                          "+55 11 91111-1111", "5511911111", "(１１)９１１１１-１１１１", "sem telefone"],
     "dt_nascimento_cliente": [None, date(1900, 1, 1), date(1900, 1, 1), date(2000, 2, 29), date(1986, 7, 12),
-                              date(1986, 7, 13), date(2026, 7, 12), date(2026, 7, 13), date(1, 1, 1), date(9999, 12, 31)],
-    "dt_atualizacao": [None, date(2024, 2, 29), date(2025, 7, 11), date(2025, 7, 12), date(2025, 12, 27), date(2026, 1, 4),
-                       date(2026, 1, 31), date(2026, 2, 1), date(2026, 7, 12)],
+                              date(1986, 7, 13), date(2026, 7, 12), date(2026, 7, 13), date(1, 1, 1),
+                              date(9999, 12, 31)],
+    "dt_atualizacao": [None, date(2024, 2, 29), date(2025, 7, 11), date(2025, 7, 12), date(2025, 12, 27),
+                       date(2026, 1, 4), date(2026, 1, 31), date(2026, 2, 1), date(2026, 7, 12)],
     "tp_pessoa": [None, "", "PF", "PF", "PJ", " pj\t", "XX"],
     "vl_renda": [None, float("nan"), float("inf"), -1.0, 0.0, 1000.0, 1000.0, 1100.5, 1200.25, 1e9],
 }
@@ -157,11 +159,16 @@ def landing_lines(chance: random.Random) -> list[dict]:
 def _line(chance: random.Random, header: list[str]) -> str:
     row = customer(chance) | {"vl_renda": chance.choice(INCOME_TEXTS)}
     if chance.random() < 0.2:
-        row |= {"cod_cliente": chance.choice(["0042", "C-42", "+5", "9" * 20]), "dt_atualizacao": chance.choice(DATE_TEXTS)}
+        row |= {
+            "cod_cliente": chance.choice(["0042", "C-42", "+5", "9" * 20]),
+            "dt_atualizacao": chance.choice(DATE_TEXTS),
+        }
     fields = ["" if row[name] is None else str(row[name]).replace("\n", " ") for name in SOURCE_COLUMNS]
     fields = [*fields, chance.choice(["", "20260712"]), "extra"][: chance.choice([len(header)] * 8 + [2, 9, 13])]
     text = io.StringIO()
-    csv.writer(text, lineterminator="", quoting=chance.choice([csv.QUOTE_MINIMAL] * 4 + [csv.QUOTE_ALL])).writerow(fields)
+    csv.writer(
+        text, lineterminator="", quoting=chance.choice([csv.QUOTE_MINIMAL] * 4 + [csv.QUOTE_ALL])
+    ).writerow(fields)
     return chance.choice([text.getvalue()] * 20 + ["", ",".join(header)])
 
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from recordlake.plans.audit import gate, totals
+from recordlake.plans.audit import gate, mending, totals, trends
 from recordlake.plans.audit.records import judge, prepare
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.etl.load import load_files
@@ -53,7 +53,10 @@ def test_verdicts(spark):
     assert [(case[0], *row[1:]) for case, row in zip(CASES, found, strict=True)] == CASES
 
 
-@pytest.mark.parametrize(("column", "phone", "listed"), [(PHONE, GOOD_PHONE, GOOD_PHONE), (SOURCE_PHONE, GOOD_PHONE, GOOD_PHONE), ("other", "", "")])
+@pytest.mark.parametrize(
+    ("column", "phone", "listed"),
+    [(PHONE, GOOD_PHONE, GOOD_PHONE), (SOURCE_PHONE, GOOD_PHONE, GOOD_PHONE), ("other", "", "")],
+)
 def test_the_phone_comes_from_whichever_column_the_input_has(spark, column, phone, listed):
     assert rows_of(prepare(small_frame(spark, [[GOOD_PHONE]], f"{column} string")), "phone", PHONE) == [(phone, listed)]
 
@@ -71,7 +74,12 @@ def test_keys_are_compared_as_stripped_text(spark):
 def test_the_report_of_source_files(spark, tmp_path):
     valid = line(nm_cliente="ANA")
     write_csv(tmp_path / "in" / "a.csv", valid, "2,RUI", valid, *[line(cod_cliente=3, tp_pessoa="xx")] * 11)
-    write_csv(tmp_path / "in" / "b.csv", valid + ",", valid + ",2026", header=HEADER.replace(SOURCE_PHONE, PHONE) + f",{PARTITION}")
+    write_csv(
+        tmp_path / "in" / "b.csv",
+        valid + ",",
+        valid + ",2026",
+        header=HEADER.replace(SOURCE_PHONE, PHONE) + f",{PARTITION}",
+    )
     report = tmp_path / "report.txt"
     report.write_text("the previous report " * 999)
     audit = audit_files(spark, str(tmp_path / "in"), str(report), TODAY, RUN_TIME)
@@ -89,9 +97,13 @@ def test_the_report_of_source_files(spark, tmp_path):
         "- Partition has eight digits: 14 valid, 2 invalid",
         f"- Some records have no {PARTITION}, and no update date to derive it from.",
     } <= set(lines)
-    assert lines[-1].startswith("- ordinal 12, file_name 'a.csv', record_no 12: missing [], failed [name,person_type]; ")
+    assert lines[-1].startswith(
+        "- ordinal 12, file_name 'a.csv', record_no 12: missing [], failed [name,person_type]; "
+    )
     assert "tp_pessoa='XX'" in lines[-1]
-    assert [row.line for row in audit.lines_frame(spark).orderBy("line_no").collect()] == [text for text in lines if text]
+    assert [row.line for row in audit.lines_frame(spark).orderBy("line_no").collect()] == [
+        text for text in lines if text
+    ]
 
 
 def test_a_file_without_records_passes(spark, tmp_path):
@@ -102,24 +114,92 @@ def test_a_file_without_records_passes(spark, tmp_path):
 
 def test_the_load_repairs_names_and_turns_bad_phones_into_missing_ones(spark, tmp_path, workspace):
     phones = [GOOD_PHONE] * 8 + ["001-555-010-0000x079", "555.010.0000x786"]
-    path = write_csv(tmp_path / "a.csv", *(line(cod_cliente=key, telefone_cliente=phone) for key, phone in enumerate(phones)))
+    path = write_csv(
+        tmp_path / "a.csv", *(line(cod_cliente=key, telefone_cliente=phone) for key, phone in enumerate(phones))
+    )
     source = audit_files(spark, path, str(tmp_path / "source.txt"), TODAY).figures
-    assert (source.valid_rows, source.valid_name, source.valid_phone, source.missing_num_telefone_cliente) == (0, 0, 8, 0)
+    assert (
+        source.valid_rows,
+        source.valid_name,
+        source.valid_phone,
+        source.missing_num_telefone_cliente,
+    ) == (0, 0, 8, 0)
     assert source.legacy_phone_present
 
     silver = workspace.partitioned("silver")
     load_files(spark, path, workspace.partitioned("bronze"), silver, TODAY)
     stored = audit_table(silver, str(tmp_path / "silver.txt"), TODAY).figures
-    assert (stored.valid_rows, stored.valid_name, stored.valid_phone, stored.missing_num_telefone_cliente) == (8, 10, 8, 2)
+    assert (
+        stored.valid_rows,
+        stored.valid_name,
+        stored.valid_phone,
+        stored.missing_num_telefone_cliente,
+    ) == (8, 10, 8, 2)
     assert not stored.legacy_phone_present
     assert f"{PARTITION} '20260712', {KEY} '8': missing [{PHONE}]" in (tmp_path / "silver.txt").read_text()
 
 
+# A field, what it holds, and what mending makes of that; None where it must stay.
+MENDS = [
+    ("nm_cliente", " João ", "JOÃO"),
+    ("nm_cliente", " JOÃO ", None),
+    (PHONE, "+55 11 91234 5678", GOOD_PHONE),
+    (PHONE, "91234-5678", None),
+    (PHONE, f"{GOOD_PHONE} ", None),
+    (BORN, "07/03/1985", "1985-03-07"),
+    (BORN, "30/02/1985", None),
+    (BORN, "1985", None),
+    (UPDATED, "2025-3-7", "2025-03-07"),
+    (UPDATED, "2025-03-07T23:15:00", "2025-03-07"),
+    (UPDATED, "2025-W10-5", None),
+    ("tp_pessoa", "j", "PJ"),
+    ("tp_pessoa", "XX", None),
+    ("vl_renda", "R$ 1622,70", "1622.70"),
+    ("vl_renda", "R$ 1.500", None),
+    ("vl_renda", "-5,00", None),
+    ("vl_renda", None, None),
+]
+
+
+def test_mending_changes_only_what_has_one_meaning(spark):
+    mended = mending.mend(text_records(spark, *({field: value} for field, value, _ in MENDS)))
+    rows = mended.orderBy(RECORD).collect()
+    for (field, value, proper), row in zip(MENDS, rows, strict=True):
+        assert (row[field], row.mended_fields) == ((proper, field) if proper else (value, ""))
+    assert {row.mended_fields for row in mending.mend(mended.drop(mending.MENDED)).collect()} == {""}
+
+
+def test_a_legacy_phone_stands_in_for_a_blank_one_only(spark):
+    records = text_records(spark, *({PHONE: phone, SOURCE_PHONE: "11912345678"} for phone in (None, " ", "1234")))
+    verdicts = mending.mended_verdicts(records, TODAY)
+    assert rows_of(verdicts, RECORD, PHONE, "is_valid") == [(1, GOOD_PHONE, True), (2, GOOD_PHONE, True)]
+
+
+def test_a_bad_load_raises_an_alert_and_a_small_or_usual_one_does_not(spark):
+    loads = {"20260607": (400, 12), "20260614": (400, 16), "20260621": (200, 80), "20260628": (5, 5), "x": (50, 50)}
+    records = [
+        {PARTITION: load, "tp_pessoa": "XX" if number < failing else "PF"}
+        for load, (size, failing) in loads.items()
+        for number in range(size)
+    ]
+    [alert] = trends.alerts(judge(text_records(spark, *records), TODAY)).collect()
+    assert alert[:6] == ("20260621", "person_type", 200, 80, 0.4, 33 / 805)
+
+
+def test_the_first_failures_are_found_wherever_they_lie(spark):
+    records = spark.range(0, 9_000, numPartitions=3).selectExpr(f"8999 - id AS {RECORD}", f"string(id) AS {KEY}")
+    samples = totals.first_failures(judge(records, TODAY), [RECORD])
+    assert rows_of(totals.with_ordinals(samples, records), RECORD, "ordinal") == [(n, n + 1) for n in range(10)]
+
+
 def test_the_gate_keeps_raw_values_and_adds_no_row_twice(spark, workspace):
     accepted, quarantine = workspace.partitioned("accepted"), workspace.table("quarantine")
     records = text_records(spark, {KEY: " C-42"}, {BORN: "2026-07-13 "}, {PHONE: None})
     gate.run_gate(records, accepted, quarantine, TODAY)
     gate.run_gate(records, accepted, quarantine, TODAY.replace(year=2030))
     assert rows_of(accepted.read(), RECORD, KEY, "source_key", "vl_renda") == [(1, None, "C-42", 1500.5)]
-    assert rows_of(quarantine.read(), RECORD, BORN, "reasons") == [(2, "2026-07-13 ", "birth_date"), (3, "1980-05-17", "missing,phone")]
+    assert rows_of(quarantine.read(), RECORD, BORN, "reasons") == [
+        (2, "2026-07-13 ", "birth_date"),
+        (3, "1980-05-17", "missing,phone"),
+    ]
     assert accepted.partitions() == ["20260712"]

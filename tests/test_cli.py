@@ -94,9 +94,13 @@ def test_commands_on_files(tmp_path, run, capsys, command, printed):
     ("command", "rows"),
     [
         ("gate --table @result --quarantine @aside", lambda spark: text_records(spark, {})),
+        ("gate --mend --table @result --quarantine @aside", lambda spark: text_records(spark, {"tp_pessoa": "F"})),
         ("land-changes --table @result --quarantine @aside", lambda spark: events(spark, event(1, "I", 1))),
         ("stream-ranking --checkpoint ./progress --target @result", lambda spark: history(spark, {})),
-        ("stream-mirror --checkpoint ./progress --target @result --quarantine @aside", lambda spark: events(spark, event(1, "I", 1))),
+        (
+            "stream-mirror --checkpoint ./progress --target @result --quarantine @aside",
+            lambda spark: events(spark, event(1, "I", 1)),
+        ),
     ],
 )
 def test_commands_on_parquet(spark, workspace, tmp_path, run, command, rows):

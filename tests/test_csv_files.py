@@ -76,7 +76,9 @@ def test_line_breaks_in_quoted_fields_on_request(spark, tmp_path):
 
 def test_screening_sends_every_record_to_exactly_one_folder(spark, tmp_path):
     bad = line(cod_cliente=" 3", num_casa_cliente=2**31, dt_atualizacao="2026-02-30", vl_renda="NaN")
-    path = write_csv(tmp_path / "in" / "a.csv", line(), line(cod_cliente=""), bad, "4,Rui", line(cod_cliente="+5", vl_renda=""))
+    path = write_csv(
+        tmp_path / "in" / "a.csv", line(), line(cod_cliente=""), bad, "4,Rui", line(cod_cliente="+5", vl_renda="")
+    )
     quarantine = screen_files(spark, path, str(tmp_path / "clean"), str(tmp_path / "rejects"))
     assert rows_of(quarantine.drop("file_name")) == [
         (2, line(cod_cliente=""), 11, False, True, ""),

@@ -21,7 +21,8 @@ from tests.compare import rows_of
 @pytest.fixture(scope="module")
 def updates(spark):
     """Nine weekly loads with a hot key, some warm ones, many rare ones and rows without a key."""
-    key = "CASE WHEN id % 3 = 0 THEN 1 WHEN id % 50 = 1 THEN -(id % 1100) WHEN id % 97 = 2 THEN NULL ELSE xxhash64(id % 70001) END"
+    key = """CASE WHEN id % 3 = 0 THEN 1 WHEN id % 50 = 1 THEN -(id % 1100) WHEN id % 97 = 2 THEN NULL
+                  ELSE xxhash64(id % 70001) END"""
     return spark.range(120_000, numPartitions=7).selectExpr(
         f"{key} AS {KEY}",
         f"date_add(DATE '2026-01-04', int(id div 14000) * 7) AS {LOADED}",

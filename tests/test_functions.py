@@ -57,8 +57,22 @@ def test_dates_parse_as_in_python(apply):
         except (TypeError, ValueError):
             return None
 
-    weeks = [f"{year}-W{week:02}-{day}" for year in range(2014, 2028) for week in (0, 1, 52, 53, 54) for day in (0, 1, 7, 8)]
-    values = [*DATE_TEXTS, *weeks, None, "", "   ", "not-a-date", "2024", "2024-5-1", "2024-w19-5", "２０２４-05-10", "1500-02-29"]
+    weeks = [
+        f"{year}-W{week:02}-{day}" for year in range(2014, 2028) for week in (0, 1, 52, 53, 54) for day in (0, 1, 7, 8)
+    ]
+    values = [
+        *DATE_TEXTS,
+        *weeks,
+        None,
+        "",
+        "   ",
+        "not-a-date",
+        "2024",
+        "2024-5-1",
+        "2024-w19-5",
+        "２０２４-05-10",
+        "1500-02-29",
+    ]
     values += ["0001-W01-1", "9999-W52-5", "9999-W52-6", "9999W527", "9999-W53", "2024W19", "2024-W195", "2024-0510"]
     assert apply(dates.parse_iso_date, values) == [expected(value) for value in values]
 
@@ -106,5 +120,15 @@ def test_utc_days_ignore_the_session_time_zone(apply):
 
 
 def test_lines_split_as_in_the_csv_module(apply):
-    lines = ["a,b", ",", " a , b ", '"a,b",c', '"a ""b"", c",""', 'a"b"c,d', '"""",x', '"' + 'a""' * 9000 + '",z', "\\,\\"]
+    lines = [
+        "a,b",
+        ",",
+        " a , b ",
+        '"a,b",c',
+        '"a ""b"", c",""',
+        'a"b"c,d',
+        '"""",x',
+        '"' + 'a""' * 9000 + '",z',
+        "\\,\\",
+    ]
     assert apply(split_fields, lines) == list(csv.reader(lines))

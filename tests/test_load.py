@@ -89,10 +89,18 @@ def test_a_rebuild_replaces_only_its_own_partition(spark, layers):
 
 
 def test_merging_twice_changes_no_value_and_quarantines_once(spark, workspace):
-    table, keyless, quarantine = workspace.snapshot("current"), workspace.snapshot("keyless"), workspace.table("quarantine")
+    table, keyless, quarantine = (
+        workspace.snapshot("current"), workspace.snapshot("keyless"), workspace.table("quarantine")
+    )
     current.build_current(layer(spark, {}, {KEY: 2}, {KEY: None}), table, keyless)
-    updates = history(spark, {"dt_atualizacao": date(2020, 1, 1)}, {KEY: 2, "nm_cliente": "same day"}, {KEY: 3}, {KEY: None})
-    assert rows_of(current.merge_updates(updates, table, quarantine), KEY, "action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
+    updates = history(
+        spark, {"dt_atualizacao": date(2020, 1, 1)}, {KEY: 2, "nm_cliente": "same day"}, {KEY: 3}, {KEY: None}
+    )
+    assert rows_of(current.merge_updates(updates, table, quarantine), KEY, "action") == [
+        (1, "kept"),
+        (2, "updated"),
+        (3, "inserted"),
+    ]
 
     stored = rows_of(table.read())
     current.merge_updates(updates, table, quarantine)
@@ -107,7 +115,11 @@ def test_repair_registers_folders_and_touches_no_file(spark, layers):
     silver.add_partition("20260705")
     silver.add_partition("without rows")
     before = data_files(silver.location)
-    assert rows_of(maintenance.repair_catalog(silver)) == [("007", 2, 1, True), ("20260705", 1, 1, False), ("without rows", 0, 0, False)]
+    assert rows_of(maintenance.repair_catalog(silver)) == [
+        ("007", 2, 1, True),
+        ("20260705", 1, 1, False),
+        ("without rows", 0, 0, False),
+    ]
     assert silver.register_folders() == []
     assert data_files(silver.location) == before
 
@@ -115,12 +127,21 @@ def test_repair_registers_folders_and_touches_no_file(spark, layers):
 def test_compaction_drops_copies_and_never_adds_files(spark, layers):
     _, silver = layers
     doubled = layer(spark, {"vl_renda": float("nan")}, {"nm_cliente": "ana lima"}, {KEY: None}).coalesce(1)
-    for rows in (doubled, doubled, layer(spark, {PARTITION: "sound"}), layer(spark, *[{PARTITION: "one file"}] * 2).coalesce(1)):
+    for rows in (
+        doubled,
+        doubled,
+        layer(spark, {PARTITION: "sound"}),
+        layer(spark, *[{PARTITION: "one file"}] * 2).coalesce(1),
+    ):
         silver.append(rows)
     sound = data_files(f"{silver.location}/{PARTITION}=sound")
 
     assert set(maintenance.compact(silver)) == {"20260705", "one file"}
-    assert rows_of(load.partition_totals(silver), PARTITION, "row_count") == [("20260705", 3), ("one file", 1), ("sound", 1)]
+    assert rows_of(load.partition_totals(silver), PARTITION, "row_count") == [
+        ("20260705", 3),
+        ("one file", 1),
+        ("sound", 1),
+    ]
     assert len(data_files(silver.location)) == 3
     assert data_files(f"{silver.location}/{PARTITION}=sound") == sound
     assert maintenance.compact(silver, file_bytes=1) == []

@@ -59,7 +59,9 @@ def test_person_types_are_recalled_and_ignore_held_out_ones(spark, data_dir, pat
 
     hidden = updates.withColumn("tp_pessoa", F.when(~held_out(KEY), F.col("tp_pessoa")))
     again = person_types.infer_person_types(hidden, *paths("second"), TODAY)
-    assert np.allclose(rows_of(again.rows, KEY, "company_score"), rows_of(result.rows, KEY, "company_score"), rtol=0, atol=1e-6)
+    assert np.allclose(
+        rows_of(again.rows, KEY, "company_score"), rows_of(result.rows, KEY, "company_score"), rtol=0, atol=1e-6
+    )
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
@@ -93,14 +95,21 @@ def test_segments_are_tight_and_repeat(spark, data_dir, workspace):
 
 def test_customers_that_are_all_alike_share_a_segment(spark, workspace):
     alike = history(spark, {KEY: 1}, {KEY: 2}, {KEY: 3, "vl_renda": 0.0})
-    assert rows_of(segments.segment_customers(alike, workspace.snapshot("segments"), TODAY), KEY, "segment") == [(1, 0), (2, 0)]
+    assert rows_of(
+        segments.segment_customers(alike, workspace.snapshot("segments"), TODAY), KEY, "segment"
+    ) == [(1, 0), (2, 0)]
 
 
 def test_rare_combinations_rank_above_ordinary_moves(spark, workspace):
     move = {"nm_cidade_cliente": "Recife", "nm_rua_cliente": "Rua B", "num_casa_cliente": 2}
     takeover = {"nm_cliente": "Somebody Else", BORN: date(1999, 9, 9), "vl_renda": 900_000.0}
     updates = dict.fromkeys(range(30), move) | dict.fromkeys(range(30, 60), {SOURCE_PHONE: "(21)99999-0000"})
-    updates |= {60: takeover, 61: {"vl_renda": 150_050.0}, 62: takeover | {"tp_pessoa": "XX"}, 63: {"nm_cliente": " ANA LIMA"}}
+    updates |= {
+        60: takeover,
+        61: {"vl_renda": 150_050.0},
+        62: takeover | {"tp_pessoa": "XX"},
+        63: {"nm_cliente": " ANA LIMA"},
+    }
     rows = [{KEY: key} for key in updates] + [{KEY: key} | change for key, change in updates.items()]
     ranked = unusual.rank_unusual(history(spark, *rows), workspace.snapshot("patterns"), TODAY)
     found = rows_of(ranked, "position", KEY, "changes")

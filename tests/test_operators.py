@@ -46,7 +46,9 @@ def by_key(rows: list[tuple]) -> dict:
 
 
 def test_latest_puts_nulls_last_and_takes_null_as_a_key(spark):
-    rows = small_frame(spark, [(1, None, 9), (1, 5, 1), (1, 5, 2), (None, 1, 3), (None, 2, 4)], "key int, day int, id int")
+    rows = small_frame(
+        spark, [(1, None, 9), (1, 5, 1), (1, 5, 2), (None, 1, 3), (None, 2, 4)], "key int, day int, id int"
+    )
     assert rows_of(latest_per_key(rows, ["key"], ["day", "id"])) == [(None, 2, 4), (1, 5, 2)]
 
 
@@ -77,7 +79,13 @@ def test_running_totals(skewed, skewed_frame, any_size):
 def test_exact_quantiles(skewed, skewed_frame, any_size):
     percents = {"low": 1, "third": 33, "median": 50, "top": 100}
     expected = [
-        (key, *(sorted(row[2] for row in rows)[math.ceil(len(rows) * percent / 100) - 1] for percent in percents.values()))
+        (
+            key,
+            *(
+                sorted(row[2] for row in rows)[math.ceil(len(rows) * percent / 100) - 1]
+                for percent in percents.values()
+            ),
+        )
         for key, rows in by_key(skewed).items()
     ]
     assert rows_of(exact_quantiles(skewed_frame, ["key"], "value", percents)) == in_order(expected)
@@ -86,7 +94,15 @@ def test_exact_quantiles(skewed, skewed_frame, any_size):
 def test_components_of_chains_hubs_and_cycles(spark, any_size):
     chance = random.Random(3)
     chain = chance.sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:]), *((900, spoke) for spoke in range(500, 540)), (-1, 2), (2, 3), (3, -1), (3, 2), (7, 7)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((900, spoke) for spoke in range(500, 540)),
+        (-1, 2),
+        (2, 3),
+        (3, -1),
+        (3, 2),
+        (7, 7),
+    ]
     groups = [chain, [900, *range(500, 540)], [-1, 2, 3]]
     found = connected_components(small_frame(spark, links, "a bigint, b bigint"), "a", "b")
     assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
@@ -127,7 +143,11 @@ def test_similar_pairs_are_true_and_nearly_all(spark, any_size):
     letters = "ABCDEFGHIJKLMNOPQRSTUVÉ𝒜\n"
     names = ["".join(chance.choices(letters, k=12)) for _ in range(110)]
     # Everybody lives at one long address, which crowds the buckets with pairs that are not quite similar.
-    texts = [mistyped(chance, name, typos, letters) + " AVENIDA DAS NAÇÕES UNIDAS 1 SÃO PAULO" for name in names for typos in (0, 1, 2)]
+    texts = [
+        mistyped(chance, name, typos, letters) + " AVENIDA DAS NAÇÕES UNIDAS 1 SÃO PAULO"
+        for name in names
+        for typos in (0, 1, 2)
+    ]
     texts += ["A B C"] * 5 + ["A B CD", "A B CDE", "A B CDEF", "ABAB", "BABA", "ABABAB"]
     sets = [{text[start : start + 3] for start in range(len(text) - 2)} for text in texts]
     true = {

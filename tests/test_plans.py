@@ -68,6 +68,13 @@ def test_only_the_needed_columns_are_read(spark, data_dir, plan_of, name, column
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+def test_spellings_are_counted_before_they_are_cleaned(spark, data_dir, plan_of):
+    below, _ = plan_of(QUERIES["city_spelling_variants"](spark, data_dir)).split(") HashAggregate", 1)
+    assert not re.search(r"\) ArrowEvalPython|regexp_replace", below)
+
+
 def test_filtering_on_the_verdict_does_not_repeat_the_parsing(spark, data_dir, plan_of):
-    checks, patterns = (plan_of(QUERIES[name](spark, data_dir)) for name in ("audit_record_checks", "quality_failure_patterns"))
+    checks, patterns = (
+        plan_of(QUERIES[name](spark, data_dir)) for name in ("audit_record_checks", "quality_failure_patterns")
+    )
     assert patterns.count("trim(") == checks.count("trim(")

@@ -52,6 +52,7 @@ def test_splitting_hot_keys_changes_no_result(spark, odd_dir, as_if_large, name)
         "gold_daily_customer_counts",
         "gold_segment_summary",
         "quality_before_after_etl",
+        "quality_load_alerts",
     ],
 )
 def test_totals_of_no_rows(spark, empty_dir, name):

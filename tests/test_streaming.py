@@ -96,7 +96,10 @@ def test_a_running_query_takes_batch_after_batch(spark, workspace, tmp_path):
 
 def test_the_mirror_is_the_same_for_any_order(spark, workspace, feed, play, odd_dir):
     table, quarantine = mirror_table(*workspace.place("mirror")), workspace.table("quarantine")
-    play(lambda: changes.mirror_changes(spark, feed, table, quarantine), *scattered(read_table(spark, odd_dir, "cdc_events")))
+    play(
+        lambda: changes.mirror_changes(spark, feed, table, quarantine),
+        *scattered(read_table(spark, odd_dir, "cdc_events")),
+    )
     assert_matches_sql(table.read(), MIRRORED_CUSTOMERS, odd_dir)
     assert quarantine.read().count() == quarantine.read().select("log_pos").distinct().count() > 0
 
@@ -105,7 +108,9 @@ def test_late_events_split_intervals(spark, workspace, feed, play):
     table = changes.interval_table(*workspace.place("intervals"))
     play(
         lambda: changes.track_intervals(spark, feed, table),
-        events(spark, event(10, "I", 1, 10), event(50, "D", 2, 50), *(event(99 + key, "I", key) for key in range(3, 999))),
+        events(
+            spark, event(10, "I", 1, 10), event(50, "D", 2, 50), *(event(99 + key, "I", key) for key in range(3, 999))
+        ),
         events(spark, event(40, "U", 1, 40), event(45, "U", 2, 45), event(41, "X", 1, 41)),
         events(spark, event(20, "D", 1, 20), event(30, "I", 1, 30), event(10, "I", 1, 10)),
         events(spark, event(60, "U", 1, 40)),
@@ -122,7 +127,9 @@ def test_late_events_split_intervals(spark, workspace, feed, play):
 
 def test_the_monitor_agrees_with_the_batch_audit(spark, workspace, feed, play, odd_dir):
     tables = workspace.snapshot("totals"), workspace.table("quarantine")
-    records = read_table(spark, odd_dir, "audit_records").withColumn(KEY, F.expr(f"if({RECORD} > 0, string({RECORD} div 5), {KEY})"))
+    records = read_table(spark, odd_dir, "audit_records").withColumn(
+        KEY, F.expr(f"if({RECORD} > 0, string({RECORD} div 5), {KEY})")
+    )
     play(lambda: quality.monitor_quality(spark, feed, *tables, TODAY), *scattered(records))
     judged = judge(records, TODAY)
     expected, found = totals.summary(judged).first(), tables[0].read().first()
@@ -163,7 +170,14 @@ def test_a_late_event_joins_two_sessions(spark, workspace, feed, play):
     sessions = activity.SessionTable(*workspace.place("sessions"))
     play(
         lambda: activity.track_sessions(spark, feed, sessions),
-        events(spark, event(1, "U", 1, 0), event(3, "U", 1, 20), event(4, "U", 1, 30.5), event(5, "U", None), event(6, None, 2)),
+        events(
+            spark,
+            event(1, "U", 1, 0),
+            event(3, "U", 1, 20),
+            event(4, "U", 1, 30.5),
+            event(5, "U", None),
+            event(6, None, 2),
+        ),
         events(spark, event(2, "U", 1, 10, 24), event(3, "U", 1, 20), event(7, "U", 2, 5, 24.5)),
         events(spark, event(8, "U", 1, 9000)),
     )

@@ -112,7 +112,12 @@ def test_small_upserts_leave_the_merged_files_alone_until_the_table_has_doubled(
     merged = table.versions.stored_location()
     table.upsert(small_frame(spark, [(1, 9), (2, -9), (-1, None)], "key bigint, version bigint"))
     assert table.versions.stored_location() == merged
-    assert rows_of(table.read().where("key < 3")) == [(-1, None), *rows_of(large.where("key = 0")), (1, 9), *rows_of(large.where("key = 2"))]
+    assert rows_of(table.read().where("key < 3")) == [
+        (-1, None),
+        *rows_of(large.where("key = 0")),
+        (1, 9),
+        *rows_of(large.where("key = 2")),
+    ]
 
     table.upsert(large)
     table.upsert(large.limit(0))
