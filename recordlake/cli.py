@@ -265,4 +265,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Master, catalog and checkpoint folder come from the cluster's Spark settings."""
     args = _parser().parse_args(arguments)
-    args.run(SparkSession.builder.appName(f"recordlake {args.command}").getOrCreate(), args)
+    spark = SparkSession.builder.appName(f"recordlake {args.command}").getOrCreate()
+    try:
+        args.run(spark, args)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error

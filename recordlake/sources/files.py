@@ -18,6 +18,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working directory."""
+    file_system, given = _resolve(spark, path)
+    return (given if given.isAbsolute() else file_system.makeQualified(given)).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, folder = _resolve(spark, path)

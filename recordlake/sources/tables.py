@@ -39,7 +39,8 @@ class Table:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        self.location = location
+        # The catalog would take a relative location to lie in the database's folder.
+        self.location = location and files.absolute(spark, location)
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -108,7 +109,7 @@ class SnapshotTable(Table):
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        super().__init__(spark, name, location.rstrip("/"))
+        super().__init__(spark, name, location)
         self._versions: list[files.OwnFolder] = []
 
     def replace(self, rows: DataFrame) -> DataFrame:

@@ -109,6 +109,11 @@ def test_commands_on_parquet(spark, workspace, tmp_path, run, command, rows):
     assert workspace.table("result").read().count() == 1
 
 
+def test_a_missing_input_ends_the_command_with_a_message(run):
+    with pytest.raises(SystemExit, match="No input at"):
+        run("load --input ./absent --bronze @bronze --silver @silver")
+
+
 def test_a_query_takes_the_given_date(spark, tmp_path, run):
     history(spark, {}).write.parquet(str(tmp_path / "update_history.parquet"))
     run("query customer_ages --input ./ --output ./ages --date 2000-05-17")

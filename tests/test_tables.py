@@ -1,5 +1,6 @@
 """Catalog tables, and what a stop in the middle of a write leaves of them."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -98,6 +99,23 @@ def test_a_writer_removes_only_its_own_old_versions(workspace, rows):
     assert rows_of(workspace.spark.read.parquet(f"{snapshot.location}/*"), "id") == [(0,), (2,), (3,)]
 
 
+def test_a_relative_location_starts_at_the_working_directory(spark, workspace, rows, tmp_path):
+    working_directory = files.absolute(spark, ".").removeprefix("file:")
+    location = os.path.relpath(tmp_path / "numbers", working_directory)
+    PartitionedTable(spark, f"{workspace.database}.numbers", location, "part").append(rows((1, "a")))
+    assert len(data_files(str(tmp_path / "numbers" / "part=a"))) == 1
+
+
+def test_a_new_catalog_takes_up_the_newest_complete_version(spark, workspace, rows):
+    snapshot = workspace.snapshot("snapshot")
+    for number in range(11):
+        snapshot.replace(rows((number, "a")))
+    with pytest.raises(PySparkException):
+        snapshot.replace(snapshot.read().withColumn("id", F.expr("if(id = 10, raise_error('stop'), id)")))
+    spark.sql(f"DROP TABLE {snapshot.name}")
+    assert rows_of(workspace.snapshot("snapshot").attach().read()) == [(10, "a")]
+
+
 def test_appending_once(workspace, rows):
     log = workspace.table("log")
     for batch in ([(1, "a"), (3, "a")], [], [(2, "b"), (3, "b"), (4, "b")]):
