@@ -256,9 +256,11 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         command.set_defaults(run=run, date=date.today())
-    commands.choices["query"].add_argument(
-        "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"
-    )
+    queries = dict(sorted(all_queries().items()))
+    query = commands.choices["query"]
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name:30}{run.__doc__}" for name, run in queries.items())
     return parser
 
 

@@ -1,7 +1,9 @@
 """Live views of who changes the register, and when."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -166,10 +168,19 @@ def _joined(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _distinct_events(spark: SparkSession, feed: Feed) -> DataFrame:
-    """A copy repeats the time of the first capture, so one that comes after the watermark is rightly dropped too."""
+    """A copy repeats the time of the first capture, so one that comes after the watermark is rightly dropped too.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that holds its state. So each task first
+    drops the copies among its own rows, and an event that is sent over and over cannot swamp one.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    events = feed.read(spark, CHANGE_SCHEMA).drop("row_image")
     return (
-        feed.read(spark, CHANGE_SCHEMA)
-        .drop("row_image")
+        events.mapInArrow(drop_copies, events.schema)
         .withWatermark("captured_ts", f"{int(MAX_DISORDER.total_seconds())} seconds")
         .dropDuplicates([LOG_POS, "captured_ts"])
     )

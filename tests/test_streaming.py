@@ -154,7 +154,7 @@ def test_hours_count_each_event_once_however_late(spark, workspace, feed, play):
     rates = workspace.snapshot("rates")
     play(
         lambda: activity.count_hourly(spark, feed, rates),
-        events(spark, event(1, "I", 1), event(2, None, None, 59, 0.5), event(3, "D", 1, 60)),
+        events(spark, *[event(1, "I", 1)] * 50, event(2, None, None, 59, 0.5), event(3, "D", 1, 60)),
         events(spark, event(1, "I", 1), event(4, "U", 1, 0, 24), event(5, "U", 1, 9000)),
         events(spark, event(1, "I", 1), event(6, "U", 1, 0, 200), event(7, "D", 1, 120, 200)),
     )
