@@ -25,15 +25,19 @@ def erase(customers: DataFrame, layers: Mapping[str, PartitionedTable]) -> DataF
     """
     customers = materialize(customers.select(KEY, F.col(KEY).alias("erased")).distinct())
     small = fits_broadcast(customers)
-    account = []
-    for layer, table in layers.items():
-        marked = lookup(table.read().select(table.column, KEY), customers, [KEY], "left", small)
-        before = marked.groupBy(table.column).agg(F.count("*"), F.count_distinct("erased")).collect()
-        table.rewrite_partitions(
-            [partition for partition, _, erased in before if erased],
-            lambda rows: lookup(rows, customers, [KEY], "anti", small),
-        )
-        after = dict(table.read().groupBy(table.column).count().collect())
-        account += [(layer, partition, rows, after.get(partition, 0), erased) for partition, rows, erased in before]
+    account = [(layer, *row) for layer, table in layers.items() for row in _erase_from(table, customers, small)]
     columns = f"layer string, {PARTITION} string, rows_before bigint, rows_after bigint, customers_erased bigint"
     return small_frame(customers.sparkSession, account, columns)
+
+
+def _erase_from(table: PartitionedTable, customers: DataFrame, small: bool) -> list[tuple]:
+    def others(rows: DataFrame) -> DataFrame:
+        kept = lookup(rows, customers, [KEY], "anti", small)
+        # A broadcast leaves the rows in the files' order. Only a shuffled join scatters the partitions.
+        return kept if small else table.clustered(kept)
+
+    marked = lookup(table.read().select(table.column, KEY), customers, [KEY], "left", small)
+    before = marked.groupBy(table.column).agg(F.count("*"), F.count_distinct("erased")).collect()
+    table.rewrite_partitions([partition for partition, _, erased in before if erased], others)
+    after = dict(table.read().groupBy(table.column).count().collect())
+    return [(partition, rows, after.get(partition, 0), erased) for partition, rows, erased in before]

@@ -52,8 +52,9 @@ def load_history(
     if last:
         history = history.where(F.col(LOADED) <= last)
     rows = to_bronze(history, F.col(LOADED))
-    _write(bronze.clustered(rows), bronze, rerun)
-    _write(silver.clustered(to_silver(rows, RECORD)), silver, rerun)
+    for table, layer_rows in ((bronze, rows), (silver, to_silver(rows, RECORD))):
+        # The rows of a single load all go to one partition and need no arranging.
+        _write(layer_rows if first and first == last else table.clustered(layer_rows), table, rerun)
 
 
 def rebuild_silver(history: DataFrame, silver: PartitionedTable, processing_date: date) -> None:

@@ -29,6 +29,10 @@ _VERSION = re.compile(r"v([0-9]{9})-")
 _FINISHED = "_SUCCESS"
 
 
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -189,16 +193,15 @@ class PartitionedTable(Table):
         nulls = ", ".join("NULL" for name in self.read().columns if name != self.column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec(value)} SELECT {nulls} WHERE false")
 
-    def rewrite_partitions(self, values: Iterable[str | None], change: Layout, layout: Layout | None = None) -> None:
+    def rewrite_partitions(self, values: Iterable[str | None], change: Layout, layout: Layout = _as_they_are) -> None:
         """Replace the rows of those partitions by what ``change`` makes of them, files included.
 
         The new rows go to a side folder, and the catalog points there while the partitions' own
         folders are overwritten. So at any moment a partition shows all of its old rows or all of
-        its new ones. ``layout`` decides how rows are spread over files.
+        its new ones. ``layout`` decides how rows are spread over files; without one nothing is shuffled.
         """
-        layout = layout or self.clustered
         home = self.stored_location()
-        self._finish_stopped_rewrites(home, layout)
+        self._finish_stopped_rewrites(home)
         values = list(values)
         if not values:
             return
@@ -211,11 +214,11 @@ class PartitionedTable(Table):
         self._bring_home(home, folders, layout)
         side.remove()
 
-    def _finish_stopped_rewrites(self, home: str, layout: Layout) -> None:
+    def _finish_stopped_rewrites(self, home: str) -> None:
         for name in files.list_names(self.spark, f"{home}/_rewrites"):
             side = f"{home}/_rewrites/{name}"
             away = [folder for folder in self._partition_folders(side) if name in self._describe(folder)]
-            self._bring_home(home, away, layout)
+            self._bring_home(home, away, _as_they_are)
             log.warning("%s was left by a rewrite that stopped. No partition uses it now; delete it.", side)
 
     def _bring_home(self, home: str, folders: list[str], layout: Layout) -> None:
