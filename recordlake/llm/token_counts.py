@@ -9,9 +9,11 @@ The trees are a column, so they can be stored beside the texts between jobs.
 import base64
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from recordlake.llm.columns import attach, with_fields
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Places where a pre-token ends whatever lies beyond the character on either side.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[,;。，、]")
+# The tokenizer's own matcher overflows on very long runs of white space, so longer texts are cut up for it.
+_LONGEST_MATCH = 100_000
 
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _TREE_DDL = "struct<chars: array<int>, tokens: array<int>>"
@@ -48,7 +52,7 @@ def with_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
 
     Edits are ordered by their number, then by their content. A repeated row counts once.
     """
-    edit = F.struct("edit_no", F.col("start").cast("long"), F.col("end").cast("long"), "insert")
+    edit = F.struct("edit_no", "start", "end", "insert")
     return attach(docs, F.col("doc_id"), edits.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit))), "edits")
 
 
@@ -73,8 +77,17 @@ def apply_edits(docs: DataFrame, ranks: bytes, leaf_chars: int = 256) -> DataFra
 def token_counter(ranks: bytes) -> Callable[[str], int]:
     """A function that counts the tokens of a text."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("counting", pat_str=PRE_TOKENS, mergeable_ranks=merges, special_tokens={})
-    return lambda text: len(encoding.encode_ordinary(text))
+
+    @cache
+    def encoder(pattern: str) -> Callable[[str], list[int]]:
+        return tiktoken.Encoding("counting", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+
+    def count(text: str) -> int:
+        if len(text) < _LONGEST_MATCH:
+            return len(encoder(PRE_TOKENS)(text))
+        return sum(len(encoder("(?s).+")(match[0])) for match in regex.finditer(PRE_TOKENS, text))
+
+    return count
 
 
 class TokenTree:
