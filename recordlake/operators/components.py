@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.lookup import count_fits_broadcast, lookup
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """Every ``node`` that is linked to another, with its ``component``, named by the least node, and its ``size``."""
     edges = links.select(F.greatest(first, second).alias("child"), F.least(first, second).alias("parent"))
+    spent = ()
     while True:
         edges = materialize(edges.where("child != parent").distinct())
+        release(*spent)
         nodes = materialize(
             edges.selectExpr("stack(2, child, parent, parent, NULL) AS (node, parent)")
             .groupBy("node")
@@ -26,8 +28,10 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         # Every node is now either a root or a leaf with one edge, to its root.
         if not unsettled:
             break
+        spent = edges, nodes
         edges = _small_star(_large_star(edges, nodes, small), small)
 
+    release(edges)
     members = nodes.select("node", F.ifnull("least", "node").alias("component"))
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     return lookup(members, sizes, ["component"], "inner", small).select("node", "component", "size")

@@ -3,7 +3,7 @@
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Usage(NamedTuple):
@@ -60,8 +60,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def remove_own_checkpoint(rows: DataFrame) -> None:
+    """Delete the folder that Spark made when this session checkpointed the rows."""
+    file_system, folder = _resolve(rows.sparkSession, rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    file_system.delete(folder, True)
+
+
 class OwnFolder:
-    """A folder under a name that nobody else can have, and so the only kind the library removes."""
+    """A folder under a name that nobody else can have, and which the library may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark

@@ -1,11 +1,19 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlake.settings import session_settings
+from recordlake.sources.files import OwnFolder, remove_own_checkpoint
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, the shuffle files behind it are spent. Spark would keep them until it collects garbage.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -23,4 +31,29 @@ def shared_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, so that every later reader sees the same ones."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        planned = rows.select("*")
+    return planned.checkpoint()
+
+
+def release(*materialized: DataFrame) -> None:
+    """Free the files of results of :func:`materialize` that nothing will read again."""
+    for rows in materialized:
+        remove_own_checkpoint(rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows until the block ends. As Parquet, they take far less room than a checkpoint."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = OwnFolder(spark, folder.path, "rows").path
+        with session_settings(spark, _FREE_SHUFFLES):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        folder.remove()
