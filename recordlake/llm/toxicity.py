@@ -20,7 +20,7 @@ from recordlake.llm import batches
 from recordlake.sources.scratch import materialize
 
 # Word beginnings of these lengths are terms too, so that an unseen inflection shares them with a seen one.
-STEM_BYTES = (4, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _IS_LETTER = np.array([chr(byte).isalnum() or byte >= 128 for byte in range(256)])
 
@@ -93,8 +93,10 @@ def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms of each distinct word, and for every word its text and which distinct word it is."""
     words = batches.split_words(pc.utf8_lower(texts), lambda data: ~_IS_LETTER[data])
     distinct, which = words.distinct()
-    stems = ([word[:length] + b"-" if len(word) > length else word for word in distinct] for length in STEM_BYTES)
-    return np.column_stack(list(map(batches.hash_all, (distinct, *stems)))).view(np.int64), words.owners(), which
+    whole, lengths = batches.hash_all(distinct), np.fromiter(map(len, distinct), np.int64)
+    beginnings = np.array(distinct, "S8").view(">u8")
+    stems = (np.where(lengths > stem, batches.scramble(beginnings >> 8 * (8 - stem)), whole) for stem in STEM_BYTES)
+    return np.column_stack([whole, *stems]).view(np.int64), words.owners(), which
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
