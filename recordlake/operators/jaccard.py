@@ -2,7 +2,8 @@
 
 Every reported similarity is exact. A pair right at the threshold is found about 99 times in 100, a
 closer one more often, and texts with equal sets always. A crowded bucket, such as that of a large
-address, is split by further bands (Christiani et al., "Scalable and Robust Set Similarity Join", 2018).
+address, is split by its texts' rarest runs, of which two similar texts must share one (Chaudhuri et al.,
+"A Primitive Operator for Similarity Joins", 2006). That loses no pair, so the result is the same at any size.
 
 Within a bucket, texts are first compared by 128 parity bits, which every run of a text flips one of.
 Two texts differ in at least as many runs as bits, so this rules out most pairs for next to nothing and
@@ -18,18 +19,16 @@ from pyspark.sql import functions as F
 
 from recordlake.operators import buckets
 from recordlake.operators.filters import where_computed
+from recordlake.operators.lookup import lookup
 from recordlake.settings import shuffle_partitions
 from recordlake.sources.scratch import materialize
 
 BANDS = 24
-SUB_BANDS = 6
 # Up to this size, comparing the parity bits of a bucket's texts costs less than splitting it.
 BUCKET_ROWS = 512
 
 # The chance that one band holds a pair at the threshold; it sets the number of hashes in a band.
 _BAND_HIT_RATE = 0.25
-# Sub-buckets that keep a larger share of their parent hold more pairs between them than it did.
-_USEFUL_SHARE = 1 / math.sqrt(SUB_BANDS)
 
 _ENTRY = ["id", "runs", "low_bits", "high_bits"]
 
@@ -68,32 +67,33 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
 def _entries(texts: DataFrame, threshold: float) -> DataFrame:
     """Every text in the buckets of its bands."""
-    hashes = int(math.log(_BAND_HIT_RATE) / math.log(threshold))
-
-    def signed(members: DataFrame, bands: int) -> DataFrame:
-        signature = _signature(F.col("text"), F.col("bucket"), bands, hashes)
-        return members.withColumn("signature", signature).selectExpr("id", "size AS parent_size", "signature.*")
-
-    def spread(signatures: DataFrame) -> DataFrame:
-        return signatures.select(F.explode("buckets").alias("bucket"), "parent_size", *_ENTRY)
+    signature = _signature(F.col("text"), BANDS, int(math.log(_BAND_HIT_RATE) / math.log(threshold)))
+    signed = materialize(texts.withColumn("signature", signature).select("id", "signature.*"))
+    entries = signed.select(F.explode("buckets").alias("bucket"), F.lit(True).alias("whole"), *_ENTRY)
 
     def split(crowded: DataFrame) -> DataFrame:
-        return spread(signed(crowded.select("id", "bucket", "size").join(texts, "id"), SUB_BANDS))
+        rarest = _rarest_runs(texts.join(crowded.select("id").distinct(), "id", "semi"), threshold)
+        parts = crowded.join(rarest, "id").withColumn("run", F.explode("rarest"))
+        return parts.select(F.xxhash64("bucket", "run").alias("bucket"), F.lit(False).alias("whole"), *_ENTRY)
 
-    everything = texts.selectExpr("id", "text", "0L AS bucket", "CAST(NULL AS BIGINT) AS size")
-    return buckets.thin_out(spread(materialize(signed(everything, BANDS))), _crowded, split, _ENTRY)
+    return buckets.thin_out(entries, _crowded, split, _ENTRY)
 
 
 def _crowded(entries: DataFrame) -> DataFrame:
-    return (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
-        .where(F.col("size") > BUCKET_ROWS)
-        .selectExpr("bucket", "size", f"parent_size IS NULL OR size < {_USEFUL_SHARE}D * parent_size AS splittable")
-    )
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_and("whole").alias("splittable"))
+    return sizes.where(F.col("size") > BUCKET_ROWS)
+
+
+def _rarest_runs(texts: DataFrame, threshold: float) -> DataFrame:
+    """For every text, one more of its ``rarest`` runs than a similar text can lack."""
+    runs = texts.select("id", F.explode(trigrams("text")).alias("run"))
+    counted = lookup(runs, materialize(runs.groupBy("run").count()), ["run"], "inner")
+    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "run"))).alias("ordered"))
+    wanted = F.floor(F.size("ordered") * (1 - threshold) + 1e-9).cast("int") + 1
+    return ordered.select("id", F.slice("ordered.run", 1, wanted).alias("rarest"))
 
 
-def _signature(text: Column, seed: Column, bands: int, hashes: int) -> Column:
+def _signature(text: Column, bands: int, hashes: int) -> Column:
     """A text's number of runs, their parity bits, and for each band a bucket that stands for ``hashes`` MinHash values.
 
     Spark interprets loops over arrays element by element; NumPy hashes a whole batch at once.
@@ -122,17 +122,16 @@ def _signature(text: Column, seed: Column, bands: int, hashes: int) -> Column:
         return np.packbits(flips % 2 == 1).view(np.int64).reshape(size, 2)
 
     @F.arrow_udf("struct<runs bigint, low_bits bigint, high_bits bigint, buckets array<bigint>>")
-    def sign(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+    def sign(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32).astype(np.uint64)
         counts = np.array([len(string) - 2 for string in strings], np.int64)
         owners = np.repeat(np.arange(len(strings)), counts)
         # Skip the last two places of every text, where a run would reach into the next one.
         starts = np.arange(len(owners)) + 2 * owners
-        runs = points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2]
-        runs = scramble(runs ^ seeds.to_numpy().view(np.uint64)[owners])
+        runs = scramble(points[starts] << 42 | points[starts + 1] << 21 | points[starts + 2])
         low, high = parity_bits(runs, owners, len(strings)).T
         parts = {"runs": counts, "low_bits": low, "high_bits": high, "buckets": band_buckets(runs, counts)}
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
-    return sign(text, seed)
+    return sign(text)

@@ -2,10 +2,12 @@
 
 import itertools
 import os
+import random
 from pathlib import Path
 
 import pytest
 
+from recordlake.operators import jaccard
 from recordlake.plans.customers import current_rows
 from recordlake.plans.matching.pairs import similar_name_and_address
 from recordlake.schema import KEY
@@ -45,3 +47,12 @@ def test_the_whole_of_a_long_address_counts(spark):
     streets = [street, street.lower() + " X", other_end, " "]
     updates = history(spark, *({KEY: key, "nm_rua_cliente": text} for key, text in enumerate(streets)))
     assert rows_of(similar_name_and_address(updates), f"{KEY}_a", f"{KEY}_b") == [(0, 1)]
+
+
+def test_the_same_pairs_are_found_at_any_bucket_size(spark, monkeypatch):
+    chance = random.Random(3)
+    names = ["".join(chance.choices("abcdefgh", k=9)) for _ in range(150)]
+    updates = history(spark, *({KEY: key, "nm_cliente": name, "nm_rua_cliente": "Avenida Presidente Getulio Vargas, Condominio Sol"} for key, name in enumerate(names)))
+    whole = rows_of(similar_name_and_address(updates))
+    monkeypatch.setattr(jaccard, "BUCKET_ROWS", 2)
+    assert rows_of(similar_name_and_address(updates)) == whole and len(whole) > 20
