@@ -21,8 +21,6 @@ from recordlake.schema import BORN, KEY, RECORD, SOURCE_PHONE
 from recordlake.sources.scratch import materialize
 from recordlake.sources.tables import SnapshotTable
 
-REPORT_ROWS = 1_000
-
 # A name that differs by no more than this was corrected, not replaced.
 _TYPO_EDITS = 3
 # An income that moves by at least these factors, up or down, has jumped or leapt.
@@ -78,23 +76,27 @@ def learn(updates: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     return (
         updates.groupBy("changes")
-        .agg(F.count_distinct(KEY).alias("customers"))
+        .agg(F.count_distinct(KEY).alias("customers"), F.count("*").alias("updates"))
         .withColumn("total", F.sum("customers").over(everything))
         .withColumn("change", F.explode(F.split("changes", ",")))
         .withColumn("share", F.sum("customers").over(Window.partitionBy("change")) / F.col("total"))
-        .groupBy("changes", "customers", "total")
+        .groupBy("changes", "customers", "updates", "total")
         .agg(F.product("share").alias("by_chance"))
-        .selectExpr("changes", "customers", "round(log2(total / (customers - 1 + by_chance)), 6) AS surprise")
+        .selectExpr("changes", "customers", "updates", "round(log2(total / (customers - 1 + by_chance)), 6) AS surprise")
     )
 
 
-def rank_unusual(history: DataFrame, model: SnapshotTable, run_date: date, limit: int = REPORT_ROWS) -> DataFrame:
-    """Learn the model, store it, and return the most surprising updates that change anything, ranked from 1."""
+def rank_unusual(history: DataFrame, model: SnapshotTable, run_date: date) -> DataFrame:
+    """Learn the model, store it, and return every update that changes anything, with its ``surprise``.
+
+    Its ``position`` is one more than the number of updates that surprise more. That is read from the model,
+    so the updates themselves are never sorted.
+    """
     updates = materialize(describe(history, run_date))
-    surprises = model.replace(learn(updates))
-    order = [F.desc("surprise"), F.col(RECORD)]
-    top = updates.where("changes != ''").join(F.broadcast(surprises), "changes").orderBy(*order).limit(limit)
-    position = F.row_number().over(Window.orderBy(*order)).alias("position")
-    return top.select(
-        position, RECORD, KEY, "previous_record_id", "changes", F.col("customers").alias("customers_alike"), "surprise"
+    ahead = Window.orderBy(F.desc("surprise")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.ifnull(F.sum("updates").over(ahead), F.lit(0))
+    patterns = model.replace(learn(updates)).where("changes != ''").withColumn("before", before)
+    ranked = patterns.withColumn("position", F.min("before").over(Window.partitionBy("surprise")) + 1)
+    return updates.join(F.broadcast(ranked), "changes").select(
+        "position", RECORD, KEY, "previous_record_id", "changes", F.col("customers").alias("customers_alike"), "surprise"
     )

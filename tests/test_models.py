@@ -115,3 +115,9 @@ def test_rare_combinations_rank_above_ordinary_moves(spark, workspace):
     found = rows_of(ranked, "position", KEY, "changes")
     assert found[:2] == [(1, 60, "name,birth_date,income_leap"), (2, 61, "income_leap")]
     assert {key for _, key, _ in found} == set(range(62))
+
+
+def test_every_changing_update_is_ranked_and_equals_share_a_position(spark, workspace):
+    rows = [{KEY: key, "num_casa_cliente": number} for key in range(1_500) for number in (1, 2)]
+    ranked = unusual.rank_unusual(history(spark, *rows, {KEY: 0, "num_casa_cliente": 2, "tp_pessoa": "PJ"}), workspace.snapshot("patterns"), TODAY)
+    assert rows_of(ranked.groupBy("position", "changes").count()) == [(1, "person_type", 1), (2, "house", 1_500)]
