@@ -12,10 +12,12 @@ from recordlake.plans.audit import gate, mending
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
-from recordlake.plans.etl import current, load, maintenance, screening
+from recordlake.plans.etl import current, headers, load, maintenance, rollback, screening
 from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, TEXT_RECORD_SCHEMA
-from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
-from recordlake.streaming import activity, changes, ingest, quality
+from recordlake.sources.csv_files import InParts
+from recordlake.sources.dataset import Workspace
+from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table, UnfitTable
+from recordlake.streaming import activity, changes, ingest, medallion, quality
 from recordlake.streaming.feed import Feed
 
 Arguments = argparse.Namespace
@@ -28,7 +30,15 @@ _OPTIONS = {
     "rerun": {"action": "store_true", "help": "replace the partitions of these loads instead of appending to them"},
     "first": {"type": date.fromisoformat, "help": "first load to run"},
     "last": {"type": date.fromisoformat, "help": "last load to run"},
-    "multiline": {"action": "store_true", "help": "allow line breaks in quoted fields"},
+    "existing": {"action": "store_true", "help": "refuse a table that the catalog lacks instead of creating it"},
+    "metastore": {"action": "store_true", "help": "use the tables of the cluster's Hive metastore"},
+    "parts": {"action": "store_true", "help": "take a folder of part-NNNNN files as one file of the folder's name"},
+    "by-line": {"action": "store_true", "help": "take every line as a record, even one that leaves a quote open"},
+    "keep-copies": {"action": "store_true", "help": "only merge files, and keep doubled rows"},
+    "load": {"required": True, "type": date.fromisoformat, "help": "processing date of the load"},
+    "buckets": {"type": int, "default": 16, "help": "into how many groups of files the table is divided by customer"},
+    "seed": {"metavar": "TABLE", "help": "partitioned Silver table that a new current table starts from"},
+    "gold": {"required": True, "metavar": "NAME=LOCATION", "help": "the Gold summary"},
     "mend": {"action": "store_true", "help": "first mend the values that fail only by the way they are written"},
     "clean": {"required": True, "help": "new folder for the sound records"},
     "rejects": {"required": True, "help": "new folder for the faulty records"},
@@ -59,13 +69,26 @@ def _place(spark: SparkSession, argument: str) -> tuple[SparkSession, str, str |
     return spark, name, location or None
 
 
-def _target(spark: SparkSession, args: Arguments) -> tuple[SparkSession, str, str]:
-    _, name, location = _place(spark, args.target)
+def _located(spark: SparkSession, argument: str) -> tuple[SparkSession, str, str]:
+    _, name, location = _place(spark, argument)
     if not location:
-        raise SystemExit("--target needs a location: NAME=LOCATION")
+        raise SystemExit(f"{name} needs a location: NAME=LOCATION")
     return spark, name, location
 
 
+def _target(spark: SparkSession, args: Arguments) -> tuple[SparkSession, str, str]:
+    return _located(spark, args.target)
+
+
+def _input(args: Arguments) -> str:
+    return InParts(args.input) if args.parts else args.input
+
+
+def _layers(spark: SparkSession, args: Arguments) -> list[PartitionedTable]:
+    tables = [PartitionedTable(*_place(spark, argument)) for argument in (args.bronze, args.silver)]
+    return tables if args.existing else [table.attach() for table in tables]
+
+
 def _partitioned(spark: SparkSession, argument: str) -> PartitionedTable:
     return PartitionedTable(*_place(spark, argument)).attach()
 
@@ -79,21 +102,20 @@ def _read(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
 
 
 def _feed(args: Arguments) -> Feed:
-    return Feed(args.input, args.checkpoint, args.files_per_batch, args.interval)
+    return Feed(_input(args), args.checkpoint, args.files_per_batch, args.interval)
 
 
-@_command("load", "input", "bronze", "silver", "date", "rerun")
+@_command("load", "input", "parts", "bronze", "silver", "date", "rerun", "existing")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
-    bronze, silver = _partitioned(spark, args.bronze), _partitioned(spark, args.silver)
-    load.load_files(spark, args.input, bronze, silver, args.date, args.rerun)
+    load.load_files(spark, _input(args), *_layers(spark, args), args.date, args.rerun, args.existing)
 
 
-@_command("load-history", "input", "bronze", "silver", "first", "last", "rerun")
+@_command("load-history", "input", "bronze", "silver", "first", "last", "rerun", "existing")
 def _load_history(spark: SparkSession, args: Arguments) -> None:
     """Run a range of loads from a Parquet update history."""
-    bronze, silver = _partitioned(spark, args.bronze), _partitioned(spark, args.silver)
-    load.load_history(_read(spark, args, HISTORY_SCHEMA), bronze, silver, args.first, args.last, args.rerun)
+    history = _read(spark, args, HISTORY_SCHEMA)
+    load.load_history(history, *_layers(spark, args), args.first, args.last, args.rerun, args.existing)
 
 
 @_command("rebuild", "input", "silver", "date")
@@ -105,30 +127,44 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 @_command("upsert", "input", "silver", "target", "quarantine")
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge Parquet updates into a current table, which starts from Silver if it is new."""
-    table = SnapshotTable(*_target(spark, args))
-    if not table.attach().exists():
-        keyless = SnapshotTable(spark, f"{table.name}_keyless", f"{table.location}_keyless")
+    table = current.current_table(*_target(spark, args))
+    if not table.is_started():
+        keyless = SnapshotTable(spark, f"{table.name}_keyless", f"{table.versions.location}_keyless")
         current.build_current(_partitioned(spark, args.silver).read(), table, keyless)
-    merged = current.merge_updates(_read(spark, args, HISTORY_SCHEMA), table, _quarantine(spark, args))
-    merged.groupBy("action").count().orderBy("action").show()
+    current.apply_updates(_read(spark, args, HISTORY_SCHEMA), table, _quarantine(spark, args))
+
+
+@_command("rollback", "load", "bronze", "target", "quarantine")
+def _rollback(spark: SparkSession, args: Arguments) -> None:
+    """Take one load out of a Bronze table that keeps record ids, and out of a current table."""
+    silver = current.current_table(*_target(spark, args))
+    withdrawn = rollback.withdraw_load(_partitioned(spark, args.bronze), silver, _quarantine(spark, args), args.load)
+    withdrawn.groupBy("action").count().orderBy("action").show()
+
 
+@_command("headers", "input", "parts")
+def _headers(spark: SparkSession, args: Arguments) -> None:
+    """List the CSV files whose header would make the load fill the wrong columns."""
+    for file in headers.header_drift(spark, _input(args)).where("NOT safe_to_load").orderBy("file_name").toLocalIterator():
+        print(f"{file.file_name}: missing [{file.missing_columns}], moved [{file.moved_columns}]")
 
-@_command("screen", "input", "clean", "rejects")
+
+@_command("screen", "input", "parts", "clean", "rejects")
 def _screen(spark: SparkSession, args: Arguments) -> None:
     """Separate the CSV records that the load would damage from the others."""
-    print(f"{screening.screen_files(spark, args.input, args.clean, args.rejects).count()} faulty records")
+    print(f"{screening.screen_files(spark, _input(args), args.clean, args.rejects).count()} faulty records")
 
 
-@_command("analyse", "input", "report", "date")
+@_command("analyse", "input", "parts", "report", "date")
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Report the five most-updated customers and the mean age of customer CSV files."""
-    print(analyse_files(spark, args.input, args.report, args.date).text())
+    print(analyse_files(spark, _input(args), args.report, args.date).text())
 
 
-@_command("audit-files", "input", "report", "date", "multiline")
+@_command("audit-files", "input", "parts", "report", "date", "by-line")
 def _audit_files(spark: SparkSession, args: Arguments) -> None:
     """Audit the quality of customer CSV files."""
-    print(audit_files(spark, args.input, args.report, args.date, multiline=args.multiline).text())
+    print(audit_files(spark, _input(args), args.report, args.date, by_line=args.by_line).text())
 
 
 @_command("audit-table", "table", "report", "date")
@@ -153,10 +189,11 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     maintenance.repair_catalog(table).orderBy(table.column).show(len(table.partitions()))
 
 
-@_command("compact", "table")
+@_command("compact", "table", "keep-copies")
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Drop a table's doubled rows and merge its small files."""
-    print(f"{len(maintenance.compact(_partitioned(spark, args.table)))} partitions rewritten")
+    rewritten = maintenance.compact(_partitioned(spark, args.table), keep_copies=args.keep_copies)
+    print(f"{len(rewritten)} partitions rewritten")
 
 
 @_command("land-changes", "input", "table", "quarantine")
@@ -170,7 +207,7 @@ def _land_changes(spark: SparkSession, args: Arguments) -> None:
 def _apply_changes(spark: SparkSession, args: Arguments) -> None:
     """Apply Parquet change events to a current table, which starts from Silver if it is new."""
     table = mirror.mirror_table(*_target(spark, args))
-    if not table.versions.attach().exists():
+    if not table.is_started():
         mirror.seed(table, _partitioned(spark, args.silver).read())
     mirror.apply_changes(_read(spark, args, CHANGE_SCHEMA), table, _quarantine(spark, args))
 
@@ -184,17 +221,16 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     account.show(account.count())
 
 
-@_command("stream-files", *_FEED, "table", "date")
+@_command("stream-files", *_FEED, "parts", "table", "date")
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
-    """Append customer CSV files to a Bronze table as they arrive."""
-    bronze = PartitionedTable(*_place(spark, args.table))
-    ingest.files_to_bronze(spark, _feed(args), bronze, args.date).awaitTermination()
+    """Append customer CSV files to a Bronze table as they arrive, by default under the day of each batch."""
+    ingest.files_to_bronze(spark, _feed(args), _partitioned(spark, args.table), args.date).awaitTermination()
 
 
 @_command("stream-silver", *_FEED, "target", "quarantine")
 def _stream_silver(spark: SparkSession, args: Arguments) -> None:
     """Keep a current Silver table from arriving updates."""
-    silver = ingest.current_silver_table(*_target(spark, args))
+    silver = current.current_table(*_target(spark, args))
     ingest.upsert_silver(spark, _feed(args), silver, _quarantine(spark, args)).awaitTermination()
 
 
@@ -218,10 +254,21 @@ def _stream_mirror(spark: SparkSession, args: Arguments) -> None:
     changes.mirror_changes(spark, _feed(args), table, _quarantine(spark, args)).awaitTermination()
 
 
-@_command("stream-intervals", *_FEED, "target")
+@_command("stream-lake", *_FEED, "bronze", "target", "gold", "quarantine", "seed", "buckets")
+def _stream_lake(spark: SparkSession, args: Arguments) -> None:
+    """Carry arriving change events through Bronze and a current Silver table into a Gold summary."""
+    silver = mirror.mirror_table(*_target(spark, args), args.buckets)
+    if args.seed and not silver.is_started():
+        mirror.seed(silver, _partitioned(spark, args.seed).read())
+    bronze, gold = _partitioned(spark, args.bronze), SnapshotTable(*_located(spark, args.gold))
+    medallion.refresh_lake(spark, _feed(args), bronze, silver, gold, _quarantine(spark, args)).awaitTermination()
+
+
+@_command("stream-intervals", *_FEED, "target", "buckets")
 def _stream_intervals(spark: SparkSession, args: Arguments) -> None:
     """Keep a validity interval for every customer state from arriving change events."""
-    changes.track_intervals(spark, _feed(args), changes.interval_table(*_target(spark, args))).awaitTermination()
+    intervals = changes.interval_table(*_target(spark, args), args.buckets)
+    changes.track_intervals(spark, _feed(args), intervals).awaitTermination()
 
 
 @_command("stream-rates", *_FEED, "target")
@@ -240,8 +287,13 @@ def _stream_sessions(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     query = all_queries()[args.name]
-    dates = {"run_date": args.date} if "run_date" in inspect.signature(query).parameters else {}
-    result = query(spark, args.input, **dates)
+    parameters = inspect.signature(query).parameters
+    options = {"run_date": args.date} if "run_date" in parameters else {}
+    if args.target:
+        if "target" not in parameters:
+            raise SystemExit(f"{args.name} keeps no table or model; use --output")
+        options["target"] = Workspace(*_target(spark, args))
+    result = query(spark, args.input, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -253,12 +305,14 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for option in options:
+        for option in (*options, "metastore"):
             command.add_argument(f"--{option}", **_OPTIONS[option])
-        command.set_defaults(run=run, date=date.today())
+        command.set_defaults(run=run, date=date.today(), parts=False)
+    commands.choices["stream-files"].set_defaults(date=None)
     queries = dict(sorted(all_queries().items()))
     query = commands.choices["query"]
     query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--target", metavar="DATABASE=LOCATION", help="where the query keeps its tables and models")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name:30}{run.__doc__}" for name, run in queries.items())
     return parser
@@ -267,8 +321,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Master, catalog and checkpoint folder come from the cluster's Spark settings."""
     args = _parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"recordlake {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"recordlake {args.command}")
+    spark = (builder.enableHiveSupport() if args.metastore else builder).getOrCreate()
     try:
         args.run(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, UnfitTable) as error:
         raise SystemExit(str(error)) from error

@@ -1,18 +1,44 @@
-"""The fields of one CSV line as an array, for files whose width is not known in advance."""
+"""The fields of one CSV record as an array, for files whose width is not known in advance, and their values."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+from recordlake.functions.dates import parse_calendar_date
+from recordlake.functions.numbers import DECIMAL, INTEGER
+
+_UNCLOSED = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'{_UNCLOSED}"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
+# How a number of each type must be written.
+_NOTATION = {"bigint": INTEGER, "int": INTEGER, "double": DECIMAL}
+
 
 def split_fields(line: Column) -> Column:
-    """The unquoted, untrimmed fields. A quoted field may hold commas and doubled quotes."""
+    """The unquoted, untrimmed fields. A quoted field may hold commas, line breaks and doubled quotes."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ",", -1))
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and does not close it. Only a field's first character can open one."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_UNCLOSED}\z')
+
+
+def field_at(fields: Column, index: int) -> Column:
+    """The field at that index; null if it is empty or absent."""
+    return F.nullif(F.get(fields, index), F.lit(""))
+
+
+def parse_field(text: Column, data_type: str) -> Column:
+    """The value of a field, or null if it is not written strictly as one. A cast would take ``7d`` or ``2025-3``."""
+    if data_type == "string":
+        return text
+    if data_type == "date":
+        return parse_calendar_date(text)
+    return F.when(text.rlike(_NOTATION[data_type]), text.try_cast(data_type))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.regexp_replace(inner, '""', '"')).otherwise(field)

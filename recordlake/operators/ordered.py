@@ -54,10 +54,13 @@ def _with_neighbour(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], count: int | None = None
 ) -> DataFrame:
-    """Add ``running_<amount>``, the key's sum up to and including the row, and ``total_<amount>``."""
-    ranged = _in_ranges(rows, keys, order)
+    """Add ``running_<amount>``, the key's sum up to and including the row, and ``total_<amount>``.
+
+    ``count`` spares the counting where the caller knows the number of rows.
+    """
+    ranged = _in_ranges(rows, keys, order, count)
     if ranged is None:
         return rows.withColumns(_sums(amounts, keys, order))
 
@@ -88,9 +91,11 @@ def _sums(amounts: Sequence[str], keys: Sequence[str], order: Sequence[str]) ->
     return {f"{kind}_{amount}": F.sum(amount).over(frame) for amount in amounts for kind, frame in frames.items()}
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+) -> DataFrame | None:
     """The rows with their ``_range``, which counts the key's cut points below them; none if they need no cutting."""
-    total = rows.count()
+    total = rows.count() if count is None else count
     wanted = min(total // RANGE_ROWS, shuffle_partitions(rows) * _RANGES_PER_PARTITION, _MOST_RANGES)
     if wanted < _FEWEST_RANGES:
         return None

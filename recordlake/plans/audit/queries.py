@@ -101,7 +101,10 @@ def sampled_quality_estimate(spark: SparkSession, data_dir: str, run_date: date
     return sampling.estimate_failure_rates(_records(spark, data_dir), run_date)
 
 
-def failure_review_sample(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def failure_review_sample(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """A hundred failing records for each rule, drawn at random into a review table."""
-    review = Workspace(spark).snapshot("review").replace(sampling.review_sample(_records(spark, data_dir), run_date))
+    table = (target or Workspace(spark)).snapshot("review")
+    review = table.replace(sampling.review_sample(_records(spark, data_dir), run_date))
     return review.select("rule", RECORD, "failing_rows", "weight")

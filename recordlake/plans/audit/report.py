@@ -1,6 +1,7 @@
 """The whole audit of CSV files or of a stored table, saved as a text report. Bad data never fails the job."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from recordlake.plans.audit import totals
 from recordlake.plans.audit.records import REQUIRED_FIELDS, RULES, judge
-from recordlake.schema import KEY, PARTITION, PHONE, SOURCE_PHONE
+from recordlake.schema import KEY, PARTITION, PHONE, SOURCE_PHONE, TEXT_FIELDS
 from recordlake.sources import files
-from recordlake.sources.csv_files import read_text
+from recordlake.sources.csv_files import TextFiles
 from recordlake.sources.dataset import small_frame
 from recordlake.sources.tables import Table
 
@@ -21,12 +22,17 @@ _TABLE_PLACE = (PARTITION, KEY)
 
 @dataclass(frozen=True)
 class Audit:
-    """The result of an audit: one row of figures and the first failing records, found by the columns ``place``."""
+    """The result of an audit: one row of figures and the first failing records, found by the columns ``place``.
+
+    ``judged`` has every record with its verdicts, and is computed only if it is read.
+    """
 
     run_time: datetime
     figures: Row
     samples: list[Row]
     place: tuple[str, ...]
+    judged: DataFrame
+    remarks: Sequence[str] = ()
 
     def sections(self) -> list[list[str]]:
         """The lines of the title and of each section. The last section is left out if no record fails."""
@@ -79,7 +85,7 @@ class Audit:
             "Every record passed.": self.figures.all_valid,
             "Some records need correcting before they are fit for Silver.": not self.figures.all_valid,
         }
-        return [remark for remark, applies in remarks.items() if applies]
+        return [*self.remarks, *(remark for remark, applies in remarks.items() if applies)]
 
     def _describe(self, sample: Row) -> str:
         place = ", ".join(f"{name} {sample[name]!r}" for name in self.place)
@@ -92,7 +98,7 @@ def audit(records: DataFrame, place: tuple[str, ...], run_date: date, run_time:
     judged = judge(records, run_date)
     figures = totals.summary(judged).first()
     samples = [] if figures.all_valid else totals.first_failures(judged, place).collect()
-    return Audit(run_time or datetime.now(), figures, samples, place)
+    return Audit(run_time or datetime.now(), figures, samples, place, judged)
 
 
 def audit_files(
@@ -101,13 +107,22 @@ def audit_files(
     report_path: str,
     run_date: date,
     run_time: datetime | None = None,
-    multiline: bool = False,
+    by_line: bool = False,
 ) -> Audit:
-    """Audit the CSV files at ``input_path`` under their own headers and save the report over the previous one."""
-    records = read_text(spark, input_path, multiline=multiline)
+    """Audit the CSV files at ``input_path`` under their own headers and save the report over the previous one.
+
+    Quoted fields may hold line breaks, unless every line is to be a record, ``by_line``. Either way the report names
+    the files that leave a quote open. The judged records keep their fields as they were read in ``raw``.
+    """
+    source = TextFiles(spark, input_path, multiline=not by_line)
     # Null means that the file's header has no such field, so the legacy phone is all there is.
-    records = records.withColumn(PHONE, F.ifnull(PHONE, SOURCE_PHONE))
-    result = audit(records, _FILE_PLACE, run_date, run_time)
+    records = source.records().withColumns({"raw": F.struct(*TEXT_FIELDS), PHONE: F.ifnull(PHONE, SOURCE_PHONE)})
+    remarks = [
+        f"Lines of {name} that end inside a quoted field: {count}" if by_line else f"{name} ends inside a quoted field."
+        for name, count in source.unclosed().items()
+    ]
+    place = _FILE_PLACE if by_line else (*_FILE_PLACE, "first_line")
+    result = replace(audit(records, place, run_date, run_time), remarks=remarks)
     files.write_text(spark, report_path, result.text())
     return result
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.dates import utc_date
+from recordlake.functions.dates import day_stamp, utc_date
 from recordlake.plans.cdc.events import LOG_POS, flatten, problem
 from recordlake.plans.etl.standardise import to_bronze
 from recordlake.schema import LAYER_COLUMNS
@@ -23,3 +23,9 @@ def land(events: DataFrame, bronze: PartitionedTable, quarantine: Table) -> None
     rows = to_bronze(flatten(fresh), utc_date("captured_ts"))
     bronze.append(bronze.clustered(rows.where(F.isnull("problem")).select(_COLUMNS).dropDuplicates([LOG_POS])))
     quarantine.append(rows.where(F.isnotnull("problem")).select(*_COLUMNS, "problem").dropDuplicates([LOG_POS]))
+
+
+def read_back(events: DataFrame, bronze: PartitionedTable) -> DataFrame:
+    """What Bronze holds of these events. Only the days on which they were captured are read."""
+    days = events.select(day_stamp(utc_date("captured_ts"))).distinct().collect()
+    return bronze.only(bronze.read(), (row[0] for row in days)).join(events.select(LOG_POS).distinct(), LOG_POS, "semi")

@@ -6,38 +6,43 @@ from pyspark.sql import functions as F
 from recordlake.functions.dates import utc_date
 from recordlake.plans.cdc.events import DELETE, LOG_POS, set_unsound_aside, sound
 from recordlake.plans.etl.current import current_of_partitions
-from recordlake.plans.etl.standardise import stamp_partition, standardise
-from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_TYPES
+from recordlake.plans.etl.standardise import null_invalid_phone, rename_phone, stamp_partition, uppercase_name
+from recordlake.schema import CUSTOMER_COLUMNS, KEY, LAYER_COLUMNS, LAYER_TYPES
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import Table
 
 APPLIED = "last_log_pos"
 
 
-def mirror_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
+def mirror_table(spark: SparkSession, name: str, location: str, buckets: int = 1) -> KeyedTable:
     """The mirror. A deleted customer leaves a hidden mark, so that an older event cannot bring it back."""
     types = {**LAYER_TYPES, APPLIED: "bigint", "deleted": "boolean"}
-    return KeyedTable(spark, name, location, types, [KEY], [APPLIED], hidden=["deleted"], visible="NOT deleted")
+    return KeyedTable(spark, name, location, types, [KEY], [APPLIED], ["deleted"], "NOT deleted", buckets)
 
 
 def as_mirror_rows(events: DataFrame) -> DataFrame:
     """The row that each sound event would leave, in the partition of the UTC day of its commit."""
+    return from_bronze(rename_phone(uppercase_name(sound(events))))
+
+
+def from_bronze(landed: DataFrame) -> DataFrame:
+    """:func:`as_mirror_rows` for events as Bronze holds them."""
     deleted = F.col("op") == DELETE
     # The mark of a deletion holds nothing personal, even if the event came with an image.
-    rows = sound(events.withColumn("row_image", F.when(~deleted, F.col("row_image"))))
-    return stamp_partition(standardise(rows), utc_date("commit_ts")).select(
+    rows = landed.withColumns({name: F.when(~deleted, F.col(name)) for name in CUSTOMER_COLUMNS if name != KEY})
+    return stamp_partition(null_invalid_phone(rows), utc_date("commit_ts")).select(
         *LAYER_COLUMNS, F.col(LOG_POS).alias(APPLIED), deleted.alias("deleted")
     )
 
 
 def seed(mirror: KeyedTable, silver: DataFrame) -> None:
     """Start the mirror from a partitioned Silver table. Any event wins over these rows."""
-    mirror.merge(
+    mirror.replace(
         current_of_partitions(silver).selectExpr("*", f"CAST(NULL AS BIGINT) AS {APPLIED}", "false AS deleted")
     )
 
 
 def apply_changes(events: DataFrame, mirror: KeyedTable, quarantine: Table) -> None:
-    """Merge inserts, updates and deletes into the mirror. Readers see all of them or none."""
+    """Merge inserts, updates and deletes into the mirror, writing only them. Readers see all of them or none."""
     set_unsound_aside(events, quarantine)
-    mirror.merge(as_mirror_rows(events))
+    mirror.upsert(as_mirror_rows(events))

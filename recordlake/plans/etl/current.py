@@ -1,16 +1,22 @@
 """A current Silver table, with one row for each customer instead of one for each customer and load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.operators.latest import latest, latest_per_key
-from recordlake.plans.customers import keyed
+from recordlake.operators.latest import latest_per_key
+from recordlake.plans.customers import VERSION_ORDER, current_rows, keyed
 from recordlake.plans.etl.standardise import null_invalid_phone, to_bronze
-from recordlake.schema import ATTRIBUTES, KEY, LAYER_COLUMNS, LOADED, PARTITION, RECORD, UPDATED
+from recordlake.schema import ATTRIBUTES, KEY, LAYER_COLUMNS, LAYER_TYPES, LOADED, PARTITION, RECORD, UPDATED
 from recordlake.sources.appends import append_once
+from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import SnapshotTable, Table
 
 
+def current_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
+    """The latest row of every customer, with the ``record_id`` of the update that brought it."""
+    return KeyedTable(spark, name, location, {RECORD: "bigint", **LAYER_TYPES}, [KEY], VERSION_ORDER)
+
+
 def current_of_partitions(silver: DataFrame) -> DataFrame:
     """The newest row of every customer in a partitioned Silver table. The values settle a tie, so runs agree."""
     return latest_per_key(keyed(silver), [KEY], [UPDATED, PARTITION, *ATTRIBUTES]).select(LAYER_COLUMNS)
@@ -21,38 +27,29 @@ def as_silver_rows(updates: DataFrame) -> DataFrame:
     return null_invalid_phone(to_bronze(updates, F.col(LOADED))).select(RECORD, *LAYER_COLUMNS)
 
 
-def set_keyless_aside(updates: DataFrame, quarantine: Table) -> None:
-    """Keep the updates that name no customer, each once."""
-    append_once(updates.where(F.isnull(KEY)), quarantine, RECORD)
-
+def build_current(silver: DataFrame, current: KeyedTable, keyless: SnapshotTable) -> None:
+    """Start the current table from the stored partitions. Rows that name no customer go to ``keyless``.
 
-def build_current(silver: DataFrame, current: SnapshotTable, keyless: SnapshotTable) -> None:
-    """Start the current table from the stored partitions. Rows that name no customer go to ``keyless``."""
+    These rows have no record id, so an update of the same date takes their place.
+    """
     keyless.replace(silver.where(F.isnull(KEY)))
-    current.replace(current_of_partitions(silver))
+    current.replace(current_of_partitions(silver).withColumn(RECORD, F.lit(None).cast("bigint")))
 
 
-def merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows with the updates applied, and the ``action`` taken: inserted, updated or kept.
+def apply_updates(updates: DataFrame, current: KeyedTable, quarantine: Table) -> None:
+    """Upsert the updates, writing only them. One that is older than the stored row never shows.
 
-    An update replaces the stored row unless it is older. One aggregation both picks each customer's
-    best update and merges it, so a hot customer is reduced before the only shuffle.
+    Updates that name no customer go to the quarantine, each once.
     """
-    rows = stored.select(LAYER_COLUMNS).unionByName(as_silver_rows(keyed(updates)), allowMissingColumns=True)
-    # Only updates have a record id, so on equal dates they sort after the stored row.
-    return (
-        rows.groupBy(KEY)
-        .agg(
-            latest([*LAYER_COLUMNS[1:], RECORD], [UPDATED, RECORD]).alias("winner"),
-            F.bool_or(F.isnull(RECORD)).alias("known"),
-        )
-        .select(KEY, "winner.*", "known")
-        .withColumn("action", F.when(F.isnull(RECORD), "kept").when(F.col("known"), "updated").otherwise("inserted"))
-        .select(*LAYER_COLUMNS, "action")
-    )
-
-
-def merge_updates(updates: DataFrame, current: SnapshotTable, quarantine: Table) -> DataFrame:
-    """Upsert the updates into the table made by :func:`build_current`, and return its rows with their ``action``."""
-    set_keyless_aside(updates, quarantine)
-    return current.replace(merged(current.read(), updates))
+    append_once(updates.where(F.isnull(KEY)), quarantine, RECORD)
+    current.upsert(as_silver_rows(keyed(updates)))
+
+
+def merge_updates(updates: DataFrame, current: KeyedTable, quarantine: Table) -> DataFrame:
+    """:func:`apply_updates`, and the table's rows with the ``action`` taken: inserted, updated or kept."""
+    current.create()
+    before = current_rows(current.versions.read_now()).select(KEY, F.struct(RECORD).alias("before"))
+    apply_updates(updates, current, quarantine)
+    same = F.col("before")[RECORD].eqNullSafe(F.col(RECORD))
+    action = F.when(F.isnull("before"), "inserted").when(same, "kept").otherwise("updated")
+    return current.read().join(before, KEY, "left").select(*LAYER_COLUMNS, action.alias("action"))

@@ -3,17 +3,22 @@
 A load is one partition of both tables, named after its processing date. By default it is appended.
 With ``rerun`` it takes the place of what its date holds, which makes it safe to start a load again
 whether it had finished or had stopped half way. Other partitions are never touched.
+
+Both tables are checked before either is written. With ``existing`` they must be in the catalog already;
+otherwise a missing one is created.
 """
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlake.functions.dates import stamp_of
 from recordlake.operators.latest import latest_per_key
 from recordlake.plans.customers import VERSION_ORDER
 from recordlake.plans.etl.standardise import stamp_partition, standardise, to_bronze, to_silver
-from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LOADED, PARTITION, PHONE, RECORD, UPDATED
+from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, LOADED, PARTITION, PHONE, RECORD, UPDATED
 from recordlake.sources.csv_files import POSITION, read_typed
 from recordlake.sources.tables import PartitionedTable
 
@@ -25,14 +30,34 @@ def load_files(
     silver: PartitionedTable,
     processing_date: date,
     rerun: bool = False,
+    existing: bool = False,
 ) -> None:
     """Load the customer CSV files at ``input_path`` as one delivery. They are parsed once for both tables."""
-    rows = to_bronze(read_typed(spark, input_path), processing_date).persist()
+    records = read_typed(spark, input_path).persist()
     try:
-        _write(rows, bronze, rerun)
-        _write(to_silver(rows, POSITION), silver, rerun)
+        load_delivery(records, POSITION, bronze, silver, processing_date, rerun, existing)
     finally:
-        rows.unpersist()
+        records.unpersist()
+
+
+def load_delivery(
+    records: DataFrame,
+    arrival: str,
+    bronze: PartitionedTable,
+    silver: PartitionedTable,
+    processing_date: date,
+    rerun: bool = False,
+    existing: bool = False,
+) -> None:
+    """Load typed source records as one delivery. The column ``arrival`` tells which of them came later."""
+    _prepare([bronze, silver], existing)
+    rows = to_bronze(records, processing_date)
+    emptied = rerun and rows.isEmpty()
+    for table, layer_rows in ((bronze, rows), (silver, to_silver(rows, arrival))):
+        if emptied:
+            table.drop_partition(stamp_of(processing_date))
+        else:
+            _write(layer_rows, table, rerun)
 
 
 def load_history(
@@ -42,11 +67,14 @@ def load_history(
     first: date | None = None,
     last: date | None = None,
     rerun: bool = False,
+    existing: bool = False,
 ) -> None:
     """Run the loads of a history from ``first`` to ``last``, inclusive; each ``dt_carga`` is one load.
 
-    Loads never look at each other, so all of them share one write to each table.
+    Loads never look at each other, so all of them share one write to each table. A rerun between two given
+    dates also empties the days in between for which the history has no rows.
     """
+    _prepare([bronze, silver], existing)
     if first:
         history = history.where(F.col(LOADED) >= first)
     if last:
@@ -55,12 +83,32 @@ def load_history(
     for table, layer_rows in ((bronze, rows), (silver, to_silver(rows, RECORD))):
         # The rows of a single load all go to one partition and need no arranging.
         _write(layer_rows if first and first == last else table.clustered(layer_rows), table, rerun)
+    if rerun and first and last:
+        days = {stamp_of(first + timedelta(offset)) for offset in range((last - first).days + 1)}
+        days -= {row[0] for row in rows.select(PARTITION).distinct().collect()}
+        for table in (bronze, silver):
+            for day in days.intersection(table.partitions()):
+                table.drop_partition(day)
 
 
-def rebuild_silver(history: DataFrame, silver: PartitionedTable, processing_date: date) -> None:
-    """Write the latest row of every customer over all loads as the Silver partition of that date."""
+def load_bronze(history: DataFrame, bronze: PartitionedTable) -> None:
+    """Append the loads of a history to Bronze alone, for a lake whose Silver is kept by other jobs."""
+    _prepare([bronze], existing=False)
+    bronze.append(bronze.clustered(to_bronze(history, F.col(LOADED))))
+
+
+def rebuild_silver(history: DataFrame, silver: PartitionedTable, processing_date: date) -> DataFrame:
+    """Write the latest row of every customer over all loads as the Silver partition of that date.
+
+    Returns those rows with the ``record_id`` that each came from, which Silver does not store.
+    """
+    _prepare([silver], existing=False)
     rows = stamp_partition(standardise(latest_per_key(history, [KEY], VERSION_ORDER)), processing_date)
-    silver.overwrite_partitions(rows.select(RECORD, *LAYER_COLUMNS))
+    if history.isEmpty():
+        silver.drop_partition(stamp_of(processing_date))
+    else:
+        silver.overwrite_partitions(rows)
+    return rows.select(RECORD, *LAYER_COLUMNS)
 
 
 def partition_totals(table: PartitionedTable) -> DataFrame:
@@ -77,8 +125,15 @@ def partition_totals(table: PartitionedTable) -> DataFrame:
     )
 
 
+def _prepare(tables: Sequence[PartitionedTable], existing: bool) -> None:
+    for table in tables:
+        if existing or table.exists():
+            table.check(LAYER_TYPES)
+    for table in tables:
+        table.create(LAYER_SCHEMA)
+
+
 def _write(rows: DataFrame, table: PartitionedTable, rerun: bool) -> None:
-    table.create(LAYER_SCHEMA)
     if rerun:
         table.overwrite_partitions(rows)
     else:

@@ -33,17 +33,18 @@ def repair_catalog(table: PartitionedTable) -> DataFrame:
     )
 
 
-def compact(table: PartitionedTable, file_bytes: int = FILE_BYTES) -> list[str | None]:
+def compact(table: PartitionedTable, file_bytes: int = FILE_BYTES, keep_copies: bool = False) -> list[str | None]:
     """Drop doubled rows and merge small files, and return the partitions that were rewritten.
 
     A partition that needs neither is left alone, and none ends with more files than it had.
+    With ``keep_copies`` no row is dropped, as befits Bronze, where a repeat is a record of its own.
     """
     rows = table.read()
     stored = rows.select(table.column, "_metadata.file_path", "_metadata.file_size")
     sizes = stored.distinct().groupBy(table.column).agg(F.count("*").alias("files"), F.sum("file_size").alias("size"))
     # Comparing fingerprints keeps this shuffle narrow; a collision only causes a needless rewrite.
     doubled = rows.groupBy(table.column, F.xxhash64(*rows.columns)).count().where("count > 1").select(table.column)
-    with_copies = {row[0] for row in doubled.distinct().collect()}
+    with_copies = () if keep_copies else {row[0] for row in doubled.distinct().collect()}
 
     wanted_files = {}
     for value, files, size in sizes.collect():
@@ -51,16 +52,16 @@ def compact(table: PartitionedTable, file_bytes: int = FILE_BYTES) -> list[str |
         if wanted < files or value in with_copies:
             wanted_files[value] = wanted
 
-    def layout(distinct_rows: DataFrame) -> DataFrame:
-        plan = small_frame(distinct_rows.sparkSession, wanted_files.items(), "_partition string, _files int")
+    def layout(kept: DataFrame) -> DataFrame:
+        plan = small_frame(kept.sparkSession, wanted_files.items(), "_partition string, _files int")
         file_number = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
         return (
-            distinct_rows.join(F.broadcast(plan), F.col(table.column).eqNullSafe(F.col("_partition")), "left")
+            kept.join(F.broadcast(plan), F.col(table.column).eqNullSafe(F.col("_partition")), "left")
             .repartition(max(1, sum(wanted_files.values())), table.column, file_number)
             .drop(*plan.columns)
         )
 
-    table.rewrite_partitions(wanted_files, DataFrame.distinct, layout)
+    table.rewrite_partitions(wanted_files, lambda old: old if keep_copies else old.distinct(), layout)
     return list(wanted_files)
 
 

@@ -11,15 +11,13 @@ from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_t
 
 def silver_rebuild(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Silver rebuilt from the whole history, with the ``record_id`` of each chosen row."""
-    silver = Workspace(spark).partitioned("silver")
-    load.rebuild_silver(read_history(spark, data_dir), silver, run_date)
-    return silver.read()
+    return load.rebuild_silver(read_history(spark, data_dir), Workspace(spark).partitioned("silver"), run_date)
 
 
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current Silver table after the history was merged into the stored partitions."""
     workspace = Workspace(spark)
-    table = workspace.snapshot("silver_current")
+    table = current.current_table(*workspace.place("silver_current"))
     current.build_current(read_table(spark, data_dir, "silver_base"), table, workspace.snapshot("keyless_silver"))
     return current.merge_updates(read_history(spark, data_dir), table, workspace.table("keyless_updates"))
 

@@ -1,17 +1,13 @@
 """Screening CSV files before the load, whose typed read turns whatever does not fit into null without a word."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.functions.dates import parse_calendar_date
-from recordlake.functions.numbers import DECIMAL, INTEGER
+from recordlake.functions.csv_fields import field_at, parse_field
 from recordlake.functions.text import names_where
 from recordlake.operators.filters import where_computed
 from recordlake.schema import SOURCE_COLUMNS, SOURCE_TYPES
-from recordlake.sources.csv_files import read_lines
-
-# How a number of each type must be written.
-_NOTATION = {"bigint": INTEGER, "int": INTEGER, "double": DECIMAL}
+from recordlake.sources.csv_files import TextFiles
 
 PLACE = ["file_name", "record_no"]
 FAULTS = ["line", "field_count", "wrong_width", "missing_key", "bad_fields"]
@@ -20,8 +16,8 @@ FAULTS = ["line", "field_count", "wrong_width", "missing_key", "bad_fields"]
 def screen(lines: DataFrame) -> DataFrame:
     """Add the typed source columns, what is wrong with each record, and whether it is ``faulty``."""
     fields, empty = F.col("fields"), F.lit("")
-    texts = {name: F.nullif(F.get(fields, index), empty) for index, name in enumerate(SOURCE_COLUMNS)}
-    typed = lines.withColumns({name: _typed(texts[name], data_type) for name, data_type in SOURCE_TYPES.items()})
+    texts = {name: field_at(fields, index) for index, name in enumerate(SOURCE_COLUMNS)}
+    typed = lines.withColumns({name: parse_field(texts[name], data_type) for name, data_type in SOURCE_TYPES.items()})
     parsed = [name for name, data_type in SOURCE_TYPES.items() if data_type != "string"]
     damaged = {name: texts[name].isNotNull() & F.isnull(name) for name in parsed}
     return typed.withColumns(
@@ -36,17 +32,9 @@ def screen(lines: DataFrame) -> DataFrame:
 
 def screen_files(spark: SparkSession, input_path: str, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write every record to one of two new folders, typed or with its faults, and return the quarantine."""
-    records = screen(read_lines(spark, input_path))
+    records = screen(TextFiles(spark, input_path).lines())
     faulty = F.col("faulty")
     rejects = where_computed(records, faulty).select(*PLACE, *FAULTS)
     rejects.write.parquet(quarantine_path)
     where_computed(records, ~faulty).select(*PLACE, *SOURCE_COLUMNS).write.parquet(clean_path)
     return spark.read.schema(rejects.schema).parquet(quarantine_path)
-
-
-def _typed(text: Column, data_type: str) -> Column:
-    if data_type == "string":
-        return text
-    if data_type == "date":
-        return parse_calendar_date(text)
-    return F.when(text.rlike(_NOTATION[data_type]), text.try_cast(data_type))

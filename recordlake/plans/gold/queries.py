@@ -1,4 +1,4 @@
-"""The Gold tables, built from a folder of Parquet tables; those that are stored go to a new workspace."""
+"""The Gold tables, built from a folder of Parquet tables; those that are stored go to the ``target``, or a new one."""
 
 from datetime import date
 
@@ -8,15 +8,19 @@ from recordlake.plans.gold import access, activity, customers
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
 
 
-def gold_customer_profile(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def gold_customer_profile(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """The table of customer profiles, as written."""
-    table = Workspace(spark).snapshot("customer_profile")
+    table = (target or Workspace(spark)).snapshot("customer_profile")
     return table.replace(customers.profiles(read_history(spark, data_dir), run_date))
 
 
-def gold_segment_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def gold_segment_summary(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """The summary by country and person type, as written."""
-    table = Workspace(spark).snapshot("segment_summary")
+    table = (target or Workspace(spark)).snapshot("segment_summary")
     return table.replace(customers.segment_summary(read_history(spark, data_dir), run_date))
 
 
@@ -35,9 +39,9 @@ def gold_monthly_activity(spark: SparkSession, data_dir: str, run_date: date = R
     return activity.monthly_activity(read_history(spark, data_dir), run_date)
 
 
-def gold_daily_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_customer_counts(spark: SparkSession, data_dir: str, target: Workspace | None = None) -> DataFrame:
     """Live customers by day and country, read back from their table."""
-    table = Workspace(spark).partitioned("daily_customer_counts", activity.DAY)
+    table = (target or Workspace(spark)).partitioned("daily_customer_counts", activity.DAY)
     activity.publish_daily_counts(
         read_table(spark, data_dir, "silver_base"), read_table(spark, data_dir, "cdc_events"), table
     )

@@ -15,9 +15,10 @@ def customers_as_of_date(spark: SparkSession, data_dir: str, day: date = LOOK_BA
     return versions.known_on(read_history(spark, data_dir), day)
 
 
-def customer_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_version_history(spark: SparkSession, data_dir: str, target: Workspace | None = None) -> DataFrame:
     """The versioned customer table, as written."""
-    return Workspace(spark).snapshot("customer_versions").replace(versions.versions(read_history(spark, data_dir)))
+    table = (target or Workspace(spark)).snapshot("customer_versions")
+    return table.replace(versions.versions(read_history(spark, data_dir)))
 
 
 def customer_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

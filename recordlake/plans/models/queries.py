@@ -1,4 +1,4 @@
-"""The learned jobs, run on a folder of Parquet tables. Models and reports go to a new workspace."""
+"""The learned jobs, run on a folder of Parquet tables. Models and reports go to the ``target``, or to a new one."""
 
 from datetime import date
 
@@ -8,33 +8,44 @@ from recordlake.plans.models import duplicates, incomes, person_types, segments,
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
 
 
-def _model_and_report(spark: SparkSession) -> tuple[str, str]:
-    workspace = Workspace(spark)
-    return workspace.path("model"), workspace.path("metrics.json")
+def _model_and_report(spark: SparkSession, target: Workspace | None, name: str) -> tuple[str, str]:
+    folder = (target or Workspace(spark)).run_folder(name)
+    return f"{folder}/model", f"{folder}/metrics.json"
 
 
-def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_match_model(spark: SparkSession, data_dir: str, target: Workspace | None = None) -> DataFrame:
     """How likely each pair put before the stewards is one person."""
-    verdicts = read_table(spark, data_dir, "match_labels")
-    scored = duplicates.learn_matches(verdicts, read_history(spark, data_dir), *_model_and_report(spark))
-    return scored.rows.drop("label")
+    verdicts, paths = read_table(spark, data_dir, "match_labels"), _model_and_report(spark, target, "matches")
+    return duplicates.learn_matches(verdicts, read_history(spark, data_dir), *paths).rows.drop("label")
 
 
-def income_imputation(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def income_imputation(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """An estimated income for each customer."""
-    return incomes.impute_incomes(read_history(spark, data_dir), *_model_and_report(spark), run_date).rows
+    paths = _model_and_report(spark, target, "incomes")
+    return incomes.impute_incomes(read_history(spark, data_dir), *paths, run_date).rows
 
 
-def person_type_inference(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def person_type_inference(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """A suggested person type for each customer."""
-    return person_types.infer_person_types(read_history(spark, data_dir), *_model_and_report(spark), run_date).rows
+    paths = _model_and_report(spark, target, "person_types")
+    return person_types.infer_person_types(read_history(spark, data_dir), *paths, run_date).rows
 
 
-def customer_segments(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
     """The segment of each customer."""
-    return segments.segment_customers(read_history(spark, data_dir), Workspace(spark).snapshot("segments"), run_date)
+    table = (target or Workspace(spark)).snapshot("segments")
+    return segments.segment_customers(read_history(spark, data_dir), table, run_date)
 
 
-def unusual_update_detection(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The thousand valid updates that look least like what customers normally do."""
-    return unusual.rank_unusual(read_history(spark, data_dir), Workspace(spark).snapshot("update_patterns"), run_date)
+def unusual_update_detection(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
+) -> DataFrame:
+    """Every valid update that changes something, ranked by how little it looks like what customers normally do."""
+    table = (target or Workspace(spark)).snapshot("update_patterns")
+    return unusual.rank_unusual(read_history(spark, data_dir), table, run_date)

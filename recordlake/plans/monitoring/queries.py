@@ -36,9 +36,9 @@ def income_drift_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.income_drift(read_history(spark, data_dir))
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: str, target: Workspace | None = None) -> DataFrame:
     """Distinct customers by load, over four weeks and to date, from stored sketches."""
-    summaries = Workspace(spark).snapshot("load_summaries")
+    summaries = (target or Workspace(spark)).snapshot("load_summaries")
     sketches.summarise_loads(read_history(spark, data_dir), summaries)
     return sketches.active_customers(summaries.read())
 

@@ -1,11 +1,12 @@
-"""Appends that can be repeated: a row whose id is stored already is not stored again."""
+"""Appends that can be repeated: what is stored already, by its id or its batch, is not stored again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.sources.tables import Table
+from recordlake.sources import files
+from recordlake.sources.tables import PartitionedTable, Table
 
 
 def not_stored(rows: DataFrame, tables: Sequence[Table], id_column: str) -> DataFrame:
@@ -28,3 +29,31 @@ def not_stored(rows: DataFrame, tables: Sequence[Table], id_column: str) -> Data
 def append_once(rows: DataFrame, table: Table, id_column: str) -> None:
     """Append the rows that the table does not have yet."""
     table.append(not_stored(rows, [table], id_column))
+
+
+class BatchAppender:
+    """Appends each numbered batch of a stream once, for rows that have no id.
+
+    A batch is written to a hidden folder of the table, whose name is then noted in ``ledger``, and only then are
+    its files moved into their partitions. A repeated batch finds the note and moves just what is still there. So
+    nothing is doubled or brought back, whatever other jobs have done to the table in between.
+    """
+
+    def __init__(self, table: PartitionedTable, ledger: str):
+        self._table, self._ledger = table, ledger
+        self._last: list[files.OwnFolder] = []
+
+    def append(self, number: int, rows: Callable[[], DataFrame]) -> None:
+        """Append the rows that the function gives, unless that batch was written before."""
+        spark, waiting = self._table.spark, f"{self._table.stored_location()}/_batches"
+        # The batch before this one is committed, so its note will not be asked for again.
+        while self._last:
+            self._last.pop().remove()
+        noted = files.matching_names(spark, f"{self._ledger}/{number}-*")
+        if not noted:
+            staged = files.OwnFolder(spark, waiting, str(number))
+            self._table.write_aside(rows(), staged.path)
+            note = staged.namesake(self._ledger)
+            files.make_folder(spark, note.path)
+            noted, self._last = [note.name], [staged, note]
+        self._table.take_in(f"{waiting}/{noted[0]}")

@@ -1,154 +1,164 @@
 """Customer deliveries as CSV files: typed by position for the load, or as text by header for the audit.
 
-An input path is a file, a folder of files or a glob. Every file starts with a header. A folder of
-``part-NNNNN`` files, as Spark writes them, counts as one file that has the folder's name.
+An input path is a file, a folder of files or a glob. Every file starts with a header. All readers here cut a file
+into the same records and fields, and number the records by a first, light pass instead of a copy or a shuffle.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordlake.functions.csv_fields import split_fields
-from recordlake.operators.lookup import broadcast_if_small
-from recordlake.schema import BORN, SOURCE_SCHEMA, TEXT_FIELDS, UPDATED
+from recordlake.functions.csv_fields import ends_in_quotes, field_at, parse_field, split_fields
+from recordlake.operators.ordered import with_running_totals
+from recordlake.schema import SOURCE_TYPES, TEXT_FIELDS
+from recordlake.sources import files
+from recordlake.sources.csv_records import whole_records
+from recordlake.sources.dataset import small_frame
 from recordlake.sources.scratch import materialize
+from recordlake.sources.splits import ROW, SPLIT, pinned, with_place, with_row_ids, with_split_facts
+
+log = logging.getLogger(__name__)
 
 POSITION = "position"
 
-# With line breaks inside fields, Spark's reader needs a width; fields beyond it are not read.
-MULTILINE_WIDTH = 96
 
-_PART = r"/part-[0-9]{5}[^/]*\z"
-_DIALECT = {"escape": '"', "recursiveFileLookup": True}
-_TYPED = {**_DIALECT, "header": True, "dateFormat": "yyyy-MM-dd", "enableDateTimeParsingFallback": False}
+class InParts(str):
+    """An input path below which a folder of ``part-NNNNN`` files, as Spark writes them, is one file of its name."""
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """The eleven source columns, bound by position, and a ``position`` that sorts in file and line order.
-
-    Extra fields are dropped; absent, empty and unparsable ones are null. Nothing is trimmed.
-    """
-    with _required(path):
-        records = spark.read.options(**_TYPED).schema(SOURCE_SCHEMA).csv(path)
-    path_order = _path_order(F.col("_metadata.file_path"))
-    position = F.struct(path_order, "_metadata.file_block_start", F.monotonically_increasing_id())
-    return _with_real_dates(records.withColumn(POSITION, position))
+    """The eleven source columns of every line, and a ``position`` that sorts in file and line order."""
+    return typed_records(pinned(with_place(_scan(spark, path))), path).drop("file_name")
 
 
-def stream_typed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`read_typed` for the files that arrive in a folder, with ``file_name`` in place of a position."""
-    reader = spark.readStream.options(**_TYPED).schema(SOURCE_SCHEMA)
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files that arrive in a folder. Give each batch to :func:`typed_records`."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    with _required(path):
-        records = reader.csv(path)
-    return _with_real_dates(records.withColumn("file_name", _file_name(F.col("_metadata.file_path"))))
+    with _required(spark, path):
+        return with_place(reader.text(str(path)))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every record as its ``line`` and ``fields``, with its file's ``header_width``; numbered as text records are."""
-    return _numbered(_scan_lines(spark, path), {"header_width": F.size("header")})
-
-
-def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
-    """Untyped records under each file's own header, with ``ordinal``, ``file_name`` and ``record_no``.
+def typed_records(lines: DataFrame, path: str) -> DataFrame:
+    """The source columns, ``position`` and ``file_name``, from the lines of whole files that were read at ``path``.
 
-    ``record_no`` counts a file's records from 1 and ``ordinal`` those of all files, in name order.
-    A field that is empty or cut off is ``''``; one that the header does not name is null.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task for each file.
+    Fields bind by position. Extra ones are dropped; absent, empty and unparsable ones are null. Nothing is trimmed.
     """
-    scan = _scan_multiline(spark, path) if multiline else _scan_lines(spark, path).drop("line")
+    records = with_row_ids(lines.where("line != ''"))
+    numbered = _numbered(records, *_splits(records, path))
+    values = (parse_field(field_at(F.col("fields"), at), kind).alias(name) for at, (name, kind) in enumerate(SOURCE_TYPES.items()))
+    return numbered.select(*values, F.col("ordinal").alias(POSITION), "file_name")
 
-    # Each name becomes the index of its field. Where a header has a name twice, the later one counts.
-    from_end = {name: F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names}
-    records = _numbered(scan, {f"_at_{name}": (F.size("header") - from_end[name]).cast("int") for name in names})
-    values = (f"if(`_at_{name}` IS NULL, NULL, ifnull(get(fields, `_at_{name}`), '')) AS `{name}`" for name in names)
-    return records.selectExpr("ordinal", "file_name", "record_no", *values)
 
+class TextFiles:
+    """CSV files as untyped records, each file under its own header, of any width.
 
-def _with_real_dates(records: DataFrame) -> DataFrame:
-    """Spark's reader also takes the year 0 and signed years, which Python and most databases cannot hold."""
-    return records.withColumns(
-        {name: F.expr(f"if(year({name}) BETWEEN 1 AND 9999, {name}, NULL)") for name in (BORN, UPDATED)}
-    )
-
-
-def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    with _required(path):
-        lines = spark.read.text(path, recursiveFileLookup=True)
-    line = F.col("value")
-    return lines.where(line != "").select(*_place(), line.alias("line"), split_fields(line).alias("fields"))
+    With ``multiline`` a quoted field may hold line breaks. Without it every line is a record, so a stray quote
+    spoils only its own line.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+        self._path, self._scan = path, _scan(spark, path, "\n" if multiline else None)
+        lines = pinned(with_place(self._scan))
+        if multiline:
+            self._records = whole_records(lines)
+        else:
+            self._records = with_row_ids(lines.where("line != ''")).withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
+        # A collecting aggregate also makes Spark hash the splits, where it would sort all lines to find the first.
+        unclosed = F.size(F.collect_list(F.when(F.col("unclosed_quote"), True))).alias("unclosed")
+        splits, self._count = _splits(self._records, path, F.min_by("line", ROW).alias("first"), unclosed)
+        header = F.first("first").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+        self._splits = materialize(splits.withColumn("header", split_fields(header)).drop("first"))
+
+    def lines(self) -> DataFrame:
+        """Every record as its ``line`` and ``fields``, with its place and its file's ``header_width``."""
+        return _numbered(self._records, self._splits, self._count, F.size("header").alias("header_width"))
+
+    def records(self, names: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+        """The named fields, ``ordinal``, ``file_name``, ``record_no``, ``unclosed_quote`` and, if multiline, ``first_line``.
+
+        ``record_no`` counts a file's records from 1 and ``ordinal`` those of all files, in name order.
+        A field that is empty or cut off is ``''``; one that the header does not name is null.
+        """
+        # Each name becomes the index of its field. Where a header has a name twice, the later one counts.
+        from_end = (F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names)
+        indexes = F.array(*((F.size("header") - place).cast("int") for place in from_end)).alias("_at")
+        values = (f"if(_at[{n}] IS NULL, NULL, ifnull(get(fields, _at[{n}]), '')) AS `{name}`" for n, name in enumerate(names))
+        found = (name for name in ("first_line", "unclosed_quote") if name in self._records.columns)
+        numbered = _numbered(self._records, self._splits, self._count, indexes)
+        return numbered.selectExpr("ordinal", "file_name", "record_no", *values, *found)
+
+    def headers(self) -> DataFrame:
+        """The ``file_name`` and ``header`` of every file. One that has only empty lines has an empty header."""
+
+        def by_source(rows: DataFrame, *columns: str) -> DataFrame:
+            # A local path is listed with one slash after its scheme or with three.
+            return rows.select(F.regexp_replace(_source(self._path), r"\Afile:/+", "file:/").alias("source"), *columns)
+
+        listed = small_frame(self._scan.sparkSession, ([path] for path in self._scan.inputFiles()), "file_path string")
+        headers = by_source(self._splits, "file_path", "header").groupBy("source").agg(F.min_by("header", "file_path").alias("header"))
+        found = by_source(listed).distinct().join(headers, "source", "left")
+        return found.select(_name_of(F.col("source")).alias("file_name"), F.coalesce("header", F.array()).alias("header"))
+
+    def unclosed(self) -> dict[str, int]:
+        """The names of the files in which records end inside a quoted field, and how many do."""
+        return dict(sorted(self._splits.where("unclosed > 0").groupBy("file_name").sum("unclosed").collect()))
 
-def _scan_multiline(spark: SparkSession, path: str) -> DataFrame:
-    columns = [f"_c{index}" for index in range(MULTILINE_WIDTH)]
-    with _required(path):
-        records = spark.read.options(**_DIALECT).csv(
-            path, ", ".join(f"{name} string" for name in columns), multiLine=True
-        )
-    return records.select(*_place(), F.array(*columns).alias("fields"))
 
+def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
+    """The places and named fields of :meth:`TextFiles.records`."""
+    return TextFiles(spark, path, multiline).records(names).drop("first_line", "unclosed_quote")
 
-def _place() -> list[Column | str]:
-    return ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("_row")]
 
+def _scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    with _required(spark, path):
+        return spark.read.text(str(path), lineSep=line_end, recursiveFileLookup=True)
 
-def _numbered(scan: DataFrame, from_header: Mapping[str, Column]) -> DataFrame:
-    """Drop the headers and number the records without shuffling them. ``from_header`` adds facts of the ``header``.
 
-    Row ids run without gaps through a split, so a record's number is its id plus an offset of the
-    split. Only the table of splits, one row for each, is sorted. The scan is materialised because
-    Spark may cut the files differently each time it plans one.
-    """
-    scan = materialize(scan)
-    split = ["file_path", "file_block_start"]
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_source = Window.partitionBy("source").orderBy(*split)
-    overall = Window.orderBy(_path_order(F.col("file_path")), "file_block_start")
-    first_record = F.col("first_row") + F.col("headers")
-
-    def offset(window: Window) -> Column:
-        return F.sum("records").over(window) - F.col("records") + 1 - first_record
-
-    splits = (
-        scan.groupBy(*split)
-        .agg(F.min("_row").alias("first_row"), F.count("*").alias("lines"), F.min_by("fields", "_row").alias("first"))
-        .withColumns(
-            {
-                "source": _source_path(F.col("file_path")),
-                "header": F.first("first").over(in_file),
-                "headers": (F.row_number().over(in_file) == 1).cast("int"),
-            }
-        )
-        .withColumn("records", F.col("lines") - F.col("headers"))
-        .select(
-            *split,
-            *(column.alias(name) for name, column in from_header.items()),
-            _file_name(F.col("file_path")).alias("file_name"),
-            first_record.alias("_first_record"),
-            offset(in_source).alias("_file_offset"),
-            offset(overall).alias("_offset"),
-        )
+def _splits(records: DataFrame, path: str, *more: Column) -> tuple[DataFrame, int]:
+    """For every split, the row of its first record and what turns a row id into numbers; and how many splits there are."""
+    splits = materialize(
+        records.groupBy(*SPLIT)
+        .agg(F.min(ROW).alias("first_row"), F.count("*").alias("rows"), *more)
+        .withColumn("headers", (F.col("file_block_start") == F.min("file_block_start").over(Window.partitionBy("file_path"))).cast("int"))
+        .withColumns({"records": F.col("rows") - F.col("headers"), "order": _path_order(F.col("file_path")), "all": F.lit(0)})
     )
-    row = F.col("_row")
+    count = splits.count()
+    in_source = F.sum("records").over(Window.partitionBy(_source(path)).orderBy(*SPLIT))
+    after_last = F.col("first_row") + F.col("rows")
+    offsets = {
+        "file_name": _name_of(_source(path)),
+        "_first_record": F.col("first_row") + F.col("headers"),
+        "_file_offset": in_source + 1 - after_last,
+        "_offset": F.col("running_records") + 1 - after_last,
+    }
+    return with_running_totals(splits, ["all"], ["order", "file_block_start"], ["records"], count).withColumns(offsets), count
+
+
+def _numbered(records: DataFrame, splits: DataFrame, count: int, *facts: Column) -> DataFrame:
+    """Drop the headers, and add ``ordinal``, ``record_no``, ``file_name``, the ``fields`` and further facts of the splits."""
+    row, offsets = F.col(ROW), ("_first_record", "_file_offset", "_offset")
+    numbers = {"ordinal": row + F.col("_offset"), "record_no": row + F.col("_file_offset")}
     return (
-        scan.join(broadcast_if_small(materialize(splits)), split)
+        with_split_facts(records, splits, count, "file_name", *offsets, *facts)
         .where(row >= F.col("_first_record"))
-        .withColumns({"ordinal": row + F.col("_offset"), "record_no": row + F.col("_file_offset")})
-        .drop(*split, "_row", "_first_record", "_file_offset", "_offset")
+        .withColumns(numbers | {"fields": split_fields(F.col("line"))})
+        .drop(*SPLIT, ROW, *offsets)
     )
 
 
-def _source_path(file_path: Column) -> Column:
+def _source(path: str) -> Column:
     """The path of the file, or of the folder that it is a part of."""
-    return F.when(file_path.contains("/part-"), F.regexp_replace(file_path, _PART, "")).otherwise(file_path)
+    return F.regexp_replace("file_path", r"/part-[0-9]{5}[^/]*\z", "") if isinstance(path, InParts) else F.col("file_path")
 
 
-def _file_name(file_path: Column) -> Column:
-    return _readable(F.substring_index(_source_path(file_path), "/", -1))
+def _name_of(path: Column) -> Column:
+    return _readable(F.substring_index(path, "/", -1))
 
 
 def _path_order(file_path: Column) -> Column:
@@ -157,14 +167,17 @@ def _path_order(file_path: Column) -> Column:
 
 
 def _readable(path: Column) -> Column:
-    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 @contextmanager
-def _required(path: str) -> Iterator[None]:
+def _required(spark: SparkSession, path: str) -> Iterator[None]:
+    """A missing input is an error, and CSV files that Spark takes to be hidden are at least named."""
     try:
         yield
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No input at {path}") from error
         raise
+    if hidden := files.matching_names(spark, f"{path}/[_.]*.[cC][sS][vV]"):
+        log.warning("Spark skips files whose names begin with _ or a dot: %s", ", ".join(hidden))

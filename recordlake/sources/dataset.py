@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordlake import schema
-from recordlake.sources.files import OwnFolder
+from recordlake.sources.files import OwnFolder, absolute
 from recordlake.sources.scratch import shared_folder
-from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
+from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table, quote
 
 # The day that the ready-made queries take as today unless they are given another.
 RUN_DATE = date(2026, 7, 12)
@@ -23,6 +23,8 @@ TABLE_SCHEMAS = {
     "silver_base": schema.LAYER_SCHEMA,
     "cdc_events": schema.CHANGE_SCHEMA,
     "landing_lines": "line_id bigint, file_name string, line string",
+    "export_lines": "line_id bigint, file_name string, line string",
+    "desk_updates": schema.ddl({schema.RECORD: "bigint", **schema.SOURCE_TYPES, "is_wrong": "boolean"}),
     "match_labels": "pair_id bigint, cod_cliente_a bigint, cod_cliente_b bigint, same_person boolean",
     "access_grants": "grant_id bigint, user_name string, nm_pais_cliente string, see_personal boolean",
 }
@@ -46,30 +48,37 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str | St
 
 
 class Workspace:
-    """A new database and folder on shared storage, for the tables and files of one run."""
+    """A database and folder for what a job stores.
 
-    def __init__(self, spark: SparkSession):
+    A named one lasts: every run finds the tables of the last. Otherwise it is new, on shared storage, for one run.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None, folder: str | None = None):
         self.spark = spark
-        self.folder = OwnFolder(spark, shared_folder(spark), "workspace").path
-        self.database = f"recordlake_{uuid.uuid4().hex}"
-        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{self.folder}'")
+        self.folder = absolute(spark, folder) if folder else OwnFolder(spark, shared_folder(spark), "workspace").path
+        self.database = database or f"recordlake_{uuid.uuid4().hex}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quote(self.folder)}")
 
     def path(self, name: str) -> str:
         """The path of a file or folder in the workspace."""
         return f"{self.folder}/{name}"
 
+    def run_folder(self, name: str) -> str:
+        """A new folder below ``name``. Those of later runs sort after it."""
+        return OwnFolder(self.spark, self.path(name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
+
     def place(self, name: str) -> tuple[SparkSession, str, str]:
         """The session, catalog name and location that a table of this name is made from."""
         return self.spark, f"{self.database}.{name}", self.path(name)
 
     def table(self, name: str) -> Table:
         """A table to append to."""
-        return Table(*self.place(name))
+        return Table(*self.place(name)).attach()
 
     def snapshot(self, name: str) -> SnapshotTable:
         """A table to replace as a whole."""
-        return SnapshotTable(*self.place(name))
+        return SnapshotTable(*self.place(name)).attach()
 
     def partitioned(self, name: str, column: str = schema.PARTITION) -> PartitionedTable:
         """A table partitioned by one column."""
-        return PartitionedTable(*self.place(name), column)
+        return PartitionedTable(*self.place(name), column).attach()

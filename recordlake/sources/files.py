@@ -1,10 +1,15 @@
 """Small file operations on whatever file system a path names, through Spark's Hadoop client."""
 
+import copy
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MOVES_AT_ONCE = 8
+
 
 class Usage(NamedTuple):
     """How much a folder holds."""
@@ -38,18 +43,40 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that a glob matches, in order."""
+    file_system, glob = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in file_system.globStatus(glob) or ())
+
+
 def data_names(spark: SparkSession, path: str) -> list[str]:
     """:func:`list_names` without the markers and hidden files that Spark's readers skip."""
     return [name for name in list_names(spark, path) if not name.startswith(("_", "."))]
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
-    """The files and bytes below a folder."""
+    """The files and bytes below a folder; none if it does not exist."""
     file_system, folder = _resolve(spark, path)
+    if not file_system.exists(folder):
+        return Usage(0, 0)
     summary = file_system.getContentSummary(folder)
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """:func:`move` each source to its target, several at a time."""
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda source: move(spark, source, targets[source]), targets))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Save a short text as one UTF-8 file, in place of the file that was there. A folder is never replaced."""
     file_system, target = _resolve(spark, path)
@@ -71,7 +98,14 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def namesake(self, parent: str) -> Self:
+        """The folder of the same name under another parent."""
+        other = copy.copy(self)
+        other.path = f"{parent.rstrip('/')}/{self.name}"
+        return other
 
     def remove(self) -> None:
         """Delete the folder with everything in it."""

@@ -2,15 +2,56 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordlake.operators.latest import latest_per_key
-from recordlake.schema import ddl
+from recordlake.schema import KEY, ddl
 from recordlake.sources import files
 from recordlake.sources.tables import SnapshotTable
 
 # Many small files slow readers down long before their bytes add up.
 _SPARE_FILES = 1_000
+_ADDED = "added"
+
+
+class _Versions(SnapshotTable):
+    """A snapshot that batches of rows can be added to, each in one step. Its files may lie in a folder for each bucket."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str, schema: str, buckets: int):
+        super().__init__(spark, name, location)
+        self._schema, self.buckets = schema, buckets
+
+    def bucket(self) -> Column:
+        """The label says how many buckets there are, so files that were written with another number are recognised."""
+        return F.concat_ws("of", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)), F.lit(self.buckets))
+
+    def extend(self, rows: DataFrame) -> None:
+        """Write the rows under a hidden name, which readers skip, and then show them all at once."""
+        added = f"{self.stored_location()}/{_ADDED}"
+        hidden = files.OwnFolder(self.spark, added, "_rows")
+        try:
+            self._write(rows, hidden.path)
+            files.move(self.spark, hidden.path, f"{added}/{hidden.name.removeprefix('_')}")
+        finally:
+            hidden.remove()
+        self.spark.catalog.refreshTable(self.name)
+
+    def read_now(self) -> DataFrame:
+        """The stored rows, unaffected by later additions."""
+        return self.spark.read.schema(self._schema).parquet(self.stored_location(), recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.buckets == 1:
+            rows.write.parquet(path)
+        else:
+            rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+
+    def _register_stored(self) -> None:
+        self.create(self._schema)
+
+    def _layout(self) -> str:
+        return "OPTIONS (recursiveFileLookup true)"
 
 
 class KeyedTable:
@@ -19,6 +60,7 @@ class KeyedTable:
     Since the greatest row wins, writing rows again or out of order is harmless. ``name`` is a view on
     the table ``<name>_versions``. It shows the winning rows that meet ``visible``, without the ``hidden``
     columns. A row that is not visible, such as the mark of a deletion, still keeps older rows from winning.
+    With several ``buckets``, rows are filed by customer, so that a job can read only those near its own.
     """
 
     def __init__(
@@ -31,10 +73,11 @@ class KeyedTable:
         order: Sequence[str],
         hidden: Sequence[str] = (),
         visible: str = "true",
+        buckets: int = 1,
     ):
         self.spark = spark
         self.name = name
-        self.versions = SnapshotTable(spark, f"{name}_versions", location)
+        self.versions = _Versions(spark, f"{name}_versions", location, ddl(types), buckets)
         self._types, self._keys, self._order = types, keys, order
         self._hidden, self._visible = hidden, visible
 
@@ -44,34 +87,44 @@ class KeyedTable:
             self.versions.create(ddl(self._types))
             self._show(self._ranked())
 
+    def is_started(self) -> bool:
+        """Whether anything was ever written to the table, even if that was no rows."""
+        return self.versions.is_stored()
+
     def read(self) -> DataFrame:
         """The current rows."""
         self.spark.catalog.refreshTable(self.versions.name)
         return self.spark.table(self.name)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Rewrite the table with the rows applied. It switches from all old to all new in one step."""
-        self.versions.create(ddl(self._types))
-        self.versions.replace(self._winners(self.versions.read().unionByName(rows)))
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The buckets that the customers of these rows fall in."""
+        return [row[0] for row in rows.select(self.versions.bucket()).distinct().collect()]
+
+    def stored_in(self, buckets: Sequence[str]) -> DataFrame:
+        """The stored rows of those buckets, winners or not. The files of other buckets are not opened."""
+        label = F.regexp_extract("_metadata.file_path", rf"/bucket=([0-9]+of{self.versions.buckets})/[^/]*\z", 1)
+        return self.versions.read().where(label.isin("", *buckets)).where(self.versions.bucket().isin(*buckets))
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The greatest of these rows for every key."""
+        return latest_per_key(rows.select(*self._types), self._keys, self._order)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Forget all that was written, in favour of these rows. The table switches from old to new in one step."""
+        self.versions.replace(self.winners(rows))
         self._show(self.versions.name)
-        merged = self._usage()
-        self.spark.sql(
-            f"ALTER TABLE {self.versions.name} SET TBLPROPERTIES (files = {merged.files}, size = {merged.size})"
-        )
 
     def upsert(self, rows: DataFrame) -> None:
-        """Apply the rows at a cost that, over time, follows their number and not the table's size.
+        """Apply the rows in one step, at a cost that, over time, follows their number and not the table's size.
 
-        They are appended, and the view picks the winners. Whenever that has doubled the table, it is merged.
+        They are added, and the view picks the winners. Whenever that has doubled the table, it is rewritten.
         """
-        if self._merge_is_due():
-            self.merge(rows)
+        self.versions.create(ddl(self._types))
+        if self._rewrite_is_due():
+            self.replace(self.versions.read().unionByName(rows))
             return
         self._show(self._ranked())
-        self.versions.append(self._winners(rows))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, self._order)
+        self.versions.extend(self.winners(rows))
 
     def _ranked(self) -> str:
         """The winners among the stored rows, in SQL for the view."""
@@ -83,12 +136,7 @@ class KeyedTable:
         columns = ", ".join(name for name in self._types if name not in self._hidden)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM {winners} WHERE {self._visible}")
 
-    def _usage(self) -> files.Usage:
-        return files.usage(self.spark, self.versions.stored_location())
-
-    def _merge_is_due(self) -> bool:
-        if not self.versions.exists():
-            return True
-        merged = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.versions.name}").collect())
-        now = self._usage()
-        return now.size >= 2 * int(merged.get("size", 0)) or now.files >= 2 * int(merged.get("files", 0)) + _SPARE_FILES
+    def _rewrite_is_due(self) -> bool:
+        location = self.versions.stored_location()
+        whole, added = files.usage(self.spark, location), files.usage(self.spark, f"{location}/{_ADDED}")
+        return 2 * added.size >= whole.size or 2 * added.files >= whole.files + _SPARE_FILES * self.versions.buckets

@@ -6,7 +6,7 @@ A table has one writer at a time. It is created from the first rows written to i
 import json
 import logging
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 from urllib.parse import unquote
@@ -27,13 +27,22 @@ _CATALOG_THREADS = 8
 _VERSION = re.compile(r"v([0-9]{9})-")
 # Spark leaves this file in a folder once a write is complete.
 _FINISHED = "_SUCCESS"
+# Spark's file sink lists its files here, and readers then see no others.
+_SINK_LOG = "_spark_metadata"
+# Every file is read whole, by a task of its own.
+_FILE_BY_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(2**40))
+
+
+class UnfitTable(ValueError):
+    """A table that a job must not write to."""
 
 
 def _as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _quote(text: str) -> str:
+def quote(text: str) -> str:
+    """The text as a literal of Spark's SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -60,40 +69,57 @@ class Table:
         location = self._first_location()
         if location:
             files.make_folder(self.spark, location)
-        place = f"LOCATION {_quote(location)}" if location else ""
+        place = f"LOCATION {quote(location)}" if location else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {self._partitioning()} {place}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}) USING parquet {self._layout()} {place}"
         )
 
     def attach(self) -> Self:
         """Register what the location holds if the catalog lacks the table, as one without a metastore will."""
-        if self.location and not self.exists() and self._is_stored():
+        if self.location and not self.exists() and self.is_stored():
             self._register_stored()
         return self
 
+    def check(self, types: Mapping[str, str]) -> None:
+        """Raise :class:`UnfitTable` unless the table exists and has these columns and types, in any order."""
+        if not self.exists():
+            raise UnfitTable(f"Table {self.name} does not exist")
+        found = {name.lower(): data_type for name, data_type in self.read().dtypes}
+        if faults := [f"{name} {data_type}" for name, data_type in types.items() if found.get(name) != data_type]:
+            raise UnfitTable(f"Table {self.name} lacks {', '.join(faults)}")
+
+    def add_column(self, name: str, data_type: str) -> None:
+        """Add a column unless the table has it. The stored rows read as null there."""
+        if name not in self.read().columns:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN {name} {data_type}")
+
     def read(self) -> DataFrame:
         """The rows stored now, whichever session wrote them."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows. Columns are matched by name; those that the table lacks are left out."""
+        """Add the rows. Columns are matched by name; those that the table lacks are left out, and others are null."""
         self._aligned(rows).write.insertInto(self.name)
 
     def stored_location(self) -> str:
         """The folder that the catalog points at."""
-        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])["location"]
+        return self._described()["location"]
+
+    def is_stored(self) -> bool:
+        """Whether the location holds a table."""
+        return bool(files.data_names(self.spark, self.location))
+
+    def _described(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
     def _first_location(self) -> str | None:
         return self.location
 
-    def _is_stored(self) -> bool:
-        return bool(files.data_names(self.spark, self.location))
-
     def _register_stored(self) -> None:
         self.create(self.spark.read.parquet(self._first_location()).schema.toDDL())
 
-    def _partitioning(self) -> str:
+    def _layout(self) -> str:
         return ""
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +128,9 @@ class Table:
         # A micro-batch comes with a session of its own, which may remember an earlier location.
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
-        return rows.select(session.table(self.name).columns)
+        given = {name.lower() for name in rows.columns}
+        fields = session.table(self.name).schema
+        return rows.select([f.name if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
 class SnapshotTable(Table):
@@ -123,22 +151,26 @@ class SnapshotTable(Table):
         """
         version = self._next_version()
         schema = rows.schema.toNullable()
-        rows.write.parquet(version.path)
+        self._write(rows, version.path)
         if self.exists():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quote(version.path)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quote(version.path)}")
         else:
-            Table(self.spark, self.name, version.path).create(schema.toDDL())
+            self.create(schema.toDDL())
         self._versions.append(version)
         if len(self._versions) > 2:
             self._versions.pop(0).remove()
         return self.spark.read.schema(schema).parquet(version.path)
 
+    def is_stored(self) -> bool:
+        """Whether any version was written to its end."""
+        return self._newest_complete() is not None
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
     def _first_location(self) -> str:
         return self._newest_complete() or self._next_version().path
 
-    def _is_stored(self) -> bool:
-        return self._newest_complete() is not None
-
     def _newest_complete(self) -> str | None:
         newest_first = (f"{self.location}/{name}" for name in reversed(self._stored_versions()))
         return next((path for path in newest_first if _FINISHED in files.list_names(self.spark, path)), None)
@@ -158,6 +190,15 @@ class PartitionedTable(Table):
         super().__init__(spark, name, location)
         self.column = column
 
+    def check(self, types: Mapping[str, str]) -> None:
+        """As for any table. It must also be partitioned by its column alone, and not belong to a file sink."""
+        super().check(types)
+        described = self._described()
+        if [name.lower() for name in described.get("partition_columns", ())] != [self.column]:
+            raise UnfitTable(f"Table {self.name} is not partitioned by {self.column}")
+        if files.matching_names(self.spark, f"{described['location']}/{_SINK_LOG}"):
+            raise UnfitTable(f"Table {self.name} has a {_SINK_LOG} folder, so only the stream that made it may write")
+
     def partitions(self) -> list[str | None]:
         """The partition values that the catalog lists, as text."""
         return [_folder_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
@@ -193,13 +234,33 @@ class PartitionedTable(Table):
         nulls = ", ".join("NULL" for name in self.read().columns if name != self.column)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {self._spec(value)} SELECT {nulls} WHERE false")
 
+    def drop_partition(self, value: str | None) -> None:
+        """Empty one partition and take it off the list, if it is there."""
+        if value in self.partitions():
+            self.clear_partition(value)
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {self._spec(value)}")
+
+    def write_aside(self, rows: DataFrame, path: str) -> None:
+        """Write the rows to a new folder as the table would hold them."""
+        self._aligned(rows).write.partitionBy(self.column).parquet(path)
+
+    def take_in(self, path: str) -> None:
+        """Move the files that :meth:`write_aside` left in a folder into their partitions."""
+        for folder in self._partition_folders(path):
+            self.add_partition(_folder_value(folder))
+            target, names = self._location_of(folder), files.data_names(self.spark, f"{path}/{folder}")
+            files.move_all(self.spark, {f"{path}/{folder}/{name}": f"{target}/{name}" for name in names})
+        self.spark.catalog.refreshTable(self.name)
+
     def rewrite_partitions(self, values: Iterable[str | None], change: Layout, layout: Layout = _as_they_are) -> None:
         """Replace the rows of those partitions by what ``change`` makes of them, files included.
 
         The new rows go to a side folder, and the catalog points there while the partitions' own
         folders are overwritten. So at any moment a partition shows all of its old rows or all of
         its new ones. ``layout`` decides how rows are spread over files; without one nothing is shuffled.
+        Old files are only ever dropped by Spark's own overwrite, which is why the new ones are copied home.
         """
+        self.check({})
         home = self.stored_location()
         self._finish_stopped_rewrites(home)
         values = list(values)
@@ -211,25 +272,26 @@ class PartitionedTable(Table):
         self._point_at(side.path, folders)
         for emptied in set(values) - set(map(_folder_value, folders)):
             self.clear_partition(emptied)
-        self._bring_home(home, folders, layout)
+        self._bring_home(home, folders)
         side.remove()
 
     def _finish_stopped_rewrites(self, home: str) -> None:
         for name in files.list_names(self.spark, f"{home}/_rewrites"):
             side = f"{home}/_rewrites/{name}"
-            away = [folder for folder in self._partition_folders(side) if name in self._describe(folder)]
-            self._bring_home(home, away, _as_they_are)
+            away = [folder for folder in self._partition_folders(side) if name in self._location_of(folder)]
+            self._bring_home(home, away)
             log.warning("%s was left by a rewrite that stopped. No partition uses it now; delete it.", side)
 
-    def _bring_home(self, home: str, folders: list[str], layout: Layout) -> None:
+    def _bring_home(self, home: str, folders: list[str]) -> None:
         if folders:
-            rows = layout(self.only(self.read(), map(_folder_value, folders)))
-            rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic").parquet(home, "overwrite")
+            writer = self.only(self.read(), map(_folder_value, folders)).write.partitionBy(self.column)
+            with session_settings(self.spark, _FILE_BY_FILE):
+                writer.option("partitionOverwriteMode", "dynamic").parquet(home, "overwrite")
             self._point_at(home, folders)
 
     def _point_at(self, parent: str, folders: list[str]) -> None:
         def point(folder: str) -> None:
-            location = _quote(f"{parent}/{folder}")
+            location = quote(f"{parent}/{folder}")
             self.spark.sql(f"ALTER TABLE {self.name} {self._spec(_folder_value(folder))} SET LOCATION {location}")
 
         with ThreadPoolExecutor(_CATALOG_THREADS) as pool:
@@ -238,19 +300,20 @@ class PartitionedTable(Table):
     def _partition_folders(self, parent: str) -> list[str]:
         return [name for name in files.list_names(self.spark, parent) if name.startswith(f"{self.column}=")]
 
-    def _describe(self, folder: str) -> str:
-        return str(self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self._spec(_folder_value(folder))}").collect())
+    def _location_of(self, folder: str) -> str:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {self._spec(_folder_value(folder))}").collect()
+        return next(row[1] for row in described if row[0] == "Location")
 
     def _spec(self, value: str | None) -> str:
-        return f"PARTITION ({self.column} = {_quote(_NULL_PARTITION if value is None else value)})"
+        return f"PARTITION ({self.column} = {quote(_NULL_PARTITION if value is None else value)})"
 
     def _register_stored(self) -> None:
         # Left to itself, Spark would take a value such as 20260712 for a number.
-        stored = self.spark.read.parquet(self.location).withColumn(self.column, F.col(self.column).cast("string"))
-        self.create(stored.schema.toDDL())
+        stored = self.spark.read.parquet(self.location, mergeSchema=True)
+        self.create(stored.withColumn(self.column, F.col(self.column).cast("string")).schema.toDDL())
         self.register_folders()
 
-    def _partitioning(self) -> str:
+    def _layout(self) -> str:
         return f"PARTITIONED BY ({self.column})"
 
 

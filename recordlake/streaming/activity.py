@@ -1,9 +1,8 @@
 """Live views of who changes the register, and when."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,17 +13,21 @@ from recordlake.plans.analysis.measures import TOP, UPDATES
 from recordlake.plans.cdc.events import DELETE, INSERT, LOG_POS, UPDATE
 from recordlake.plans.customers import keyed
 from recordlake.plans.history.versions import dated
-from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, KEY, UPDATED, ddl
+from recordlake.schema import HISTORY_SCHEMA, KEY, UPDATED, ddl
 from recordlake.sources.appends import append_once
+from recordlake.sources.scratch import materialize, release
 from recordlake.sources.tables import SnapshotTable, Table
 from recordlake.streaming.feed import Feed
 
 # An event that is captured longer than this after its commit is too late.
 MAX_DELAY = timedelta(hours=24)
-# How far the feed may depart from the order of capture. Copies are recognised for this long.
+# Sessions stay open for a feed that departs this far from the order of capture.
 MAX_DISORDER = timedelta(hours=24)
 SESSION_GAP = timedelta(minutes=10)
 
+BATCH = "batch"
+_EVENT_SCHEMA = f"{LOG_POS} bigint, op string, commit_ts timestamp, captured_ts timestamp, {KEY} bigint"
+
 
 def rank_monthly(spark: SparkSession, feed: Feed, ranking: SnapshotTable, limit: int = TOP) -> StreamingQuery:
     """Keep the most-updated customers of every month, however late an update comes.
@@ -47,35 +50,37 @@ def rank_monthly(spark: SparkSession, feed: Feed, ranking: SnapshotTable, limit:
 
 
 def count_hourly(spark: SparkSession, feed: Feed, rates: SnapshotTable) -> StreamingQuery:
-    """Keep the events of every UTC hour by kind, with the longest capture delay. The feed comes in order of capture.
+    """Keep the events of every UTC hour by kind, with the longest capture delay, in whatever order they come.
 
     An event that is too late still counts for its hour, as ``too_late``, so no hour is ever final.
-    The state has one row for each hour, and the table is rewritten from it.
+    The rows carry the number of the last ``batch``, which tells a repeated one from a new one.
     """
     on_time = _on_time()
     kind = F.when(~on_time, "too_late")
     for op, name in {INSERT: "inserts", UPDATE: "updates", DELETE: "deletes"}.items():
         kind = kind.when(F.col("op") == op, name)
     kinds = ("inserts", "updates", "deletes", "other_ops", "too_late")
-    hours = (
-        _distinct_events(spark, feed)
-        .select(
-            utc_hour("commit_ts").alias("hour_start"),
-            kind.otherwise("other_ops").alias("kind"),
-            F.when(on_time, _delay()).alias("delay"),
-        )
-        .groupBy("hour_start")
-        .agg(
-            *(F.expr(f"count_if(kind = '{name}') AS {name}") for name in kinds),
-            (F.max("delay") / 1e6).alias("max_delay_seconds"),
-        )
-    )
-    rates.create(hours.schema.toNullable().toDDL())
-    return feed.for_each_result(hours, lambda all_hours, _: rates.replace(all_hours.repartition(1)), "complete")
+    own = [(kind.otherwise("other_ops") == name).cast("bigint").alias(name) for name in kinds]
+    delay = "max_delay_seconds"
+    rates.create(ddl({"hour_start": "timestamp", **dict.fromkeys(kinds, "bigint"), delay: "double", BATCH: "bigint"}))
+
+    def update(events: DataFrame, number: int) -> None:
+        stored = rates.read()
+        if stored.agg(F.max(BATCH)).first()[0] == number:
+            return
+        added = events.select(utc_hour("commit_ts").alias("hour_start"), *own, F.when(on_time, _delay() / 1e6).alias(delay))
+        hours = added.unionByName(stored.drop(BATCH)).groupBy("hour_start")
+        hours = hours.agg(*(F.sum(name).alias(name) for name in kinds), F.max(delay).alias(delay))
+        rates.replace(hours.withColumn(BATCH, F.lit(number).cast("bigint")))
+
+    return _for_new_events(spark, feed, Table(spark, f"{rates.name}_seen", f"{rates.location}/seen"), update)
 
 
 class SessionTable:
-    """Editing sessions, each once: the view ``name`` joins those that are final and those that may still grow."""
+    """Editing sessions, each once: the view ``name`` joins those that are final and those that may still grow.
+
+    ``stragglers`` keeps the events that arrived when a session that they might belong to was already final.
+    """
 
     TYPES = {
         KEY: "bigint",
@@ -90,12 +95,15 @@ class SessionTable:
         self.name = name
         self.closed = Table(spark, f"{name}_closed", f"{location}/closed")
         self.open = SnapshotTable(spark, f"{name}_open", f"{location}/open")
+        self.stragglers = Table(spark, f"{name}_stragglers", f"{location}/stragglers")
+        self.seen = Table(spark, f"{name}_seen", f"{location}/seen")
 
     def create(self) -> None:
         """Create the tables and the view unless they exist."""
-        schema = ddl({**self.TYPES, "batch": "bigint"})
+        schema = ddl({**self.TYPES, BATCH: "bigint"})
         self.closed.create(schema)
-        self.open.create(schema)
+        self.open.create(f"{schema}, closed_before bigint")
+        self.stragglers.create(_EVENT_SCHEMA)
         columns = ", ".join(self.TYPES)
         # A session shows as closed only once the open table of the same batch has let go of it.
         self.spark.sql(
@@ -117,21 +125,31 @@ def track_sessions(
     """Group each customer's events into sessions without a pause over ``gap``. The feed comes in order of capture.
 
     Events that are too late are left out; any other may extend a session or join two. Spark's streaming
-    session window would hold a session back until it is final, and this table shows it at once.
+    session window would hold a session back until it is final, and this table shows it at once. An event
+    that the feed delivers so far out of order that its session may be final is set aside among the stragglers.
     """
     sessions.create()
 
     def update(events: DataFrame, number: int) -> None:
         stored = sessions.open.read()
-        if stored.agg(F.max("batch")).first()[0] == number:
+        last_batch, closed_before = stored.agg(F.max(BATCH), F.max("closed_before")).first()
+        if last_batch == number:
             return
-        earliest_capture = F.timestamp_micros(F.lit(events.agg(F.min(F.unix_micros("captured_ts"))).first()[0]))
-        out_of_reach = F.col("session_end") < earliest_capture - (MAX_DISORDER + MAX_DELAY + gap)
-        append_once(stored.where(out_of_reach).withColumn("batch", F.lit(number)), sessions.closed, "last_log_pos")
-        spans = _short_spans(events, gap).unionByName(stored.where(~out_of_reach).drop("batch"))
-        sessions.open.replace(_joined(spans, gap).withColumn("batch", F.lit(number).cast("bigint")))
-
-    return feed.for_each_result(keyed(_distinct_events(spark, feed)).where(_on_time()), update)
+        events, stored = keyed(events).where(_on_time()), stored.drop(BATCH, "closed_before")
+        straggles = F.coalesce(F.unix_micros(F.col("commit_ts") - gap) < F.lit(closed_before), F.lit(False))
+        reach = F.unix_micros(F.col("captured_ts") - (MAX_DISORDER + MAX_DELAY + gap))
+        stragglers, usable, horizon = events.agg(
+            F.count_if(straggles), F.count_if(~straggles), F.greatest(F.min(F.when(~straggles, reach)), F.lit(closed_before))
+        ).first()
+        if stragglers:
+            append_once(events.where(straggles), sessions.stragglers, LOG_POS)
+        if usable:
+            final, batch = F.unix_micros("session_end") < horizon, F.lit(number).cast("bigint")
+            append_once(stored.where(final).withColumn(BATCH, batch), sessions.closed, "last_log_pos")
+            spans = _short_spans(events.where(~straggles), gap).unionByName(stored.where(~final))
+            sessions.open.replace(_joined(spans, gap).withColumns({BATCH: batch, "closed_before": F.lit(horizon).cast("bigint")}))
+
+    return _for_new_events(spark, feed, sessions.seen, update)
 
 
 def _short_spans(events: DataFrame, gap: timedelta) -> DataFrame:
@@ -167,23 +185,29 @@ def _joined(spans: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _distinct_events(spark: SparkSession, feed: Feed) -> DataFrame:
-    """A copy repeats the time of the first capture, so one that comes after the watermark is rightly dropped too.
+def _for_new_events(
+    spark: SparkSession, feed: Feed, seen: Table, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand each batch on without the copies in it and the events of earlier batches. None is dropped for being late.
 
-    A stream's ``dropDuplicates`` shuffles every copy to the task that holds its state. So each task first
-    drops the copies among its own rows, and an event that is sent over and over cannot swamp one.
+    ``seen`` notes the batch that first brought each event. A copy repeats the time of the first capture, so only the
+    span of times in a batch is read back, which for a feed in order of capture is next to nothing.
     """
+    seen.create(f"{LOG_POS} bigint, captured bigint, {BATCH} bigint")
+    captured = F.unix_micros("captured_ts")
 
-    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    events = feed.read(spark, CHANGE_SCHEMA).drop("row_image")
-    return (
-        events.mapInArrow(drop_copies, events.schema)
-        .withWatermark("captured_ts", f"{int(MAX_DISORDER.total_seconds())} seconds")
-        .dropDuplicates([LOG_POS, "captured_ts"])
-    )
+    def without_copies(events: DataFrame, number: int) -> None:
+        first, last = events.agg(F.min(captured), F.max(captured)).first()
+        if first is None:
+            return
+        noted = seen.read().where(F.col("captured").between(first, last)).drop("captured")
+        marked = events.distinct().join(noted, LOG_POS, "left")
+        new = materialize(marked.where(F.isnull(BATCH) | (F.col(BATCH) == number)))
+        seen.append(new.where(F.isnull(BATCH)).withColumns({"captured": captured, BATCH: F.lit(number)}))
+        handle(new.drop(BATCH), number)
+        release(new)
+
+    return feed.for_each_batch(feed.read(spark, _EVENT_SCHEMA), without_copies)
 
 
 def _delay() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from recordlake.operators.latest import latest_per_key
 from recordlake.operators.lookup import lookup
 from recordlake.operators.ordered import with_next
-from recordlake.plans.cdc.events import DELETE, LOG_POS, set_unsound_aside, sound
-from recordlake.plans.cdc.mirror import as_mirror_rows
+from recordlake.plans.cdc.events import DELETE, LOG_POS, sound
+from recordlake.plans.cdc.mirror import apply_changes
 from recordlake.plans.etl.standardise import standardise
 from recordlake.schema import CHANGE_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_TYPES, KEY
 from recordlake.sources.keyed import KeyedTable
@@ -21,19 +21,15 @@ _EVENT = [LOG_POS, "op", "valid_from", *CUSTOMER_COLUMNS]
 def mirror_changes(spark: SparkSession, feed: Feed, mirror: KeyedTable, quarantine: Table) -> StreamingQuery:
     """Apply every batch of events to a table made by :func:`recordlake.plans.cdc.mirror.mirror_table`."""
     mirror.create()
+    return feed.for_each_batch(feed.read(spark, CHANGE_SCHEMA), lambda events, _: apply_changes(events, mirror, quarantine))
 
-    def apply(events: DataFrame, _: int) -> None:
-        set_unsound_aside(events, quarantine)
-        mirror.upsert(as_mirror_rows(events))
 
-    return feed.for_each_batch(feed.read(spark, CHANGE_SCHEMA), apply)
-
-
-def interval_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
+def interval_table(spark: SparkSession, name: str, location: str, buckets: int = 16) -> KeyedTable:
     """The table that :func:`track_intervals` keeps: every insert and update, valid until the customer's next event.
 
     A late event can only bring an interval's end closer, so the row with the closest end wins.
     Deletes are stored too, hidden, because they end the intervals of events that are yet to arrive.
+    A batch reads only the buckets of its own customers, so a large table should have thousands.
     """
     interval = {
         LOG_POS: "bigint",
@@ -44,7 +40,7 @@ def interval_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
     }
     hidden = {"op": "string", "closed_at": "bigint", "closeness": "bigint"}
     types = interval | CUSTOMER_TYPES | hidden
-    return KeyedTable(spark, name, location, types, [LOG_POS], ["closeness"], list(hidden), f"op != '{DELETE}'")
+    return KeyedTable(spark, name, location, types, [LOG_POS], ["closeness"], list(hidden), f"op != '{DELETE}'", buckets)
 
 
 def track_intervals(spark: SparkSession, feed: Feed, intervals: KeyedTable) -> StreamingQuery:
@@ -69,7 +65,8 @@ def track_intervals(spark: SparkSession, feed: Feed, intervals: KeyedTable) -> S
 def _with_stored_neighbours(arrived: DataFrame, intervals: KeyedTable) -> DataFrame:
     """Add the stored events of the same customers, except those that were closed before the earliest arrival."""
     earliest = arrived.agg(F.min(LOG_POS)).first()[0]
-    reachable = intervals.versions.read().where(F.isnull("closed_at") | (F.col("closed_at") >= F.lit(earliest)))
+    near = intervals.stored_in(intervals.buckets_of(arrived))
+    reachable = near.where(F.isnull("closed_at") | (F.col("closed_at") >= F.lit(earliest)))
     stored = lookup(reachable, arrived.select(KEY).distinct(), [KEY], "semi")
     return arrived.unionByName(stored.select(*_EVENT, F.lit(False).alias("arrived")))
 

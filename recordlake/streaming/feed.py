@@ -42,7 +42,7 @@ class Feed:
         """Start a query without state that hands every batch and its number to ``handle``."""
         return self.writer(rows).foreachBatch(handle).start()
 
-    def for_each_result(self, rows: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+    def for_each_result(self, rows: DataFrame, handle: Handler, mode: str = "update") -> StreamingQuery:
         """Start a query with state. A batch is cached, so ``handle`` can read it again without touching the state."""
 
         def cached(batch: DataFrame, number: int) -> None:
@@ -59,8 +59,6 @@ class Feed:
             # State for every customer does not fit an executor's heap.
             _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB),
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            # No result here waits for a watermark to pass.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }
         with session_settings(spark, settings):
             return self.writer(rows).outputMode(mode).foreachBatch(cached).start()

@@ -5,40 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from recordlake.functions.dates import stamp_of
-from recordlake.plans.customers import VERSION_ORDER, keyed
-from recordlake.plans.etl.current import as_silver_rows, set_keyless_aside
+from recordlake.plans.etl.current import apply_updates
 from recordlake.plans.etl.standardise import to_bronze
-from recordlake.schema import HISTORY_SCHEMA, KEY, LAYER_SCHEMA, LAYER_TYPES, PARTITION, RECORD
-from recordlake.sources.csv_files import stream_typed
+from recordlake.schema import HISTORY_SCHEMA, LAYER_SCHEMA, LAYER_TYPES
+from recordlake.sources.appends import BatchAppender
+from recordlake.sources.csv_files import stream_lines, typed_records
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable, Table
 from recordlake.streaming.feed import Feed
 
 
-def files_to_bronze(spark: SparkSession, feed: Feed, bronze: PartitionedTable, processing_date: date) -> StreamingQuery:
+def files_to_bronze(
+    spark: SparkSession, feed: Feed, bronze: PartitionedTable, processing_date: date | None = None
+) -> StreamingQuery:
     """Append every arriving CSV file to Bronze exactly once, each row with its ``file_name``.
 
-    Spark's file sink lists the files of finished batches in the table's folder and readers follow that
-    list, so the table must be written by this stream alone.
+    Without a processing date, each batch goes to the partition of the day it runs on. The rows become ordinary
+    files of the table, which loads, erasure and compaction may work on too, between batches.
     """
-    rows = to_bronze(stream_typed(spark, feed.inbox, feed.files_per_batch), processing_date)
-    bronze.create(f"{LAYER_SCHEMA}, file_name string")
-    bronze.add_partition(stamp_of(processing_date))
-    return feed.writer(rows).partitionBy(PARTITION).toTable(bronze.name)
+    bronze.create(LAYER_SCHEMA)
+    bronze.check(LAYER_TYPES)
+    bronze.add_column("file_name", "string")
+    appender = BatchAppender(bronze, f"{feed.checkpoint}/appended")
 
+    def append(lines: DataFrame, number: int) -> None:
+        appender.append(number, lambda: to_bronze(typed_records(lines, feed.inbox), processing_date or date.today()))
 
-def current_silver_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
-    """The table that :func:`upsert_silver` keeps: the latest row of every customer."""
-    return KeyedTable(spark, name, location, {RECORD: "bigint", **LAYER_TYPES}, [KEY], VERSION_ORDER)
+    return feed.for_each_batch(stream_lines(spark, feed.inbox, feed.files_per_batch), append)
 
 
 def upsert_silver(spark: SparkSession, feed: Feed, silver: KeyedTable, quarantine: Table) -> StreamingQuery:
     """Keep a current Silver table from updates in any order. However late a row is, it wins if it is the newest."""
     silver.create()
-
-    def upsert(updates: DataFrame, _: int) -> None:
-        set_keyless_aside(updates, quarantine)
-        silver.upsert(as_silver_rows(keyed(updates)))
-
-    return feed.for_each_batch(feed.read(spark, HISTORY_SCHEMA), upsert)
+    return feed.for_each_batch(feed.read(spark, HISTORY_SCHEMA), lambda rows, _: apply_updates(rows, silver, quarantine))

@@ -1,4 +1,4 @@
-"""Small, deliberately hostile versions of the seven tables. Every value is made up for the tests."""
+"""Small, deliberately hostile versions of the tables. Every value is made up for the tests."""
 
 import csv
 import io
@@ -66,6 +66,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "landing_lines": landing_lines,
         "match_labels": labels,
         "access_grants": grants,
+        "export_lines": landing_lines,
     }
     for name, build in builders.items():
         rows = build(chance)

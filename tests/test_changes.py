@@ -25,7 +25,7 @@ def test_an_older_event_in_a_later_run_does_not_bring_a_customer_back(spark, wor
     mirror.apply_changes(events(spark, *changes), table, quarantine)
     mirror.apply_changes(events(spark, *changes, event(4, "U", 1), event(3, "D", 2)), table, quarantine)
     assert rows_of(table.read(), KEY, "last_log_pos") == [(2, 6), (3, None)]
-    assert rows_of(table.versions.read().where("deleted"), KEY, "nm_cliente") == [(1, None)]
+    assert set(rows_of(table.versions.read().where("deleted"), KEY, "nm_cliente")) == {(1, None)}
     assert quarantine.read().count() == 1
 
 

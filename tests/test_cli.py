@@ -80,7 +80,8 @@ def test_a_stream_resumes_without_a_lasting_catalog(spark, workspace, tmp_path,
     ("command", "printed"),
     [
         ("analyse --input ./in --report ./report.txt --date 2026-05-17", "46.00 years"),
-        ("audit-files --input ./in --report ./report.txt --multiline", "- Records read: 1"),
+        ("audit-files --input ./in --report ./report.txt", "- Records read: 1"),
+        ("audit-files --input ./in --report ./report.txt --by-line --parts", "- Records read: 1"),
         ("screen --input ./in --clean ./clean --rejects ./rejects", "0 faulty records"),
     ],
 )
@@ -96,6 +97,10 @@ def test_commands_on_files(tmp_path, run, capsys, command, printed):
         ("gate --table @result --quarantine @aside", lambda spark: text_records(spark, {})),
         ("gate --mend --table @result --quarantine @aside", lambda spark: text_records(spark, {"tp_pessoa": "F"})),
         ("land-changes --table @result --quarantine @aside", lambda spark: events(spark, event(1, "I", 1))),
+        (
+            "stream-lake --checkpoint ./progress --bronze @bronze --target @silver --gold @result --quarantine @aside",
+            lambda spark: events(spark, event(1, "I", 1)),
+        ),
         ("stream-ranking --checkpoint ./progress --target @result", lambda spark: history(spark, {})),
         (
             "stream-mirror --checkpoint ./progress --target @result --quarantine @aside",
@@ -114,6 +119,23 @@ def test_a_missing_input_ends_the_command_with_a_message(run):
         run("load --input ./absent --bronze @bronze --silver @silver")
 
 
+def test_a_load_can_refuse_a_missing_table(spark, workspace, tmp_path, run):
+    write_csv(tmp_path / "in" / "a.csv", line())
+    with pytest.raises(SystemExit, match="bronze does not exist"):
+        run("load --input ./in --bronze @bronze --silver @silver --existing")
+    assert spark.catalog.listTables(workspace.database) == []
+
+
+def test_a_query_run_twice_replaces_the_same_table(spark, workspace, tmp_path, run, forget):
+    databases = len(spark.catalog.listDatabases())
+    for key in (1, 2):
+        forget()
+        history(spark, {KEY: key}).write.parquet(str(tmp_path / str(key) / "update_history.parquet"))
+        run(f"query gold_customer_profile --input ./{key} --target {workspace.database}={workspace.folder}")
+    assert rows_of(spark.table(f"{workspace.database}.customer_profile"), KEY) == [(2,)]
+    assert len(spark.catalog.listDatabases()) == databases
+
+
 def test_a_query_takes_the_given_date(spark, tmp_path, run):
     history(spark, {}).write.parquet(str(tmp_path / "update_history.parquet"))
     run("query customer_ages --input ./ --output ./ages --date 2000-05-17")

@@ -1,15 +1,23 @@
 """Reading deliveries. The broken lines are made up for the tests."""
 
+import csv
 import gzip
+import io
+import random
+import re
 from datetime import date
 
 import pytest
 
+from recordlake.plans.audit.report import audit_files
+from recordlake.plans.etl.headers import header_drift
 from recordlake.plans.etl.screening import screen_files
 from recordlake.schema import SOURCE_COLUMNS
 from recordlake.settings import session_settings
-from recordlake.sources.csv_files import POSITION, read_text, read_typed
-from tests.builders import CUSTOMER, HEADER, line, write_csv
+from recordlake.sources import splits
+from recordlake.sources.csv_files import POSITION, InParts, TextFiles, read_text, read_typed
+from recordlake.sources.files import usage
+from tests.builders import CUSTOMER, HEADER, TODAY, line, write_csv
 from tests.compare import rows_of
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}
@@ -59,10 +67,10 @@ def test_order_and_numbers_do_not_depend_on_splits_or_parts(spark, tmp_path):
     sizes = {"a b+%.csv": 100, "b": 150, "b.csv.gz": 50}
     places = [(name, number) for name, size in sizes.items() for number in range(1, size + 1)]
     with session_settings(spark, TINY_SPLITS):
-        typed = read_typed(spark, str(tmp_path))
+        typed = read_typed(spark, InParts(tmp_path))
         assert typed.rdd.getNumPartitions() > 8
         assert [row.cod_cliente for row in typed.orderBy(POSITION).collect()] == list(range(1, 301))
-        text = read_text(spark, str(tmp_path), ["cod_cliente"])
+        text = read_text(spark, InParts(tmp_path), ["cod_cliente"])
     assert rows_of(text) == [(ordinal, *place, str(ordinal)) for ordinal, place in enumerate(places, 1)]
 
 
@@ -74,6 +82,88 @@ def test_line_breaks_in_quoted_fields_on_request(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("broadcast_splits", [1_000, 0])
+def test_records_that_span_lines_splits_and_batches_are_those_of_a_sequential_reader(
+    spark, tmp_path, monkeypatch, broadcast_splits
+):
+    monkeypatch.setattr(splits, "BROADCAST_SPLITS", broadcast_splits)
+    chance, expected = random.Random(1), []
+    parts = ["a", "é", ",", '""', "\n", "\r\n", "\n\n", "\\", "1,2,3\n" * 3]
+
+    def field() -> str:
+        quoted = '"' + "".join(chance.choices(parts, k=chance.choice([0, 2, 5, 5, 5, 5, 5, 900]))) + '"'
+        return chance.choice([quoted, "x", "", 'lone " quote', "  "])
+
+    for name, end, tail in (("a.csv", "\n", ""), ("b.csv", "\r\n", '1,"broken off\n' + "2,3\n" * 900)):
+        records = [",".join(field() for _ in range(chance.choice([1, 3, 3, 4]))) for _ in range(60)]
+        text = "".join(record + end for record in ["", '"x",y,z', *records]) + tail
+        (tmp_path / name).write_bytes(("\ufeff" + text).encode())
+        reader, found, first_line = csv.reader(io.StringIO(text, newline="\n")), [], 1
+        for fields in reader:
+            if fields:
+                found.append((first_line, *(fields + ["", ""])[:3]))
+            first_line = reader.line_num + 1
+        expected += [(name, number, *row, bool(tail) and row is found[-1]) for number, row in enumerate(found)][1:]
+
+    with session_settings(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        files = TextFiles(spark, str(tmp_path), multiline=True)
+        records = files.records(["x", "y", "z"])
+        assert rows_of(records, "file_name", "record_no", "first_line", "x", "y", "z", "unclosed_quote") == expected
+    assert files.unclosed() == {"b.csv": 1}
+
+
+def test_a_wide_file_is_read_whole(spark, tmp_path):
+    header = [f"c{number}" for number in range(200)]
+    path = write_csv(tmp_path / "a.csv", '"two\nlines",' + ",".join(header[1:]).upper(), header=",".join(header))
+    assert rows_of(read_text(spark, path, ["c0", "c100", "c199"], multiline=True)) == [(1, "a.csv", 1, "two\nlines", "C100", "C199")]
+
+
+def test_real_files_named_like_parts_keep_their_names_and_hidden_ones_are_named(spark, tmp_path, caplog):
+    for name in ("part-00001.csv", "part-00002.csv", "_x.csv"):
+        write_csv(tmp_path / name, name, header="key")
+    assert rows_of(read_text(spark, str(tmp_path), ["key"]), "file_name", "record_no") == [("part-00001.csv", 1), ("part-00002.csv", 1)]
+    assert "_x.csv" in caplog.text
+
+
+def test_the_load_and_the_audit_see_the_same_records_and_numbers_are_strict(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", *(line(vl_renda=text) for text in ("7d", "1f", "0x1p4", "NaN", "1e3")), "   ")
+    assert [row.vl_renda for row in read_typed(spark, path).orderBy(POSITION).collect()] == [None] * 4 + [1000.0, None]
+    assert read_text(spark, path).count() == 6
+
+
+def test_records_are_numbered_without_a_copy_or_a_shuffle(spark, tmp_path, capsys):
+    path = write_csv(tmp_path / "in" / "a.csv", *(line(cod_cliente=number) for number in range(5_000)))
+    checkpoints = spark.sparkContext.getCheckpointDir() or ""
+    before = usage(spark, checkpoints).size if checkpoints else 0
+    read_text(spark, path).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and not re.search(r"(?<!Broadcast)Exchange|Python|Arrow", plan)
+    assert usage(spark, spark.sparkContext.getCheckpointDir()).size - before < 10_000
+
+
+@pytest.mark.parametrize(
+    ("by_line", "records", "remark"),
+    [(False, 2, "- a.csv ends inside a quoted field."), (True, 4, "- Lines of a.csv that end inside a quoted field: 2")],
+)
+def test_the_report_names_files_with_open_quotes(spark, tmp_path, by_line, records, remark):
+    path = write_csv(tmp_path / "a.csv", line(nm_rua_cliente='"Rua A\nfundos"'), '2,"Rui', "3,Eva")
+    audit = audit_files(spark, path, str(tmp_path / "report.txt"), TODAY, by_line=by_line)
+    assert audit.figures.total_rows == records
+    assert remark in (tmp_path / "report.txt").read_text().splitlines()
+
+
+def test_header_drift(spark, tmp_path):
+    swapped = HEADER.replace("dt_nascimento_cliente,dt_atualizacao", "dt_atualizacao,dt_nascimento_cliente")
+    write_csv(tmp_path / "lake.csv", header="\ufeff" + HEADER.replace("telefone", "num_telefone") + ",anomesdia\r")
+    write_csv(tmp_path / "swapped.csv", line(), header=swapped.replace("vl_renda", '"vl\nrenda",telefone_cliente'))
+    write_csv(tmp_path / "blank b+.csv", "", header="")
+    assert rows_of(header_drift(spark, str(tmp_path))) == [
+        ("blank b+.csv", 0, HEADER, "", "", False),
+        ("lake.csv", 12, "", "", "anomesdia", True),
+        ("swapped.csv", 12, "vl_renda", "dt_nascimento_cliente,dt_atualizacao", "vl\nrenda,telefone_cliente", False),
+    ]
+
+
 def test_screening_sends_every_record_to_exactly_one_folder(spark, tmp_path):
     bad = line(cod_cliente=" 3", num_casa_cliente=2**31, dt_atualizacao="2026-02-30", vl_renda="NaN")
     path = write_csv(

@@ -3,11 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from recordlake.plans.analysis.report import analyse_files
-from recordlake.plans.etl import current, load, maintenance
-from recordlake.plans.etl.standardise import rename_phone
-from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, PARTITION, PHONE, ddl
+from recordlake.plans.etl import current, load, maintenance, rollback
+from recordlake.plans.etl.standardise import rename_phone, to_bronze
+from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, PARTITION, PHONE, RECORD, ddl
+from recordlake.sources import files
+from recordlake.sources.tables import UnfitTable
 from tests.builders import GOOD_PHONE, TODAY, data_files, history, layer, line, write_csv
 from tests.compare import rows_of
 
@@ -88,10 +92,68 @@ def test_a_rebuild_replaces_only_its_own_partition(spark, layers):
     assert rows_of(silver.read(), PARTITION, KEY) == [("20260705", 1), ("20260712", 1), ("20260712", 2)]
 
 
+def test_a_load_can_follow_a_rebuild_of_a_new_table(spark, tmp_path, layers):
+    load.rebuild_silver(history(spark, {}), layers[1], WEEK_BEFORE)
+    load.load_files(spark, write_csv(tmp_path / "a.csv", line()), *layers, TODAY)
+    assert layers[1].read().columns == LAYER_COLUMNS
+    assert layers[1].partitions() == ["20260705", "20260712"]
+
+
+@pytest.mark.parametrize("fault", ["lacks vl_renda double", "is not partitioned", "has a _spark_metadata"])
+def test_an_unfit_silver_table_is_refused_before_bronze_is_written(spark, workspace, layers, fault):
+    bronze, silver = layers
+    schema = LAYER_SCHEMA.replace("double", "string") if "lacks" in fault else LAYER_SCHEMA
+    (workspace.table("silver") if "partitioned" in fault else silver).create(schema)
+    if "metadata" in fault:
+        files.make_folder(spark, f"{silver.location}/_spark_metadata")
+    with pytest.raises(UnfitTable, match=f"silver {fault}"):
+        load.load_delivery(history(spark, {}), RECORD, bronze, silver, TODAY)
+    assert not bronze.exists()
+
+
+def test_a_rerun_without_rows_clears_its_dates_only(spark, tmp_path, layers):
+    load.load_history(history(spark, {"dt_carga": date(2026, 6, 28)}, {"dt_carga": WEEK_BEFORE}, {}), *layers)
+    load.load_files(spark, write_csv(tmp_path / "a.csv"), *layers, TODAY, rerun=True)
+    load.load_history(history(spark), *layers, date(2026, 7, 1), WEEK_BEFORE, rerun=True)
+    assert [rows_of(table.read(), PARTITION) for table in layers] == [[("20260628",)]] * 2
+
+
+def test_a_small_merge_leaves_the_stored_files_alone_and_a_failed_one_changes_nothing(spark, workspace):
+    table, quarantine = current.current_table(*workspace.place("current")), workspace.table("quarantine")
+    many = layer(spark, {}).drop(KEY).withColumn(KEY, F.explode(F.expr("sequence(1L, 50000L)")))
+    current.build_current(many, table, workspace.snapshot("keyless"))
+    before = data_files(table.versions.location)
+    updates = history(spark, *({KEY: key, "nm_cliente": "new"} for key in range(10)))
+    with pytest.raises(PySparkException):
+        current.apply_updates(updates.withColumn("tp_pessoa", F.expr(f"if({KEY} = 9, raise_error('stop'), 'PF')")), table, quarantine)
+    assert data_files(table.versions.location) == before
+
+    current.apply_updates(updates, table, quarantine)
+    assert before.items() < data_files(table.versions.location).items()
+    assert table.versions.read().count() == 50_010
+    assert rows_of(table.read().groupBy("nm_cliente").count()) == [("ANA LIMA", 49_991), ("NEW", 10)]
+
+
+def test_a_stopped_rollback_is_finished_by_the_next(spark, workspace, layers, monkeypatch):
+    bronze, silver, quarantine = layers[0], current.current_table(*workspace.place("current")), workspace.table("withdrawn")
+    bad, older = {"dt_carga": WEEK_BEFORE}, {"dt_atualizacao": date(2020, 1, 1)}
+    updates = history(spark, bad, older, bad | {KEY: 2}, bad | older | {KEY: 3}, {KEY: 3}, bad | {KEY: None})
+    bronze.append(to_bronze(updates, F.col("dt_carga")).drop("dt_carga"))
+    current.apply_updates(updates, silver, workspace.table("keyless"))
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze, "drop_partition", lambda day: None)
+        withdrawn = rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE)
+    assert rows_of(withdrawn, KEY, "action", "withdrawn_record_id", RECORD) == [(1, "restored", 1, 2), (2, "removed", 3, None)]
+
+    assert rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE).isEmpty()
+    assert bronze.partitions() == ["20260712"]
+    assert rows_of(bronze.read(), RECORD) == rows_of(silver.read(), RECORD) == [(2,), (5,)]
+    assert rows_of(quarantine.read(), RECORD) == [(1,), (3,), (4,), (6,)]
+
+
 def test_merging_twice_changes_no_value_and_quarantines_once(spark, workspace):
-    table, keyless, quarantine = (
-        workspace.snapshot("current"), workspace.snapshot("keyless"), workspace.table("quarantine")
-    )
+    table = current.current_table(*workspace.place("current"))
+    keyless, quarantine = workspace.snapshot("keyless"), workspace.table("quarantine")
     current.build_current(layer(spark, {}, {KEY: 2}, {KEY: None}), table, keyless)
     updates = history(
         spark, {"dt_atualizacao": date(2020, 1, 1)}, {KEY: 2, "nm_cliente": "same day"}, {KEY: 3}, {KEY: None}

@@ -1,22 +1,26 @@
 """The streams. Every batch is followed by a restart, and by a crash that makes it run a second time."""
 
 import itertools
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from recordlake.plans.audit import totals
 from recordlake.plans.audit.records import RULES, judge
-from recordlake.plans.cdc.mirror import mirror_table
+from recordlake.plans.cdc.erasure import erase
+from recordlake.plans.cdc.mirror import mirror_table, seed
 from recordlake.plans.cdc.sql import MIRRORED_CUSTOMERS
 from recordlake.plans.customers import current_rows
+from recordlake.plans.etl import load, maintenance
+from recordlake.plans.etl.current import current_table
 from recordlake.schema import KEY, PARTITION, RECORD, UPDATED
 from recordlake.sources.dataset import read_table
-from recordlake.streaming import activity, changes, ingest, quality
+from recordlake.streaming import activity, changes, ingest, medallion, quality
 from recordlake.streaming.feed import Feed
-from tests.builders import NOON, TODAY, event, events, history, line, write_csv
+from tests.builders import NOON, TODAY, event, events, history, layer, line, write_csv
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -75,8 +79,61 @@ def test_every_file_reaches_bronze_once(spark, workspace, feed):
     assert bronze.partitions() == ["20260712", "20260713"]
 
 
+def test_loads_the_stream_erasure_and_compaction_share_one_bronze_table(spark, workspace, feed, monkeypatch):
+    bronze = workspace.partitioned("bronze")
+
+    def stream() -> list[int]:
+        ingest.files_to_bronze(spark, feed, bronze, TODAY).awaitTermination()
+        return stored()
+
+    def stored() -> list[int]:
+        return [key for key, in rows_of(bronze.read(), KEY)]
+
+    load.load_bronze(history(spark, {}, {KEY: 2}), bronze)
+    write_csv(Path(feed.inbox, "a.csv"), line(), line(cod_cliente=3), line(cod_cliente=3))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(bronze, "take_in", None)
+        stream()
+    assert stored() == [1, 2]
+    assert stream() == [1, 1, 2, 3, 3]
+    load.load_bronze(history(spark, {KEY: 4}), bronze)
+    assert stored() == [1, 1, 2, 3, 3, 4]
+    erase(history(spark, {}), {"bronze": bronze})
+    assert stored() == [2, 3, 3, 4]
+    maintenance.compact(bronze, keep_copies=True)
+    assert len(bronze.read().inputFiles()) == 1
+    forget_last_commit(feed)
+    assert stream() == [2, 3, 3, 4]
+
+
+def test_a_running_stream_files_each_batch_under_its_own_day(spark, workspace, tmp_path, monkeypatch):
+    days = iter([TODAY, TODAY + timedelta(1)])
+    monkeypatch.setattr(ingest, "date", type("Clock", (date,), {"today": staticmethod(lambda: next(days))}))
+    bronze = workspace.partitioned("bronze")
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / "inbox" / name, line())
+    ingest.files_to_bronze(spark, Feed(str(tmp_path / "inbox"), str(tmp_path / "progress"), 1), bronze).awaitTermination()
+    assert rows_of(bronze.read(), PARTITION) == [("20260712",), ("20260713",)]
+
+
+def test_gold_follows_moves_and_deletes_after_a_stop_between_the_layers(spark, workspace, feed, play, monkeypatch):
+    silver, gold = mirror_table(*workspace.place("silver"), buckets=8), workspace.snapshot("gold")
+    tables = workspace.partitioned("bronze"), silver, gold, workspace.table("quarantine")
+    seed(silver, layer(spark, {}, {KEY: 2, "vl_renda": 499.5}, {KEY: 3, "nm_pais_cliente": "Chile"}, {KEY: 4}))
+    play(lambda: medallion.refresh_lake(spark, feed, *tables), events(spark, event(9, "D", 3), event(8, "X", 1)))
+
+    moves = events(spark, event(5, "U", 3), event(6, "U", 4, nm_pais_cliente=" peru", tp_pessoa="?", telefone_cliente="1"))
+    moves.coalesce(1).write.parquet(f"{feed.inbox}/late")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(gold, "replace", None)
+        medallion.refresh_lake(spark, feed, *tables).awaitTermination()
+    medallion.refresh_lake(spark, feed, *tables).awaitTermination()
+    assert rows_of(gold.read()) == [("BRASIL", "PF", 2, 0, 2, 1000.0), ("PERU", "UNKNOWN", 1, 1, 0, 1500.5)]
+    assert rows_of(tables[0].read(), "log_pos") == [(5,), (6,), (9,)]
+
+
 def test_silver_follows_updates_in_any_order(spark, workspace, feed, play, odd_dir):
-    silver, quarantine = ingest.current_silver_table(*workspace.place("silver")), workspace.table("quarantine")
+    silver, quarantine = current_table(*workspace.place("silver")), workspace.table("quarantine")
     updates = read_table(spark, odd_dir, "update_history")
     play(lambda: ingest.upsert_silver(spark, feed, silver, quarantine), *scattered(updates))
     assert rows_of(silver.read(), RECORD) == rows_of(current_rows(updates), RECORD)
@@ -84,7 +141,7 @@ def test_silver_follows_updates_in_any_order(spark, workspace, feed, play, odd_d
 
 
 def test_a_running_query_takes_batch_after_batch(spark, workspace, tmp_path):
-    silver = ingest.current_silver_table(*workspace.place("silver"))
+    silver = current_table(*workspace.place("silver"))
     feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1, interval="0 seconds")
     for number in range(5):
         history(spark, {KEY: number}, {KEY: 9, RECORD: 10 + number}).coalesce(1).write.parquet(f"{feed.inbox}/{number}")
@@ -158,7 +215,7 @@ def test_hours_count_each_event_once_however_late(spark, workspace, feed, play):
         events(spark, event(1, "I", 1), event(4, "U", 1, 0, 24), event(5, "U", 1, 9000)),
         events(spark, event(1, "I", 1), event(6, "U", 1, 0, 200), event(7, "D", 1, 120, 200)),
     )
-    assert rows_of(minutes(rates.read(), "hour_start")) == [
+    assert rows_of(minutes(rates.read().drop(activity.BATCH), "hour_start")) == [
         (0, 1, 1, 0, 1, 1, 86400.0),
         (60, 0, 0, 1, 0, 0, 0.0),
         (120, 0, 0, 0, 0, 1, None),
@@ -166,6 +223,16 @@ def test_hours_count_each_event_once_however_late(spark, workspace, feed, play):
     ]
 
 
+def test_an_event_far_out_of_order_is_counted_and_never_lost_to_a_final_session(spark, workspace, feed, play, tmp_path):
+    rates, sessions = workspace.snapshot("rates"), activity.SessionTable(*workspace.place("sessions"))
+    batches = [event(1, "I", 1)], [event(3, "U", 1, 9000)], [event(1, "I", 1), event(2, "U", 1, 5)]
+    play(lambda: activity.track_sessions(spark, feed, sessions), *(events(spark, *batch) for batch in batches))
+    assert rows_of(sessions.read(), "events", "last_log_pos") == [(1, 1), (1, 3)]
+    assert rows_of(sessions.stragglers.read(), "log_pos") == [(2,)]
+    activity.count_hourly(spark, Feed(feed.inbox, str(tmp_path / "rates"), 1), rates).awaitTermination()
+    assert rows_of(rates.read(), "inserts", "updates") == [(0, 1), (1, 1)]
+
+
 def test_a_late_event_joins_two_sessions(spark, workspace, feed, play):
     sessions = activity.SessionTable(*workspace.place("sessions"))
     play(

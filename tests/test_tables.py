@@ -12,8 +12,8 @@ from recordlake.sources import files
 from recordlake.sources.appends import append_once
 from recordlake.sources.dataset import small_frame
 from recordlake.sources.keyed import KeyedTable
-from recordlake.sources.scratch import shared_folder
-from recordlake.sources.tables import PartitionedTable
+from recordlake.sources.scratch import materialize, release, scratch_tables, shared_folder
+from recordlake.sources.tables import PartitionedTable, UnfitTable
 from tests.builders import data_files
 from tests.compare import rows_of
 
@@ -143,6 +143,38 @@ def test_small_upserts_leave_the_merged_files_alone_until_the_table_has_doubled(
     assert table.versions.read().count() == table.read().count() == 20_001
 
 
+def test_only_the_files_of_the_wanted_buckets_are_opened(spark, workspace):
+    def table(buckets: int) -> KeyedTable:
+        return KeyedTable(*workspace.place("keyed"), {"cod_cliente": "bigint"}, ["cod_cliente"], ["cod_cliente"], buckets=buckets)
+
+    customers = spark.range(400).toDF("cod_cliente")
+    table(4).upsert(customers)
+    [wanted] = table(4).buckets_of(customers.where("cod_cliente = 7"))
+    # With another number of buckets no file can be ruled out, but the rows are still right.
+    assert (7,) in rows_of(table(3).stored_in(table(3).buckets_of(customers.where("cod_cliente = 7"))))
+    root = Path(table(4).versions.location.removeprefix("file:"))
+    for name in data_files(str(root)):
+        if wanted not in name:
+            (root / name).write_text("made-up damage")
+    near = rows_of(table(4).stored_in([wanted]))
+    assert (7,) in near and 60 < len(near) < 140
+
+
+def test_a_folder_of_a_file_sink_is_never_rewritten(spark, table):
+    files.make_folder(spark, f"{table.location}/_spark_metadata")
+    with pytest.raises(UnfitTable, match="_spark_metadata"):
+        table.rewrite_partitions(["a"], odd_only)
+
+
+def test_spent_intermediate_results_are_freed(spark, rows):
+    kept = materialize(rows((1, "a")))
+    before = files.usage(spark, shared_folder(spark))
+    release(materialize(rows((2, "b"))))
+    with scratch_tables(spark) as store:
+        assert rows_of(store(kept)) == [(1, "a")]
+    assert files.usage(spark, shared_folder(spark)) == before
+
+
 def test_a_report_replaces_a_file_but_never_a_folder(spark, tmp_path):
     report = tmp_path / "reports" / "report.txt"
     files.write_text(spark, str(report), "a longer first text")
