@@ -1,11 +1,13 @@
 """Column expressions on texts, and ways to add results to rows whatever columns those have."""
 
+import math
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.sampling import draw
 from recordlake.operators.lookup import broadcast_if_small
 from recordlake.sources.scratch import materialize
 
@@ -68,3 +70,9 @@ def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFra
     found_key, found = spare_name(rows, "_key"), spare_name(rows, f"_found_{name}")
     table = broadcast_if_small(materialize(table)).toDF(found_key, found)
     return rows.join(table, key == F.col(found_key), "left").withColumn(name, F.col(found)).drop(found_key, found)
+
+
+def draw_rows(rows: DataFrame, identity: str, count: int, wanted: int, seed: int) -> DataFrame:
+    """At most ``wanted`` of ``count`` rows, the same on every run. Hardly any others leave their tasks."""
+    luck = draw(seed, identity)
+    return rows.where(luck * count < wanted + 6 * math.sqrt(wanted)).orderBy(luck).limit(wanted)

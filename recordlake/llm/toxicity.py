@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.llm import batches
+from recordlake.llm.columns import draw_rows
 from recordlake.sources.scratch import materialize
 
 # Word beginnings of these lengths are terms too, so that an unseen inflection shares them with a seen one.
@@ -56,8 +57,8 @@ def train(
     with the label most clearly, and only those are gathered for the fit. Without examples, every score is 0.1.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    drawn = known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic"))
-    drawn = materialize(drawn.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples))
+    known = materialize(known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")))
+    drawn = materialize(draw_rows(known, "doc_id", known.count(), max_examples, seed))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     terms = _telling_terms(examples, max_terms)
 
@@ -69,7 +70,8 @@ def train(
 
         return batches.by_chunks(of_chunk, texts)
 
-    rows = examples.groupBy("doc_id", "toxic").agg(F.max(features("text")).alias("features")).toArrow().sort_by("doc_id")
+    described = examples.groupBy("doc_id", "toxic").agg(F.max(features("text")).alias("features"))
+    rows = described.toArrow().sort_by("doc_id")
     return _fit(terms, rows["features"].combine_chunks(), rows["toxic"].to_numpy().astype(float), rank, seed)
 
 
