@@ -5,11 +5,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlake.sources import files
+
 # Spark's default batches are sized for short rows; of whole documents they would hold tens of megabytes.
 _BATCH_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
+_WORTH_DEALING_OUT = range(4 * 2**20, 128 * 2**20)
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -22,7 +25,12 @@ def use_small_batches(spark: SparkSession) -> None:
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``: documents, labels or embeddings."""
     use_small_batches(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    table, stored = spark.read.parquet(path), files.usage(spark, path)
+    # One small file is read by one task, and the work on its texts costs far more than dealing them out.
+    if name == "documents" and stored.files == 1 and stored.size in _WORTH_DEALING_OUT:
+        return table.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
