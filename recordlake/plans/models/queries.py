@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlake.plans.models import duplicates, incomes, person_types, segments, unusual
+from recordlake.plans.models import desk, duplicates, incomes, person_types, segments, unusual
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
 
 
@@ -19,6 +19,12 @@ def duplicate_match_model(spark: SparkSession, data_dir: str, target: Workspace
     return duplicates.learn_matches(verdicts, read_history(spark, data_dir), *paths).rows.drop("label")
 
 
+def wrong_update_model(spark: SparkSession, data_dir: str, target: Workspace | None = None) -> DataFrame:
+    """How likely each update from the service desks states something untrue."""
+    updates, paths = read_table(spark, data_dir, "desk_updates"), _model_and_report(spark, target, "wrong_updates")
+    return desk.learn_wrong_updates(updates, read_history(spark, data_dir), *paths).rows.drop("label")
+
+
 def income_imputation(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: Workspace | None = None
 ) -> DataFrame:

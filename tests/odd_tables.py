@@ -67,6 +67,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         "match_labels": labels,
         "access_grants": grants,
         "export_lines": landing_lines,
+        "desk_updates": desk_updates,
     }
     for name, build in builders.items():
         rows = build(chance)
@@ -96,6 +97,11 @@ def history(chance: random.Random) -> list[dict]:
     return [row | {"record_id": record_id, "dt_carga": chance.choice(LOADS)} for row, record_id in zip(rows, ids)]
 
 
+def desk_updates(chance: random.Random) -> list[dict]:
+    rows = with_copies(chance, [customer(chance) for _ in range(60)])
+    return [row | {"record_id": index, "is_wrong": chance.choice([True, False, None])} for index, row in enumerate(rows)]
+
+
 def silver(chance: random.Random) -> list[dict]:
     rows = [customer(chance) for _ in range(80)] + [customer(chance) | {"cod_cliente": key} for key in range(190, 210)]
     partitions = ["20250427", "20250504", "20250511", "2025-07", "007", ""]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recordlake.plans.models import duplicates, incomes, person_types, queries, segments, unusual
+from recordlake.plans.models import desk, duplicates, incomes, person_types, queries, segments, unusual
 from recordlake.schema import BORN, KEY, SOURCE_PHONE
 from recordlake.sources.dataset import read_history, read_table
 from tests.builders import TODAY, history
@@ -100,6 +100,13 @@ def test_customers_that_are_all_alike_share_a_segment(spark, workspace):
     ) == [(1, 0), (2, 0)]
 
 
+def test_wrong_desk_updates_are_found_among_held_out_ones(spark, data_dir, paths):
+    updates = read_table(spark, data_dir, "desk_updates")
+    result = desk.learn_wrong_updates(updates, read_history(spark, data_dir), *paths())
+    assert min(result.metrics["precision"], result.metrics["recall"]) > 0.6
+    assert result.rows.where("wrong_score BETWEEN 0 AND 1").count() == updates.count()
+
+
 def test_rare_combinations_rank_above_ordinary_moves(spark, workspace):
     move = {"nm_cidade_cliente": "Recife", "nm_rua_cliente": "Rua B", "num_casa_cliente": 2}
     takeover = {"nm_cliente": "Somebody Else", BORN: date(1999, 9, 9), "vl_renda": 900_000.0}
