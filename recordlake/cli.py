@@ -145,7 +145,8 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
 @_command("headers", "input", "parts")
 def _headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV files whose header would make the load fill the wrong columns."""
-    for file in headers.header_drift(spark, _input(args)).where("NOT safe_to_load").orderBy("file_name").toLocalIterator():
+    unsafe = headers.header_drift(spark, _input(args)).where("NOT safe_to_load")
+    for file in unsafe.orderBy("file_name").toLocalIterator():
         print(f"{file.file_name}: missing [{file.missing_columns}], moved [{file.moved_columns}]")
 
 

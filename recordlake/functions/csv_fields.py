@@ -21,7 +21,7 @@ def split_fields(line: Column) -> Column:
 
 
 def ends_in_quotes(line: Column) -> Column:
-    """Whether the line's last field opens a quote and does not close it. Only a field's first character can open one."""
+    """Whether the line's last field opens a quote, as only its first character can, and leaves it open."""
     return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_UNCLOSED}\z')
 
 

@@ -18,13 +18,15 @@ def header_drift(spark: SparkSession, input_path: str) -> DataFrame:
     places = F.col("places")
     found_at = F.transform(F.lit(SOURCE_COLUMNS), lambda name: F.array_position(declared, name))
     extra = F.filter("header", lambda _, index: ~F.array_contains(places, index + 1))
+    missing = {name: places[index] == 0 for index, name in enumerate(SOURCE_COLUMNS)}
+    moved = {name: ~places[index].isin(0, index + 1) for index, name in enumerate(SOURCE_COLUMNS)}
     return (
         headers.withColumn("places", found_at)
         .select(
             "file_name",
             F.size("header").alias("column_count"),
-            names_where({name: places[n] == 0 for n, name in enumerate(SOURCE_COLUMNS)}).alias("missing_columns"),
-            names_where({name: ~places[n].isin(0, n + 1) for n, name in enumerate(SOURCE_COLUMNS)}).alias("moved_columns"),
+            names_where(missing).alias("missing_columns"),
+            names_where(moved).alias("moved_columns"),
             F.array_join(extra, ",").alias("extra_columns"),
         )
         .withColumn("safe_to_load", F.expr("missing_columns = '' AND moved_columns = ''"))

@@ -82,7 +82,9 @@ def learn(updates: DataFrame) -> DataFrame:
         .withColumn("share", F.sum("customers").over(Window.partitionBy("change")) / F.col("total"))
         .groupBy("changes", "customers", "updates", "total")
         .agg(F.product("share").alias("by_chance"))
-        .selectExpr("changes", "customers", "updates", "round(log2(total / (customers - 1 + by_chance)), 6) AS surprise")
+        .selectExpr(
+            "changes", "customers", "updates", "round(log2(total / (customers - 1 + by_chance)), 6) AS surprise"
+        )
     )
 
 
@@ -98,5 +100,11 @@ def rank_unusual(history: DataFrame, model: SnapshotTable, run_date: date) -> Da
     patterns = model.replace(learn(updates)).where("changes != ''").withColumn("before", before)
     ranked = patterns.withColumn("position", F.min("before").over(Window.partitionBy("surprise")) + 1)
     return updates.join(F.broadcast(ranked), "changes").select(
-        "position", RECORD, KEY, "previous_record_id", "changes", F.col("customers").alias("customers_alike"), "surprise"
+        "position",
+        RECORD,
+        KEY,
+        "previous_record_id",
+        "changes",
+        F.col("customers").alias("customers_alike"),
+        "surprise",
     )

@@ -51,7 +51,10 @@ def typed_records(lines: DataFrame, path: str) -> DataFrame:
     """
     records = with_row_ids(lines.where("line != ''"))
     numbered = _numbered(records, *_splits(records, path))
-    values = (parse_field(field_at(F.col("fields"), at), kind).alias(name) for at, (name, kind) in enumerate(SOURCE_TYPES.items()))
+    values = (
+        parse_field(field_at(F.col("fields"), at), kind).alias(name)
+        for at, (name, kind) in enumerate(SOURCE_TYPES.items())
+    )
     return numbered.select(*values, F.col("ordinal").alias(POSITION), "file_name")
 
 
@@ -68,7 +71,8 @@ class TextFiles:
         if multiline:
             self._records = whole_records(lines)
         else:
-            self._records = with_row_ids(lines.where("line != ''")).withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
+            records = with_row_ids(lines.where("line != ''"))
+            self._records = records.withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
         # A collecting aggregate also makes Spark hash the splits, where it would sort all lines to find the first.
         unclosed = F.size(F.collect_list(F.when(F.col("unclosed_quote"), True))).alias("unclosed")
         splits, self._count = _splits(self._records, path, F.min_by("line", ROW).alias("first"), unclosed)
@@ -80,7 +84,7 @@ class TextFiles:
         return _numbered(self._records, self._splits, self._count, F.size("header").alias("header_width"))
 
     def records(self, names: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-        """The named fields, ``ordinal``, ``file_name``, ``record_no``, ``unclosed_quote`` and, if multiline, ``first_line``.
+        """Each record's place, its named fields, ``unclosed_quote`` and, if multiline, ``first_line``.
 
         ``record_no`` counts a file's records from 1 and ``ordinal`` those of all files, in name order.
         A field that is empty or cut off is ``''``; one that the header does not name is null.
@@ -88,7 +92,9 @@ class TextFiles:
         # Each name becomes the index of its field. Where a header has a name twice, the later one counts.
         from_end = (F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names)
         indexes = F.array(*((F.size("header") - place).cast("int") for place in from_end)).alias("_at")
-        values = (f"if(_at[{n}] IS NULL, NULL, ifnull(get(fields, _at[{n}]), '')) AS `{name}`" for n, name in enumerate(names))
+        values = (
+            f"if(_at[{n}] IS NULL, NULL, ifnull(get(fields, _at[{n}]), '')) AS `{name}`" for n, name in enumerate(names)
+        )
         found = (name for name in ("first_line", "unclosed_quote") if name in self._records.columns)
         numbered = _numbered(self._records, self._splits, self._count, indexes)
         return numbered.selectExpr("ordinal", "file_name", "record_no", *values, *found)
@@ -101,9 +107,13 @@ class TextFiles:
             return rows.select(F.regexp_replace(_source(self._path), r"\Afile:/+", "file:/").alias("source"), *columns)
 
         listed = small_frame(self._scan.sparkSession, ([path] for path in self._scan.inputFiles()), "file_path string")
-        headers = by_source(self._splits, "file_path", "header").groupBy("source").agg(F.min_by("header", "file_path").alias("header"))
+        headers = by_source(self._splits, "file_path", "header").groupBy("source").agg(
+            F.min_by("header", "file_path").alias("header")
+        )
         found = by_source(listed).distinct().join(headers, "source", "left")
-        return found.select(_name_of(F.col("source")).alias("file_name"), F.coalesce("header", F.array()).alias("header"))
+        return found.select(
+            _name_of(F.col("source")).alias("file_name"), F.coalesce("header", F.array()).alias("header")
+        )
 
     def unclosed(self) -> dict[str, int]:
         """The names of the files in which records end inside a quoted field, and how many do."""
@@ -121,12 +131,13 @@ def _scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFr
 
 
 def _splits(records: DataFrame, path: str, *more: Column) -> tuple[DataFrame, int]:
-    """For every split, the row of its first record and what turns a row id into numbers; and how many splits there are."""
+    """For every split, the row of its first record and what turns a row id into numbers; and their count."""
+    is_first = F.col("file_block_start") == F.min("file_block_start").over(Window.partitionBy("file_path"))
     splits = materialize(
         records.groupBy(*SPLIT)
         .agg(F.min(ROW).alias("first_row"), F.count("*").alias("rows"), *more)
-        .withColumn("headers", (F.col("file_block_start") == F.min("file_block_start").over(Window.partitionBy("file_path"))).cast("int"))
-        .withColumns({"records": F.col("rows") - F.col("headers"), "order": _path_order(F.col("file_path")), "all": F.lit(0)})
+        .withColumns({"headers": is_first.cast("int"), "order": _path_order(F.col("file_path")), "all": F.lit(0)})
+        .withColumn("records", F.col("rows") - F.col("headers"))
     )
     count = splits.count()
     in_source = F.sum("records").over(Window.partitionBy(_source(path)).orderBy(*SPLIT))
@@ -137,11 +148,12 @@ def _splits(records: DataFrame, path: str, *more: Column) -> tuple[DataFrame, in
         "_file_offset": in_source + 1 - after_last,
         "_offset": F.col("running_records") + 1 - after_last,
     }
-    return with_running_totals(splits, ["all"], ["order", "file_block_start"], ["records"], count).withColumns(offsets), count
+    totals = with_running_totals(splits, ["all"], ["order", "file_block_start"], ["records"], count)
+    return totals.withColumns(offsets), count
 
 
 def _numbered(records: DataFrame, splits: DataFrame, count: int, *facts: Column) -> DataFrame:
-    """Drop the headers, and add ``ordinal``, ``record_no``, ``file_name``, the ``fields`` and further facts of the splits."""
+    """Drop the headers, and add ``ordinal``, ``record_no``, ``file_name``, ``fields`` and facts of the splits."""
     row, offsets = F.col(ROW), ("_first_record", "_file_offset", "_offset")
     numbers = {"ordinal": row + F.col("_offset"), "record_no": row + F.col("_file_offset")}
     return (
@@ -154,7 +166,8 @@ def _numbered(records: DataFrame, splits: DataFrame, count: int, *facts: Column)
 
 def _source(path: str) -> Column:
     """The path of the file, or of the folder that it is a part of."""
-    return F.regexp_replace("file_path", r"/part-[0-9]{5}[^/]*\z", "") if isinstance(path, InParts) else F.col("file_path")
+    file_path = F.col("file_path")
+    return F.regexp_replace(file_path, r"/part-[0-9]{5}[^/]*\z", "") if isinstance(path, InParts) else file_path
 
 
 def _name_of(path: Column) -> Column:

@@ -34,7 +34,10 @@ def whole_records(lines: DataFrame) -> DataFrame:
 
     lines = with_split_facts(lines, splits, count, "first_row", "line_offset", "entered")
     lines = lines.withColumn("first_line", F.col(ROW) + F.col("line_offset"))
-    pieces = _pieces(lines) if spanning else lines.selectExpr(*SPLIT, "first_line", "line", "false AS continued", "false AS open")
+    if spanning:
+        pieces = _pieces(lines)
+    else:
+        pieces = lines.selectExpr(*SPLIT, "first_line", "line", "false AS continued", "false AS open")
     records = with_row_ids(pieces.where("NOT continued AND line NOT IN ('', '\\r')"))
     if crossing:
         stitched = broadcast_if_small(materialize(_stitched(pieces)))
@@ -42,8 +45,9 @@ def whole_records(lines: DataFrame) -> DataFrame:
         records = records.withColumns({name: F.coalesce(F.col("whole")[name], name) for name in ("line", "open")})
 
     # An unclosed field gets back the file's last line feed, and a quote so that it splits like any other.
-    text = "CASE WHEN open THEN line || '\\n\"' WHEN endswith(line, '\\r') THEN left(line, length(line) - 1) ELSE line END"
-    return records.selectExpr(*SPLIT, ROW, "first_line", f"{text} AS line", "open AS unclosed_quote")
+    text = F.when(F.col("open"), F.concat(line, F.lit('\n"')))
+    text = text.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return records.select(*SPLIT, ROW, "first_line", text.alias("line"), F.col("open").alias("unclosed_quote"))
 
 
 def _split_states(lines: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def _split_states(lines: DataFrame) -> DataFrame:
         .withColumn("base", F.last(F.expr("sure.inside + swaps - swapped"), ignorenulls=True).over(in_file))
         .withColumn("left_open", F.expr("pmod(ifnull(base, 0) + swapped, 2) = 1"))
         .withColumn("entered", F.lag("left_open", default=False).over(in_file))
-        .selectExpr(*SPLIT, "first_row", "passed - lines - first_row + 1 AS line_offset", "any_opens", "entered", "left_open")
+        .selectExpr(
+            *SPLIT, "first_row", "passed - lines - first_row + 1 AS line_offset", "any_opens", "entered", "left_open"
+        )
     )
 
 
@@ -95,7 +101,9 @@ def _pieces(lines: DataFrame) -> DataFrame:
     # How a split begins is known, so its first line ends one way only.
     first, ending = f"{ROW} = first_row", "if(entered, stays, opens)"
     flags = (f"if({first}, {ending}, {name}) AS {name}" for name in ("opens", "stays"))
-    flagged = lines.selectExpr(*SPLIT, "first_line", "line", f"{first} AS first", f"{first} AND entered AS continued", *flags)
+    flagged = lines.selectExpr(
+        *SPLIT, "first_line", "line", f"{first} AS first", f"{first} AND entered AS continued", *flags
+    )
     return flagged.mapInArrow(assemble, f"{flagged.select(*carried, 'line').schema.toNullable().toDDL()}, open boolean")
 
 

@@ -16,7 +16,7 @@ _ADDED = "added"
 
 
 class _Versions(SnapshotTable):
-    """A snapshot that batches of rows can be added to, each in one step. Its files may lie in a folder for each bucket."""
+    """A snapshot that batches of rows can be added to, each in one step, with a folder for each bucket."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: str, buckets: int):
         super().__init__(spark, name, location)
@@ -45,7 +45,8 @@ class _Versions(SnapshotTable):
         if self.buckets == 1:
             rows.write.parquet(path)
         else:
-            rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+            filed = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
+            filed.write.partitionBy("bucket").parquet(path)
 
     def _register_stored(self) -> None:
         self.create(self._schema)

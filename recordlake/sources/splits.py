@@ -20,7 +20,7 @@ def with_place(scan: DataFrame) -> DataFrame:
 
 
 def pinned(scan: DataFrame) -> DataFrame:
-    """The scan with its splits fixed. Otherwise Spark cuts the files anew for each job, by the executors it has then."""
+    """The scan with its splits fixed. Otherwise Spark cuts the files anew for each job, by its executors then."""
     spark = scan.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 

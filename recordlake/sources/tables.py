@@ -130,7 +130,9 @@ class Table:
         session.catalog.refreshTable(self.name)
         given = {name.lower() for name in rows.columns}
         fields = session.table(self.name).schema
-        return rows.select([f.name if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+        return rows.select(
+            [f.name if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+        )
 
 
 class SnapshotTable(Table):

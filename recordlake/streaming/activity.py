@@ -68,7 +68,9 @@ def count_hourly(spark: SparkSession, feed: Feed, rates: SnapshotTable) -> Strea
         stored = rates.read()
         if stored.agg(F.max(BATCH)).first()[0] == number:
             return
-        added = events.select(utc_hour("commit_ts").alias("hour_start"), *own, F.when(on_time, _delay() / 1e6).alias(delay))
+        added = events.select(
+            utc_hour("commit_ts").alias("hour_start"), *own, F.when(on_time, _delay() / 1e6).alias(delay)
+        )
         hours = added.unionByName(stored.drop(BATCH)).groupBy("hour_start")
         hours = hours.agg(*(F.sum(name).alias(name) for name in kinds), F.max(delay).alias(delay))
         rates.replace(hours.withColumn(BATCH, F.lit(number).cast("bigint")))
@@ -139,7 +141,9 @@ def track_sessions(
         straggles = F.coalesce(F.unix_micros(F.col("commit_ts") - gap) < F.lit(closed_before), F.lit(False))
         reach = F.unix_micros(F.col("captured_ts") - (MAX_DISORDER + MAX_DELAY + gap))
         stragglers, usable, horizon = events.agg(
-            F.count_if(straggles), F.count_if(~straggles), F.greatest(F.min(F.when(~straggles, reach)), F.lit(closed_before))
+            F.count_if(straggles),
+            F.count_if(~straggles),
+            F.greatest(F.min(F.when(~straggles, reach)), F.lit(closed_before)),
         ).first()
         if stragglers:
             append_once(events.where(straggles), sessions.stragglers, LOG_POS)
@@ -147,7 +151,9 @@ def track_sessions(
             final, batch = F.unix_micros("session_end") < horizon, F.lit(number).cast("bigint")
             append_once(stored.where(final).withColumn(BATCH, batch), sessions.closed, "last_log_pos")
             spans = _short_spans(events.where(~straggles), gap).unionByName(stored.where(~final))
-            sessions.open.replace(_joined(spans, gap).withColumns({BATCH: batch, "closed_before": F.lit(horizon).cast("bigint")}))
+            sessions.open.replace(
+                _joined(spans, gap).withColumns({BATCH: batch, "closed_before": F.lit(horizon).cast("bigint")})
+            )
 
     return _for_new_events(spark, feed, sessions.seen, update)
 

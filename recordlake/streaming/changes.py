@@ -21,7 +21,9 @@ _EVENT = [LOG_POS, "op", "valid_from", *CUSTOMER_COLUMNS]
 def mirror_changes(spark: SparkSession, feed: Feed, mirror: KeyedTable, quarantine: Table) -> StreamingQuery:
     """Apply every batch of events to a table made by :func:`recordlake.plans.cdc.mirror.mirror_table`."""
     mirror.create()
-    return feed.for_each_batch(feed.read(spark, CHANGE_SCHEMA), lambda events, _: apply_changes(events, mirror, quarantine))
+    return feed.for_each_batch(
+        feed.read(spark, CHANGE_SCHEMA), lambda events, _: apply_changes(events, mirror, quarantine)
+    )
 
 
 def interval_table(spark: SparkSession, name: str, location: str, buckets: int = 16) -> KeyedTable:
@@ -40,7 +42,9 @@ def interval_table(spark: SparkSession, name: str, location: str, buckets: int =
     }
     hidden = {"op": "string", "closed_at": "bigint", "closeness": "bigint"}
     types = interval | CUSTOMER_TYPES | hidden
-    return KeyedTable(spark, name, location, types, [LOG_POS], ["closeness"], list(hidden), f"op != '{DELETE}'", buckets)
+    return KeyedTable(
+        spark, name, location, types, [LOG_POS], ["closeness"], list(hidden), f"op != '{DELETE}'", buckets
+    )
 
 
 def track_intervals(spark: SparkSession, feed: Feed, intervals: KeyedTable) -> StreamingQuery:

@@ -37,4 +37,6 @@ def files_to_bronze(
 def upsert_silver(spark: SparkSession, feed: Feed, silver: KeyedTable, quarantine: Table) -> StreamingQuery:
     """Keep a current Silver table from updates in any order. However late a row is, it wins if it is the newest."""
     silver.create()
-    return feed.for_each_batch(feed.read(spark, HISTORY_SCHEMA), lambda rows, _: apply_updates(rows, silver, quarantine))
+    return feed.for_each_batch(
+        feed.read(spark, HISTORY_SCHEMA), lambda rows, _: apply_updates(rows, silver, quarantine)
+    )

@@ -18,7 +18,12 @@ _COUNTS = ["customers", "changed_customers", "with_phone"]
 
 
 def refresh_lake(
-    spark: SparkSession, feed: Feed, bronze: PartitionedTable, silver: KeyedTable, gold: SnapshotTable, quarantine: Table
+    spark: SparkSession,
+    feed: Feed,
+    bronze: PartitionedTable,
+    silver: KeyedTable,
+    gold: SnapshotTable,
+    quarantine: Table,
 ) -> StreamingQuery:
     """Keep all three layers current. ``silver`` is a :func:`recordlake.plans.cdc.mirror.mirror_table`, seeded or not.
 

@@ -99,7 +99,9 @@ def history(chance: random.Random) -> list[dict]:
 
 def desk_updates(chance: random.Random) -> list[dict]:
     rows = with_copies(chance, [customer(chance) for _ in range(60)])
-    return [row | {"record_id": index, "is_wrong": chance.choice([True, False, None])} for index, row in enumerate(rows)]
+    return [
+        row | {"record_id": index, "is_wrong": chance.choice([True, False, None])} for index, row in enumerate(rows)
+    ]
 
 
 def silver(chance: random.Random) -> list[dict]:

@@ -115,13 +115,17 @@ def test_records_that_span_lines_splits_and_batches_are_those_of_a_sequential_re
 def test_a_wide_file_is_read_whole(spark, tmp_path):
     header = [f"c{number}" for number in range(200)]
     path = write_csv(tmp_path / "a.csv", '"two\nlines",' + ",".join(header[1:]).upper(), header=",".join(header))
-    assert rows_of(read_text(spark, path, ["c0", "c100", "c199"], multiline=True)) == [(1, "a.csv", 1, "two\nlines", "C100", "C199")]
+    assert rows_of(read_text(spark, path, ["c0", "c100", "c199"], multiline=True)) == [
+        (1, "a.csv", 1, "two\nlines", "C100", "C199")
+    ]
 
 
 def test_real_files_named_like_parts_keep_their_names_and_hidden_ones_are_named(spark, tmp_path, caplog):
     for name in ("part-00001.csv", "part-00002.csv", "_x.csv"):
         write_csv(tmp_path / name, name, header="key")
-    assert rows_of(read_text(spark, str(tmp_path), ["key"]), "file_name", "record_no") == [("part-00001.csv", 1), ("part-00002.csv", 1)]
+    assert rows_of(read_text(spark, str(tmp_path), ["key"]), "file_name", "record_no") == [
+        ("part-00001.csv", 1), ("part-00002.csv", 1)
+    ]
     assert "_x.csv" in caplog.text
 
 
@@ -143,7 +147,10 @@ def test_records_are_numbered_without_a_copy_or_a_shuffle(spark, tmp_path, capsy
 
 @pytest.mark.parametrize(
     ("by_line", "records", "remark"),
-    [(False, 2, "- a.csv ends inside a quoted field."), (True, 4, "- Lines of a.csv that end inside a quoted field: 2")],
+    [
+        (False, 2, "- a.csv ends inside a quoted field."),
+        (True, 4, "- Lines of a.csv that end inside a quoted field: 2"),
+    ],
 )
 def test_the_report_names_files_with_open_quotes(spark, tmp_path, by_line, records, remark):
     path = write_csv(tmp_path / "a.csv", line(nm_rua_cliente='"Rua A\nfundos"'), '2,"Rui', "3,Eva")

@@ -125,7 +125,9 @@ def test_a_small_merge_leaves_the_stored_files_alone_and_a_failed_one_changes_no
     before = data_files(table.versions.location)
     updates = history(spark, *({KEY: key, "nm_cliente": "new"} for key in range(10)))
     with pytest.raises(PySparkException):
-        current.apply_updates(updates.withColumn("tp_pessoa", F.expr(f"if({KEY} = 9, raise_error('stop'), 'PF')")), table, quarantine)
+        current.apply_updates(
+            updates.withColumn("tp_pessoa", F.expr(f"if({KEY} = 9, raise_error('stop'), 'PF')")), table, quarantine
+        )
     assert data_files(table.versions.location) == before
 
     current.apply_updates(updates, table, quarantine)
@@ -135,7 +137,8 @@ def test_a_small_merge_leaves_the_stored_files_alone_and_a_failed_one_changes_no
 
 
 def test_a_stopped_rollback_is_finished_by_the_next(spark, workspace, layers, monkeypatch):
-    bronze, silver, quarantine = layers[0], current.current_table(*workspace.place("current")), workspace.table("withdrawn")
+    bronze, quarantine = layers[0], workspace.table("withdrawn")
+    silver = current.current_table(*workspace.place("current"))
     bad, older = {"dt_carga": WEEK_BEFORE}, {"dt_atualizacao": date(2020, 1, 1)}
     updates = history(spark, bad, older, bad | {KEY: 2}, bad | older | {KEY: 3}, {KEY: 3}, bad | {KEY: None})
     bronze.append(to_bronze(updates, F.col("dt_carga")).drop("dt_carga"))
@@ -143,7 +146,9 @@ def test_a_stopped_rollback_is_finished_by_the_next(spark, workspace, layers, mo
     with monkeypatch.context() as patch:
         patch.setattr(bronze, "drop_partition", lambda day: None)
         withdrawn = rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE)
-    assert rows_of(withdrawn, KEY, "action", "withdrawn_record_id", RECORD) == [(1, "restored", 1, 2), (2, "removed", 3, None)]
+    assert rows_of(withdrawn, KEY, "action", "withdrawn_record_id", RECORD) == [
+        (1, "restored", 1, 2), (2, "removed", 3, None)
+    ]
 
     assert rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE).isEmpty()
     assert bronze.partitions() == ["20260712"]

@@ -52,7 +52,13 @@ def test_the_whole_of_a_long_address_counts(spark):
 def test_the_same_pairs_are_found_at_any_bucket_size(spark, monkeypatch):
     chance = random.Random(3)
     names = ["".join(chance.choices("abcdefgh", k=9)) for _ in range(150)]
-    updates = history(spark, *({KEY: key, "nm_cliente": name, "nm_rua_cliente": "Avenida Presidente Getulio Vargas, Condominio Sol"} for key, name in enumerate(names)))
+    updates = history(
+        spark,
+        *(
+            {KEY: key, "nm_cliente": name, "nm_rua_cliente": "Avenida Presidente Getulio Vargas, Condominio Sol"}
+            for key, name in enumerate(names)
+        ),
+    )
     whole = rows_of(similar_name_and_address(updates))
     monkeypatch.setattr(jaccard, "BUCKET_ROWS", 2)
     assert rows_of(similar_name_and_address(updates)) == whole and len(whole) > 20

@@ -126,5 +126,7 @@ def test_rare_combinations_rank_above_ordinary_moves(spark, workspace):
 
 def test_every_changing_update_is_ranked_and_equals_share_a_position(spark, workspace):
     rows = [{KEY: key, "num_casa_cliente": number} for key in range(1_500) for number in (1, 2)]
-    ranked = unusual.rank_unusual(history(spark, *rows, {KEY: 0, "num_casa_cliente": 2, "tp_pessoa": "PJ"}), workspace.snapshot("patterns"), TODAY)
+    ranked = unusual.rank_unusual(
+        history(spark, *rows, {KEY: 0, "num_casa_cliente": 2, "tp_pessoa": "PJ"}), workspace.snapshot("patterns"), TODAY
+    )
     assert rows_of(ranked.groupBy("position", "changes").count()) == [(1, "person_type", 1), (2, "house", 1_500)]

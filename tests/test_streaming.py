@@ -112,7 +112,8 @@ def test_a_running_stream_files_each_batch_under_its_own_day(spark, workspace, t
     bronze = workspace.partitioned("bronze")
     for name in ("a.csv", "b.csv"):
         write_csv(tmp_path / "inbox" / name, line())
-    ingest.files_to_bronze(spark, Feed(str(tmp_path / "inbox"), str(tmp_path / "progress"), 1), bronze).awaitTermination()
+    feed = Feed(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1)
+    ingest.files_to_bronze(spark, feed, bronze).awaitTermination()
     assert rows_of(bronze.read(), PARTITION) == [("20260712",), ("20260713",)]
 
 
@@ -122,7 +123,9 @@ def test_gold_follows_moves_and_deletes_after_a_stop_between_the_layers(spark, w
     seed(silver, layer(spark, {}, {KEY: 2, "vl_renda": 499.5}, {KEY: 3, "nm_pais_cliente": "Chile"}, {KEY: 4}))
     play(lambda: medallion.refresh_lake(spark, feed, *tables), events(spark, event(9, "D", 3), event(8, "X", 1)))
 
-    moves = events(spark, event(5, "U", 3), event(6, "U", 4, nm_pais_cliente=" peru", tp_pessoa="?", telefone_cliente="1"))
+    moves = events(
+        spark, event(5, "U", 3), event(6, "U", 4, nm_pais_cliente=" peru", tp_pessoa="?", telefone_cliente="1")
+    )
     moves.coalesce(1).write.parquet(f"{feed.inbox}/late")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(gold, "replace", None)

@@ -145,7 +145,9 @@ def test_small_upserts_leave_the_merged_files_alone_until_the_table_has_doubled(
 
 def test_only_the_files_of_the_wanted_buckets_are_opened(spark, workspace):
     def table(buckets: int) -> KeyedTable:
-        return KeyedTable(*workspace.place("keyed"), {"cod_cliente": "bigint"}, ["cod_cliente"], ["cod_cliente"], buckets=buckets)
+        return KeyedTable(
+            *workspace.place("keyed"), {"cod_cliente": "bigint"}, ["cod_cliente"], ["cod_cliente"], buckets=buckets
+        )
 
     customers = spark.range(400).toDF("cod_cliente")
     table(4).upsert(customers)

@@ -38,7 +38,9 @@ def test_updates_per_customer(ask):
 
 
 def test_average_age(ask):
-    updates = [{BORN: date(2006, 7, 12)}, {BORN: day(7, 13)}, {KEY: 2, BORN: day(7, 12)}, {KEY: None, BORN: date(1986, 7, 12)}]
+    updates = [
+        {BORN: date(2006, 7, 12)}, {BORN: day(7, 13)}, {KEY: 2, BORN: day(7, 12)}, {KEY: None, BORN: date(1986, 7, 12)}
+    ]
     assert ask("average_age", updates) == [("customers", 1, 1, 0.0), ("records", 3, 1, 20.0)]
 
 
@@ -49,7 +51,11 @@ def test_customer_ages(ask):
 
 
 def test_audit_completeness(spark, ask):
-    changes = [{NAME: "\xa0", PARTITION: ""}, {PHONE: None, SOURCE_PHONE: GOOD_PHONE}, {PARTITION: None, UPDATED: "x", NAME: None}]
+    changes = [
+        {NAME: "\xa0", PARTITION: ""},
+        {PHONE: None, SOURCE_PHONE: GOOD_PHONE},
+        {PARTITION: None, UPDATED: "x", NAME: None},
+    ]
     found = ask("audit_completeness", audit_records=text_records(spark, *changes))
     assert len(found) == 8
     assert [row for row in found if row[1]] == [(PARTITION, 1, 33.3), (NAME, 2, 66.7), (PHONE, 1, 33.3)]
@@ -85,14 +91,23 @@ def test_quality_before_after_etl(ask):
 
 
 def test_bronze_remove_resent(ask):
-    updates = [{INCOME: NAN}, {INCOME: NAN, LOADED: day(7, 5)}, {INCOME: NAN, NAME: "ANA LIMA"}, {KEY: None}, {KEY: None}]
+    updates = [
+        {INCOME: NAN}, {INCOME: NAN, LOADED: day(7, 5)}, {INCOME: NAN, NAME: "ANA LIMA"}, {KEY: None}, {KEY: None}
+    ]
     found = ask("bronze_remove_resent", updates, f"{RECORD} copies first_load last_load")
     assert found == [(1, 2, day(7, 5), day(7, 12)), (3, 1, day(7, 12), day(7, 12)), (4, 2, day(7, 12), day(7, 12))]
 
 
 def test_customers_as_of_date(ask):
     known = {UPDATED: day(1, 10), LOADED: day(1, 31)}
-    updates = [known, {UPDATED: day(1, 11)}, known | {KEY: 2}, {KEY: 2, UPDATED: day(1, 10)}, {KEY: 2}, {KEY: 3, UPDATED: day(1)}]
+    updates = [
+        known,
+        {UPDATED: day(1, 11)},
+        known | {KEY: 2},
+        {KEY: 2, UPDATED: day(1, 10)},
+        {KEY: 2},
+        {KEY: 3, UPDATED: day(1)},
+    ]
     found = ask("customers_as_of_date", updates, f"{KEY} {RECORD} {NAME} corrected_later")
     assert found == [(1, 1, "ANA LIMA", True), (2, 3, "ANA LIMA", False)]
 
@@ -127,7 +142,9 @@ def test_latest_tie_conflicts(ask):
 
 
 def test_history_consistency(ask):
-    updates = [{}, {TYPE: " pf", BORN: None}, {KEY: 2}, {KEY: 2, TYPE: "pj", BORN: day(7, 2)}, {KEY: 3, UPDATED: day(7, 13)}]
+    updates = [
+        {}, {TYPE: " pf", BORN: None}, {KEY: 2}, {KEY: 2, TYPE: "pj", BORN: day(7, 2)}, {KEY: 3, UPDATED: day(7, 13)}
+    ]
     assert ask("history_consistency", updates) == [(2, 2, 2, 1, 0), (3, 1, 1, 0, 1)]
 
 
@@ -146,18 +163,24 @@ def test_load_change_summary(ask):
 
 def test_late_arriving_updates(ask):
     early = {LOADED: day(7, 5)}
-    updates = [early, early | {UPDATED: day(7, 9)}, early | {UPDATED: day(1)}, {UPDATED: day(6, 28)}, {}, {UPDATED: None}]
+    updates = [
+        early, early | {UPDATED: day(7, 9)}, early | {UPDATED: day(1)}, {UPDATED: day(6, 28)}, {}, {UPDATED: None}
+    ]
     assert ask("late_arriving_updates", updates) == [(4, 1, day(7, 12), day(6, 28), day(7), 3)]
 
 
 def test_layer_reconciliation(ask):
-    updates = [{}, {SOURCE_PHONE: "1"}, {KEY: 2}, {KEY: 2, SOURCE_PHONE: None}, {KEY: None}, {KEY: None, SOURCE_PHONE: "2"}]
+    updates = [
+        {}, {SOURCE_PHONE: "1"}, {KEY: 2}, {KEY: 2, SOURCE_PHONE: None}, {KEY: None}, {KEY: None, SOURCE_PHONE: "2"}
+    ]
     assert ask("layer_reconciliation", [*updates, {KEY: 3}]) == [("20260712", 7, 4, 2, 1, 2, 2)]
 
 
 def test_load_timeliness(ask):
     updates = [{UPDATED: day(7, number)} for number in (12, 5, 4, 2, 13)] + [{UPDATED: None}, {LOADED: day(1)}]
-    assert ask("load_timeliness", updates) == [(day(1), 0, 0, 1, 0, None, None, None, None), (day(7, 12), 4, 1, 1, 2, 7, 10, 10, 10)]
+    assert ask("load_timeliness", updates) == [
+        (day(1), 0, 0, 1, 0, None, None, None, None), (day(7, 12), 4, 1, 1, 2, 7, 10, 10, 10)
+    ]
 
 
 def test_load_volume_anomalies(ask):
@@ -235,14 +258,18 @@ def test_gold_segment_summary(ask):
 
 
 def test_gold_age_bands(ask):
-    updates = [{}, {KEY: 2, BORN: date(1986, 7, 12), TYPE: "pj", INCOME: 9.0}, {KEY: 3, BORN: date(1986, 7, 13), INCOME: None}]
+    updates = [
+        {}, {KEY: 2, BORN: date(1986, 7, 12), TYPE: "pj", INCOME: 9.0}, {KEY: 3, BORN: date(1986, 7, 13), INCOME: None}
+    ]
     found = ask("gold_age_bands", [*updates, {KEY: 4, BORN: day(8), TYPE: "?"}])
     assert found == [(-1, 1, 0, 0, 0.25, 1500.5), (30, 1, 1, 0, 0.25, None), (40, 2, 1, 1, 0.5, 9.0)]
 
 
 def test_gold_monthly_activity(ask):
     updates = [{KEY: key, UPDATED: day(month, 20)} for key, month in [(1, 1), (1, 1), (1, 2), (2, 2), (1, 4), (3, 7)]]
-    assert ask("gold_monthly_activity", updates) == [(day(1), 2, 1, 1, 0, 1), (day(2), 2, 2, 1, 1, 2), (day(4), 1, 1, 0, 0, 2)]
+    assert ask("gold_monthly_activity", updates) == [
+        (day(1), 2, 1, 1, 0, 1), (day(2), 2, 2, 1, 1, 2), (day(4), 1, 1, 0, 0, 2)
+    ]
 
 
 def test_top_updated_by_country(ask):
@@ -255,8 +282,18 @@ def test_top_updated_by_country(ask):
 
 
 def test_personal_fields_show_only_under_a_covering_grant_that_allows_them(spark, ask):
-    grants = [("eva", None, False), ("eva", " peru", True), ("eva", "PERU", False), ("Eva", "Brasil", None), ("rui", "Chile", True)]
-    table = small_frame(spark, [(n, *grant) for n, grant in enumerate(grants)], f"grant_id long, user_name string, {COUNTRY} string, see_personal boolean")
+    grants = [
+        ("eva", None, False),
+        ("eva", " peru", True),
+        ("eva", "PERU", False),
+        ("Eva", "Brasil", None),
+        ("rui", "Chile", True),
+    ]
+    table = small_frame(
+        spark,
+        [(n, *grant) for n, grant in enumerate(grants)],
+        f"grant_id long, user_name string, {COUNTRY} string, see_personal boolean",
+    )
     updates = [{COUNTRY: "Chile"}, {}, {KEY: 2, COUNTRY: "Peru "}, {KEY: 3, COUNTRY: None}]
     withheld = (None,) * 4
     assert ask("governed_customer_view", updates, access_grants=table) == [
@@ -269,7 +306,9 @@ def test_personal_fields_show_only_under_a_covering_grant_that_allows_them(spark
 
 def test_duplicate_customer_pairs(ask):
     names = ["Ana Lima", " ANA  LIMA", "Ána Lim", "Eva Lim"]
-    updates = [{KEY: key, NAME: name} for key, name in enumerate(names)] + [{KEY: 8, BORN: day(1)}, {KEY: 9, BORN: None}]
+    updates = [{KEY: key, NAME: name} for key, name in enumerate(names)] + [
+        {KEY: 8, BORN: day(1)}, {KEY: 9, BORN: None}
+    ]
     found = ask("duplicate_customer_pairs", updates, f"{KEY}_a {KEY}_b name_distance")
     assert found == [(0, 1, 0), (0, 2, 2), (1, 2, 2), (2, 3, 2)]
 
