@@ -49,7 +49,8 @@ class Vocabulary:
         starts = sorted({spelling[:end] for spelling in ids for end in range(len(spelling) + 1)})
         states = {start: state for state, start in enumerate(starts)}
         children = np.zeros((len(starts), 256), np.min_scalar_type(len(starts)))
-        children[[states[start[:-1]] for start in starts[1:]], [start[-1] for start in starts[1:]]] = range(1, len(starts))
+        parents = [states[start[:-1]] for start in starts[1:]]
+        children[parents, [start[-1] for start in starts[1:]]] = range(1, len(starts))
         joins = np.tile(_CHARACTER_BYTES == 0, 256)
         joins[[int.from_bytes(start[-2:]) for start in starts if len(start) > 1]] = True
         return Trie(children, np.array([-1] + [ids.get(start, -1) for start in starts[1:]], np.int32), joins)
@@ -96,10 +97,8 @@ def lattice_of(vocabulary: Vocabulary, texts: pa.Array) -> Lattice:
     source = np.repeat(np.arange(len(letters), dtype=np.int32), np.diff(first_edge))
     target = np.where(length < left[source], node_at[position[source] + length], -1)
     log_prob = _log_probs(vocabulary.weights[piece], first_edge, source, target, left)
-    unit_nodes = node_at[ends[units.indices.to_numpy()]]
-    return Lattice(
-        bounds, unit_bounds[:-1], unit_nodes, first_edge, piece, length, source, target, log_prob, _reach(log_prob, first_edge)
-    )
+    unit_nodes, reach = node_at[ends[units.indices.to_numpy()]], _reach(log_prob, first_edge)
+    return Lattice(bounds, unit_bounds[:-1], unit_nodes, first_edge, piece, length, source, target, log_prob, reach)
 
 
 def draw_paths(lattice: Lattice, seeds: np.ndarray) -> np.ndarray:
@@ -122,7 +121,9 @@ def draw_paths(lattice: Lattice, seeds: np.ndarray) -> np.ndarray:
     return path
 
 
-def _edges(vocabulary: Vocabulary, letters: np.ndarray, position: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
+def _edges(
+    vocabulary: Vocabulary, letters: np.ndarray, position: np.ndarray, left: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Walk the trie from all nodes at once. Returns each node's first edge, and every edge's piece and length."""
     trie, width = vocabulary.trie, _CHARACTER_BYTES[letters[position]]
     nodes, state = np.arange(len(position)), np.zeros(len(position), np.intp)
@@ -137,7 +138,8 @@ def _edges(vocabulary: Vocabulary, letters: np.ndarray, position: np.ndarray, le
         nodes, state = nodes[going], state[going]
     found.insert(0, (np.flatnonzero(unspelled), vocabulary.byte_ids[letters[position[unspelled]]], 1))
 
-    first_edge = batches.offsets_of(np.bincount(np.concatenate([nodes for nodes, _, _ in found]), minlength=len(position)))
+    sources = np.concatenate([nodes for nodes, _, _ in found])
+    first_edge = batches.offsets_of(np.bincount(sources, minlength=len(position)))
     piece, length = np.zeros((2, first_edge[-1]), np.int32)
     free = first_edge[:-1].copy()
     for nodes, pieces, depth in reversed(found):

@@ -29,9 +29,13 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
         is_dropped &= F.col("first") != F.struct("row", "position")
 
     dropped = F.sort_array(F.collect_set(F.when(is_dropped, F.col("position"))))
-    fences = marked.groupBy("row").agg(F.concat(F.array(F.lit(-1)), dropped, F.array(F.max("position") + 1)).alias("at"))
+    fences = marked.groupBy("row").agg(
+        F.concat(F.array(F.lit(-1)), dropped, F.array(F.max("position") + 1)).alias("at")
+    )
     runs = "transform(sequence(1, size(at) - 1), i -> struct(at[i - 1] + 1 AS start, at[i] - at[i - 1] - 1 AS length))"
-    return fences.selectExpr("row", "bigint(size(at) - 2) AS n_dropped", f"filter({runs}, run -> run.length > 0) AS keep")
+    return fences.selectExpr(
+        "row", "bigint(size(at) - 2) AS n_dropped", f"filter({runs}, run -> run.length > 0) AS keep"
+    )
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
@@ -52,7 +56,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return attach(docs, row_key(), changed, bitmap).withColumn(lines, split).withColumns(results).drop(bitmap, lines)
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
+) -> DataFrame:
     """:func:`keep_bitmaps`, applied to the same documents. Every row stays; no rows give none."""
     return apply_bitmaps(docs, keep_bitmaps(docs, min_documents, min_length, keep_first))
 
@@ -81,5 +87,7 @@ def _common_keys(lines: DataFrame, min_documents: int) -> DataFrame:
         .withColumn("before", F.lag("row").over(in_order))
         .where("before IS NULL OR NOT before.doc_id <=> row.doc_id")
     )
-    counted = firsts.groupBy("key").agg(F.count("*").alias("documents"), F.min(F.struct("row", "position")).alias("first"))
+    counted = firsts.groupBy("key").agg(
+        F.count("*").alias("documents"), F.min(F.struct("row", "position")).alias("first")
+    )
     return counted.where(F.col("documents") >= min_documents).select("key", "first")

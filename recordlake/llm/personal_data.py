@@ -60,7 +60,9 @@ def find_personal_data(
     graph = _graph(texts, cued, min_support, min_confidence)
     instances = _bootstrap(graph, known, min_support, min_confidence, rounds)
     learned = attach(mentions.where(F.isnull("kind")), F.col("value"), instances, "found").where(F.isnotnull("found"))
-    found = mentions.where(F.isnotnull("kind")).selectExpr("row", "start", "end", "kind", "false AS learned", "1D AS confidence")
+    found = mentions.where(F.isnotnull("kind")).selectExpr(
+        "row", "start", "end", "kind", "false AS learned", "1D AS confidence"
+    )
     found = found.union(learned.selectExpr("row", "start", "end", "found.kind", "true", "found.confidence"))
 
     order = F.coalesce(F.nullif(F.array_position(F.lit(KINDS), F.col("kind")), F.lit(0)), F.lit(len(KINDS) + 1))
@@ -74,7 +76,9 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
     def matches(form: str | None, pattern: str) -> Column:
         # Splitting gives the text before each match, and so both its position and its context.
-        pairs = F.arrays_zip(F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"))
+        pairs = F.arrays_zip(
+            F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("value")
+        )
         return F.struct(F.lit(form).cast("string").alias("form"), pairs.alias("pairs"))
 
     searches = F.array(*(matches(*form) for form in (*FORMS.items(), (None, _CANDIDATE))))
@@ -99,14 +103,17 @@ def _mentions(texts: DataFrame) -> DataFrame:
     ended = F.max(F.when(by_form, F.col("end"))).over(in_row.orderBy("start"))
     begun = F.min(F.when(by_form, F.col("start"))).over(in_row.orderBy(F.desc("start")))
     overlaps = F.coalesce((ended > F.col("start")) | (begun < F.col("end")), F.lit(False))
-    return found.withColumn("wanted", by_form | ~overlaps).where("wanted").select("row", "start", "end", "kind", "value", "patterns")
+    wanted = found.withColumn("wanted", by_form | ~overlaps).where("wanted")
+    return wanted.select("row", "start", "end", "kind", "value", "patterns")
 
 
 def _is_valid(form: Column, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]+", "")
     doubled = F.lit([2 * digit - 9 * (digit > 4) for digit in range(10)])
     from_right = F.transform(F.split(F.reverse(digits), ""), lambda digit: digit.try_cast("int"))
-    weighed = F.transform(from_right, lambda digit, place: F.when(place % 2 == 1, F.get(doubled, digit)).otherwise(digit))
+    weighed = F.transform(
+        from_right, lambda digit, place: F.when(place % 2 == 1, F.get(doubled, digit)).otherwise(digit)
+    )
     passes_luhn = F.aggregate(weighed, F.lit(0), lambda total, digit: total + digit) % 10 == 0
     return (
         F.when(form == "email", True)
@@ -138,7 +145,9 @@ def _graph(texts: DataFrame, cued: DataFrame, min_support: int, min_confidence:
     # Each word is looked up once, as the last word of any patterns; only then is the word before it fetched.
     endings = materialize(supported.select(F.substring_index("pattern", " ", -1).alias("word")).distinct())
     words = texts.select(F.explode(F.array(F.split(F.lower("text"), _NOT_LETTERS))).alias("words"))
-    pairs = words.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before"))))
+    pairs = words.select(
+        F.inline(F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before")))
+    )
     hits = pairs.join(broadcast_if_small(endings), "word", "semi")
     phrases = hits.select(F.explode(F.array("word", F.concat_ws(" ", "before", "word"))).alias("pattern"))
     counted = phrases.join(broadcast_if_small(supported), "pattern").groupBy("pattern")
@@ -149,7 +158,9 @@ def _graph(texts: DataFrame, cued: DataFrame, min_support: int, min_confidence:
 
 def _bootstrap(graph: DataFrame, known: DataFrame, min_support: int, min_confidence: float, rounds: int) -> DataFrame:
     """Every known or discovered ``value`` with its likeliest kind and the confidence in it."""
-    seeds = known.groupBy("value").agg(F.struct(F.lit(1.0).alias("confidence"), F.min("kind").alias("kind")).alias("found"))
+    seeds = known.groupBy("value").agg(
+        F.struct(F.lit(1.0).alias("confidence"), F.min("kind").alias("kind")).alias("found")
+    )
     instances = seeds = materialize(seeds)
     size = instances.count()
     for _ in range(rounds):

@@ -34,7 +34,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document."""
     docs = read_corpus(spark, data_dir).select("doc_id", "source", word_count(text_or_empty()).alias("size"))
     mixed = mixing.mix_sources(materialize(docs), SOURCE_WEIGHTS, MIX_SHARE, size=F.col("size"))
-    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    return mixed.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that are left."""
     cut = substring_dedup.remove_repeats(read_corpus(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(text_or_empty()), 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced(text_or_empty()), 256).alias("kept_sha256")
+    )
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,9 @@ def segment_and_check(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     """``doc_id``, ``samples``, the ``n_tokens`` of the first, and ``round_trip``: all decode to the text."""
     vocabulary = segmentation.load_vocabulary(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
     sampled = segmentation.sample_segmentations(docs.select("doc_id", "text"), vocabulary)
-    return sampled.select("doc_id", F.size(F.col("samples")[0].ids).cast("long").alias("n_tokens"), "round_trip", "samples")
+    return sampled.select(
+        "doc_id", F.size(F.col("samples")[0].ids).cast("long").alias("n_tokens"), "round_trip", "samples"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,7 +165,8 @@ class _Search:
             else:
                 self._complete(region, self.paths[found], begin)
                 position = region.position + self.lattice.length[region.edge]
-                parts = self._rest(found, position, end, region.log_prefix + self.lattice.log_prob[region.edge], -region.cost)
+                log_prefix = region.log_prefix + self.lattice.log_prob[region.edge]
+                parts = self._rest(found, position, end, log_prefix, -region.cost)
                 found += 1
             for part in parts:
                 heapq.heappush(queue, part)
@@ -205,7 +206,8 @@ class _Search:
             path[position + 1 : position + lattice.length[edge]] = -1
             if lattice.target[edge] < 0:
                 return
-            position, edge, luck = position + lattice.length[edge], lattice.first_edge[lattice.target[edge]], self.random.random()
+            position, edge = position + lattice.length[edge], lattice.first_edge[lattice.target[edge]]
+            luck = self.random.random()
             while luck >= lattice.reach[edge]:
                 edge += 1
 

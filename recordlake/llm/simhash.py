@@ -50,7 +50,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     leads = spare_name(docs, "_leads")
     marked = attach(docs, row_key(), rows.where("NOT leads OR repeats > 1").select("row", "leads"), leads)
     whole = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in docs.columns))
-    once = marked.where(F.col(leads)).groupBy(row_key()).agg(F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("kept"))
+    once = marked.where(F.col(leads)).groupBy(row_key()).agg(
+        F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("kept")
+    )
     return marked.where(F.isnull(leads)).drop(leads).union(once.select("kept.*"))
 
 
@@ -98,7 +100,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Every ``row`` with its ``fingerprint`` and the ``leader`` of its component. Copies are collapsed first."""
-    rows = materialize(docs.select(row_key().alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    rows = materialize(
+        docs.select(row_key().alias("row"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    )
     rank = F.struct(F.isnull("row.doc_id").alias("unnamed"), "row")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader"), F.count("*").alias("copies")))
     linked = connected_components(_links(distinct, radius), "one", "other").select("node", "component")

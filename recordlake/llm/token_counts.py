@@ -42,7 +42,8 @@ def with_token_trees(docs: DataFrame, ranks: bytes, leaf_chars: int = 256) -> Da
     def build(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = token_counter(ranks)
         for batch in texts:
-            yield pa.array([vars(TokenTree.of(_leaves(text or "", leaf_chars, count))) for text in batch.to_pylist()], _TREE)
+            trees = (TokenTree.of(_leaves(text or "", leaf_chars, count)) for text in batch.to_pylist())
+            yield pa.array(list(map(vars, trees)), _TREE)
 
     return docs.withColumn("token_tree", build("text")).withColumn("n_tokens", _total())
 
@@ -69,9 +70,11 @@ def apply_edits(docs: DataFrame, ranks: bytes, leaf_chars: int = 256) -> DataFra
     def edit(rows: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         count = token_counter(ranks)
         for batch in rows:
-            yield pa.array([_edited(*row, leaf_chars, count) for row in zip(*(part.to_pylist() for part in batch))], _EDITED)
+            columns = (column.to_pylist() for column in batch)
+            yield pa.array([_edited(*row, leaf_chars, count) for row in zip(*columns)], _EDITED)
 
-    return with_fields(docs, edit("text", "token_tree", "edits"), _EDITED.names).withColumn("n_tokens", _total()).drop("edits")
+    edited = with_fields(docs, edit("text", "token_tree", "edits"), _EDITED.names)
+    return edited.withColumn("n_tokens", _total()).drop("edits")
 
 
 def token_counter(ranks: bytes) -> Callable[[str], int]:
@@ -143,7 +146,9 @@ def _leaves(text: str, leaf_chars: int, count: Callable[[str], int]) -> list[tup
     return [(end - begin, count(text[begin:end])) for begin, end in pairwise([*cuts, len(text)])]
 
 
-def _edited(text: str | None, stored: dict | None, edits: list | None, leaf_chars: int, count: Callable[[str], int]) -> dict:
+def _edited(
+    text: str | None, stored: dict | None, edits: list | None, leaf_chars: int, count: Callable[[str], int]
+) -> dict:
     edits = [edit for edit in edits or () if edit and edit["start"] is not None]
     now, reencoded = text or "", 0
     if stored and stored["chars"] and stored["chars"][1] == len(now):

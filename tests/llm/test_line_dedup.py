@@ -33,7 +33,9 @@ def test_matches_brute_force(spark, keep_first):
 
 def test_documents_are_counted_and_not_lines(spark, as_if_large):
     texts = ["nine\nten\nnine\nten"] * 9 + ["ten"]
-    assert by_id(line_dedup.drop_common_lines(documents(spark, texts)), "text") == dict(enumerate(["nine\nnine"] * 9 + [""]))
+    assert by_id(line_dedup.drop_common_lines(documents(spark, texts)), "text") == dict(
+        enumerate(["nine\nnine"] * 9 + [""])
+    )
 
 
 def test_bitmaps_are_runs_of_kept_lines(spark):

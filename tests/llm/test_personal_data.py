@@ -37,12 +37,34 @@ def brute_force(text):
 
 def learned(spark, texts, **options):
     spans = by_id(personal_data.find_personal_data(documents(spark, texts), **options), "spans")
-    return sorted((span.kind, texts[doc][span.start : span.end]) for doc in spans for span in spans[doc] if span.learned)
+    return sorted(
+        (span.kind, texts[doc][span.start : span.end]) for doc in spans for span in spans[doc] if span.learned
+    )
 
 
 def test_spans_by_form_match_brute_force(spark):
     rng = random.Random(1)
-    parts = ["a", "_", "@", "x@y.z", ".", ".", "1.2", "0255.", "256", "+", "+49", " ", "-", "(", "😀", "4111", "1111", "0", "\n"]
+    parts = [
+        "a",
+        "_",
+        "@",
+        "x@y.z",
+        ".",
+        ".",
+        "1.2",
+        "0255.",
+        "256",
+        "+",
+        "+49",
+        " ",
+        "-",
+        "(",
+        "😀",
+        "4111",
+        "1111",
+        "0",
+        "\n",
+    ]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "+4111 1111 1111 1111", "4111111111111111@a.b", "1.2.3.4.5.6.7.8", "😀 +1 (555) 010-9999."]
     spans = by_id(personal_data.find_personal_data(documents(spark, texts)), "spans")
@@ -70,7 +92,9 @@ def test_patterns_spread_from_seeds_in_rounds(spark, as_if_large):
 
 def test_given_seeds_teach_a_new_kind_and_copies_of_one_seed_teach_nothing(spark):
     texts = [f"Passport no. X{n}00001" for n in range(5)] + ["Mail a@b.cc"] * 9 + ["Mail c[at]d.ee"]
-    seeds = small_frame(spark, [*((f"X{n}00001", "passport") for n in range(3)), (None, "x")], "value string, kind string")
+    seeds = small_frame(
+        spark, [*((f"X{n}00001", "passport") for n in range(3)), (None, "x")], "value string, kind string"
+    )
     assert learned(spark, texts, seeds=seeds) == [("passport", f"X{n}00001") for n in range(5)]
 
 

@@ -36,7 +36,9 @@ def test_counts_match_brute_force(spark):
 def test_expectation_maximisation_recovers_accuracies():
     rng, accuracies = random.Random(3), (0.95, 0.85, 0.7, 0.6, 0.9)
     truths = (1 if rng.random() < 0.7 else -1 for _ in range(30_000))
-    votes = Counter(tuple((truth if rng.random() < a else -truth) * (rng.random() < 0.6) for a in accuracies) for truth in truths)
+    votes = Counter(
+        tuple((truth if rng.random() < a else -truth) * (rng.random() < 0.6) for a in accuracies) for truth in truths
+    )
     model = quality.fit_label_model(votes, 5)
     assert (model.good_share, *model.accuracies) == pytest.approx((0.7, *accuracies), abs=0.015)
 
@@ -47,13 +49,17 @@ def test_one_failed_rule_is_outvoted_and_several_are_not(spark):
     unfinished, shouting = sentences(rng, 6) + " and", "!! ".join(prose(rng, 50)).upper()
     texts = [unfinished, shouting, " | ".join(prose(rng, 50)), "The end is near.", *clean]
     judged = by_id(quality.judge_quality(documents(spark, texts)), "votes.line_ends", "base_failed", "kept")
-    assert [judged[doc] for doc in range(4)] == [(-1, False, True), (-1, False, False), (-1, False, False), (1, True, False)]
+    assert [judged[doc] for doc in range(4)] == [
+        (-1, False, True), (-1, False, False), (-1, False, False), (1, True, False)
+    ]
     assert all(judged[doc][2] for doc in range(4, len(texts)))
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, data_dir):
     judged = quality.judge_quality(read_corpus(spark, data_dir)).where("n_words >= 10").drop("quality")
-    agreement = judged.join(read_corpus(spark, data_dir, "labels"), "doc_id").selectExpr("avg(int(int(kept) = quality))")
+    agreement = judged.join(read_corpus(spark, data_dir, "labels"), "doc_id").selectExpr(
+        "avg(int(int(kept) = quality))"
+    )
     assert agreement.first()[0] > 0.98
 
 

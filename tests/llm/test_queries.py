@@ -20,7 +20,8 @@ def write_corpus(spark, folder, rows, labels):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [(queries.repeated_passages, sql.REPEATED_PASSAGES), (queries.common_lines, sql.COMMON_LINES)]
+    ("query", "statement"),
+    [(queries.repeated_passages, sql.REPEATED_PASSAGES), (queries.common_lines, sql.COMMON_LINES)],
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
@@ -34,7 +35,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts = [" ".join(prose(rng, 40) + ["grux"] * (doc % 4 == 0)) + "\nAll rights reserved" for doc in range(80)]
     texts += [texts[1].upper(), texts[2].partition("\n")[0], *ODD_TEXTS, " ".join(prose(rng, 100_000))]
     rows = [(doc, text, None, "ab"[doc % 2] if doc < 85 else None, len(text or "")) for doc, text in enumerate(texts)]
-    folder = write_corpus(spark, tmp_path, [*rows, rows[3], (None, "no id", None, None, None)], [(doc, int(doc % 4 == 0)) for doc in range(80)])
+    folder = write_corpus(
+        spark,
+        tmp_path,
+        [*rows, rows[3], (None, "no id", None, None, None)],
+        [(doc, int(doc % 4 == 0)) for doc in range(80)],
+    )
 
     docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -44,7 +50,11 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in kept.items()}
 
     assert ids["toxicity"] == ids["line_dedup"] == Counter([*range(90), 3, None]) - Counter(range(0, 80, 4))
-    assert all("reserved" not in row.text.lower() and row.n_chars == len(row.text) for row in kept["line_dedup"] if (row.doc_id or 99) < 82)
+    assert all(
+        "reserved" not in row.text.lower() and row.n_chars == len(row.text)
+        for row in kept["line_dedup"]
+        if (row.doc_id or 99) < 82
+    )
     assert ids["line_dedup"] - ids["near_dedup"] == Counter([3, 80, 81, 83, 84, 88])
     assert set(ids["source_mix"]) <= set(ids["near_dedup"]) and max(ids["source_mix"].values()) == 2
     assert ids["sentencepiece"] == ids["source_mix"] and all(row.round_trip for row in kept["sentencepiece"])

@@ -21,7 +21,11 @@ def vocabulary():
 
 def all_segmentations(vocabulary, text):
     """The probability of every way to spell a text of plain letters."""
-    ids = {spelling: index for index, spelling in enumerate(vocabulary.spellings.to_pylist()) if index not in vocabulary.byte_ids}
+    ids = {
+        spelling: index
+        for index, spelling in enumerate(vocabulary.spellings.to_pylist())
+        if index not in vocabulary.byte_ids
+    }
 
     def ways(rest):
         heads = (rest[:length] for length in range(1, len(rest) + 1) if rest[:length] in ids)
@@ -39,21 +43,27 @@ def test_samples_are_distinct_and_decode_to_the_text(spark, vocabulary):
     decoded = sampled.withColumn("decoded", segmentation.decode(F.col("samples")[0].ids, vocabulary))
     for doc, (samples, round_trip, text) in by_id(decoded, "samples", "round_trip", "decoded").items():
         assert round_trip and text == (texts[doc] or "")
-        assert len({tuple(sample.ids) for sample in samples}) == len(samples) >= (3 if text.isascii() and text.strip() else 1)
+        assert len({tuple(sample.ids) for sample in samples}) == len(samples) >= (
+            3 if text.isascii() and text.strip() else 1
+        )
         assert all(processor.decode(sample.ids) == text for sample in samples)
         assert all(-math.inf < sample.log_inclusion <= 0 for sample in samples)
 
 
 def test_a_short_text_gives_all_its_segmentations_for_certain(spark, vocabulary):
     expected = all_segmentations(vocabulary, "the a")
-    [samples] = by_id(segmentation.sample_segmentations(documents(spark, ["the a"]), vocabulary, 40), "samples").values()
+    [samples] = by_id(
+        segmentation.sample_segmentations(documents(spark, ["the a"]), vocabulary, 40), "samples"
+    ).values()
     assert len(samples) == len(expected) and {sample.log_inclusion for sample in samples} == {0}
     assert {tuple(sample.ids): math.exp(sample.log_prob) for sample in samples} == pytest.approx(expected)
 
 
 def test_draws_are_without_replacement_and_inclusion_is_unbiased(spark, vocabulary):
     chances, rows = all_segmentations(vocabulary, "on it"), 20_000
-    drawn = by_id(segmentation.sample_segmentations(documents(spark, ["on it"] * rows), vocabulary, 3), "samples").values()
+    drawn = by_id(
+        segmentation.sample_segmentations(documents(spark, ["on it"] * rows), vocabulary, 3), "samples"
+    ).values()
     pairs = Counter((tuple(samples[0].ids), tuple(samples[1].ids)) for samples in drawn)
     weights = Counter()
     for sample in (sample for samples in drawn for sample in samples):

@@ -59,11 +59,14 @@ def test_matches_brute_force_at_any_tile_size(spark, monkeypatch, tile_rows):
 
 def test_a_very_long_text_counts_to_its_end(spark):
     text = "a b c d " * 10_000 + " ".join(prose(random.Random(7), 5) * 30_000)
-    assert documents(spark, [text]).select(simhash.fingerprint(F.col("text"))).first()[0] % 2**64 == plain_fingerprint(text)
+    [found] = documents(spark, [text]).select(simhash.fingerprint(F.col("text"))).first()
+    assert found % 2**64 == plain_fingerprint(text)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    docs = documents(spark, ["a b", "a b", "A B", "c d", "c d", "e f", "g h", None, ""], [2, 2, 3, None, 9, None, 9, 5, 4])
+    docs = documents(
+        spark, ["a b", "a b", "A B", "c d", "c d", "e f", "g h", None, ""], [2, 2, 3, None, 9, None, 9, 5, 4]
+    )
     kept = simhash.drop_near_duplicates(with_clashing_columns(docs))
     expected = [(None, "e f"), (2, "a b"), (4, ""), (9, "c d"), (9, "g h")]
     assert rows_of(kept, "doc_id", "text", "row", "`a.b`") == [(*row, "mine", "mine") for row in expected]

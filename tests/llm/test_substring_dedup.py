@@ -24,17 +24,27 @@ def removed(spark, texts, window):
 
 def test_a_densely_branching_graph_matches_brute_force(spark, as_if_large):
     rng = random.Random(8)
-    texts = ODD_TEXTS + [rng.choice([" ", "\n ", "\t"]).join(rng.choices("aé😀", k=rng.randrange(60))) for _ in range(60)]
+    texts = ODD_TEXTS + [
+        rng.choice([" ", "\n ", "\t"]).join(rng.choices("aé😀", k=rng.randrange(60))) for _ in range(60)
+    ]
     assert removed(spark, texts, 6) == brute_force(texts, 6)
 
 
 def test_spliced_passages_and_a_very_long_text_match_brute_force(spark):
     rng = random.Random(9)
     passage, long = prose(rng, 200), prose(rng, 150_000)
-    texts = [passage[:120] * 2, long, passage[:49], passage[10:60], long[70_000:70_080] + ["x"] * 300, long[::-1] + long[5:]]
+    texts = [
+        passage[:120] * 2, long, passage[:49], passage[10:60], long[70_000:70_080] + ["x"] * 300, long[::-1] + long[5:]
+    ]
     for _ in range(30):
         start = rng.randrange(140)
-        texts.append([*prose(rng, rng.randrange(30)), *passage[start : start + rng.randrange(45, 110)], *["x"] * rng.randrange(70)])
+        texts.append(
+            [
+                *prose(rng, rng.randrange(30)),
+                *passage[start : start + rng.randrange(45, 110)],
+                *["x"] * rng.randrange(70),
+            ]
+        )
     texts = list(map(" ".join, texts))
     assert removed(spark, texts, 50) == brute_force(texts, 50)
 
@@ -54,7 +64,9 @@ def test_colliding_hashes_remove_nothing(spark, monkeypatch):
 @pytest.mark.parametrize("window", [1, 3])
 def test_repeated_and_null_ids_and_other_columns(spark, window):
     texts = ["a b c", "a b c", "a b c", "d a b c", "e a b c", "e a b c", None]
-    result = substring_dedup.remove_repeats(with_clashing_columns(documents(spark, texts, [None, 1, 1, 1, 2, 2, 3])), window)
+    result = substring_dedup.remove_repeats(
+        with_clashing_columns(documents(spark, texts, [None, 1, 1, 1, 2, 2, 3])), window
+    )
     expected = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (1, "d a b c"), (2, "e "), (2, "e "), (3, None)]
     assert rows_of(result, "doc_id", "text", "row") == [(*row, "mine") for row in expected]
 

@@ -19,19 +19,25 @@ def ranks():
 
 def edited(spark, docs, edits, ranks, leaf_chars=256):
     counted = token_counts.with_token_trees(docs, ranks, leaf_chars)
-    return token_counts.apply_edits(token_counts.with_edits(counted, small_frame(spark, edits, EDITS)), ranks, leaf_chars)
+    return token_counts.apply_edits(
+        token_counts.with_edits(counted, small_frame(spark, edits, EDITS)), ranks, leaf_chars
+    )
 
 
 @pytest.mark.parametrize("leaf_chars", [1, 12])
 def test_counts_after_edits_equal_a_full_encoding(spark, ranks, leaf_chars):
     rng, count = random.Random(leaf_chars), token_counts.token_counter(ranks)
-    parts = ["the", "re", "'", "s", "ll", " ", " ", " ", "\n", " ", "\x1c", "12", ",", "。", "語", "😀", "_", "<|endoftext|>"]
+    parts = [
+        "the", "re", "'", "s", "ll", " ", " ", " ", "\n", " ", "\x1c", "12", ",", "。", "語", "😀", "_", "<|endoftext|>"
+    ]
     texts = ODD_TEXTS + ["".join(rng.choices(parts, k=rng.randrange(90))) for _ in range(200)]
     edits, expected = [], {}
     for doc, text in enumerate(text or "" for text in texts):
         for number in range(rng.randrange(1, 12)):
             start = rng.randrange(len(text) + 1)
-            end, insert = start + rng.choice([0, 1, 2, 30, 500]), "".join(rng.choices(parts, k=rng.choice([0, 1, 2, 60])))
+            end, insert = start + rng.choice([0, 1, 2, 30, 500]), "".join(
+                rng.choices(parts, k=rng.choice([0, 1, 2, 60]))
+            )
             edits.append((doc, number, start, end, insert))
             text = text[:start] + insert + text[end:]
         expected[doc] = (text, count(text))
@@ -44,7 +50,9 @@ def test_stored_trees_spare_a_very_long_text_its_encoding(spark, ranks, tmp_path
     stored = spark.read.parquet(str(tmp_path / "trees"))
     edits = small_frame(spark, [(0, 1, 500_000, 500_003, "new words")], EDITS)
     row = token_counts.apply_edits(token_counts.with_edits(stored, edits), ranks).first()
-    assert (stored.first().n_tokens, row.n_tokens) == (count(text), count(text[:500_000] + "new words" + text[500_003:]))
+    assert (stored.first().n_tokens, row.n_tokens) == (
+        count(text), count(text[:500_000] + "new words" + text[500_003:])
+    )
     assert 0 < row.n_reencoded < 600
 
 
@@ -56,7 +64,14 @@ def test_very_long_runs_without_a_boundary(spark, ranks):
 
 def test_odd_rows_and_edits(spark, ranks):
     docs = with_clashing_columns(documents(spark, [None, "a b", "a b", "a b", "a b"], [0, 1, 1, 2, None]))
-    edits = [(1, 1, -4, None, "x "), (1, 1, -4, None, "x "), (1, 2, 99, 1, " y"), (1, 3, None, 2, "z"), (2, None, 1, 99, None), (None, 1, 0, 1, "")]
+    edits = [
+        (1, 1, -4, None, "x "),
+        (1, 1, -4, None, "x "),
+        (1, 2, 99, 1, " y"),
+        (1, 3, None, 2, "z"),
+        (2, None, 1, 99, None),
+        (None, 1, 0, 1, ""),
+    ]
     expected = [(None, "a b", 2), (0, None, 0), (1, "x a b y", 4), (1, "x a b y", 4), (2, "a", 1)]
     assert rows_of(edited(spark, docs, edits, ranks), "doc_id", "text", "n_tokens") == expected
     assert edited(spark, documents(spark, []), [], ranks).collect() == []

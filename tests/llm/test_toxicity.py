@@ -33,7 +33,9 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
     texts = [" ".join(prose(rng, 20) + ["Grux!"] * (doc % 4 == 0)) for doc in range(80)]
     labels = [(doc, int(doc % 4 == 0)) for doc in range(80)] + [(0, 0), (1, None), (None, 1), (999, 1), (80, 0)]
     docs = documents(spark, [*texts, *ODD_TEXTS, long, long + " grux", "grux", "grux"], [*range(89), None, 0])
-    scored = toxicity.score(with_clashing_columns(docs), toxicity.train(with_clashing_columns(docs), labelled(spark, labels)))
+    scored = toxicity.score(
+        with_clashing_columns(docs), toxicity.train(with_clashing_columns(docs), labelled(spark, labels))
+    )
     assert rows_of(scored.where("predicted = 1"), "doc_id") == [(doc,) for doc in (None, 0, *range(0, 80, 4), 88)]
     assert scored.where("score BETWEEN 0 AND 1 AND size = 'mine'").count() == 91
 
