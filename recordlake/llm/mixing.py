@@ -19,8 +19,9 @@ from recordlake.sources.scratch import materialize
 
 TOLERANCE = 1e-10
 MAX_NEWTON_STEPS = 100
-# The draws of a source are first counted in so many bins, and only one bin's documents are then sorted.
-ROUNDING_BINS = 4_096
+# A source's draws are counted in bins, and those of one bin in finer ones, until few enough are left to sort.
+ROUNDING_BINS = 256
+SORTED_ROWS = 10_000
 
 
 def mix_sources(
@@ -123,33 +124,29 @@ def _with_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
 def _with_cuts(rows: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     """Sequential Poisson sampling: documents get one more copy, by priority, until the target is met at ``cut``."""
     rate = _rate(F.col("prior"), F.col("source.tilt"), max_copies)
-    ranked = attach(rows, F.col("group"), _by_group(sources), "source").select(
-        "group", "source", "size", F.floor(rate).alias("whole"), _priority(F.col("luck"), rate).alias("priority")
-    )
-    ranked = ranked.withColumn("bin", F.floor(F.col("priority") * ROUNDING_BINS))
-
-    source = Window.partitionBy("group")
-    missing = F.round("source.target").cast("long") - F.sum("certain").over(source)
-    before = F.sum("size").over(source.orderBy(F.asc_nulls_last("bin"))) - F.col("size")
-    last_bins = (
-        ranked.groupBy("group", "source", "bin")
-        .agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("whole")).alias("certain"))
-        .withColumn("missing", missing - before)
-        .where("bin IS NOT NULL AND missing >= 0")
-        .groupBy("group")
-        .agg(F.max(F.struct("bin", "missing")).alias("last"))
-    )
-    running = F.sum("size").over(source.orderBy("priority"))
-    cuts = (
-        attach(ranked, F.col("group"), last_bins, "last")
-        .where("bin = last.bin")
-        .groupBy("group", "last", "priority")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("too_much", 2 * running - F.col("size") > 2 * F.col("last.missing"))
-        .groupBy("group")
-        .agg(F.min(F.expr(f"if(too_much, priority, double(last.bin + 1) / {ROUNDING_BINS})")).alias("cut"))
-    )
-    return sources.join(cuts, "group", "left")
+    whole, priority = F.floor(rate).alias("whole"), _priority(F.col("luck"), rate).alias("priority")
+    ranked = attach(rows, F.col("group"), _by_group(sources), "source")
+    ranked = ranked.select("group", "source.target", "size", whole, priority)
+
+    # For each source, the bin in which its target is reached, and how much is missing where that bin begins.
+    missing = F.round("target").cast("long") - F.sum(F.col("size") * F.col("whole"))
+    last = F.struct(F.lit(0).cast("long").alias("bin"), missing.alias("missing"), F.count("priority").alias("rows"))
+    lasts, bins = materialize(ranked.groupBy("group", "target").agg(last.alias("last")).drop("target")), 1
+
+    def in_last_bin(finer: Column) -> DataFrame:
+        inside = attach(ranked, F.col("group"), lasts, "last").where(F.expr(f"floor(priority * {bins}) = last.bin"))
+        totals = inside.groupBy("group", "last", finer.alias("at"))
+        totals = totals.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        before = F.sum("size").over(Window.partitionBy("group").orderBy("at")) - F.col("size")
+        return totals.withColumn("missing", F.col("last.missing") - before)
+
+    while bins < 2**40 and (lasts.agg(F.max("last.rows")).first()[0] or 0) > SORTED_ROWS:
+        finer = in_last_bin(F.floor(F.col("priority") * bins * ROUNDING_BINS)).where("missing >= 0")
+        last = F.max(F.struct(F.col("at").alias("bin"), "missing", "rows")).alias("last")
+        lasts, bins = materialize(finer.groupBy("group").agg(last)), bins * ROUNDING_BINS
+
+    cut = F.min(F.expr(f"if(size > 2 * missing, at, double(last.bin + 1) / {bins})")).alias("cut")
+    return sources.join(in_last_bin(F.col("priority")).groupBy("group").agg(cut), "group", "left")
 
 
 def _rate(prior: Column, tilt: Column, max_copies: int) -> Column:

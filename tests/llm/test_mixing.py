@@ -51,15 +51,34 @@ def test_rates_are_the_tilted_priors_below_the_cap(spark):
     assert rates == pytest.approx({1: 0.8, 2: 1.6, 3: 2, 4: 2, 5: 0})
 
 
+def test_counting_in_bins_gives_the_copies_that_sorting_gives(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(n, rng.choice("aab"), rng.randrange(50), rng.choice([1.0, 3.0])) for n in range(600)]
+    by_sorting = by_id(mix(spark, rows, [1], 0.9, prior=F.col("liking")), "copies")
+    monkeypatch.setattr(mixing, "ROUNDING_BINS", 8)
+    monkeypatch.setattr(mixing, "SORTED_ROWS", 20)
+    assert by_id(mix(spark, rows, [1], 0.9, prior=F.col("liking")), "copies") == by_sorting
+
+
 def test_the_draw_depends_on_the_seed_and_not_on_the_order(spark):
     rows = [(n, "a", 10, 1.0) for n in range(100)]
-    first, reordered, reseeded = (by_id(mix(spark, given, [1], 0.5, seed=seed), "copies") for given, seed in ((rows, 0), (rows[::-1], 0), (rows, 1)))
+    first, reordered, reseeded = (
+        by_id(mix(spark, given, [1], 0.5, seed=seed), "copies")
+        for given, seed in ((rows, 0), (rows[::-1], 0), (rows, 1))
+    )
     assert first == reordered != reseeded
     assert sum(first.values()) == sum(reseeded.values()) == 50
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", None), (2, "empty", ""), (3, None, "x " * 100_000), (4, "other", "x")]
+    rows = [
+        (1, "a", "x y"),
+        (1, "a", "x y"),
+        (None, "a", None),
+        (2, "empty", ""),
+        (3, None, "x " * 100_000),
+        (4, "other", "x"),
+    ]
     docs = with_clashing_columns(small_frame(spark, rows, "doc_id long, source string, text string"))
     mixed = mixing.mix_sources(docs, {"a": 1, "empty": 1, None: 1}, 5)
     assert rows_of(mixed, "doc_id", "source_size", "target", "copies", "size") == [
