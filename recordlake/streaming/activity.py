@@ -46,7 +46,7 @@ def rank_monthly(spark: SparkSession, feed: Feed, ranking: SnapshotTable, limit:
         newest = contenders.repartition(1).groupBy(month, KEY).agg(F.max(UPDATES).alias(UPDATES))
         ranking.replace(top_per_key(newest, [month], [UPDATES, KEY], limit))
 
-    return feed.for_each_result(counts, refresh, "update")
+    return feed.for_each_result(counts, refresh)
 
 
 def count_hourly(spark: SparkSession, feed: Feed, rates: SnapshotTable) -> StreamingQuery:

@@ -42,8 +42,8 @@ class Feed:
         """Start a query without state that hands every batch and its number to ``handle``."""
         return self.writer(rows).foreachBatch(handle).start()
 
-    def for_each_result(self, rows: DataFrame, handle: Handler, mode: str = "update") -> StreamingQuery:
-        """Start a query with state. A batch is cached, so ``handle`` can read it again without touching the state."""
+    def for_each_result(self, rows: DataFrame, handle: Handler) -> StreamingQuery:
+        """Start a query with state and hand on what each batch updates, cached so that ``handle`` can read it again."""
 
         def cached(batch: DataFrame, number: int) -> None:
             batch.persist()
@@ -61,4 +61,4 @@ class Feed:
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
         with session_settings(spark, settings):
-            return self.writer(rows).outputMode(mode).foreachBatch(cached).start()
+            return self.writer(rows).outputMode("update").foreachBatch(cached).start()

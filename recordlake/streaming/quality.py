@@ -52,4 +52,4 @@ def monitor_quality(
 
     if not totals.attach().exists():
         store({BATCH: -1})
-    return feed.for_each_result(findings, update, "update")
+    return feed.for_each_result(findings, update)
