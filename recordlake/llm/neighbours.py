@@ -2,8 +2,9 @@
 
 One more coordinate gives all vectors the same length, which turns the largest inner product into the least
 distance (Bachrach et al., 2014). A table hashes a vector to the slots that a few Gaussian projections of it fall
-in. A query visits its own bucket and perturbed ones, the likeliest to hold a neighbour first, until the tables
-together find a neighbour with the wanted probability. Their candidates are merged and ranked exactly.
+in. A query's own buckets bound how far its neighbours can be. It then visits perturbed buckets too, the likeliest
+to hold a neighbour first, until the tables together find one at that distance with the wanted probability. Their
+candidates are merged and ranked exactly.
 
 The index is dealt into shards by id, so no bucket or group of equal vectors can overload a task.
 """
@@ -13,18 +14,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recordlake.llm import batches
+from recordlake.llm.columns import draw_rows
 from recordlake.settings import shuffle_partitions
 from recordlake.sources.scratch import materialize
 
-SHARD_ROWS = 16_384
-BLOCK_QUERIES = 1_024
+# A task holds one shard of the index and one block of the queries.
+SHARD_ROWS = 65_536
+BLOCK_QUERIES = 8_192
 # A slot is this many times as wide as the usual distance to the last wanted neighbour.
 WIDTH_FACTOR = 2.5
 
+# Working arrays of these sizes stay in the processor's cache.
+_QUERIES_AT_ONCE = 64
+_ROWS_AT_ONCE = 1_024
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -45,6 +51,12 @@ class HashFamily(NamedTuple):
         """A bucket for each table. It is linear in the slots, so a perturbation just adds or takes away salts."""
         return (np.floor(positions).astype(np.int64) * self.salts[:, 1:]).sum(axis=-1) + self.salts[:, 0]
 
+    def locate_queries(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of query vectors, and the score that each would have with a perfect match."""
+        queries = _matrix(vectors, len(self.projections) - 1)
+        lengths = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
+        return self.locate(np.pad(queries / lengths[:, None], ((0, 0), (0, 1)))), lengths * self.longest
+
 
 class Index(NamedTuple):
     """Every usable vector with its ``shard`` and its ``buckets``, and how they were hashed."""
@@ -66,11 +78,11 @@ def build_index(
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     count, longest, dimensions = rows.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
     longest, dimensions = longest or 1.0, dimensions or 1
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).toArrow()["vector"]
+    sample = _matrix(draw_rows(rows, "id", count, sample_rows, seed).toArrow()["vector"], dimensions)
     random = np.random.default_rng(seed)
     family = HashFamily(
         longest,
-        WIDTH_FACTOR * _usual_distance(_matrix(sample, dimensions), longest, k),
+        WIDTH_FACTOR * _usual_distance(sample, longest, math.ceil(k * len(sample) / max(count, 1))),
         random.standard_normal((dimensions + 1, tables * hashes)),
         random.random((tables, hashes)),
         random.integers(-(2**63), 2**63, (tables, hashes + 1)),
@@ -91,28 +103,27 @@ def search(index: Index, queries: DataFrame, k: int = 20, recall: float = 0.96,
 
     Queries are rows like those of the index, and never match their own id. Ties go to the smaller id. Each true
     neighbour is found with a probability of ``recall`` or more, over the draw of the hash functions. A query for
-    which ``max_probes`` buckets a table cannot promise that, or yield too few candidates, scans the shard instead.
+    which ``max_probes`` buckets a table cannot promise that, or yield too few candidates, scans all rows instead.
     An id that comes more than once, as query or match, is listed once with its best score.
     """
-    rows = _usable(queries)
-    blocks = max(1, math.ceil(rows.count() / BLOCK_QUERIES))
-    family = index.family
-
-    def every(count: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    family, rows = index.family, _usable(queries)
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(count / BLOCK_QUERIES), min(cores // index.shards, count // k))
 
-    def tiled(side: DataFrame):
-        return side.repartition(shuffle_partitions(side), "shard", "block").groupBy("shard", "block")
+    @F.arrow_udf("array<long>")
+    def own_buckets(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(family.buckets(family.locate_queries(vectors)[0])), pa.list_(pa.int64()))
 
-    def search_tile(entries: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(family, entries, block, k, recall, max_probes)
+    @F.arrow_udf("array<long>")
+    def likely_buckets(vectors: pa.Array, least_scores: pa.Array) -> pa.Array:
+        parts = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(vectors), _QUERIES_AT_ONCE))
+        probes = (_probes(family, vectors[part], least_scores[part], recall, max_probes) for part in parts)
+        return pa.array([buckets for part in probes for buckets in part], pa.list_(pa.int64()))
 
-    asked = rows.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "shard": every(index.shards)})
-    found = tiled(index.entries.withColumn("block", every(blocks))).cogroup(tiled(asked))
-    best = found.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    # An id lies in one shard, so nothing is found twice.
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    at_home = _visit(index, rows.withColumn("probes", own_buckets("vector")), blocks, k)
+    bounds = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+    bounded = rows.join(bounds, "id", "left").withColumn("probes", likely_buckets("vector", "score"))
+    return _visit(index, materialize(bounded.drop("score")), blocks, k)
 
 
 def probe_sequence(positions: np.ndarray, spread: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,49 +145,63 @@ def probe_sequence(positions: np.ndarray, spread: np.ndarray, length: int) -> tu
     return steps, best
 
 
-def _search_tile(
-    family: HashFamily, entries: pa.Table, block: pa.Table, k: int, recall: float, max_probes: int
-) -> pa.Table:
-    if not entries.num_rows or not block.num_rows:
-        return _RESULT.empty_table()
-    dimensions = len(family.projections) - 1
+def _probes(
+    family: HashFamily, vectors: pa.Array, least_scores: pa.Array, recall: float, max_probes: int
+) -> list[np.ndarray | None]:
+    """For each query, the buckets to visit for neighbours with at least its score; null where none will do."""
+    positions, perfect = family.locate_queries(vectors)
+    count, tables, hashes = positions.shape
+    spread = _distance(least_scores.fill_null(0).to_numpy() / perfect) / family.width
+    steps, chances = probe_sequence(positions.reshape(-1, hashes), np.repeat(spread, tables), max_probes)
+    homes = family.buckets(positions)
+    probed = homes[..., None] + np.einsum("qtph,th->qtp", steps.reshape(count, tables, -1, hashes), family.salts[:, 1:])
+    orders = (_enough_probes(own, recall) for own in chances.reshape(count, tables, -1))
+    return [
+        np.union1d(home, buckets.ravel()[order]) if bounded and len(order) else None
+        for home, buckets, order, bounded in zip(homes, probed, orders, least_scores.is_valid().to_pylist())
+    ]
+
+
+def _visit(index: Index, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+    """The best ``k`` in the buckets that each query ``probes``, or in all if that is null."""
+    dimensions = len(index.family.projections) - 1
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
+    def tiled(side: DataFrame) -> GroupedData:
+        return side.repartition(shuffle_partitions(side), "shard", "block").groupBy("shard", "block")
+
+    def search_tile(entries: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tile(entries, block, dimensions, k) if len(entries) and len(block) else _RESULT.empty_table()
+
+    asked = queries.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "shard": every(index.shards)})
+    tiles = tiled(index.entries.withColumn("block", every(blocks))).cogroup(tiled(asked))
+    best = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    # An id lies in one shard, so nothing is found twice.
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_tile(entries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Table:
     entries = entries.sort_by("id")
     ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"], dimensions)
-    query_ids, queries = block["id"].to_numpy(), _matrix(block["vector"], dimensions)
-    buckets = entries["buckets"].combine_chunks().flatten().to_numpy()
-    by_bucket = np.argsort(buckets)
-    names, firsts, sizes = np.unique(buckets[by_bucket], return_index=True, return_counts=True)
-    members = by_bucket // len(family.shifts)
-
-    def visit(probed: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(names, probed), len(names) - 1)
-        at = at[names[at] == probed]
-        merged = np.zeros(len(ids), bool)
-        merged[members[batches.ranges(firsts[at], sizes[at])]] = True
-        return merged
-
-    def rerank(query: int, merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        candidates = np.flatnonzero(merged & (ids != query_ids[query]))
-        return _best(ids[candidates], np.einsum("ij,j->i", vectors[candidates], queries[query]), k)
-
-    lengths = np.maximum(np.linalg.norm(queries, axis=1), np.finfo(float).tiny)
-    positions = family.locate(np.pad(queries / lengths[:, None], ((0, 0), (0, 1))))
-    homes = family.buckets(positions)
+    buckets = entries["buckets"].combine_chunks()
+    flat = buckets.flatten().to_numpy()
+    order = np.argsort(flat)
+    ordered, members = flat[order], buckets.value_parent_indices().to_numpy()[order]
+
     found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for query, query_id in enumerate(query_ids.tolist()):
-        # The query's own buckets give a distance that its true neighbours cannot exceed.
-        seen = visit(homes[query])
-        near = rerank(query, seen)
-        wanted = np.ones(len(ids), bool)
-        if len(near[0]) == k:
-            distance = _distance(near[1][-1] / lengths[query] / family.longest)
-            spread = np.full(len(family.shifts), distance / family.width)
-            steps, chances = probe_sequence(positions[query], spread, max_probes)
-            probed = homes[query][:, None] + np.einsum("tph,th->tp", steps, family.salts[:, 1:])
-            if len(order := _enough_probes(chances, recall)):
-                wanted = visit(probed.ravel()[order])
-        parts = [near, rerank(query, wanted & ~seen), *([found[query_id]] if query_id in found else [])]
-        found[query_id] = _best(*map(np.concatenate, zip(*parts)), k)
+    for query_id, query, probes in zip(block["id"].to_pylist(), _matrix(block["vector"], dimensions), block["probes"]):
+        merged = np.full(len(ids), not probes.is_valid)
+        if probes.is_valid:
+            low, high = (np.searchsorted(ordered, probes.values.to_numpy(), side) for side in ("left", "right"))
+            merged[members[batches.ranges(low, high - low)]] = True
+        candidates = np.flatnonzero(merged & (ids != query_id))
+        pieces = np.split(candidates, range(_ROWS_AT_ONCE, len(candidates), _ROWS_AT_ONCE))
+        scores = np.concatenate([np.einsum("ij,j->i", vectors.take(piece, axis=0), query) for piece in pieces])
+        best = _best(ids[candidates], scores, k)
+        found[query_id] = _best(*map(np.concatenate, zip(best, found[query_id])), k) if query_id in found else best
 
     matches, scores = zip(*found.values())
     asked = np.repeat(list(found), list(map(len, matches)))

@@ -2,6 +2,7 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ def test_recall_against_brute_force(spark, monkeypatch, shape):
     matrix = rng.standard_normal((3_000, 32))
     if shape == "clusters":
         matrix = 0.3 * matrix + rng.standard_normal((40, 32))[rng.integers(40, size=3_000)]
-    matrix *= rng.lognormal(0, 0.5, (3_000, 1)) if shape == "uneven lengths" else 1 / np.linalg.norm(matrix, axis=1)[:, None]
+    matrix *= rng.lognormal(
+        0, 0.5, (3_000, 1)
+    ) if shape == "uneven lengths" else 1 / np.linalg.norm(matrix, axis=1)[:, None]
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
     found = rows_of(neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")))
 
@@ -38,7 +41,9 @@ def test_probes_come_in_order_of_their_chance():
 
     def chance(steps):
         slots = np.floor(positions[0]) + steps - positions[0]
-        return math.prod(math.erf((low + 1) / spread / 2**0.5) / 2 - math.erf(low / spread / 2**0.5) / 2 for low in slots)
+        return math.prod(
+            math.erf((low + 1) / spread / 2**0.5) / 2 - math.erf(low / spread / 2**0.5) / 2 for low in slots
+        )
 
     steps, chances = neighbours.probe_sequence(positions, np.array([spread]), 8)
     expected = sorted(product((-1, 0, 1), repeat=3), key=chance, reverse=True)[:8]
@@ -46,6 +51,16 @@ def test_probes_come_in_order_of_their_chance():
     assert chances[0] == pytest.approx(list(map(chance, expected)), abs=1e-3)
 
 
+def test_clustered_data_needs_few_buckets(spark):
+    rng = np.random.default_rng(2)
+    matrix = 0.1 * rng.standard_normal((4_000, 32)) + rng.standard_normal((50, 32))[rng.integers(50, size=4_000)]
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    index = neighbours.build_index(vectors_of(spark, enumerate(matrix.tolist())))
+    least = np.sort(matrix @ matrix[0])[-21]
+    [probes] = neighbours._probes(index.family, pa.array([matrix[0]]), pa.array([least]), 0.96, 32)
+    assert 20 < index.entries.where(F.arrays_overlap("buckets", F.lit(probes))).count() < 200
+
+
 def test_ties_go_to_the_smaller_id_among_many_copies(spark):
     vectors = vectors_of(spark, [(number, [0.1, 0.7, 0.3]) for number in range(300)])
     found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 2"), 4)
@@ -54,7 +69,15 @@ def test_ties_go_to_the_smaller_id_among_many_copies(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (2, [1.0]), (3, [-1.0, -1.0]), (None, [5.0, 5.0]), *enumerate(unusable, 4)]
+    rows = [
+        (1, [1.0, 2.0]),
+        (1, [1.0, 2.0]),
+        (2, [3.0]),
+        (2, [1.0]),
+        (3, [-1.0, -1.0]),
+        (None, [5.0, 5.0]),
+        *enumerate(unusable, 4),
+    ]
     vectors = vectors_of(spark, rows).withColumns({name: F.lit("mine") for name in ("id", "vector", "shard", "score")})
     assert rows_of(neighbours.search(neighbours.build_index(vectors), vectors)) == [
         (1, 1, 2, 3.0),
