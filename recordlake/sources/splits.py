@@ -7,6 +7,8 @@ its file can be worked out in a table with one row for each split, and the rows
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.settings import shuffle_partitions
+
 SPLIT = ["file_path", "file_block_start"]
 ROW = "_row"
 
@@ -36,5 +38,6 @@ def with_split_facts(rows: DataFrame, splits: DataFrame, count: int, *facts: Col
     rows, narrow = rows.select("*", key), splits.select(key, *facts)
     if count <= BROADCAST_SPLITS:
         return rows.join(F.broadcast(narrow), "_split").drop("_split")
-    joined = rows.repartition("_split").join(narrow.hint("shuffle_hash"), "_split")
+    # A fixed number of partitions keeps any later row ids the same from job to job.
+    joined = rows.repartition(shuffle_partitions(rows), "_split").join(narrow.hint("shuffle_hash"), "_split")
     return joined.sortWithinPartitions("_split", ROW).drop("_split")

@@ -69,6 +69,7 @@ def test_person_types_are_recalled_and_ignore_held_out_ones(spark, data_dir, pat
     ("query", "fit"),
     [
         (queries.duplicate_match_model, "match_score BETWEEN 0 AND 1"),
+        (queries.wrong_update_model, "wrong_score BETWEEN 0 AND 1"),
         (queries.income_imputation, "predicted_income > 0 AND predicted_income < double('inf')"),
         (queries.person_type_inference, "company_score BETWEEN 0 AND 1"),
         (queries.customer_segments, "segment BETWEEN 0 AND 5"),
