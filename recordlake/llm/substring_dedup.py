@@ -12,7 +12,7 @@ source coordinates. As in BCALM 2 (Chikhi et al., 2016), the graph is never laid
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from recordlake.llm import batches
 from recordlake.llm.columns import attach, row_key, single_spaced, spare_name, text_or_empty, with_fields
 from recordlake.operators.lookup import broadcast_if_small
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import scratch_tables
+
+Store = Callable[[DataFrame], DataFrame]
 
 _BASE = 0x9E3779B97F4A7C15
 # A piece of a walk: its first edge, its number of edges, and the bytes of their words.
@@ -44,7 +46,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     id take nothing from each other, and a row without one neither loses nor causes the loss of anything.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(row_key().alias("row"), text_or_empty().alias("text"))
-    spans = _with_source_digests(_glue(_repeated_pieces(texts, window), window), texts)
     claim = F.struct("start", "length", F.col("source.doc_id").alias("source_id"), "source_start", "digest")
     claims = spare_name(docs, "_claims")
 
@@ -52,36 +53,37 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut(batch: pa.Array, claimed: pa.Array) -> pa.Array:
         return batches.by_chunks(_cut, batch, claimed)
 
-    claimed = attach(docs, row_key(), spans.groupBy("row").agg(F.sort_array(F.collect_set(claim))), claims)
+    with scratch_tables(docs.sparkSession) as store:
+        spans = _with_source_digests(store(_glue(_repeated_pieces(texts, window, store), window)), texts)
+        claimed = attach(docs, row_key(), spans.groupBy("row").agg(F.sort_array(F.collect_set(claim))), claims)
     return with_fields(claimed, cut("text", claims), ["text", "n_words", "n_removed", "spans"]).drop(claims)
 
 
-def _repeated_pieces(texts: DataFrame, window: int) -> DataFrame:
+def _repeated_pieces(texts: DataFrame, window: int, store: Store) -> DataFrame:
     """The paths and single edges that an earlier document has, each with the ``first`` occurrence of its words."""
-    paths = materialize(_in_shared_anchors(_pieces(texts, window)))
-    paths = _with_first(paths)
+    paths = store(_with_first(store(_in_shared_anchors(store(_pieces(texts, window)), store)), store))
     is_repeat = F.expr("ifnull(first.row.doc_id < row.doc_id, false)")
 
-    forks = _in_shared_anchors(paths.where(~is_repeat).select("row", "start", "anchor"))
-    forks = forks.groupBy("row").agg(F.collect_set("start"))
-    forked = attach(texts, F.col("row"), forks, "starts").where(F.isnotnull("starts"))
-    edges = _with_first(materialize(_pieces(forked, window)))
-    return materialize(paths.unionByName(edges).where(is_repeat).select("row", "start", "edges", "first"))
+    forks = _in_shared_anchors(paths.where(~is_repeat).select("row", "start", "anchor"), store)
+    forked = attach(texts, F.col("row"), forks.groupBy("row").agg(F.collect_set("start")), "starts")
+    edges = _with_first(store(_pieces(forked.where(F.isnotnull("starts")), window)), store)
+    return store(paths.unionByName(edges).where(is_repeat).select("row", "start", "edges", "first"))
 
 
-def _in_shared_anchors(pieces: DataFrame) -> DataFrame:
+def _in_shared_anchors(pieces: DataFrame, store: Store) -> DataFrame:
     shared = pieces.groupBy("anchor").agg((F.min("row.doc_id") < F.max("row.doc_id")).alias("shared"))
-    return pieces.join(materialize(shared.where("shared").select("anchor")), "anchor", "semi")
+    return pieces.join(store(shared.where("shared").select("anchor")), "anchor", "semi")
 
 
-def _with_first(pieces: DataFrame) -> DataFrame:
+def _with_first(pieces: DataFrame, store: Store) -> DataFrame:
     """Add the ``first`` occurrence to the pieces that several documents have.
 
     Each task reduces its pieces before they are shuffled, and adaptive execution splits the join of a hot one.
     """
     first = F.min(F.struct("row", "start", "first_byte", "last_byte")).alias("first")
     firsts = pieces.groupBy("anchor", "digest").agg(first, F.max("row.doc_id").alias("last"))
-    return pieces.join(materialize(firsts.where("first.row.doc_id < last").drop("last")), ["anchor", "digest"], "left")
+    firsts = store(firsts.where("first.row.doc_id < last").drop("last"))
+    return pieces.drop("first_byte", "last_byte").join(firsts, ["anchor", "digest"], "left")
 
 
 def _glue(pieces: DataFrame, window: int) -> DataFrame:
@@ -108,7 +110,7 @@ def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
     sources = texts.select(F.col("row").alias("source"), F.col("text").cast("binary").alias("bytes"))
     passage = F.expr("string(substring(bytes, first_byte + 1, last_byte - first_byte))")
     digest = F.unhex(F.sha2(single_spaced(passage), 256))
-    return sources.join(broadcast_if_small(materialize(spans)), "source").withColumn("digest", digest)
+    return sources.join(broadcast_if_small(spans), "source").withColumn("digest", digest)
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
