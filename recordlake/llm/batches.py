@@ -10,6 +10,7 @@ import xxhash
 
 # Working arrays are many times the size of their texts. This much text keeps them near the processor's cache.
 CHUNK_BYTES = 2**20
+_LONG_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
@@ -29,12 +30,21 @@ class Words(NamedTuple):
         """The distinct words, and which of them every word is."""
         words_and_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
         encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
-        return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        distinct, which = self.distinct()
-        return hash_all(distinct)[which]
+        """A 64-bit hash of every word. All words take in eight bytes at a time; very long ones are hashed singly."""
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=1)
+        lengths = (self.ends - self.starts).view(np.uint64)
+        hashes, live = scramble(lengths), np.arange(len(lengths))
+        for done in range(0, _LONG_WORD_BYTES, 8):
+            own = eights[self.starts[live] + done] << 8 * (8 - np.minimum(lengths[live] - done, 8))
+            hashes[live] = scramble(hashes[live] ^ own)
+            live = live[lengths[live] > done + 8]
+        hashes[live] = hash_all(
+            [self.data[start:end].tobytes() for start, end in zip(self.starts[live], self.ends[live])]
+        )
+        return hashes
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words, each followed by one space, and the offset of every word and of the end."""

@@ -49,6 +49,11 @@ def test_spliced_passages_and_a_very_long_text_match_brute_force(spark):
     assert removed(spark, texts, 50) == brute_force(texts, 50)
 
 
+def test_words_of_any_length_count_to_their_last_byte(spark):
+    words = ["x" * length + last for length in (0, 6, 7, 8, 15, 63, 64, 200) for last in "ab"]
+    assert removed(spark, words * 2, 1) == brute_force(words * 2, 1)
+
+
 def test_spans_are_compacted_and_the_layout_stays(spark):
     docs = documents(spark, ["a b c d e f g h i j k l", "x\ny  b c\td e f g h i j k z\n"])
     result = by_id(substring_dedup.remove_repeats(docs, 4), "text", "spans")
