@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.llm import batches
-from recordlake.llm.columns import attach, row_key, single_spaced, spare_name, text_or_empty, with_fields
-from recordlake.operators.lookup import broadcast_if_small
-from recordlake.sources.scratch import scratch_tables
+from recordlake.llm.columns import row_key, single_spaced, spare_name, with_fields
+from recordlake.sources.scratch import materialize, scratch_tables
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -42,21 +41,23 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A word goes, with the white space after it, if it lies in a run of ``window`` words that a document with a
     smaller ``doc_id`` also holds. Runs are judged on the input. ``spans`` say, in words, where each passage stood
-    and where it first occurs; they may overlap. A null, empty or short text stays as it is. Rows with the same
-    id take nothing from each other, and a row without one neither loses nor causes the loss of anything.
+    and where an earlier document has it; they may overlap. A null, empty or short text stays as it is. Rows with
+    the same id take nothing from each other, and a row without one neither loses nor causes the loss of anything.
     """
-    texts = docs.where(F.isnotnull("doc_id")).select(row_key().alias("row"), text_or_empty().alias("text"))
-    claim = F.struct("start", "length", F.col("source.doc_id").alias("source_id"), "source_start", "digest")
-    claims = spare_name(docs, "_claims")
+    texts = docs.where(F.isnotnull("doc_id")).select(row_key().alias("row"), "text")
+    with scratch_tables(docs.sparkSession) as store:
+        spans = materialize(_glue(_repeated_pieces(texts, window, store), window))
 
     @F.arrow_udf(_OUTPUTS)
     def cut(batch: pa.Array, claimed: pa.Array) -> pa.Array:
         return batches.by_chunks(_cut, batch, claimed)
 
-    with scratch_tables(docs.sparkSession) as store:
-        spans = _with_source_digests(store(_glue(_repeated_pieces(texts, window, store), window)), texts)
-        claimed = attach(docs, row_key(), spans.groupBy("row").agg(F.sort_array(F.collect_set(claim))), claims)
-    return with_fields(claimed, cut("text", claims), ["text", "n_words", "n_removed", "spans"]).drop(claims)
+    # Both joins deal the documents out by the same key, so where they need the same columns they share one shuffle.
+    key, claims = spare_name(docs, "_key"), spare_name(docs, "_claims")
+    keyed = docs.withColumn(key, row_key())
+    sources = keyed.select("doc_id", "text", key).toDF("doc_id", "text", "source")
+    claimed = keyed.join(_claims(spans, sources).toDF(key, claims), key, "left")
+    return with_fields(claimed, cut("text", claims), ["text", "n_words", "n_removed", "spans"]).drop(key, claims)
 
 
 def _repeated_pieces(texts: DataFrame, window: int, store: Store) -> DataFrame:
@@ -65,8 +66,8 @@ def _repeated_pieces(texts: DataFrame, window: int, store: Store) -> DataFrame:
     is_repeat = F.expr("ifnull(first.row.doc_id < row.doc_id, false)")
 
     forks = _in_shared_anchors(paths.where(~is_repeat).select("row", "start", "anchor"), store)
-    forked = attach(texts, F.col("row"), forks.groupBy("row").agg(F.collect_set("start")), "starts")
-    edges = _with_first(store(_pieces(forked.where(F.isnotnull("starts")), window)), store)
+    forked = texts.join(store(forks.groupBy("row").agg(F.collect_set("start").alias("starts"))), "row")
+    edges = _with_first(store(_pieces(forked, window)), store)
     return store(paths.unionByName(edges).where(is_repeat).select("row", "start", "edges", "first"))
 
 
@@ -91,7 +92,9 @@ def _glue(pieces: DataFrame, window: int) -> DataFrame:
     walk = ["row", "first.row AS source", "first.start - start AS shift"]
     heads = pieces.selectExpr(*walk, "start AS node", "first.first_byte")
     tails = pieces.selectExpr(*walk, "start + edges AS node", "first.last_byte")
-    ends = heads.join(tails, ["row", "source", "shift", "node"], "full").where("first_byte IS NULL OR last_byte IS NULL")
+    ends = heads.join(tails, ["row", "source", "shift", "node"], "full").where(
+        "first_byte IS NULL OR last_byte IS NULL"
+    )
     along = Window.partitionBy("row", "source", "shift").orderBy("node")
     ends = ends.distinct().withColumn("tail", F.lead(F.struct("node", "last_byte")).over(along))
     return ends.where(F.isnotnull("first_byte")).selectExpr(
@@ -105,12 +108,12 @@ def _glue(pieces: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_source_digests(spans: DataFrame, texts: DataFrame) -> DataFrame:
-    """The SHA-256 of the words that each span's source coordinates point at."""
-    sources = texts.select(F.col("row").alias("source"), F.col("text").cast("binary").alias("bytes"))
-    passage = F.expr("string(substring(bytes, first_byte + 1, last_byte - first_byte))")
-    digest = F.unhex(F.sha2(single_spaced(passage), 256))
-    return sources.join(broadcast_if_small(spans), "source").withColumn("digest", digest)
+def _claims(spans: DataFrame, sources: DataFrame) -> DataFrame:
+    """The spans of every row, each with the SHA-256 of the words that its source coordinates point at."""
+    passage = F.expr("string(substring(binary(text), first_byte + 1, last_byte - first_byte))")
+    digest = F.unhex(F.sha2(single_spaced(passage), 256)).alias("digest")
+    claim = F.struct("start", "length", F.col("doc_id").cast("long").alias("source_id"), "source_start", digest)
+    return sources.join(spans, "source").groupBy("row").agg(F.sort_array(F.collect_set(claim)))
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
@@ -194,7 +197,9 @@ def _cut(texts: pa.Array, claims: pa.Array) -> pa.Array:
 
     # The last byte of every text is the separator that splitting has added.
     owner, gone = words.owners()[removed], np.flatnonzero(removed)
-    lengths = np.minimum(np.append(words.starts, len(words.data))[gone + 1], words.bounds[owner + 1] - 1) - words.starts[gone]
+    lengths = np.minimum(
+        np.append(words.starts, len(words.data))[gone + 1], words.bounds[owner + 1] - 1
+    ) - words.starts[gone]
     kept = np.ones(len(words.data), bool)
     kept[words.bounds[1:] - 1] = False
     kept[batches.ranges(words.starts[gone], lengths)] = False
