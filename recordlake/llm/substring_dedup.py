@@ -62,12 +62,16 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _repeated_pieces(texts: DataFrame, window: int, store: Store) -> DataFrame:
     """The paths and single edges that an earlier document has, each with the ``first`` occurrence of its words."""
-    paths = store(_with_first(store(_in_shared_anchors(store(_pieces(texts, window)), store)), store))
+    # The table of all paths is the largest, and goes as soon as the shared ones are picked from it.
+    with scratch_tables(texts.sparkSession) as briefly:
+        shared = store(_in_shared_anchors(briefly(_pieces(texts, window)), briefly))
+    paths = store(_with_first(shared, store))
     is_repeat = F.expr("ifnull(first.row.doc_id < row.doc_id, false)")
 
     forks = _in_shared_anchors(paths.where(~is_repeat).select("row", "start", "anchor"), store)
-    forked = texts.join(store(forks.groupBy("row").agg(F.collect_set("start").alias("starts"))), "row")
-    edges = _with_first(store(_pieces(forked, window)), store)
+    forks = store(forks.groupBy("row").agg(F.collect_set("start").alias("starts")))
+    # The forks grow with the corpus, and their size as Parquet understates them, so they are never broadcast.
+    edges = _with_first(store(_pieces(texts.join(forks.hint("merge"), "row"), window)), store)
     return store(paths.unionByName(edges).where(is_repeat).select("row", "start", "edges", "first"))
 
 
@@ -113,7 +117,8 @@ def _claims(spans: DataFrame, sources: DataFrame) -> DataFrame:
     passage = F.expr("string(substring(binary(text), first_byte + 1, last_byte - first_byte))")
     digest = F.unhex(F.sha2(single_spaced(passage), 256)).alias("digest")
     claim = F.struct("start", "length", F.col("doc_id").cast("long").alias("source_id"), "source_start", digest)
-    return sources.join(spans, "source").groupBy("row").agg(F.sort_array(F.collect_set(claim)))
+    claims = sources.join(spans, "source").select("row", claim.alias("claim"))
+    return claims.groupBy("row").agg(F.sort_array(F.collect_set("claim")))
 
 
 def _pieces(texts: DataFrame, window: int) -> DataFrame:
