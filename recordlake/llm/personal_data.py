@@ -30,6 +30,8 @@ _CANDIDATE = rf"(?<!{_PART})(?={_PART}*?(?:{_SIGN})){_PART}++(?: \(?[0-9]{_PART}
 _SHORTEST_CANDIDATE = 6
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _CONTEXT_CHARS = 64
+# Patterns are hashed to at most so many slots, which are broadcast to sieve the words of the corpus.
+_SIEVE_SLOTS = 2**20
 _NOT_LETTERS = r"\P{L}++"
 
 
@@ -142,16 +144,18 @@ def _graph(texts: DataFrame, cued: DataFrame, min_support: int, min_confidence:
     supported = edges.groupBy("pattern").agg(F.sum("mentions").alias("mentions"), F.count("*").alias("values"))
     supported = materialize(supported.where(F.col("values") >= min_support).drop("values"))
 
-    # Each word is looked up once, as the last word of any patterns; only then is the word before it fetched.
-    endings = materialize(supported.select(F.substring_index("pattern", " ", -1).alias("word")).distinct())
+    # Both sides hash a pattern from its last word backwards, so no phrase of the corpus has to be spelled out.
+    backwards = F.reverse(F.split("pattern", " "))
+    supported = supported.withColumn("phrase", F.xxhash64(F.get(backwards, 0), F.get(backwards, 1)))
     words = texts.select(F.explode(F.array(F.split(F.lower("text"), _NOT_LETTERS))).alias("words"))
-    pairs = words.select(
-        F.inline(F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before")))
-    )
-    hits = pairs.join(broadcast_if_small(endings), "word", "semi")
-    phrases = hits.select(F.explode(F.array("word", F.concat_ws(" ", "before", "word"))).alias("pattern"))
-    counted = phrases.join(broadcast_if_small(supported), "pattern").groupBy("pattern")
-    specific = counted.agg(F.least(F.max("mentions") / F.count("*"), F.lit(1.0)).alias("specificity"))
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.array_prepend("words", "").alias("before"))
+    phrases = words.select(F.inline(pairs)).selectExpr("stack(2, xxhash64(word), xxhash64(word, before)) AS phrase")
+
+    slot = F.pmod("phrase", F.lit(_SIEVE_SLOTS))
+    sieve = F.broadcast(supported.select(slot.alias("slot")).distinct())
+    counts = phrases.join(sieve, slot == F.col("slot"), "semi").groupBy("phrase").count()
+    specificity = F.least(F.col("mentions") / F.col("count"), F.lit(1.0)).alias("specificity")
+    specific = counts.join(supported, "phrase").select("pattern", specificity)
     specific = materialize(specific.where(F.col("specificity") >= min_confidence))
     return materialize(edges.drop("mentions").join(broadcast_if_small(specific), "pattern"))
 
