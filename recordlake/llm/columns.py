@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.sampling import draw
-from recordlake.operators.lookup import broadcast_if_small
+from recordlake.operators.lookup import fits_broadcast
 from recordlake.sources.scratch import materialize
 
 # Words are the runs between these six ASCII characters.
@@ -64,12 +64,18 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
 def attach(rows: DataFrame, key: Column, table: DataFrame, name: str) -> DataFrame:
     """The rows with a column ``name``: the value for their key in a table of unique keys and values, or null.
 
-    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, in the plain
-    form of join whose hot keys adaptive execution splits over tasks.
+    A null key finds nothing. The table is broadcast if its measured size allows. Otherwise both sides are
+    shuffled, and adaptive execution splits the hot keys over tasks.
     """
     found_key, found = spare_name(rows, "_key"), spare_name(rows, f"_found_{name}")
-    table = broadcast_if_small(materialize(table)).toDF(found_key, found)
-    return rows.join(table, key == F.col(found_key), "left").withColumn(name, F.col(found)).drop(found_key, found)
+    table = materialize(table).toDF(found_key, found)
+    if fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), key == F.col(found_key), "left")
+    else:
+        # Spark splits no join whose partitioning a later grouping or join could reuse. The name keeps it apart.
+        same_key = F.struct(F.lit(name), key.alias(found_key)) == F.struct(F.lit(name), found_key)
+        joined = rows.join(table.where(F.isnotnull(found_key)), same_key, "left")
+    return joined.withColumn(name, F.col(found)).drop(found_key, found)
 
 
 def draw_rows(rows: DataFrame, identity: str, count: int, wanted: int, seed: int) -> DataFrame:
