@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm import batches
 from recordlake.llm.columns import draw_rows
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import materialize, release
 
 # Word beginnings of these lengths are terms too, so that an unseen inflection shares them with a seen one.
 STEM_BYTES = (4, 5, 6, 7, 8)
@@ -53,26 +53,27 @@ def train(
     """Fit the model to the ``text`` of at most ``max_examples`` documents, drawn evenly from those in ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null ids and labels are left out, an id with several labels is toxic
-    if any says so, and an id with several texts gives one of them. Spark finds the ``max_terms`` terms that go
+    if any says so, and an id with several texts gives one of them. Spark finds at most ``max_terms`` terms that go
     with the label most clearly, and only those are gathered for the fit. Without examples, every score is 0.1.
+
+    Common insults drown out rare ones, such as those of a small language. So the terms are tested a second time,
+    without the toxic examples that a first model already explains.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")))
     drawn = materialize(draw_rows(known, "doc_id", known.count(), max_examples, seed))
+    # This is the only pass over the corpus; all later ones read the examples.
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    terms = _telling_terms(examples, max_terms)
-
-    @F.arrow_udf("array<int>")
-    def features(texts: pa.Array) -> pa.Array:
-        def of_chunk(chunk: pa.Array) -> pa.Array:
-            rows, found = _features(chunk, terms)
-            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chunk) + 1)), found.astype(np.int32))
+    examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-        return batches.by_chunks(of_chunk, texts)
-
-    described = examples.groupBy("doc_id", "toxic").agg(F.max(features("text")).alias("features"))
-    rows = described.toArrow().sort_by("doc_id")
-    return _fit(terms, rows["features"].combine_chunks(), rows["toxic"].to_numpy().astype(float), rank, seed)
+    terms = _telling_terms(examples, max_terms)
+    model = _fit(terms, *_gather(examples, terms), rank, seed)
+    unexplained = score(examples, model, threshold=0.5).where("NOT toxic OR predicted = 0")
+    more = np.union1d(terms, _telling_terms(unexplained, max_terms - len(terms)))
+    if len(more) > len(terms):
+        model = _fit(more, *_gather(examples, more), rank, seed)
+    release(known, drawn, examples)
+    return model
 
 
 def score(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
@@ -110,6 +111,21 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.divmod(np.unique((owners[hits, None] * len(terms) + found)[found >= 0]), max(len(terms), 1))
 
 
+def _gather(examples: DataFrame, terms: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """For every example, by ascending id, the indexes of the terms that it holds; and the labels."""
+
+    def of_chunk(chunk: pa.Array) -> pa.Array:
+        rows, found = _features(chunk, terms)
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chunk) + 1)), found.astype(np.int32))
+
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        return batches.by_chunks(of_chunk, texts)
+
+    rows = examples.select("doc_id", "toxic", features("text").alias("features")).toArrow().sort_by("doc_id")
+    return rows["features"].combine_chunks(), rows["toxic"].to_numpy().astype(float)
+
+
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms whose G-test against the label beats what chance gives among so many, the clearest first."""
 

@@ -27,6 +27,14 @@ def test_an_interaction_that_no_sum_of_weights_can_express(spark):
     assert by_id(toxicity.score(docs, model), "predicted") == {doc: int(kind < 2) for doc, kind in enumerate(kinds)}
 
 
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    # "grux" and "snib" are made-up insults. Four examples in 300 tell nothing while a third of all are toxic.
+    rng, insults = random.Random(3), ["grux"] * 100 + ["snib"] * 4 + [""] * 196
+    docs = documents(spark, [" ".join([*prose(rng, 30), insult]) for insult in [*insults, "snib", "grux", ""]])
+    model = toxicity.train(docs, labelled(spark, [(doc, int(bool(insult))) for doc, insult in enumerate(insults)]))
+    assert by_id(toxicity.score(docs.where("doc_id >= 300"), model), "predicted") == {300: 1, 301: 1, 302: 0}
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark):
     rng = random.Random(2)
     long = " ".join(prose(rng, 200_000))
