@@ -68,11 +68,13 @@ def train(
 
     terms = _telling_terms(examples, max_terms)
     model = _fit(terms, *_gather(examples, terms), rank, seed)
-    unexplained = score(examples, model, threshold=0.5).where("NOT toxic OR predicted = 0")
+    # Scoring and counting in one stage would keep two Python workers on every core.
+    explained = materialize(score(examples.where("toxic"), model, 0.5).where("predicted = 1").select("doc_id"))
+    unexplained = examples.join(F.broadcast(explained), "doc_id", "anti")
     more = np.union1d(terms, _telling_terms(unexplained, max_terms - len(terms)))
     if len(more) > len(terms):
         model = _fit(more, *_gather(examples, more), rank, seed)
-    release(known, drawn, examples)
+    release(known, drawn, examples, explained)
     return model
 
 
