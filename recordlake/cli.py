@@ -12,10 +12,11 @@ from recordlake.plans.audit import gate, mending
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
-from recordlake.plans.etl import current, headers, load, maintenance, rollback, screening
+from recordlake.plans.etl import audited, current, headers, load, maintenance, retention, rollback, screening
 from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, TEXT_RECORD_SCHEMA
-from recordlake.sources.csv_files import InParts
+from recordlake.sources.csv_scan import InParts
 from recordlake.sources.dataset import Workspace
+from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table, UnfitTable
 from recordlake.streaming import activity, changes, ingest, medallion, quality
 from recordlake.streaming.feed import Feed
@@ -34,6 +35,9 @@ _OPTIONS = {
     "metastore": {"action": "store_true", "help": "use the tables of the cluster's Hive metastore"},
     "parts": {"action": "store_true", "help": "take a folder of part-NNNNN files as one file of the folder's name"},
     "by-line": {"action": "store_true", "help": "take every line as a record, even one that leaves a quote open"},
+    "verdicts": {"help": "new folder in which to save every record with its verdicts, as Parquet"},
+    "current": {"metavar": "NAME=LOCATION", "help": "current Silver table to merge the load into as well"},
+    "days": {"type": int, "default": retention.DAYS_KEPT, "help": "loads up to so many days old stay whole"},
     "keep-copies": {"action": "store_true", "help": "only merge files, and keep doubled rows"},
     "load": {"required": True, "type": date.fromisoformat, "help": "processing date of the load"},
     "buckets": {"type": int, "default": 16, "help": "into how many groups of files the table is divided by customer"},
@@ -49,7 +53,7 @@ _OPTIONS = {
     "target": {"required": True, "metavar": "NAME=LOCATION", "help": "the table that the job keeps"},
     **{
         name: {"required": True, "metavar": "TABLE", "help": _TABLE_HELP}
-        for name in ("bronze", "silver", "table", "quarantine")
+        for name in ("bronze", "silver", "table", "quarantine", "archive")
     },
 }
 _FEED = ("input", "checkpoint", "interval", "files-per-batch")
@@ -57,6 +61,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
 
 
 def _command(name: str, *options: str) -> Callable:
+    """Register a command. A question mark makes an option that is otherwise required optional for it."""
+
     def register(run: Callable[[SparkSession, Arguments], None]) -> Callable:
         _COMMANDS[name] = run, options
         return run
@@ -97,6 +103,14 @@ def _quarantine(spark: SparkSession, args: Arguments) -> Table:
     return Table(*_place(spark, args.quarantine)).attach()
 
 
+def _current(place: tuple[SparkSession, str, str], silver: PartitionedTable) -> KeyedTable:
+    table = current.current_table(*place)
+    if not table.is_started():
+        keyless = SnapshotTable(table.spark, f"{table.name}_keyless", f"{table.versions.location}_keyless")
+        current.build_current(silver.attach().read(), table, keyless)
+    return table
+
+
 def _read(spark: SparkSession, args: Arguments, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(args.input)
 
@@ -105,10 +119,25 @@ def _feed(args: Arguments) -> Feed:
     return Feed(_input(args), args.checkpoint, args.files_per_batch, args.interval)
 
 
-@_command("load", "input", "parts", "bronze", "silver", "date", "rerun", "existing")
+@_command("load", "input", "parts", "bronze", "silver", "current", "date", "rerun", "existing", "by-line")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
-    load.load_files(spark, _input(args), *_layers(spark, args), args.date, args.rerun, args.existing)
+    if args.current and args.rerun:
+        raise SystemExit("A current table would keep rows of the replaced load: use rollback, then load without --rerun")
+    place, (bronze, silver) = args.current and _located(spark, args.current), _layers(spark, args)
+    load.load_files(spark, _input(args), bronze, silver, args.date, args.rerun, args.existing, args.by_line)
+    if place:
+        current.apply_load(bronze, _current(place, silver), args.date)
+
+
+@_command("load-audited", "input", "parts", "bronze", "silver", "quarantine", "report", "date", "rerun", "existing")
+def _load_audited(spark: SparkSession, args: Arguments) -> None:
+    """Audit exported CSV files, and load the very records that were judged by their headers."""
+    tables = *_layers(spark, args), _partitioned(spark, args.quarantine)
+    figures, _ = audited.audit_and_load(
+        spark, _input(args), *tables, args.report, args.date, rerun=args.rerun, existing=args.existing
+    )
+    print(f"{figures.total_rows} records, of which {figures.valid_rows} are valid")
 
 
 @_command("load-history", "input", "bronze", "silver", "first", "last", "rerun", "existing")
@@ -127,25 +156,30 @@ def _rebuild(spark: SparkSession, args: Arguments) -> None:
 @_command("upsert", "input", "silver", "target", "quarantine")
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge Parquet updates into a current table, which starts from Silver if it is new."""
-    table = current.current_table(*_target(spark, args))
-    if not table.is_started():
-        keyless = SnapshotTable(spark, f"{table.name}_keyless", f"{table.versions.location}_keyless")
-        current.build_current(_partitioned(spark, args.silver).read(), table, keyless)
+    table = _current(_target(spark, args), PartitionedTable(*_place(spark, args.silver)))
     current.apply_updates(_read(spark, args, HISTORY_SCHEMA), table, _quarantine(spark, args))
 
 
-@_command("rollback", "load", "bronze", "target", "quarantine")
+@_command("rollback", "load", "bronze", "silver?", "target", "quarantine")
 def _rollback(spark: SparkSession, args: Arguments) -> None:
-    """Take one load out of a Bronze table that keeps record ids, and out of a current table."""
-    silver = current.current_table(*_target(spark, args))
-    withdrawn = rollback.withdraw_load(_partitioned(spark, args.bronze), silver, _quarantine(spark, args), args.load)
-    withdrawn.groupBy("action").count().orderBy("action").show()
+    """Take one load out of Bronze, a current table and, if it is named, the partitioned Silver table."""
+    table, silver = current.current_table(*_target(spark, args)), args.silver and _partitioned(spark, args.silver)
+    account = rollback.withdraw_load(_partitioned(spark, args.bronze), table, _quarantine(spark, args), args.load, silver)
+    account.groupBy("action").count().orderBy("action").show()
+
+
+@_command("archive", "bronze", "archive", "date", "days")
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Move the superseded rows of old loads from Bronze to an archive."""
+    tables = _partitioned(spark, args.bronze), _partitioned(spark, args.archive)
+    moved = retention.archive_superseded(*tables, args.date, args.days)
+    print(f"{sum(moved.values())} rows of {len(moved)} loads archived")
 
 
 @_command("headers", "input", "parts")
 def _headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV files whose header would make the load fill the wrong columns."""
-    unsafe = headers.header_drift(spark, _input(args)).where("NOT safe_to_load")
+    unsafe = headers.header_drift(spark, _input(args)).where("NOT safe_to_load").drop("extra_columns")
     for file in unsafe.orderBy("file_name").toLocalIterator():
         print(f"{file.file_name}: missing [{file.missing_columns}], moved [{file.moved_columns}]")
 
@@ -162,10 +196,11 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
     print(analyse_files(spark, _input(args), args.report, args.date).text())
 
 
-@_command("audit-files", "input", "parts", "report", "date", "by-line")
+@_command("audit-files", "input", "parts", "report", "date", "by-line", "verdicts")
 def _audit_files(spark: SparkSession, args: Arguments) -> None:
     """Audit the quality of customer CSV files."""
-    print(audit_files(spark, _input(args), args.report, args.date, by_line=args.by_line).text())
+    audit = audit_files(spark, _input(args), args.report, args.date, by_line=args.by_line, verdicts_path=args.verdicts)
+    print(audit.text())
 
 
 @_command("audit-table", "table", "report", "date")
@@ -213,11 +248,12 @@ def _apply_changes(spark: SparkSession, args: Arguments) -> None:
     mirror.apply_changes(_read(spark, args, CHANGE_SCHEMA), table, _quarantine(spark, args))
 
 
-@_command("erase", "input", "bronze", "silver")
+@_command("erase", "input", "bronze", "silver", "archive?")
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    """Remove the customers that Parquet change events delete from every Bronze and Silver partition."""
+    """Remove the customers that Parquet change events delete from every Bronze, Silver and archive partition."""
     customers = erasure.deleted_customers(_read(spark, args, CHANGE_SCHEMA))
-    layers = {"bronze": _partitioned(spark, args.bronze), "silver": _partitioned(spark, args.silver)}
+    named = {"bronze": args.bronze, "silver": args.silver, "archive": args.archive}
+    layers = {layer: _partitioned(spark, argument) for layer, argument in named.items() if argument}
     account = erasure.erase(customers, layers)
     account.show(account.count())
 
@@ -307,7 +343,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in (*options, "metastore"):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
+            flag = option.removesuffix("?")
+            command.add_argument(f"--{flag}", **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
         command.set_defaults(run=run, date=date.today(), parts=False)
     commands.choices["stream-files"].set_defaults(date=None)
     queries = dict(sorted(all_queries().items()))
@@ -326,5 +363,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = (builder.enableHiveSupport() if args.metastore else builder).getOrCreate()
     try:
         args.run(spark, args)
-    except (FileNotFoundError, UnfitTable) as error:
+    except (FileNotFoundError, UnfitTable, load.BrokenDelivery) as error:
         raise SystemExit(str(error)) from error

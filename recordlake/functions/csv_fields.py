@@ -6,23 +6,43 @@ from pyspark.sql import functions as F
 from recordlake.functions.dates import parse_calendar_date
 from recordlake.functions.numbers import DECIMAL, INTEGER
 
-_UNCLOSED = r'"(?:[^"]++|"")*+'
-_QUOTED = rf'{_UNCLOSED}"'
-_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = rf'"{_INSIDE}"'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
 
 # How a number of each type must be written.
 _NOTATION = {"bigint": INTEGER, "int": INTEGER, "double": DECIMAL}
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted, untrimmed fields. A quoted field may hold commas, line breaks and doubled quotes."""
+    """The unquoted, untrimmed fields. A quoted field may hold commas, line breaks and doubled quotes.
+
+    Text after a closing quote belongs to the field.
+    """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ",", -1))
 
 
 def ends_in_quotes(line: Column) -> Column:
     """Whether the line's last field opens a quote, as only its first character can, and leaves it open."""
-    return line.contains('"') & line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_UNCLOSED}\z')
+    return line.contains('"') & line.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_INSIDE}\z')
+
+
+def stays_in_quotes(line: Column) -> Column:
+    """:func:`ends_in_quotes` for a line that begins inside a quoted field."""
+    return ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
+
+
+def first_record(text: Column) -> Column:
+    """The first record of a file that begins with this text; null unless a line feed ends it there."""
+    record = F.regexp_extract(text, rf"\A(?:\r?\n)*+((?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD})\n", 1)
+    return F.nullif(without_return(record), F.lit(""))
+
+
+def without_return(record: Column) -> Column:
+    """The record without the carriage return of a CRLF line end."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def field_at(fields: Column, index: int) -> Column:
@@ -40,5 +60,6 @@ def parse_field(text: Column, data_type: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike(rf"\A{_QUOTED}\z"), F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE})"(.*)', group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}"), unquoted).otherwise(field)

@@ -38,6 +38,9 @@ RULES = {
     "partition": "Partition has eight digits",
 }
 
+# The columns in which a record's verdicts are given.
+VERDICTS = (*(f"{rule}_ok" for rule in RULES), "missing_fields", "failed_rules", "is_valid")
+
 _PARTITION_PATTERN = r"\A[0-9]{8}\z"
 
 

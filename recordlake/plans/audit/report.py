@@ -8,8 +8,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.plans.audit import totals
-from recordlake.plans.audit.records import REQUIRED_FIELDS, RULES, judge
+from recordlake.plans.audit import findings, long_fields, totals
+from recordlake.plans.audit.records import REQUIRED_FIELDS, RULES, VERDICTS, judge
 from recordlake.schema import KEY, PARTITION, PHONE, SOURCE_PHONE, TEXT_FIELDS
 from recordlake.sources import files
 from recordlake.sources.csv_files import TextFiles
@@ -96,9 +96,7 @@ class Audit:
 def audit(records: DataFrame, place: tuple[str, ...], run_date: date, run_time: datetime | None = None) -> Audit:
     """Audit any records, judging birth dates against ``run_date``. The report is dated ``run_time``, or now."""
     judged = judge(records, run_date)
-    figures = totals.summary(judged).first()
-    samples = [] if figures.all_valid else totals.first_failures(judged, place).collect()
-    return Audit(run_time or datetime.now(), figures, samples, place, judged)
+    return Audit(run_time or datetime.now(), *findings.of_table(judged, place), place, judged)
 
 
 def audit_files(
@@ -108,21 +106,35 @@ def audit_files(
     run_date: date,
     run_time: datetime | None = None,
     by_line: bool = False,
+    verdicts_path: str | None = None,
 ) -> Audit:
     """Audit the CSV files at ``input_path`` under their own headers and save the report over the previous one.
 
     Quoted fields may hold line breaks, unless every line is to be a record, ``by_line``. Either way the report names
-    the files that leave a quote open. The judged records keep their fields as they were read in ``raw``.
+    the files that leave a quote open. A field of any length is judged without being built, and cited by its lines.
+
+    After a light first pass, the records are put together and judged once. ``judged`` has the place and verdicts of
+    each, and its whole fields in ``raw``. Reading it repeats that work, unless it was saved in the new folder
+    ``verdicts_path`` on the way.
     """
     source = TextFiles(spark, input_path, multiline=not by_line)
+    records = source.records(abridge=long_fields.stand_ins)
     # Null means that the file's header has no such field, so the legacy phone is all there is.
-    records = source.records().withColumns({"raw": F.struct(*TEXT_FIELDS), PHONE: F.ifnull(PHONE, SOURCE_PHONE)})
+    records = records.withColumns({"raw": F.struct(*TEXT_FIELDS), PHONE: F.ifnull(PHONE, SOURCE_PHONE)})
+    place = _FILE_PLACE if by_line else (*_FILE_PLACE, "first_line", "last_line")
+    judged = findings.with_marks(judge(records, run_date), place)
+    judged = judged.select(*place, "raw", "unclosed_quote", "is_long", *VERDICTS, *findings.MARKS)
+    if verdicts_path:
+        judged.write.parquet(verdicts_path)
+        judged = spark.read.schema(judged.schema).parquet(verdicts_path)
+    found = findings.of_marks(judged, place)
+
     remarks = [
         f"Lines of {name} that end inside a quoted field: {count}" if by_line else f"{name} ends inside a quoted field."
         for name, count in source.unclosed().items()
     ]
-    place = _FILE_PLACE if by_line else (*_FILE_PLACE, "first_line")
-    result = replace(audit(records, place, run_date, run_time), remarks=remarks)
+    judged = _with_whole_fields(judged.drop(*findings.MARKS), source)
+    result = Audit(run_time or datetime.now(), *found, place, judged, remarks)
     files.write_text(spark, report_path, result.text())
     return result
 
@@ -134,5 +146,15 @@ def audit_table(table: Table, report_path: str, run_date: date, run_time: dateti
     return result
 
 
+def _with_whole_fields(judged: DataFrame, source: TextFiles) -> DataFrame:
+    """Put the fields of long records in place of their stand-ins. Each is built only if it is read."""
+    long = source.long_records()
+    if long is not None:
+        verdicts = judged.where("is_long").drop("raw").hint("shuffle_hash")
+        whole = verdicts.join(long.select("ordinal", *TEXT_FIELDS), "ordinal").withColumn("raw", F.struct(*TEXT_FIELDS))
+        judged = judged.where("NOT is_long").union(whole.select(judged.columns))
+    return judged.drop("is_long")
+
+
 def _percent(part: int, whole: int) -> Decimal:
     return (Decimal(100 * part) / (whole or 1)).quantize(Decimal("0.1"), ROUND_HALF_UP)

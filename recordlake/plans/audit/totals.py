@@ -93,6 +93,11 @@ def failing(judged: DataFrame) -> DataFrame:
     return where_computed(judged, ~F.col("is_valid"))
 
 
+def sample_columns(place: Sequence[str]) -> list[str]:
+    """What is shown of a failing record."""
+    return list(dict.fromkeys([*place, "missing_fields", "failed_rules", *SAMPLE_VALUES]))
+
+
 def first_failures(judged: DataFrame, place: Sequence[str], limit: int = SAMPLES) -> DataFrame:
     """The failing records that come first by ``place``, which is never null, with the values that were checked.
 
@@ -101,7 +106,7 @@ def first_failures(judged: DataFrame, place: Sequence[str], limit: int = SAMPLES
     met = sorted(row[0] for row in failing(judged).select(place[0]).take(limit * _SCOUTS_PER_SAMPLE))
     if len(met) >= limit:
         judged = judged.where(F.col(place[0]) <= met[limit - 1])
-    columns = list(dict.fromkeys([*place, "missing_fields", "failed_rules", *SAMPLE_VALUES]))
+    columns = sample_columns(place)
     first = failing(judged).select(columns).orderBy(columns).limit(limit)
     return first.withColumn("tp_pessoa", F.upper("tp_pessoa"))
 

@@ -1,20 +1,23 @@
 """A current Silver table, with one row for each customer instead of one for each customer and load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlake.functions.dates import stamp_of
 from recordlake.operators.latest import latest_per_key
 from recordlake.plans.customers import VERSION_ORDER, current_rows, keyed
 from recordlake.plans.etl.standardise import null_invalid_phone, to_bronze
-from recordlake.schema import ATTRIBUTES, KEY, LAYER_COLUMNS, LAYER_TYPES, LOADED, PARTITION, RECORD, UPDATED
+from recordlake.schema import ATTRIBUTES, BRONZE_TYPES, KEY, LAYER_COLUMNS, LOADED, PARTITION, RECORD, UPDATED
 from recordlake.sources.appends import append_once
 from recordlake.sources.keyed import KeyedTable
-from recordlake.sources.tables import SnapshotTable, Table
+from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
 
 
 def current_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
     """The latest row of every customer, with the ``record_id`` of the update that brought it."""
-    return KeyedTable(spark, name, location, {RECORD: "bigint", **LAYER_TYPES}, [KEY], VERSION_ORDER)
+    return KeyedTable(spark, name, location, BRONZE_TYPES, [KEY], VERSION_ORDER)
 
 
 def current_of_partitions(silver: DataFrame) -> DataFrame:
@@ -45,6 +48,13 @@ def apply_updates(updates: DataFrame, current: KeyedTable, quarantine: Table) ->
     current.upsert(as_silver_rows(keyed(updates)))
 
 
+def apply_load(bronze: PartitionedTable, current: KeyedTable, load_date: date) -> None:
+    """Upsert one load from a Bronze table that keeps record ids, reading only that load's partition."""
+    bronze.check(BRONZE_TYPES)
+    rows = keyed(bronze.only(bronze.read(), [stamp_of(load_date)]))
+    current.upsert(null_invalid_phone(rows).select(*BRONZE_TYPES))
+
+
 def merge_updates(updates: DataFrame, current: KeyedTable, quarantine: Table) -> DataFrame:
     """:func:`apply_updates`, and the table's rows with the ``action`` taken: inserted, updated or kept."""
     current.create()

@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.text import names_where
 from recordlake.schema import PHONE, SOURCE_COLUMNS, SOURCE_PHONE
-from recordlake.sources.csv_files import TextFiles
+from recordlake.sources.csv_headers import read_headers
 
 
 def header_drift(spark: SparkSession, input_path: str) -> DataFrame:
     """For every file, the source columns that its header lacks or has elsewhere, its extra ones, and ``safe_to_load``.
 
     Names compare exactly, but the phone may have its name of the lake. Extra columns at the end do no harm.
+    Only the headers are read.
     """
-    headers = TextFiles(spark, input_path, multiline=True).headers()
-    declared = F.transform("header", lambda name: F.when(name == PHONE, SOURCE_PHONE).otherwise(name))
+    headers = read_headers(spark, input_path)
+    declared = F.transform("names", lambda name: F.when(name == PHONE, SOURCE_PHONE).otherwise(name))
     places = F.col("places")
     found_at = F.transform(F.lit(SOURCE_COLUMNS), lambda name: F.array_position(declared, name))
-    extra = F.filter("header", lambda _, index: ~F.array_contains(places, index + 1))
+    extra = F.filter("fields", lambda _, index: ~F.array_contains(places, index + 1))
     missing = {name: places[index] == 0 for index, name in enumerate(SOURCE_COLUMNS)}
     moved = {name: ~places[index].isin(0, index + 1) for index, name in enumerate(SOURCE_COLUMNS)}
     return (
         headers.withColumn("places", found_at)
         .select(
             "file_name",
-            F.size("header").alias("column_count"),
+            F.size("names").alias("column_count"),
             names_where(missing).alias("missing_columns"),
             names_where(moved).alias("moved_columns"),
             F.array_join(extra, ",").alias("extra_columns"),

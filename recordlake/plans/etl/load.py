@@ -5,10 +5,15 @@ With ``rerun`` it takes the place of what its date holds, which makes it safe to
 whether it had finished or had stopped half way. Other partitions are never touched.
 
 Both tables are checked before either is written. With ``existing`` they must be in the catalog already;
-otherwise a missing one is created.
+otherwise a missing one is created. No load changes a table's columns or types. One with a 32-bit key is loaded like
+any other, but a delivery with a key that does not fit is refused as a whole.
+
+A Bronze table that the load creates keeps a lasting ``record_id`` with every row, which rollback and retention go
+by. Records that come with an id keep it, and those of files get one that sorts in load, file and line order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +23,45 @@ from recordlake.functions.dates import stamp_of
 from recordlake.operators.latest import latest_per_key
 from recordlake.plans.customers import VERSION_ORDER
 from recordlake.plans.etl.standardise import stamp_partition, standardise, to_bronze, to_silver
-from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, LOADED, PARTITION, PHONE, RECORD, UPDATED
-from recordlake.sources.csv_files import POSITION, read_typed
-from recordlake.sources.tables import PartitionedTable
+from recordlake.schema import (
+    BRONZE_TYPES,
+    KEY,
+    LAYER_COLUMNS,
+    LAYER_TYPES,
+    LOADED,
+    PARTITION,
+    PHONE,
+    RECORD,
+    SOURCE_COLUMNS,
+    UPDATED,
+    ddl,
+)
+from recordlake.sources.csv_files import POSITION, Delivery, TextFiles, read_delivery
+from recordlake.sources.record_ids import reserve_ids
+from recordlake.sources.tables import PartitionedTable, check_fit
+
+_FILES_NAMED = 10
+
+
+class BrokenDelivery(ValueError):
+    """Files that end inside a quoted field, so that nobody can tell where their last records begin."""
+
+
+class Layers:
+    """The tables of a load, each with the columns that it gets if it has to be created. Unfit ones are refused."""
+
+    def __init__(self, tables: Mapping[PartitionedTable, Mapping[str, str]], existing: bool = False):
+        self._tables = tables
+        self._found = [table for table in tables if existing or table.exists()]
+        for table in self._found:
+            table.check(LAYER_TYPES)
+
+    def accept(self, records: DataFrame) -> None:
+        """Refuse records that any of the tables cannot hold. Only then create those that are missing."""
+        check_fit(records, self._found)
+        for table, types in self._tables.items():
+            if table not in self._found:
+                table.create(ddl(types))
 
 
 def load_files(
@@ -31,33 +72,53 @@ def load_files(
     processing_date: date,
     rerun: bool = False,
     existing: bool = False,
+    by_line: bool = False,
 ) -> None:
-    """Load the customer CSV files at ``input_path`` as one delivery. They are parsed once for both tables."""
-    records = read_typed(spark, input_path).persist()
-    try:
-        load_delivery(records, POSITION, bronze, silver, processing_date, rerun, existing)
-    finally:
-        records.unpersist()
+    """Load the customer CSV files at ``input_path`` as one delivery. They are read and parsed once for both tables.
+
+    The records are those that the audit sees. So if a line turns out to end inside a quoted field, the files are read
+    anew with their line breaks, and if one never closes its quote, :class:`BrokenDelivery` is raised before any
+    write. With ``by_line`` every line is a record, whatever its quotes.
+    """
+    layers = Layers({bronze: BRONZE_TYPES, silver: LAYER_TYPES}, existing)
+    with _parsed(spark, input_path, by_line) as (records, span):
+        layers.accept(records)
+        records = with_record_ids(records, POSITION, span, bronze).select(RECORD, *SOURCE_COLUMNS, "file_name")
+        write_layers(records, bronze, silver, processing_date, rerun)
 
 
 def load_delivery(
     records: DataFrame,
-    arrival: str,
     bronze: PartitionedTable,
     silver: PartitionedTable,
     processing_date: date,
     rerun: bool = False,
     existing: bool = False,
 ) -> None:
-    """Load typed source records as one delivery. The column ``arrival`` tells which of them came later."""
-    _prepare([bronze, silver], existing)
-    rows = to_bronze(records, processing_date)
-    emptied = rerun and rows.isEmpty()
-    for table, layer_rows in ((bronze, rows), (silver, to_silver(rows, arrival))):
-        if emptied:
-            table.drop_partition(stamp_of(processing_date))
-        else:
-            _write(layer_rows, table, rerun)
+    """Load typed source records as one delivery. Their ``record_id`` tells which of them came later."""
+    Layers({bronze: BRONZE_TYPES, silver: LAYER_TYPES}, existing).accept(records)
+    write_layers(records, bronze, silver, processing_date, rerun)
+
+
+def with_record_ids(records: DataFrame, position: str, span: int, bronze: PartitionedTable) -> DataFrame:
+    """Give the records lasting ids, in the order of their distinct positions between 0 and ``span``."""
+    first = reserve_ids(bronze, span) if RECORD in bronze.read().columns else 0
+    return records.withColumn(RECORD, F.col(position) + first)
+
+
+def write_layers(records: DataFrame, bronze: PartitionedTable, silver: PartitionedTable, day: date, rerun: bool) -> None:
+    """Write one delivery to tables that :class:`Layers` has accepted it for."""
+    rows = to_bronze(records, day)
+    write_day(rows, bronze, day, rerun)
+    write_day(to_silver(rows, RECORD), silver, day, rerun, rows)
+
+
+def write_day(rows: DataFrame, table: PartitionedTable, day: date, rerun: bool, source: DataFrame | None = None) -> None:
+    """Write one partition. A rerun without rows drops it; if they are costly, their ``source`` is asked instead."""
+    if rerun and table.exists() and (rows if source is None else source).isEmpty():
+        table.drop_partition(stamp_of(day))
+    else:
+        _write(rows, table, rerun)
 
 
 def load_history(
@@ -74,11 +135,11 @@ def load_history(
     Loads never look at each other, so all of them share one write to each table. A rerun between two given
     dates also empties the days in between for which the history has no rows.
     """
-    _prepare([bronze, silver], existing)
     if first:
         history = history.where(F.col(LOADED) >= first)
     if last:
         history = history.where(F.col(LOADED) <= last)
+    Layers({bronze: BRONZE_TYPES, silver: LAYER_TYPES}, existing).accept(history)
     rows = to_bronze(history, F.col(LOADED))
     for table, layer_rows in ((bronze, rows), (silver, to_silver(rows, RECORD))):
         # The rows of a single load all go to one partition and need no arranging.
@@ -93,7 +154,7 @@ def load_history(
 
 def load_bronze(history: DataFrame, bronze: PartitionedTable) -> None:
     """Append the loads of a history to Bronze alone, for a lake whose Silver is kept by other jobs."""
-    _prepare([bronze], existing=False)
+    Layers({bronze: BRONZE_TYPES}).accept(history)
     bronze.append(bronze.clustered(to_bronze(history, F.col(LOADED))))
 
 
@@ -102,7 +163,7 @@ def rebuild_silver(history: DataFrame, silver: PartitionedTable, processing_date
 
     Returns those rows with the ``record_id`` that each came from, which Silver does not store.
     """
-    _prepare([silver], existing=False)
+    Layers({silver: LAYER_TYPES}).accept(history)
     rows = stamp_partition(standardise(latest_per_key(history, [KEY], VERSION_ORDER)), processing_date)
     if history.isEmpty():
         silver.drop_partition(stamp_of(processing_date))
@@ -125,12 +186,27 @@ def partition_totals(table: PartitionedTable) -> DataFrame:
     )
 
 
-def _prepare(tables: Sequence[PartitionedTable], existing: bool) -> None:
-    for table in tables:
-        if existing or table.exists():
-            table.check(LAYER_TYPES)
-    for table in tables:
-        table.create(LAYER_SCHEMA)
+@contextmanager
+def _parsed(spark: SparkSession, input_path: str, by_line: bool) -> Iterator[Delivery]:
+    """The typed records of the files, cached for the length of a block."""
+    with _cached(read_delivery(spark, input_path)) as delivery:
+        if by_line or not delivery.records.agg(F.bool_or("unclosed_quote")).first()[0]:
+            yield delivery
+            return
+    source = TextFiles(spark, input_path, multiline=True)
+    if broken := list(source.unclosed()):
+        raise BrokenDelivery(f"{len(broken)} of the files end inside a quoted field: {', '.join(broken[:_FILES_NAMED])}")
+    with _cached(source.typed()) as delivery:
+        yield delivery
+
+
+@contextmanager
+def _cached(delivery: Delivery) -> Iterator[Delivery]:
+    delivery.records.persist()
+    try:
+        yield delivery
+    finally:
+        delivery.records.unpersist()
 
 
 def _write(rows: DataFrame, table: PartitionedTable, rerun: bool) -> None:

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordlake.plans.etl import current, load, maintenance
-from recordlake.schema import KEY, RECORD, UPDATED
+from recordlake.plans.etl import current, load, maintenance, retention
+from recordlake.schema import KEY, PARTITION, RECORD, UPDATED
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
 
 
@@ -27,3 +27,12 @@ def bronze_remove_resent(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Workspace(spark).partitioned("bronze_distinct")
     maintenance.remove_resent(read_history(spark, data_dir), table)
     return table.read().select(RECORD, KEY, UPDATED, "copies", "first_load", "last_load")
+
+
+def bronze_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Where each record of the history lies once it is loaded and old loads are thinned out."""
+    workspace = Workspace(spark)
+    bronze, archive = workspace.partitioned("bronze"), workspace.partitioned("archive")
+    load.load_bronze(read_history(spark, data_dir), bronze)
+    retention.archive_superseded(bronze, archive, run_date)
+    return retention.whereabouts(bronze, archive).select(RECORD, "location", KEY, UPDATED, PARTITION)

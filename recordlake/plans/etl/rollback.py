@@ -9,32 +9,75 @@ from recordlake.functions.dates import stamp_of
 from recordlake.operators.lookup import lookup
 from recordlake.plans.customers import current_rows
 from recordlake.plans.etl.standardise import null_invalid_phone
-from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_TYPES, PARTITION, RECORD
-from recordlake.sources.appends import append_once
+from recordlake.schema import BRONZE_TYPES, KEY, LAYER_COLUMNS, LAYER_TYPES, PARTITION, RECORD, UPDATED
 from recordlake.sources.keyed import KeyedTable
-from recordlake.sources.scratch import materialize
-from recordlake.sources.tables import PartitionedTable, Table
+from recordlake.sources.scratch import materialize, release
+from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
 
 
-def withdraw_load(bronze: PartitionedTable, silver: KeyedTable, quarantine: Table, load_date: date) -> DataFrame:
-    """Leave Bronze, which must keep ``record_id``, and a current Silver table as if that load had never come.
+def withdraw_load(
+    bronze: PartitionedTable,
+    current: KeyedTable,
+    quarantine: Table,
+    load_date: date,
+    silver: PartitionedTable | None = None,
+) -> DataFrame:
+    """Leave Bronze, a current Silver table and, if given, the partitioned one as if that load had never come.
 
-    Its rows go to the quarantine. Returns the customers whose Silver row it had brought: each is ``restored`` to
-    its latest row in another load, or else ``removed``. Bronze gives up the rows last and every step can be
-    repeated, so a rollback that stopped is finished by running it again.
+    Its rows go to the quarantine. Returns the account: the customers whose current row it had brought, each either
+    ``restored`` to its latest row in another load or ``removed``. Record ids are null if Bronze does not keep them.
+
+    The account is stored, as the table ``<current>_rollback_<date>``, before the current table changes, and Bronze
+    gives up the rows last. So a rollback that stopped is finished by running it again, which returns the full account.
     """
-    bronze.check({RECORD: "bigint", **LAYER_TYPES})
-    silver.create()
+    for table in filter(None, (bronze, silver)):
+        table.check(LAYER_TYPES)
+    current.create()
     day = stamp_of(load_date)
-    withdrawn = F.col(PARTITION).eqNullSafe(day)
-    append_once(bronze.read().where(withdrawn), quarantine, RECORD)
-
-    hit = materialize(silver.read().where(withdrawn).select(KEY, F.col(RECORD).alias("withdrawn_record_id")))
-    if not silver.versions.read().where(withdrawn).isEmpty():
-        remaining = lookup(bronze.read().where(~withdrawn), hit, [KEY], "semi")
-        restored = null_invalid_phone(current_rows(remaining)).select(RECORD, *LAYER_COLUMNS)
-        silver.replace(silver.versions.read().where(~withdrawn).unionByName(restored))
-    bronze.drop_partition(day)
-
-    action = F.when(F.isnull(RECORD), "removed").otherwise("restored").alias("action")
-    return hit.join(silver.read(), KEY, "left").select(KEY, action, "withdrawn_record_id", RECORD, *LAYER_COLUMNS[1:])
+    in_load = F.col(PARTITION).eqNullSafe(day)
+    stored = bronze.read()
+    if RECORD not in stored.columns:
+        stored = stored.withColumn(RECORD, F.lit(None).cast("bigint"))
+    _set_aside(stored.where(in_load), quarantine, day)
+
+    account = SnapshotTable(current.spark, f"{current.name}_rollback_{day}", f"{current.versions.location}/rollbacks/{day}")
+    is_applied = current.versions.read().where(in_load).isEmpty()
+    if is_applied and account.attach().exists():
+        changes = account.read()
+    else:
+        hit = materialize(_brought_by(current.read().where(in_load), stored.where(in_load)))
+        changes = account.replace(_account(hit, stored.where(~in_load), current.versions.read().where(~in_load)))
+        release(hit)
+    if not is_applied:
+        restored = changes.where("action = 'restored'").select(*BRONZE_TYPES)
+        current.replace(current.versions.read().where(~in_load).unionByName(restored))
+    for table in filter(None, (silver, bronze)):
+        table.drop_partition(day)
+    return changes
+
+
+def _set_aside(rows: DataFrame, quarantine: Table, day: str) -> None:
+    """Append what the quarantine lacks of the load's rows. They are compared whole, as they may have no ids."""
+    if quarantine.exists():
+        held = quarantine.read().where(F.col(PARTITION) == day)
+        for name, data_type in rows.dtypes:
+            if name not in held.columns:
+                quarantine.add_column(name, data_type)
+        if not held.isEmpty():
+            rows = rows.exceptAll(quarantine.read().where(F.col(PARTITION) == day).select(rows.columns))
+    quarantine.append(rows)
+
+
+def _brought_by(current_rows_of_load: DataFrame, load_rows: DataFrame) -> DataFrame:
+    """The customers with their ``withdrawn_record_id``. A current table that began from Silver has it in Bronze only."""
+    in_bronze = current_rows(load_rows.select(KEY, UPDATED, RECORD)).select(KEY, F.col(RECORD).alias("in_bronze"))
+    found = current_rows_of_load.select(KEY, RECORD).join(in_bronze, KEY, "left")
+    return found.select(KEY, F.coalesce(RECORD, "in_bronze").alias("withdrawn_record_id"))
+
+
+def _account(hit: DataFrame, in_bronze: DataFrame, in_current: DataFrame) -> DataFrame:
+    """What becomes of each customer. Updates that never passed through Bronze count too, if they are still stored."""
+    remaining = null_invalid_phone(in_bronze).select(*BRONZE_TYPES).unionByName(in_current)
+    best = current_rows(lookup(remaining, hit, [KEY], "semi")).withColumn("action", F.lit("restored"))
+    action = F.ifnull("action", F.lit("removed")).alias("action")
+    return hit.join(best, KEY, "left").select(KEY, action, "withdrawn_record_id", RECORD, *LAYER_COLUMNS[1:])

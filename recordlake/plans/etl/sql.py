@@ -6,6 +6,7 @@ from recordlake.plans.common_sql import (
     NEWEST_FIRST,
     NINE_ATTRIBUTES,
     SILVER_VALUES,
+    TODAY,
     TODAY_STAMP,
     stamp,
 )
@@ -34,3 +35,12 @@ SELECT min(record_id) AS record_id, cod_cliente, dt_atualizacao, count(*) AS cop
 FROM update_history
 GROUP BY cod_cliente, dt_atualizacao, {NINE_ATTRIBUTES}
 """
+
+BRONZE_RETENTION = f"""
+WITH aged AS (SELECT *, {TODAY} - dt_carga > 180 AS is_old FROM update_history)
+SELECT record_id,
+       CASE WHEN is_old AND row_number() OVER (PARTITION BY is_old, cod_cliente ORDER BY {NEWEST_FIRST}) > 1
+            THEN 'archive' ELSE 'bronze' END AS location,
+       cod_cliente, dt_atualizacao, {stamp('dt_carga')} AS anomesdia
+FROM aged
+"""

@@ -50,11 +50,14 @@ CUSTOMER_TYPES = dict(zip(CUSTOMER_COLUMNS, SOURCE_TYPES.values()))
 ATTRIBUTES = _lake_names(SOURCE_ATTRIBUTES)
 LAYER_TYPES = {**CUSTOMER_TYPES, PARTITION: "string"}
 LAYER_COLUMNS = list(LAYER_TYPES)
+# Bronze also keeps a lasting id for every record.
+BRONZE_TYPES = {RECORD: "bigint", **LAYER_TYPES}
 
 _IMAGE_TYPES = {name: data_type for name, data_type in SOURCE_TYPES.items() if name != KEY}
 
 SOURCE_SCHEMA = ddl(SOURCE_TYPES)
 LAYER_SCHEMA = ddl(LAYER_TYPES)
+BRONZE_SCHEMA = ddl(BRONZE_TYPES)
 HISTORY_SCHEMA = ddl({RECORD: "bigint", **SOURCE_TYPES, LOADED: "date"})
 TEXT_RECORD_SCHEMA = ddl({RECORD: "bigint", **dict.fromkeys(TEXT_FIELDS, "string")})
 CHANGE_SCHEMA = ddl(

@@ -1,196 +1,181 @@
 """Customer deliveries as CSV files: typed by position for the load, or as text by header for the audit.
 
-An input path is a file, a folder of files or a glob. Every file starts with a header. All readers here cut a file
-into the same records and fields, and number the records by a first, light pass instead of a copy or a shuffle.
+All readers here cut a file into the same records and fields. The typed one reads the files once. The others number
+the records without gaps, for which they make a first, light pass instead of a copy or a shuffle.
 """
 
-import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.csv_fields import ends_in_quotes, field_at, parse_field, split_fields
-from recordlake.operators.ordered import with_running_totals
-from recordlake.schema import SOURCE_TYPES, TEXT_FIELDS
-from recordlake.sources import files
-from recordlake.sources.csv_records import whole_records
-from recordlake.sources.dataset import small_frame
-from recordlake.sources.scratch import materialize
-from recordlake.sources.splits import ROW, SPLIT, pinned, with_place, with_row_ids, with_split_facts
-
-log = logging.getLogger(__name__)
+from recordlake.schema import SOURCE_COLUMNS, SOURCE_TYPES, TEXT_FIELDS
+from recordlake.sources.csv_records import RECORD_KEY, MultilineRecords, join_lines
+from recordlake.sources.csv_scan import in_file_order, scan_lines, source_of, split_by_split, with_numbers
+from recordlake.sources.scratch import materialize, release
+from recordlake.sources.splits import PLACE, ROW, ROWS_PER_SPLIT, SPLIT, first_rows, stay_in_place, with_split_facts
 
 POSITION = "position"
 
+# Makes fewer or shorter lines of the ``field_lines`` of long records.
+Abridger = Callable[[DataFrame], DataFrame]
+
 
-class InParts(str):
-    """An input path below which a folder of ``part-NNNNN`` files, as Spark writes them, is one file of its name."""
+class Delivery(NamedTuple):
+    """Typed records with their ``file_name``, ``unclosed_quote`` and a ``position`` in file and line order.
 
+    Positions are distinct, lie between 0 and ``span``, and may have gaps.
+    """
 
-def read_typed(spark: SparkSession, path: str) -> DataFrame:
-    """The eleven source columns of every line, and a ``position`` that sorts in file and line order."""
-    return typed_records(pinned(with_place(_scan(spark, path))), path).drop("file_name")
+    records: DataFrame
+    span: int
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that arrive in a folder. Give each batch to :func:`typed_records`."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    with _required(spark, path):
-        return with_place(reader.text(str(path)))
+def read_typed(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The eleven source columns of every record, and a ``position`` that sorts in file and line order."""
+    return read_delivery(spark, path, multiline).records.select(*SOURCE_COLUMNS, POSITION)
 
 
-def typed_records(lines: DataFrame, path: str) -> DataFrame:
-    """The source columns, ``position`` and ``file_name``, from the lines of whole files that were read at ``path``.
+def read_delivery(spark: SparkSession, path: str, multiline: bool = False) -> Delivery:
+    """The files under the declared schema, with a record for every line or, if ``multiline``, as the audit cuts them.
 
     Fields bind by position. Extra ones are dropped; absent, empty and unparsable ones are null. Nothing is trimmed.
     """
-    records = with_row_ids(lines.where("line != ''"))
-    numbered = _numbered(records, *_splits(records, path))
-    values = (
-        parse_field(field_at(F.col("fields"), at), kind).alias(name)
-        for at, (name, kind) in enumerate(SOURCE_TYPES.items())
+    return TextFiles(spark, path, multiline).typed() if multiline else typed_lines(scan_lines(spark, path), path)
+
+
+def typed_lines(scanned: DataFrame, path: str) -> Delivery:
+    """A record for every line of whole files that were scanned at ``path``, in one pass.
+
+    Nothing is counted: every split gets room for as many rows as it could have. Only its first line is read
+    ahead, to learn which splits begin with a header.
+    """
+    lines, count = split_by_split(scanned.where("line != ''"))
+    line = F.col("line")
+    heads = first_rows(lines, 1).select(SPLIT, f"{PLACE}.*", ends_in_quotes(line).alias("open_head"))
+    splits = in_file_order(heads.withColumns({"rows": F.lit(ROWS_PER_SPLIT), "source": source_of(path)}), count)
+    records = with_numbers(lines, splits, count, F.expr("open_head AND _headers = 1 AS open_header")).withColumns(
+        {"fields": split_fields(line), "unclosed_quote": ends_in_quotes(line) | F.col("open_header")}
     )
-    return numbered.select(*values, F.col("ordinal").alias(POSITION), "file_name")
+    return _typed(records, [field_at(F.col("fields"), at) for at in range(len(SOURCE_COLUMNS))], count)
 
 
 class TextFiles:
     """CSV files as untyped records, each file under its own header, of any width.
 
-    With ``multiline`` a quoted field may hold line breaks. Without it every line is a record, so a stray quote
-    spoils only its own line.
+    With ``multiline`` a quoted field may hold line breaks, and be as long as its file. Without it every line is a
+    record, so a stray quote spoils only its own line.
     """
 
     def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
-        self._path, self._scan = path, _scan(spark, path, "\n" if multiline else None)
-        lines = pinned(with_place(self._scan))
+        self._multiline = None
         if multiline:
-            self._records = whole_records(lines)
+            lines, self._count = split_by_split(scan_lines(spark, path, lineSep="\n"))
+            self._multiline = MultilineRecords(lines, self._count)
+            splits = self._multiline.splits.drop("ranges")
+            splits = splits.join(self._multiline.first_records().drop("fields"), SPLIT, "left")
         else:
-            records = with_row_ids(lines.where("line != ''"))
-            self._records = records.withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
-        # A collecting aggregate also makes Spark hash the splits, where it would sort all lines to find the first.
-        unclosed = F.size(F.collect_list(F.when(F.col("unclosed_quote"), True))).alias("unclosed")
-        splits, self._count = _splits(self._records, path, F.min_by("line", ROW).alias("first"), unclosed)
-        header = F.first("first").over(Window.partitionBy("file_path").orderBy("file_block_start"))
-        self._splits = materialize(splits.withColumn("header", split_fields(header)).drop("first"))
+            lines, self._count = split_by_split(scan_lines(spark, path).where("line != ''"))
+            self._lines = lines.withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
+            splits = _count_lines(self._lines)
+        header = F.first("names").over(Window.partitionBy("source", "file_path").orderBy("file_block_start"))
+        headed = splits.where("rows > 0").withColumn("source", source_of(path)).withColumn("header", header)
+        self._splits = materialize(in_file_order(headed.drop("names"), self._count))
+        if multiline:
+            release(self._multiline.splits)
 
     def lines(self) -> DataFrame:
-        """Every record as its ``line`` and ``fields``, with its place and its file's ``header_width``."""
-        return _numbered(self._records, self._splits, self._count, F.size("header").alias("header_width"))
+        """Every line's record as its ``line`` and ``fields``, with its place and its file's ``header_width``."""
+        records = self._numbered(self._lines, F.size("header").alias("header_width"))
+        return records.withColumn("fields", split_fields(F.col("line"))).drop(SPLIT, ROW, PLACE)
 
-    def records(self, names: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-        """Each record's place, its named fields, ``unclosed_quote`` and, if multiline, ``first_line``.
+    def records(self, names: Sequence[str] = TEXT_FIELDS, abridge: Abridger | None = None) -> DataFrame:
+        """Each record's place, its named fields, ``unclosed_quote`` and, if multiline, its first and last line.
 
-        ``record_no`` counts a file's records from 1 and ``ordinal`` those of all files, in name order.
-        A field that is empty or cut off is ``''``; one that the header does not name is null.
+        ``record_no`` counts a file's records from 1 and ``ordinal`` those of all files, in name order. Within a
+        partition, the records marked ``in_order`` come by ascending ordinal. A field that is empty or cut off is
+        ``''``; one that the header does not name is null.
+
+        A value is built only if its column is read, and then it must fit in a task's memory. A reader that needs
+        less than the whole text can ``abridge`` the fields of the records marked ``is_long``.
         """
-        # Each name becomes the index of its field. Where a header has a name twice, the later one counts.
-        from_end = (F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names)
-        indexes = F.array(*((F.size("header") - place).cast("int") for place in from_end)).alias("_at")
-        values = (
-            f"if(_at[{n}] IS NULL, NULL, ifnull(get(fields, _at[{n}]), '')) AS `{name}`" for n, name in enumerate(names)
-        )
-        found = (name for name in ("first_line", "unclosed_quote") if name in self._records.columns)
-        numbered = _numbered(self._records, self._splits, self._count, indexes)
-        return numbered.selectExpr("ordinal", "file_name", "record_no", *values, *found)
-
-    def headers(self) -> DataFrame:
-        """The ``file_name`` and ``header`` of every file. One that has only empty lines has an empty header."""
-
-        def by_source(rows: DataFrame, *columns: str) -> DataFrame:
-            # A local path is listed with one slash after its scheme or with three.
-            return rows.select(F.regexp_replace(_source(self._path), r"\Afile:/+", "file:/").alias("source"), *columns)
-
-        listed = small_frame(self._scan.sparkSession, ([path] for path in self._scan.inputFiles()), "file_path string")
-        headers = by_source(self._splits, "file_path", "header").groupBy("source").agg(
-            F.min_by("header", "file_path").alias("header")
-        )
-        found = by_source(listed).distinct().join(headers, "source", "left")
-        return found.select(
-            _name_of(F.col("source")).alias("file_name"), F.coalesce("header", F.array()).alias("header")
-        )
+        return self._records(names, _indexes_by_name(names), abridge)
+
+    def long_records(self, names: Sequence[str] = TEXT_FIELDS) -> DataFrame | None:
+        """Only those :meth:`records` that are marked ``is_long``, whole; None if there are none."""
+        return self._long_records(names, _indexes_by_name(names), None)
+
+    def typed(self) -> Delivery:
+        """The records under the declared schema, with fields bound by position."""
+        records = self._records(SOURCE_COLUMNS, F.lit(list(range(len(SOURCE_COLUMNS)))), None)
+        return _typed(records, [F.nullif(F.col(name), F.lit("")) for name in SOURCE_COLUMNS], self._count)
 
     def unclosed(self) -> dict[str, int]:
         """The names of the files in which records end inside a quoted field, and how many do."""
         return dict(sorted(self._splits.where("unclosed > 0").groupBy("file_name").sum("unclosed").collect()))
 
+    def _numbered(self, records: DataFrame, *facts: Column | str) -> DataFrame:
+        return with_numbers(records, self._splits, self._count, *facts)
 
-def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
-    """The places and named fields of :meth:`TextFiles.records`."""
-    return TextFiles(spark, path, multiline).records(names).drop("first_line", "unclosed_quote")
+    def _records(self, names: Sequence[str], indexes: Column, abridge: Abridger | None) -> DataFrame:
+        in_order = F.lit(stay_in_place(self._count))
+        if self._multiline:
+            stitched = self._multiline.stitched.withColumn("in_order", F.lit(False))
+            records = self._multiline.in_place().withColumn("in_order", in_order).unionByName(stitched)
+        else:
+            records = self._lines.withColumn("in_order", in_order)
+        records = self._placed(records, indexes).withColumn("fields", split_fields(F.col("line")))
+        short = self._named(records, names, "get(fields, _at[{0}])", "in_order", "false AS is_long")
+        long = self._long_records(names, indexes, abridge)
+        return short if long is None else short.union(long)
 
+    def _long_records(self, names: Sequence[str], indexes: Column, abridge: Abridger | None) -> DataFrame | None:
+        if not self._multiline or self._multiline.long is None:
+            return None
 
-def _scan(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    with _required(spark, path):
-        return spark.read.text(str(path), lineSep=line_end, recursiveFileLookup=True)
+        def with_indexes(field_lines: DataFrame) -> DataFrame:
+            return with_split_facts(field_lines, self._splits, self._count, indexes.alias("_at"))
 
+        wanted = with_indexes(self._multiline.field_lines).where("array_contains(_at, field)")
+        if abridge:
+            wanted = with_indexes(abridge(wanted.drop("_at")))
+        texts = {f"_{n}": F.expr(f"if(field = _at[{n}], text, NULL)") for n in range(len(names))}
+        records = self._placed(self._multiline.long, indexes)
+        # The narrow side is hashed, so that the values are neither broadcast nor sorted.
+        records = records.hint("shuffle_hash").join(join_lines(wanted, RECORD_KEY, texts), RECORD_KEY, "left")
+        return self._named(records, names, "_{0}", "false AS in_order", "true AS is_long")
 
-def _splits(records: DataFrame, path: str, *more: Column) -> tuple[DataFrame, int]:
-    """For every split, the row of its first record and what turns a row id into numbers; and their count."""
-    is_first = F.col("file_block_start") == F.min("file_block_start").over(Window.partitionBy("file_path"))
-    splits = materialize(
-        records.groupBy(*SPLIT)
-        .agg(F.min(ROW).alias("first_row"), F.count("*").alias("rows"), *more)
-        .withColumns({"headers": is_first.cast("int"), "order": _path_order(F.col("file_path")), "all": F.lit(0)})
-        .withColumn("records", F.col("rows") - F.col("headers"))
-    )
-    count = splits.count()
-    in_source = F.sum("records").over(Window.partitionBy(_source(path)).orderBy(*SPLIT))
-    after_last = F.col("first_row") + F.col("rows")
-    offsets = {
-        "file_name": _name_of(_source(path)),
-        "_first_record": F.col("first_row") + F.col("headers"),
-        "_file_offset": in_source + 1 - after_last,
-        "_offset": F.col("running_records") + 1 - after_last,
-    }
-    totals = with_running_totals(splits, ["all"], ["order", "file_block_start"], ["records"], count)
-    return totals.withColumns(offsets), count
-
-
-def _numbered(records: DataFrame, splits: DataFrame, count: int, *facts: Column) -> DataFrame:
-    """Drop the headers, and add ``ordinal``, ``record_no``, ``file_name``, ``fields`` and facts of the splits."""
-    row, offsets = F.col(ROW), ("_first_record", "_file_offset", "_offset")
-    numbers = {"ordinal": row + F.col("_offset"), "record_no": row + F.col("_file_offset")}
-    return (
-        with_split_facts(records, splits, count, "file_name", *offsets, *facts)
-        .where(row >= F.col("_first_record"))
-        .withColumns(numbers | {"fields": split_fields(F.col("line"))})
-        .drop(*SPLIT, ROW, *offsets)
-    )
-
+    def _placed(self, records: DataFrame, indexes: Column) -> DataFrame:
+        return self._numbered(records, indexes.alias("_at"), *["lines_before"] * bool(self._multiline))
 
-def _source(path: str) -> Column:
-    """The path of the file, or of the folder that it is a part of."""
-    file_path = F.col("file_path")
-    return F.regexp_replace(file_path, r"/part-[0-9]{5}[^/]*\z", "") if isinstance(path, InParts) else file_path
+    def _named(self, records: DataFrame, names: Sequence[str], value: str, *marks: str) -> DataFrame:
+        values = (f"if(_at[{n}] IS NULL, NULL, ifnull({value.format(n)}, '')) AS `{name}`" for n, name in enumerate(names))
+        lines = [f"lines_before + {end} + 1 AS {end}_line" for end in ("first", "last") if self._multiline]
+        return records.selectExpr("ordinal", "file_name", "record_no", *values, *lines, "unclosed_quote", *marks)
 
 
-def _name_of(path: Column) -> Column:
-    return _readable(F.substring_index(path, "/", -1))
+def read_text(spark: SparkSession, path: str, names: Sequence[str] = TEXT_FIELDS, multiline: bool = False) -> DataFrame:
+    """The places and named fields of :meth:`TextFiles.records`."""
+    records = TextFiles(spark, path, multiline).records(names)
+    return records.drop("first_line", "last_line", "unclosed_quote", "in_order", "is_long")
 
 
-def _path_order(file_path: Column) -> Column:
-    """Sorts name by name, so that a folder of parts takes the place that a file of its name would."""
-    return F.replace(_readable(file_path), F.lit("/"), F.lit("\x01"))
+def _count_lines(lines: DataFrame) -> DataFrame:
+    """For every split: its place, how many lines it has, how many leave a quote open, and the fields of the first."""
+    head = F.collect_list(F.when(F.col(ROW) == 0, F.struct(f"{PLACE}.*", "line")))[0].alias("head")
+    counted = lines.groupBy(SPLIT).agg(head, F.count("*").alias("rows"), F.count_if("unclosed_quote").alias("unclosed"))
+    return counted.select("*", "head.*").withColumn("names", split_fields(F.col("line"))).drop("head", "line")
 
 
-def _readable(path: Column) -> Column:
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+def _indexes_by_name(names: Sequence[str]) -> Column:
+    """The index of each name's field, or null. Where a header has a name twice, the later one counts."""
+    from_end = (F.nullif(F.array_position(F.reverse("header"), name), F.lit(0)) for name in names)
+    return F.array(*((F.size("header") - place).cast("int") for place in from_end))
 
 
-@contextmanager
-def _required(spark: SparkSession, path: str) -> Iterator[None]:
-    """A missing input is an error, and CSV files that Spark takes to be hidden are at least named."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"No input at {path}") from error
-        raise
-    if hidden := files.matching_names(spark, f"{path}/[_.]*.[cC][sS][vV]"):
-        log.warning("Spark skips files whose names begin with _ or a dot: %s", ", ".join(hidden))
+def _typed(records: DataFrame, texts: Sequence[Column], splits: int) -> Delivery:
+    values = (parse_field(text, kind).alias(name) for text, (name, kind) in zip(texts, SOURCE_TYPES.items()))
+    typed = records.select(*values, F.col("ordinal").alias(POSITION), "file_name", "unclosed_quote")
+    return Delivery(typed, splits * ROWS_PER_SPLIT)

@@ -1,123 +1,206 @@
 """Joining the lines of CSV files into records where quoted fields hold line breaks, with many tasks to a file.
 
-What a line means depends on whether it begins inside a quoted field. So each line is read both ways. Some lines
-end the same way in either case, some swap the two cases, and those without a quote change nothing. From the last
-line of the first kind and the swaps after it, every split learns how it begins, and then assembles its own records.
-Only those that reach across the end of a split are shuffled.
+What a line means depends on whether it begins inside a quoted field. So a first pass reads every split both ways,
+and the splits of a file then tell each other which way is true. After that a record takes one of three roads:
+
+* Nearly all are joined by the task that reads their split, and never shuffled.
+* One that reaches across the end of a split is stitched from its ranges of lines. Only those splits are read again.
+* A long one, such as the rest of a file after a stray quote, is not joined at all. It becomes a table with a row
+  for every line of every field, from which just the values that somebody reads are built.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from recordlake.functions.csv_fields import ends_in_quotes, split_fields, stays_in_quotes, without_return
+from recordlake.operators.lookup import count_fits_broadcast
+from recordlake.operators.ordered import with_running_totals
+from recordlake.sources import csv_bounds
+from recordlake.sources.scratch import materialize, scratch_tables
+from recordlake.sources.splits import PLACE, PLACE_COLUMNS, ROW, SPLIT, first_rows, pinned, row_counter
+
+# A record of several lines and more bytes than this is long. That changes how it is held, never what is read.
+LONG_BYTES = 2**20
 
-from recordlake.functions.csv_fields import ends_in_quotes
-from recordlake.operators.lookup import broadcast_if_small
-from recordlake.sources.scratch import materialize
-from recordlake.sources.splits import ROW, SPLIT, with_row_ids, with_split_facts
+# A record is known by the split in which it begins and its number there, and a field by its index in the record.
+RECORD_KEY = [SPLIT, ROW]
+FIELD_KEY = [*RECORD_KEY, "field"]
+EXTENT = [*RECORD_KEY, "first", "last", "unclosed_quote"]
 
+_LINES_JOINED_AT_ONCE = 4_096
 
-def whole_records(lines: DataFrame) -> DataFrame:
-    """From pinned lines that were cut at line feeds only: every record as ``line``, with its split and row id.
 
-    Line breaks in quoted fields are kept exactly, and empty lines are skipped. ``first_line`` counts a file's
-    lines from 1. A field that is never closed runs to the file's end, and ``unclosed_quote`` marks its record.
+class MultilineRecords:
+    """The records in ``count`` pinned splits of numbered lines that were cut at line feeds only, headers included.
+
+    Line breaks in quoted fields are kept exactly, and empty lines are skipped. A field that is never closed runs
+    to the file's end, and ``unclosed_quote`` marks its record. ``first`` and ``last`` are the rows of a record's
+    lines, counted from the start of the split in which it begins.
+
+    ``splits`` has every split's place, its ``lines_before`` in the file and how many records, ``rows``, begin in it.
+    ``stitched`` has the headers and the records that cross splits, each as one ``line``, unless they are ``long``.
+    Of those, ``field_lines`` has the ``text`` of every ``line_no`` of every ``field``, which is ``partial`` if the
+    field has other lines too. Both are None if no record is long.
     """
-    line = F.col("line")
-    begun_inside = ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
-    lines = with_row_ids(lines).withColumns({"opens": ends_in_quotes(line), "stays": begun_inside})
-    splits = materialize(_split_states(lines))
-    count, spanning, crossing = splits.agg(F.count("*"), F.count_if("any_opens"), F.count_if("left_open")).first()
-
-    lines = with_split_facts(lines, splits, count, "first_row", "line_offset", "entered")
-    lines = lines.withColumn("first_line", F.col(ROW) + F.col("line_offset"))
-    if spanning:
-        pieces = _pieces(lines)
-    else:
-        pieces = lines.selectExpr(*SPLIT, "first_line", "line", "false AS continued", "false AS open")
-    records = with_row_ids(pieces.where("NOT continued AND line NOT IN ('', '\\r')"))
-    if crossing:
-        stitched = broadcast_if_small(materialize(_stitched(pieces)))
-        records = records.join(stitched, ["file_path", "first_line"], "left")
-        records = records.withColumns({name: F.coalesce(F.col("whole")[name], name) for name in ("line", "open")})
-
-    # An unclosed field gets back the file's last line feed, and a quote so that it splits like any other.
-    text = F.when(F.col("open"), F.concat(line, F.lit('\n"')))
-    text = text.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select(*SPLIT, ROW, "first_line", text.alias("line"), F.col("open").alias("unclosed_quote"))
-
-
-def _split_states(lines: DataFrame) -> DataFrame:
-    """For every split, whether it is ``entered`` and ``left_open`` inside a quoted field."""
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+
+    def __init__(self, lines: DataFrame, count: int):
+        line = F.col("line")
+        marks = {
+            "opens": ends_in_quotes(line),
+            "stays": stays_in_quotes(line),
+            "empty": line.isin("", "\r"),
+            "size": F.octet_length(line) + 1,
+        }
+        self._marked, self._longest = lines.withColumns(marks), LONG_BYTES
+        survey = partial(csv_bounds.survey, longest=self._longest)
+        both_ways = self._marked.select(SPLIT, PLACE, *marks).mapInArrow(survey, from_arrow_schema(csv_bounds.SURVEY))
+        self.splits = materialize(_true_readings(both_ways))
+
+        ranges = _ranges(self.splits, self._longest)
+        # These lists hold at most a number for each split, of which Spark's driver keeps far more.
+        found = ranges.selectExpr(
+            "count(*) AS ranges",
+            "bool_or(any_opens) AS any_opens",
+            "ifnull(max(if(aside, NULL, to_row)), 0) + 1 AS header_lines",
+            "collect_set(if(number < 0, read_in, NULL)) AS entered",
+            "collect_set(if(aside AND NOT is_long, read_in, NULL)) AS crossed",
+            "collect_set(if(is_long, read_in, NULL)) AS with_long",
+        ).first()
+        self._any_opens, self._entered = found.any_opens, np.packbits(np.isin(np.arange(count), found.entered))
+
+        def lines_of(source: DataFrame, wanted: str) -> DataFrame:
+            chosen = F.broadcast(ranges.where(wanted)) if count_fits_broadcast(found.ranges) else ranges.where(wanted)
+            return (
+                source.selectExpr(f"{SPLIT} AS read_in", f"{ROW} AS row", "line")
+                .join(chosen, "read_in")
+                .where("row BETWEEN from_row AND to_row")
+                .selectExpr(*EXTENT, "row + shift AS line_no", "line")
+            )
+
+        short = lines_of(first_rows(lines, found.header_lines), "NOT aside")
+        if found.crossed:
+            short = short.union(lines_of(pinned(lines, found.crossed), "aside AND NOT is_long"))
+        stitched = short.groupBy(EXTENT).agg(joined(line).alias("line"))
+        self.stitched = materialize(stitched.withColumn("line", _ended(line)))
+        self.long = self.field_lines = None
+        if found.with_long:
+            self.long = materialize(ranges.where("is_long AND number >= 0").select(EXTENT))
+            self.field_lines = _field_lines(lines_of(pinned(lines, found.with_long), "is_long"))
+
+    def in_place(self) -> DataFrame:
+        """The records that lie within one split and are not long, each as one ``line``, in their split's order."""
+        if self._any_opens:
+            assemble = partial(csv_bounds.assemble, entered=self._entered, longest=self._longest)
+            columns = f"{SPLIT} int, {ROW} long, first long, last long, line string"
+            records = self._marked.drop(ROW, PLACE).mapInArrow(assemble, columns)
+        else:
+            extent = row_counter().alias(ROW), F.col(ROW).alias("first"), F.col(ROW).alias("last")
+            records = self._marked.where("NOT empty").select(SPLIT, *extent, "line")
+        return records.withColumns({"line": without_return(F.col("line")), "unclosed_quote": F.lit(False)})
+
+    def first_records(self) -> DataFrame:
+        """The ``fields`` of at least those first records of splits that are headers, and the ``names`` among them.
+
+        A field with a line break is no name and null there, so the names can be read where the fields are too long.
+        """
+        fields = self.stitched.where(f"{ROW} = 0").select(SPLIT, split_fields(F.col("line")).alias("fields"))
+        found = fields.withColumn("names", F.transform("fields", lambda text: F.when(~text.contains("\n"), text)))
+        if self.field_lines is None:
+            return found
+        texts = {"fields": F.col("text"), "names": F.when(~F.col("partial"), F.col("text"))}
+        values = join_lines(self.field_lines.where(f"{ROW} = 0"), [SPLIT, "field"], texts)
+        in_order = (F.sort_array(F.collect_list(F.struct("field", name)))[name].alias(name) for name in texts)
+        return found.union(values.groupBy(SPLIT).agg(*in_order))
+
+
+def joined(text: Column) -> Column:
+    """An aggregate: the texts that are not null, joined by line feeds in the order of ``line_no``; null if none."""
+    lines = F.sort_array(F.collect_list(F.when(text.isNotNull(), F.struct("line_no", text.alias("text")))))
+    return F.when(F.count(text) > 0, F.array_join(lines["text"], "\n"))
+
+
+def join_lines(field_lines: DataFrame, keys: Sequence[str], texts: Mapping[str, Column]) -> DataFrame:
+    """For every key, each text :func:`joined`. Spark drops unread aggregates, so it builds only the values read."""
+    run = F.expr(f"line_no div {_LINES_JOINED_AT_ONCE} AS run")
+    runs = field_lines.groupBy(*keys, run).agg(*(joined(text).alias(name) for name, text in texts.items()))
+    whole = (joined(F.col(name)).alias(name) for name in texts)
+    return runs.withColumnRenamed("run", "line_no").groupBy(*keys).agg(*whole)
+
+
+def _true_readings(both_ways: DataFrame) -> DataFrame:
+    """Splits follow each other as lines do in :func:`csv_bounds.ends_inside`, and a file begins outside quotes."""
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+    in_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sure = F.expr("if(outside.left_open = inside.left_open, int(outside.left_open) - swaps, NULL)")
+    rows = F.col("reading.rows")
+    has_header = (rows > 0) & (F.sum(rows).over(so_far) == rows)
     return (
-        lines.groupBy(*SPLIT)
-        .agg(
-            F.min(ROW).alias("first_row"),
-            F.count("*").alias("lines"),
-            F.bool_or("opens").alias("any_opens"),
-            F.expr(f"max(if(opens = stays, struct({ROW} AS row, int(opens) AS inside), NULL)) AS sure"),
-            F.expr(f"collect_list(if(opens AND NOT stays, {ROW}, NULL)) AS swaps"),
-        )
-        .withColumn("swaps", F.expr("size(filter(swaps, row -> sure IS NULL OR row > sure.row))"))
-        .withColumns({"swapped": F.sum("swaps").over(in_file), "passed": F.sum("lines").over(in_file)})
-        .withColumn("base", F.last(F.expr("sure.inside + swaps - swapped"), ignorenulls=True).over(in_file))
-        .withColumn("left_open", F.expr("pmod(ifnull(base, 0) + swapped, 2) = 1"))
-        .withColumn("entered", F.lag("left_open", default=False).over(in_file))
-        .selectExpr(
-            *SPLIT, "first_row", "passed - lines - first_row + 1 AS line_offset", "any_opens", "entered", "left_open"
+        both_ways.withColumn("swaps", F.sum(F.expr("int(outside.left_open AND NOT inside.left_open)")).over(so_far))
+        .withColumn("base", F.last(sure, ignorenulls=True).over(so_far))
+        .withColumn("left_open", F.expr("pmod(ifnull(base, 0) + swaps, 2) = 1"))
+        .withColumn("reading", F.when(F.lag("left_open").over(so_far), F.col("inside")).otherwise(F.col("outside")))
+        .select(
+            SPLIT,
+            *PLACE_COLUMNS,
+            "reading.rows",
+            "reading.ranges",
+            (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
+            has_header.alias("has_header"),
+            (has_header & F.last("left_open").over(in_file)).cast("long").alias("unclosed"),
+            F.bool_or("any_opens").over(in_file).alias("any_opens"),
         )
     )
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The records of every split. One that is cut at the split's start is ``continued``, and at its end ``open``."""
-    carried = [*SPLIT, "first_line", "continued"]
-
-    # The helpers are local so that they travel with the function, and executors need not import this package.
-    def join_lines(table: pa.Table, more_to_come: bool) -> tuple[pa.Table, pa.Table]:
-        opens, stays, starts = (table[name].to_numpy().copy() for name in ("opens", "stays", "first"))
-        swapped = np.cumsum(opens & ~stays)
-        sure = np.maximum.accumulate(np.where(opens == stays, np.arange(len(table)), -1))
-        inside = (swapped + np.where(sure >= 0, opens[sure] - swapped[sure], 0)) % 2 == 1
-        starts |= np.append(True, ~inside[:-1])
-        bounds = np.flatnonzero(np.append(starts, not (more_to_come and inside[-1])))
-        text = pc.binary_join(pa.ListArray.from_arrays(bounds, table["line"].combine_chunks()), "\n")
-        done = table.select(carried).take(bounds[:-1]).append_column("line", text)
-        return done.append_column("open", pa.array(inside[bounds[1:] - 1])), table.slice(bounds[-1])
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            done, rest = join_lines(pa.Table.from_batches([*held, batch]), True)
-            held = rest.to_batches() if len(rest) else []
-            yield from done.to_batches()
-        if held:
-            yield from join_lines(pa.Table.from_batches(held), False)[0].to_batches()
-
-    # How a split begins is known, so its first line ends one way only.
-    first, ending = f"{ROW} = first_row", "if(entered, stays, opens)"
-    flags = (f"if({first}, {ending}, {name}) AS {name}" for name in ("opens", "stays"))
-    flagged = lines.selectExpr(
-        *SPLIT, "first_line", "line", f"{first} AS first", f"{first} AND entered AS continued", *flags
+def _ranges(splits: DataFrame, longest: int) -> DataFrame:
+    """The ranges of the headers and of the records set aside, each with the split it is ``read_in`` and its record."""
+    so_far = Window.partitionBy("file_path").orderBy("file_block_start", "from_row")
+    in_record = Window.partitionBy("file_path", *RECORD_KEY)
+    begins = F.expr(f"if(number < 0, NULL, struct(read_in AS {SPLIT}, number AS {ROW}, from_row, lines_before))")
+    return (
+        splits.select("*", F.inline("ranges"))
+        .where("aside OR has_header")
+        .withColumnsRenamed({SPLIT: "read_in", "first": "from_row", "last": "to_row"})
+        .withColumn("begun", F.last(begins, ignorenulls=True).over(so_far))
+        .withColumns({name: F.col("begun")[name] for name in RECORD_KEY})
+        .withColumns({"first": F.col("begun.from_row"), "shift": F.expr("lines_before - begun.lines_before")})
+        .withColumns(
+            {
+                "last": F.max(F.col("to_row") + F.col("shift")).over(in_record),
+                "size": F.sum("size").over(in_record),
+                "unclosed_quote": F.bool_and("open").over(in_record),
+            }
+        )
+        .withColumn("is_long", F.expr(f"size > {longest} AND last > first"))
     )
-    return flagged.mapInArrow(assemble, f"{flagged.select(*carried, 'line').schema.toNullable().toDDL()}, open boolean")
 
 
-def _stitched(pieces: DataFrame) -> DataFrame:
-    """The ``whole`` of every record that a split leaves open, by its file and first line."""
-    in_file = Window.partitionBy("file_path").orderBy("first_line")
-    return (
-        pieces.where("continued OR open")
-        .withColumn("begins", F.max(F.when(~F.col("continued"), F.col("first_line"))).over(in_file))
-        .groupBy("file_path", "begins")
-        .agg(F.sort_array(F.collect_list(F.struct("first_line", "line", "open"))).alias("parts"))
-        .selectExpr(
-            "file_path",
-            "begins AS first_line",
-            "struct(array_join(parts.line, '\\n') AS line, element_at(parts, -1).open AS open) AS whole",
+def _ended(line: Column) -> Column:
+    """A record's end. An unclosed field gets back the file's last line feed, and a quote to split like any other."""
+    return F.when(F.col("unclosed_quote"), F.concat(line, F.lit('\n"'))).otherwise(without_return(line))
+
+
+def _field_lines(lines: DataFrame) -> DataFrame:
+    """Inside a record, every line break lies in a quoted field. With quotes put there, a line splits by itself."""
+    line, quote = F.col("line"), F.lit('"')
+    ended = F.when(F.expr("line_no < last"), F.concat(line, quote)).otherwise(_ended(line))
+    closed = lines.withColumn("line", F.concat(F.when(F.expr("line_no > first"), quote).otherwise(""), ended))
+    with scratch_tables(lines.sparkSession) as store:
+        parted = closed.select(*RECORD_KEY, "line_no", split_fields(line).alias("parts"), "first", "last")
+        parted = store(parted.withColumn("commas", F.size("parts") - 1))
+        return materialize(
+            with_running_totals(parted, RECORD_KEY, ["line_no"], ["commas"])
+            .select("*", F.posexplode("parts").alias("part", "text"))
+            .selectExpr(
+                *RECORD_KEY,
+                "running_commas - commas + part AS field",
+                "line_no",
+                "text",
+                "part = 0 AND line_no > first OR part = commas AND line_no < last AS partial",
+            )
         )
-    )

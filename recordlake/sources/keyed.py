@@ -107,8 +107,9 @@ class KeyedTable:
         return self.versions.read().where(label.isin("", *buckets)).where(self.versions.bucket().isin(*buckets))
 
     def winners(self, rows: DataFrame) -> DataFrame:
-        """The greatest of these rows for every key."""
-        return latest_per_key(rows.select(*self._types), self._keys, self._order)
+        """The greatest of these rows for every key, in the table's types. Those of a 32-bit key are widened."""
+        columns = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self._types.items())
+        return latest_per_key(rows.selectExpr(*columns), self._keys, self._order)
 
     def replace(self, rows: DataFrame) -> None:
         """Forget all that was written, in favour of these rows. The table switches from old to new in one step."""

@@ -1,43 +1,79 @@
-"""The pieces that Spark cuts files into.
+"""The pieces that Spark cuts files into, each read as a partition of its own.
 
-Within a split, rows come in file order and their ids run without gaps. So whatever depends on a row's place in
-its file can be worked out in a table with one row for each split, and the rows need not be copied or shuffled.
+The lines of a split then come in file order and are numbered as they pass. So whatever depends on a line's place in
+its file can be worked out in a table with one row for each split, and the lines need not be copied or shuffled.
+
+Three things that Spark does have no handle in its Python API: fixing a scan's splits, skipping some of them, and
+stopping each after its first rows. They are reached through the JVM here and nowhere else.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.settings import shuffle_partitions
 
-SPLIT = ["file_path", "file_block_start"]
-ROW = "_row"
+SPLIT, ROW, PLACE = "_split", "_row", "_place"
+PLACE_COLUMNS = ["file_path", "file_block_start"]
+# Spark's row ids leave this much room for the rows of one partition.
+ROWS_PER_SPLIT = 2**33
+
+# Spark packs splits into one partition until their cost fills it. At this cost, one does.
+SPLIT_BY_SPLIT = {"spark.sql.files.openCostInBytes": str(2**40), "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+FILE_BY_FILE = SPLIT_BY_SPLIT | {"spark.sql.files.maxPartitionBytes": str(2**40)}
 
 # At some 150 bytes each, these are the splits of a quarter of a petabyte.
 BROADCAST_SPLITS = 2_000_000
 
 
 def with_place(scan: DataFrame) -> DataFrame:
-    """Every ``line`` of a text scan with the split that it comes from."""
-    return scan.select(*(f"_metadata.{name}" for name in SPLIT), F.col("value").alias("line"))
+    """Every ``line`` of a text scan with the file and offset of the split that it comes from."""
+    return scan.select(*(f"_metadata.{name}" for name in PLACE_COLUMNS), F.col("value").alias("line"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """The lines of :func:`with_place` by split and row, both from 0. Only a split's first row keeps the place."""
+    rows = lines.withColumns({SPLIT: F.spark_partition_id(), ROW: row_counter()})
+    return rows.select(SPLIT, ROW, "line", F.when(F.col(ROW) == 0, F.struct(*PLACE_COLUMNS)).alias(PLACE))
+
 
+def row_counter() -> Column:
+    """Counts the rows of a partition from 0."""
+    return F.monotonically_increasing_id() % ROWS_PER_SPLIT
 
-def pinned(scan: DataFrame) -> DataFrame:
-    """The scan with its splits fixed. Otherwise Spark cuts the files anew for each job, by its executors then."""
-    spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
 
+def among_first(condition: Column, count: int) -> Column:
+    """Whether the row is one of the first ``count`` of its partition that meet the condition."""
+    # The counter moves on only when it is read.
+    return F.when(condition, row_counter() < count).otherwise(False)
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add the id that orders the rows of a split."""
-    return rows.withColumn(ROW, F.monotonically_increasing_id())
+
+def pinned(rows: DataFrame, only: Collection[int] | None = None) -> DataFrame:
+    """The rows with their partitions fixed under the present settings. Those not in ``only`` are never opened."""
+    spark, partitions = rows.sparkSession, rows._jdf.rdd()
+    if only is not None:
+        wanted = spark._jvm.PythonUtils.toSeq(list(only)).toSet()
+        partitions = spark._jvm.org.apache.spark.rdd.PartitionPruningRDD.create(partitions, wanted)
+    return DataFrame(spark._jsparkSession.createDataFrame(partitions, rows._jdf.schema()), spark)
+
+
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """The first rows of every partition, after which its scan stops. This is the first half of ``limit``."""
+    spark = rows.sparkSession
+    in_each_partition = rows.limit(count)._jdf.logicalPlan().child()
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, in_each_partition), spark)
 
 
 def with_split_facts(rows: DataFrame, splits: DataFrame, count: int, *facts: Column | str) -> DataFrame:
-    """Add facts from a table of ``count`` splits. The rows of a split stay together and in their order."""
-    key = F.xxhash64(*SPLIT).alias("_split")
-    rows, narrow = rows.select("*", key), splits.select(key, *facts)
-    if count <= BROADCAST_SPLITS:
-        return rows.join(F.broadcast(narrow), "_split").drop("_split")
-    # A fixed number of partitions keeps any later row ids the same from job to job.
-    joined = rows.repartition(shuffle_partitions(rows), "_split").join(narrow.hint("shuffle_hash"), "_split")
-    return joined.sortWithinPartitions("_split", ROW).drop("_split")
+    """Add facts from a table of ``count`` splits. Unless that is too large to broadcast, no row moves."""
+    narrow = splits.select(SPLIT, *facts)
+    if stay_in_place(count):
+        return rows.join(F.broadcast(narrow), SPLIT)
+    return rows.repartition(shuffle_partitions(rows), SPLIT).join(narrow.hint("shuffle_hash"), SPLIT)
+
+
+def stay_in_place(count: int) -> bool:
+    """Whether :func:`with_split_facts` leaves the rows of so many splits in their partitions and their order."""
+    return count <= BROADCAST_SPLITS

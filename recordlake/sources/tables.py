@@ -11,12 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.schema import PARTITION
 from recordlake.settings import session_settings
 from recordlake.sources import files
+from recordlake.sources.splits import FILE_BY_FILE
 
 log = logging.getLogger(__name__)
 
@@ -29,14 +30,22 @@ _VERSION = re.compile(r"v([0-9]{9})-")
 _FINISHED = "_SUCCESS"
 # Spark's file sink lists its files here, and readers then see no others.
 _SINK_LOG = "_spark_metadata"
-# Every file is read whole, by a task of its own.
-_FILE_BY_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(2**40))
+# The types of whole numbers, narrowest first. A column of any of them takes the values that fit.
+_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 class UnfitTable(ValueError):
     """A table that a job must not write to."""
 
 
+class UnfitRows(UnfitTable):
+    """Rows that a table cannot take, because ``count`` of them hold a number too large for its ``column``."""
+
+    def __init__(self, table: str, column: str, data_type: str, count: int):
+        super().__init__(f"Table {table} has {column} {data_type}, which is too narrow for {count} of the records")
+        self.table, self.column, self.count = table, column, count
+
+
 def _as_they_are(rows: DataFrame) -> DataFrame:
     return rows
 
@@ -81,11 +90,14 @@ class Table:
         return self
 
     def check(self, types: Mapping[str, str]) -> None:
-        """Raise :class:`UnfitTable` unless the table exists and has these columns and types, in any order."""
+        """Raise :class:`UnfitTable` unless the table exists and has these columns and types, in any order.
+
+        A whole number may have another width; see :func:`check_fit`.
+        """
         if not self.exists():
             raise UnfitTable(f"Table {self.name} does not exist")
-        found = {name.lower(): data_type for name, data_type in self.read().dtypes}
-        if faults := [f"{name} {data_type}" for name, data_type in types.items() if found.get(name) != data_type]:
+        found = _types_of(self.read())
+        if faults := [f"{name} {wanted}" for name, wanted in types.items() if not _takes(found.get(name), wanted)]:
             raise UnfitTable(f"Table {self.name} lacks {', '.join(faults)}")
 
     def add_column(self, name: str, data_type: str) -> None:
@@ -123,16 +135,22 @@ class Table:
         return ""
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order, because an insert binds by position."""
+        """The rows in the table's types, and in its column order because an insert binds by position."""
         self.create(rows.schema.toNullable().toDDL())
         # A micro-batch comes with a session of its own, which may remember an earlier location.
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
-        given = {name.lower() for name in rows.columns}
-        fields = session.table(self.name).schema
-        return rows.select(
-            [f.name if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
-        )
+        given, stored = _types_of(rows), session.table(self.name).dtypes
+        return rows.select([self._as_stored(name, given.get(name.lower()), wanted) for name, wanted in stored])
+
+    def _as_stored(self, name: str, given: str | None, wanted: str) -> Column:
+        """Whatever the session's settings, a number that does not fit fails the write: none is wrapped or nulled."""
+        if given is None:
+            return F.lit(None).cast(wanted).alias(name)
+        if given == wanted or not _takes(wanted, given):
+            return F.col(name)
+        refused = F.raise_error(f"Table {self.name} has {name} {wanted}, which is too narrow for a record")
+        return F.when(_overflows(name, wanted), refused).otherwise(F.col(name).try_cast(wanted)).alias(name)
 
 
 class SnapshotTable(Table):
@@ -287,7 +305,7 @@ class PartitionedTable(Table):
     def _bring_home(self, home: str, folders: list[str]) -> None:
         if folders:
             writer = self.only(self.read(), map(_folder_value, folders)).write.partitionBy(self.column)
-            with session_settings(self.spark, _FILE_BY_FILE):
+            with session_settings(self.spark, FILE_BY_FILE):
                 writer.option("partitionOverwriteMode", "dynamic").parquet(home, "overwrite")
             self._point_at(home, folders)
 
@@ -319,6 +337,34 @@ class PartitionedTable(Table):
         return f"PARTITIONED BY ({self.column})"
 
 
+def check_fit(rows: DataFrame, tables: Iterable[Table]) -> None:
+    """Raise :class:`UnfitRows` if a number is too large for its column. Unless one is narrower, no row is read."""
+    given = _types_of(rows)
+    narrower = [
+        (table.name, name, wanted)
+        for table in tables
+        for name, wanted in _types_of(table.read()).items()
+        if given.get(name) in _INTEGERS and wanted in _INTEGERS[: _INTEGERS.index(given[name])]
+    ]
+    if narrower:
+        counts = rows.agg(*(F.count_if(_overflows(name, wanted)) for _, name, wanted in narrower)).first()
+        for column, count in zip(narrower, counts):
+            if count:
+                raise UnfitRows(*column, count)
+
+
+def _types_of(rows: DataFrame) -> dict[str, str]:
+    return {name.lower(): data_type for name, data_type in rows.dtypes}
+
+
+def _takes(column_type: str | None, value_type: str) -> bool:
+    return column_type == value_type or (column_type in _INTEGERS and value_type in _INTEGERS)
+
+
+def _overflows(name: str, data_type: str) -> Column:
+    return F.isnotnull(name) & F.col(name).try_cast(data_type).isNull()
+
+
 def _folder_value(folder: str) -> str | None:
     value = unquote(folder.partition("=")[2])
     return None if value == _NULL_PARTITION else value

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from recordlake.plans.etl.current import apply_updates
+from recordlake.plans.etl.load import with_record_ids
 from recordlake.plans.etl.standardise import to_bronze
-from recordlake.schema import HISTORY_SCHEMA, LAYER_SCHEMA, LAYER_TYPES
+from recordlake.schema import BRONZE_SCHEMA, HISTORY_SCHEMA, LAYER_TYPES
+from recordlake.settings import session_settings
 from recordlake.sources.appends import BatchAppender
-from recordlake.sources.csv_files import stream_lines, typed_records
+from recordlake.sources.csv_files import POSITION, typed_lines
+from recordlake.sources.csv_scan import stream_lines
 from recordlake.sources.keyed import KeyedTable
+from recordlake.sources.splits import SPLIT_BY_SPLIT
 from recordlake.sources.tables import PartitionedTable, Table
 from recordlake.streaming.feed import Feed
 
@@ -18,20 +22,26 @@ from recordlake.streaming.feed import Feed
 def files_to_bronze(
     spark: SparkSession, feed: Feed, bronze: PartitionedTable, processing_date: date | None = None
 ) -> StreamingQuery:
-    """Append every arriving CSV file to Bronze exactly once, each row with its ``file_name``.
+    """Append every arriving CSV file to Bronze exactly once, with a row and its ``file_name`` for each line.
 
     Without a processing date, each batch goes to the partition of the day it runs on. The rows become ordinary
     files of the table, which loads, erasure and compaction may work on too, between batches.
     """
-    bronze.create(LAYER_SCHEMA)
+    bronze.create(BRONZE_SCHEMA)
     bronze.check(LAYER_TYPES)
     bronze.add_column("file_name", "string")
     appender = BatchAppender(bronze, f"{feed.checkpoint}/appended")
 
+    def bronze_rows(lines: DataFrame) -> DataFrame:
+        records, span = typed_lines(lines, feed.inbox)
+        return to_bronze(with_record_ids(records, POSITION, span, bronze), processing_date or date.today())
+
     def append(lines: DataFrame, number: int) -> None:
-        appender.append(number, lambda: to_bronze(typed_records(lines, feed.inbox), processing_date or date.today()))
+        appender.append(number, lambda: bronze_rows(lines))
 
-    return feed.for_each_batch(stream_lines(spark, feed.inbox, feed.files_per_batch), append)
+    # A stream keeps the settings that it was started with.
+    with session_settings(spark, SPLIT_BY_SPLIT):
+        return feed.for_each_batch(stream_lines(spark, feed.inbox, feed.files_per_batch), append)
 
 
 def upsert_silver(spark: SparkSession, feed: Feed, silver: KeyedTable, quarantine: Table) -> StreamingQuery:

@@ -4,6 +4,8 @@ import pytest
 
 from recordlake.cli import main
 from recordlake.schema import KEY, PARTITION, RECORD
+from recordlake.sources.keyed import KeyedTable
+from recordlake.sources.tables import PartitionedTable
 from tests.builders import event, events, history, line, text_records, write_csv
 from tests.compare import rows_of
 
@@ -66,6 +68,45 @@ def test_batch_commands_find_their_tables_without_a_lasting_catalog(spark, works
     assert "20260712|" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("owner", "stopped_at"), [(KeyedTable, "replace"), (PartitionedTable, "drop_partition")])
+def test_a_stopped_rollback_of_loaded_files_is_finished_with_its_full_account(
+    spark, workspace, tmp_path, run, forget, capsys, monkeypatch, owner, stopped_at
+):
+    write_csv(tmp_path / "good" / "a.csv", line(nm_cliente="good"))
+    write_csv(tmp_path / "bad" / "a.csv", *(line(cod_cliente=key, nm_cliente="bad") for key in (1, 2, 2, 3, "")))
+    write_csv(tmp_path / "later" / "a.csv", line(cod_cliente=4))
+    history(spark, {KEY: 3}).write.parquet(str(tmp_path / "updates"))
+    run("load --input ./good --bronze @bronze --silver @silver --date 2026-06-28")
+    run("load --input ./bad --bronze @bronze --silver @silver --date 2026-07-05")
+    run("upsert --input ./updates --silver @silver --target @current --quarantine @keyless")
+    run("load --input ./later --bronze @bronze --silver @silver --current @current --date 2026-07-12")
+    ids = [record for record, in rows_of(workspace.table("bronze").read(), RECORD)]
+
+    command = "rollback --load 2026-07-05 --bronze @bronze --silver @silver --target @current --quarantine @withdrawn"
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(owner, stopped_at, None)
+        run(command)
+    forget()
+    run(command)
+    assert "| removed|    1|\n|restored|    1|" in capsys.readouterr().out
+    account = spark.table(f"{workspace.database}.current_rollback_20260705")
+    assert rows_of(account, KEY, "withdrawn_record_id", RECORD) == [(1, ids[1], ids[0]), (2, ids[3], None)]
+    assert rows_of(workspace.table("current").read(), KEY, "nm_cliente") == [(1, "GOOD"), (3, "ANA LIMA"), (4, "ANA LIMA")]
+    assert rows_of(workspace.table("withdrawn").read(), RECORD) == [(record,) for record in ids[1:6]]
+    assert [workspace.partitioned(name).partitions() for name in ("bronze", "silver")] == [["20260628", "20260712"]] * 2
+
+
+def test_audited_exports_are_archived_and_erased_like_any_rows(spark, workspace, tmp_path, run, capsys):
+    write_csv(tmp_path / "in" / "a.csv", *(line(cod_cliente=key) for key in (1, 1, 2, 2)))
+    events(spark, event(1, "D", 1)).write.parquet(str(tmp_path / "changes"))
+    layers = "--bronze @bronze --silver @silver"
+    run(f"load-audited --input ./in {layers} --quarantine @unclosed --report ./quality.txt --date 2025-07-12")
+    run("archive --bronze @bronze --archive @archive --date 2026-07-12")
+    assert "4 records, of which 0 are valid\n2 rows of 1 loads archived" in capsys.readouterr().out
+    run(f"erase --input ./changes {layers} --archive @archive")
+    assert rows_of(workspace.table("archive").read(), KEY, "file_name", "record_no") == [(2, "a.csv", 3)]
+
+
 def test_a_stream_resumes_without_a_lasting_catalog(spark, workspace, tmp_path, run, forget):
     arrivals = [history(spark, *({KEY: key} for key in range(999))), history(spark, {RECORD: 1000}), history(spark)]
     for number, updates in enumerate(arrivals):

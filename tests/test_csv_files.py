@@ -8,14 +8,16 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordlake.plans.audit.report import audit_files
 from recordlake.plans.etl.headers import header_drift
 from recordlake.plans.etl.screening import screen_files
 from recordlake.schema import SOURCE_COLUMNS
 from recordlake.settings import session_settings
-from recordlake.sources import splits
-from recordlake.sources.csv_files import POSITION, InParts, TextFiles, read_text, read_typed
+from recordlake.sources import csv_records, splits
+from recordlake.sources.csv_files import POSITION, TextFiles, read_text, read_typed
+from recordlake.sources.csv_scan import InParts
 from recordlake.sources.files import usage
 from tests.builders import CUSTOMER, HEADER, TODAY, line, write_csv
 from tests.compare import rows_of
@@ -74,6 +76,28 @@ def test_order_and_numbers_do_not_depend_on_splits_or_parts(spark, tmp_path):
     assert rows_of(text) == [(ordinal, *place, str(ordinal)) for ordinal, place in enumerate(places, 1)]
 
 
+def test_a_header_is_found_behind_whole_splits_of_empty_lines(spark, tmp_path):
+    path = write_csv(tmp_path / "a.csv", HEADER, line(), header="\n" * 5_000 + HEADER)
+    with session_settings(spark, TINY_SPLITS):
+        for multiline in (False, True):
+            assert rows_of(read_typed(spark, path, multiline), "nm_cliente") == [("Ana Lima",), ("nm_cliente",)]
+        assert rows_of(header_drift(spark, path), "column_count", "safe_to_load") == [(11, True)]
+
+
+@pytest.mark.parametrize("by_line", [False, True])
+def test_the_samples_are_the_first_failures_of_all_splits(spark, tmp_path, by_line):
+    failing = {15, 16, *range(41, 200)}
+    path = write_csv(tmp_path / "a.csv", *(line(nm_cliente="ana" if n in failing else "ANA") for n in range(1, 201)))
+    with session_settings(spark, TINY_SPLITS):
+        audit = audit_files(spark, path, str(tmp_path / "report.txt"), TODAY, by_line=by_line)
+    assert [sample.ordinal for sample in audit.samples] == sorted(failing)[:10]
+
+
+def test_only_the_first_rows_that_meet_a_condition_are_marked(spark):
+    marked = spark.range(200, numPartitions=2).withColumn("first", splits.among_first(F.col("id") % 7 == 0, 3))
+    assert [row.id for row in marked.collect() if row.first] == [0, 7, 14, 105, 112, 119]
+
+
 def test_line_breaks_in_quoted_fields_on_request(spark, tmp_path):
     path = write_csv(tmp_path / "a.csv", '1,"Rua A\nfundos"', "2,", header="key,street")
     assert rows_of(read_text(spark, path, ["key", "street"], multiline=True)) == [
@@ -82,17 +106,18 @@ def test_line_breaks_in_quoted_fields_on_request(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("broadcast_splits", [1_000, 0])
+@pytest.mark.parametrize(("broadcast_splits", "long_bytes"), [(1_000, 2**20), (1_000, 500), (0, 20)])
 def test_records_that_span_lines_splits_and_batches_are_those_of_a_sequential_reader(
-    spark, tmp_path, monkeypatch, broadcast_splits
+    spark, tmp_path, monkeypatch, broadcast_splits, long_bytes
 ):
+    monkeypatch.setattr(csv_records, "LONG_BYTES", long_bytes)
     monkeypatch.setattr(splits, "BROADCAST_SPLITS", broadcast_splits)
     chance, expected = random.Random(1), []
     parts = ["a", "é", ",", '""', "\n", "\r\n", "\n\n", "\\", "1,2,3\n" * 3]
 
     def field() -> str:
         quoted = '"' + "".join(chance.choices(parts, k=chance.choice([0, 2, 5, 5, 5, 5, 5, 900]))) + '"'
-        return chance.choice([quoted, "x", "", 'lone " quote', "  "])
+        return chance.choice([quoted, "x", "", 'lone " quote', "  ", f'{quoted} and " more'])
 
     for name, end, tail in (("a.csv", "\n", ""), ("b.csv", "\r\n", '1,"broken off\n' + "2,3\n" * 900)):
         records = [",".join(field() for _ in range(chance.choice([1, 3, 3, 4]))) for _ in range(60)]
@@ -164,8 +189,10 @@ def test_header_drift(spark, tmp_path):
     write_csv(tmp_path / "lake.csv", header="\ufeff" + HEADER.replace("telefone", "num_telefone") + ",anomesdia\r")
     write_csv(tmp_path / "swapped.csv", line(), header=swapped.replace("vl_renda", '"vl\nrenda",telefone_cliente'))
     write_csv(tmp_path / "blank b+.csv", "", header="")
+    (tmp_path / "empty.csv").touch()
     assert rows_of(header_drift(spark, str(tmp_path))) == [
         ("blank b+.csv", 0, HEADER, "", "", False),
+        ("empty.csv", 0, HEADER, "", "", False),
         ("lake.csv", 12, "", "", "anomesdia", True),
         ("swapped.csv", 12, "vl_renda", "dt_nascimento_cliente,dt_atualizacao", "vl\nrenda,telefone_cliente", False),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordlake.plans.analysis.report import analyse_files
 from recordlake.plans.etl import current, load, maintenance, rollback
-from recordlake.plans.etl.standardise import rename_phone, to_bronze
+from recordlake.plans.etl.standardise import rename_phone
 from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, PARTITION, PHONE, RECORD, ddl
 from recordlake.sources import files
 from recordlake.sources.tables import UnfitTable
@@ -42,7 +42,7 @@ def test_bronze_keeps_every_row_and_silver_the_latest(spark, tmp_path, layers):
     )
     load.load_files(spark, str(tmp_path), bronze, silver, TODAY)
 
-    assert bronze.read().columns == LAYER_COLUMNS
+    assert bronze.read().columns == [RECORD, *LAYER_COLUMNS]
     assert bronze.read().count() == 8
     assert (f" {GOOD_PHONE}",) in rows_of(bronze.read(), PHONE)
     assert rows_of(silver.read(), KEY, "nm_cliente", PHONE, PARTITION) == [
@@ -107,7 +107,7 @@ def test_an_unfit_silver_table_is_refused_before_bronze_is_written(spark, worksp
     if "metadata" in fault:
         files.make_folder(spark, f"{silver.location}/_spark_metadata")
     with pytest.raises(UnfitTable, match=f"silver {fault}"):
-        load.load_delivery(history(spark, {}), RECORD, bronze, silver, TODAY)
+        load.load_delivery(history(spark, {}), bronze, silver, TODAY)
     assert not bronze.exists()
 
 
@@ -141,7 +141,7 @@ def test_a_stopped_rollback_is_finished_by_the_next(spark, workspace, layers, mo
     silver = current.current_table(*workspace.place("current"))
     bad, older = {"dt_carga": WEEK_BEFORE}, {"dt_atualizacao": date(2020, 1, 1)}
     updates = history(spark, bad, older, bad | {KEY: 2}, bad | older | {KEY: 3}, {KEY: 3}, bad | {KEY: None})
-    bronze.append(to_bronze(updates, F.col("dt_carga")).drop("dt_carga"))
+    load.load_bronze(updates, bronze)
     current.apply_updates(updates, silver, workspace.table("keyless"))
     with monkeypatch.context() as patch:
         patch.setattr(bronze, "drop_partition", lambda day: None)
@@ -150,7 +150,7 @@ def test_a_stopped_rollback_is_finished_by_the_next(spark, workspace, layers, mo
         (1, "restored", 1, 2), (2, "removed", 3, None)
     ]
 
-    assert rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE).isEmpty()
+    assert rows_of(rollback.withdraw_load(bronze, silver, quarantine, WEEK_BEFORE)) == rows_of(withdrawn)
     assert bronze.partitions() == ["20260712"]
     assert rows_of(bronze.read(), RECORD) == rows_of(silver.read(), RECORD) == [(2,), (5,)]
     assert rows_of(quarantine.read(), RECORD) == [(1,), (3,), (4,), (6,)]
