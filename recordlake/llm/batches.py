@@ -26,10 +26,14 @@ class Words(NamedTuple):
         """The text of every word."""
         return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
 
+    def encoded(self) -> pa.DictionaryArray:
+        """All words, as indexes into the distinct ones."""
+        words_and_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+
     def distinct(self) -> tuple[list[bytes], np.ndarray]:
         """The distinct words, and which of them every word is."""
-        words_and_gaps = binary_array(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
-        encoded = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+        encoded = self.encoded()
         return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:

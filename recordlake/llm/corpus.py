@@ -23,7 +23,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``: documents, labels or embeddings."""
+    """The table ``<data_dir>/<name>.parquet``: documents, labels, embeddings or benchmark."""
     use_small_batches(spark)
     path = f"{data_dir}/{name}.parquet"
     table, stored = spark.read.parquet(path), files.usage(spark, path)

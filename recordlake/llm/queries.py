@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.llm import (
+    lexical_search,
     line_dedup,
     mixing,
     neighbours,
@@ -109,5 +110,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item of ``benchmark``, the 20 documents that match its text best."""
+    items = read_corpus(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    found = lexical_search.search(lexical_search.build_index(read_corpus(spark, data_dir)), items)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))

@@ -1,4 +1,4 @@
-"""What two of the queries compute, stated plainly in SQL for DuckDB. The tests hold the queries to it."""
+"""What three of the queries compute, stated plainly in SQL for DuckDB. The tests hold the queries to it."""
 
 REPEATED_PASSAGES = r"""
 WITH split AS (
@@ -37,3 +37,26 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
 FROM judged
 GROUP BY doc_id
 """
+
+BEST_MATCHING_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+        count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS total FROM postings
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * documents // total))))::BIGINT AS score
+    FROM terms JOIN postings USING (term), corpus WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""

@@ -8,9 +8,7 @@ import corpus_pipeline
 from recordlake.llm import queries, sql
 from recordlake.sources.dataset import small_frame
 from tests.compare import in_order, rows_of
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
-
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, with_clashing_columns
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -21,11 +19,17 @@ def write_corpus(spark, folder, rows, labels):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.repeated_passages, sql.REPEATED_PASSAGES), (queries.common_lines, sql.COMMON_LINES)],
+    [
+        (queries.repeated_passages, sql.REPEATED_PASSAGES),
+        (queries.common_lines, sql.COMMON_LINES),
+        (queries.best_matching_documents, sql.BEST_MATCHING_DOCUMENTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
 )
 def test_query_matches_its_sql(spark, data_dir, query, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         assert rows_of(query(spark, data_dir)) == in_order(connection.sql(statement).fetchall())
 
 
