@@ -123,7 +123,7 @@ def _feed(args: Arguments) -> Feed:
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
     if args.current and args.rerun:
-        raise SystemExit("A current table would keep rows of the replaced load: use rollback, then load without --rerun")
+        raise SystemExit("A current table would keep rows of the replaced load: roll that back instead of --rerun")
     place, (bronze, silver) = args.current and _located(spark, args.current), _layers(spark, args)
     load.load_files(spark, _input(args), bronze, silver, args.date, args.rerun, args.existing, args.by_line)
     if place:
@@ -164,7 +164,8 @@ def _upsert(spark: SparkSession, args: Arguments) -> None:
 def _rollback(spark: SparkSession, args: Arguments) -> None:
     """Take one load out of Bronze, a current table and, if it is named, the partitioned Silver table."""
     table, silver = current.current_table(*_target(spark, args)), args.silver and _partitioned(spark, args.silver)
-    account = rollback.withdraw_load(_partitioned(spark, args.bronze), table, _quarantine(spark, args), args.load, silver)
+    bronze, quarantine = _partitioned(spark, args.bronze), _quarantine(spark, args)
+    account = rollback.withdraw_load(bronze, table, quarantine, args.load, silver)
     account.groupBy("action").count().orderBy("action").show()
 
 

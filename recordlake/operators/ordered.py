@@ -17,7 +17,7 @@ from recordlake.functions.sampling import draw
 from recordlake.settings import shuffle_partitions
 from recordlake.sources.scratch import materialize
 
-# Ranges are not made smaller than this on average.
+# Ranges are not made smaller than this on average. For rows that are wide or costly, pass fewer ``range_rows``.
 RANGE_ROWS = 20_000
 _RANGES_PER_PARTITION = 16
 # Rows for fewer ranges than this are little enough for one task.
@@ -25,21 +25,23 @@ _FEWEST_RANGES = 10
 _MOST_RANGES = 100_000
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, range_rows: int | None = None
+) -> DataFrame:
     """Add ``previous``, the ``value`` of the key's row before this one, or null."""
-    return _with_neighbour(rows, keys, order, "previous", F.lag(value), keep="_copy = 0")
+    return _with_neighbour(rows, keys, order, "previous", F.lag(value), "_copy = 0", range_rows)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
     """Add ``next``, the ``value`` of the key's row after this one, or null."""
-    return _with_neighbour(rows, keys, order, "next", F.lead(value), keep="_copy = _is_cut")
+    return _with_neighbour(rows, keys, order, "next", F.lead(value), "_copy = _is_cut", None)
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, shift: Column, keep: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, shift: Column, keep: str, size: int | None
 ) -> DataFrame:
     """A cut row ends its range and is copied to the next: in one it has its neighbour, in the other it is one."""
-    ranged = _in_ranges(rows, keys, order)
+    ranged = _in_ranges(rows, keys, order, None, size)
     if ranged is None:
         return rows.withColumn(name, shift.over(Window.partitionBy(*keys).orderBy(*order)))
     return (
@@ -54,13 +56,18 @@ def _with_neighbour(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], count: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    count: int | None = None,
+    range_rows: int | None = None,
 ) -> DataFrame:
     """Add ``running_<amount>``, the key's sum up to and including the row, and ``total_<amount>``.
 
     ``count`` spares the counting where the caller knows the number of rows.
     """
-    ranged = _in_ranges(rows, keys, order, count)
+    ranged = _in_ranges(rows, keys, order, count, range_rows)
     if ranged is None:
         return rows.withColumns(_sums(amounts, keys, order))
 
@@ -92,11 +99,11 @@ def _sums(amounts: Sequence[str], keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None, size: int | None = None
 ) -> DataFrame | None:
     """The rows with their ``_range``, which counts the key's cut points below them; none if they need no cutting."""
     total = rows.count() if count is None else count
-    wanted = min(total // RANGE_ROWS, shuffle_partitions(rows) * _RANGES_PER_PARTITION, _MOST_RANGES)
+    wanted = min(total // (size or RANGE_ROWS), shuffle_partitions(rows) * _RANGES_PER_PARTITION, _MOST_RANGES)
     if wanted < _FEWEST_RANGES:
         return None
     most = 2 * wanted

@@ -106,14 +106,18 @@ def with_record_ids(records: DataFrame, position: str, span: int, bronze: Partit
     return records.withColumn(RECORD, F.col(position) + first)
 
 
-def write_layers(records: DataFrame, bronze: PartitionedTable, silver: PartitionedTable, day: date, rerun: bool) -> None:
+def write_layers(
+    records: DataFrame, bronze: PartitionedTable, silver: PartitionedTable, day: date, rerun: bool
+) -> None:
     """Write one delivery to tables that :class:`Layers` has accepted it for."""
     rows = to_bronze(records, day)
     write_day(rows, bronze, day, rerun)
     write_day(to_silver(rows, RECORD), silver, day, rerun, rows)
 
 
-def write_day(rows: DataFrame, table: PartitionedTable, day: date, rerun: bool, source: DataFrame | None = None) -> None:
+def write_day(
+    rows: DataFrame, table: PartitionedTable, day: date, rerun: bool, source: DataFrame | None = None
+) -> None:
     """Write one partition. A rerun without rows drops it; if they are costly, their ``source`` is asked instead."""
     if rerun and table.exists() and (rows if source is None else source).isEmpty():
         table.drop_partition(stamp_of(day))
@@ -195,7 +199,8 @@ def _parsed(spark: SparkSession, input_path: str, by_line: bool) -> Iterator[Del
             return
     source = TextFiles(spark, input_path, multiline=True)
     if broken := list(source.unclosed()):
-        raise BrokenDelivery(f"{len(broken)} of the files end inside a quoted field: {', '.join(broken[:_FILES_NAMED])}")
+        named = ", ".join(broken[:_FILES_NAMED])
+        raise BrokenDelivery(f"{len(broken)} of the files end inside a quoted field: {named}")
     with _cached(source.typed()) as delivery:
         yield delivery
 

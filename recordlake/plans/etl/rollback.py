@@ -40,7 +40,8 @@ def withdraw_load(
         stored = stored.withColumn(RECORD, F.lit(None).cast("bigint"))
     _set_aside(stored.where(in_load), quarantine, day)
 
-    account = SnapshotTable(current.spark, f"{current.name}_rollback_{day}", f"{current.versions.location}/rollbacks/{day}")
+    place = f"{current.name}_rollback_{day}", f"{current.versions.location}/rollbacks/{day}"
+    account = SnapshotTable(current.spark, *place)
     is_applied = current.versions.read().where(in_load).isEmpty()
     if is_applied and account.attach().exists():
         changes = account.read()
@@ -69,7 +70,7 @@ def _set_aside(rows: DataFrame, quarantine: Table, day: str) -> None:
 
 
 def _brought_by(current_rows_of_load: DataFrame, load_rows: DataFrame) -> DataFrame:
-    """The customers with their ``withdrawn_record_id``. A current table that began from Silver has it in Bronze only."""
+    """The customers with their ``withdrawn_record_id``. For rows that came from Silver, only Bronze has it."""
     in_bronze = current_rows(load_rows.select(KEY, UPDATED, RECORD)).select(KEY, F.col(RECORD).alias("in_bronze"))
     found = current_rows_of_load.select(KEY, RECORD).join(in_bronze, KEY, "left")
     return found.select(KEY, F.coalesce(RECORD, "in_bronze").alias("withdrawn_record_id"))

@@ -151,7 +151,9 @@ class TextFiles:
         return self._numbered(records, indexes.alias("_at"), *["lines_before"] * bool(self._multiline))
 
     def _named(self, records: DataFrame, names: Sequence[str], value: str, *marks: str) -> DataFrame:
-        values = (f"if(_at[{n}] IS NULL, NULL, ifnull({value.format(n)}, '')) AS `{name}`" for n, name in enumerate(names))
+        values = (
+            f"if(_at[{n}] IS NULL, NULL, ifnull({value.format(n)}, '')) AS `{name}`" for n, name in enumerate(names)
+        )
         lines = [f"lines_before + {end} + 1 AS {end}_line" for end in ("first", "last") if self._multiline]
         return records.selectExpr("ordinal", "file_name", "record_no", *values, *lines, "unclosed_quote", *marks)
 

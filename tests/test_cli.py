@@ -91,7 +91,8 @@ def test_a_stopped_rollback_of_loaded_files_is_finished_with_its_full_account(
     assert "| removed|    1|\n|restored|    1|" in capsys.readouterr().out
     account = spark.table(f"{workspace.database}.current_rollback_20260705")
     assert rows_of(account, KEY, "withdrawn_record_id", RECORD) == [(1, ids[1], ids[0]), (2, ids[3], None)]
-    assert rows_of(workspace.table("current").read(), KEY, "nm_cliente") == [(1, "GOOD"), (3, "ANA LIMA"), (4, "ANA LIMA")]
+    names = rows_of(workspace.table("current").read(), KEY, "nm_cliente")
+    assert names == [(1, "GOOD"), (3, "ANA LIMA"), (4, "ANA LIMA")]
     assert rows_of(workspace.table("withdrawn").read(), RECORD) == [(record,) for record in ids[1:6]]
     assert [workspace.partitioned(name).partitions() for name in ("bronze", "silver")] == [["20260628", "20260712"]] * 2
 

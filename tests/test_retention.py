@@ -52,7 +52,8 @@ def test_silver_can_be_rebuilt_as_before_and_a_second_run_touches_no_file(spark,
     bronze, archive = tables
     updates = read_history(spark, odd_dir)
     load.load_bronze(updates, bronze)
-    run_date, before = updates.agg(F.max(LOADED)).first()[0], rows_of(latest_per_key(updates, [KEY], VERSION_ORDER), RECORD)
+    run_date = updates.agg(F.max(LOADED)).first()[0]
+    before = rows_of(latest_per_key(updates, [KEY], VERSION_ORDER), RECORD)
     moved = retention.archive_superseded(bronze, archive, run_date, days_kept=0)
     assert sum(moved.values()) == archive.read().count() > 0
     assert rows_of(latest_per_key(bronze.read(), [KEY], VERSION_ORDER), RECORD) == before
