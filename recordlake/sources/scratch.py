@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Once a result is stored, the shuffle files behind it are spent. Spark would keep them until it collects garbage.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What has been materialised within the innermost function that :func:`frees_spent` it.
+_MADE: ContextVar[list[DataFrame]] = ContextVar("materialised")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     with session_settings(rows.sparkSession, _FREE_SHUFFLES):
         planned = rows.select("*")
-    return planned.checkpoint()
+    stored = planned.checkpoint()
+    _MADE.get([]).append(stored)
+    return stored
 
 
 def release(*materialized: DataFrame) -> None:
@@ -42,6 +48,30 @@ def release(*materialized: DataFrame) -> None:
         remove_own_checkpoint(rows)
 
 
+def frees_spent[**Given](job: Callable[Given, DataFrame]) -> Callable[Given, DataFrame]:
+    """Once the job returns, :func:`release` all that it materialised and that its result's plan does not scan.
+
+    The result must not read any of that through a subquery or an RDD, where the plan does not show it.
+    """
+
+    @wraps(job)
+    def tidy_job(*args: Given.args, **options: Given.kwargs) -> DataFrame:
+        scope = _MADE.set(made := [])
+        try:
+            result = job(*args, **options)
+        finally:
+            _MADE.reset(scope)
+        needed = _checkpoints_in(result)
+        for stored in made:
+            if _checkpoints_in(stored) <= needed:
+                _MADE.get([]).append(stored)
+            else:
+                release(stored)
+        return result
+
+    return tidy_job
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that stores rows until the block ends. As Parquet, they take far less room than a checkpoint."""
@@ -57,3 +87,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield store
     finally:
         folder.remove()
+
+
+def _checkpoints_in(rows: DataFrame) -> set[int]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return {leaf.rdd().id() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRDD"}

@@ -12,7 +12,7 @@ from recordlake.sources import files
 from recordlake.sources.appends import append_once
 from recordlake.sources.dataset import small_frame
 from recordlake.sources.keyed import KeyedTable
-from recordlake.sources.scratch import materialize, release, scratch_tables, shared_folder
+from recordlake.sources.scratch import frees_spent, materialize, release, scratch_tables, shared_folder
 from recordlake.sources.tables import PartitionedTable, UnfitTable
 from tests.builders import data_files
 from tests.compare import rows_of
@@ -177,6 +177,19 @@ def test_spent_intermediate_results_are_freed(spark, rows):
     assert files.usage(spark, shared_folder(spark)) == before
 
 
+def test_a_job_keeps_only_the_results_that_it_returns(spark, rows):
+    @frees_spent
+    def doubled(numbers):
+        kept = materialize(materialize(numbers).selectExpr("2 * id AS id"))
+        return kept.join(kept, "id")
+
+    given = materialize(rows((1, "a")))
+    before = len(files.list_names(spark, spark.sparkContext.getCheckpointDir()))
+    result = frees_spent(lambda: doubled(doubled(given)).union(given.select("id")))()
+    assert rows_of(result) == [(1,), (4,)]
+    assert len(files.list_names(spark, spark.sparkContext.getCheckpointDir())) == before + 1
+
+
 def test_a_report_replaces_a_file_but_never_a_folder(spark, tmp_path):
     report = tmp_path / "reports" / "report.txt"
     files.write_text(spark, str(report), "a longer first text")
