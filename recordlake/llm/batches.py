@@ -120,6 +120,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def ascending_distinct(numbers: np.ndarray) -> np.ndarray:
+    """``np.unique`` for numbers that are not negative. Sorting is several times faster than its hashing."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
 def hash_all(values: list[bytes]) -> np.ndarray:
     """A 64-bit hash of every value."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))

@@ -77,7 +77,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on the labels that are not held out, and score all documents."""
-    return toxicity.score(docs, toxicity.train(docs, labels.where(~_is_held_out())))
+    return toxicity.score(docs, toxicity_model(docs, labels))
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
+    """The model that the labels outside the held-out quarter give."""
+    return toxicity.train(docs, labels.where(~_is_held_out()))
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,91 +1,81 @@
-"""Toxicity scores from a factorization machine (Rendle, 2010) over hashed terms.
+"""Toxicity scores from a factorization machine over hashed terms.
 
-Besides a weight, every term has a short vector, and each pair of terms in a text adds the inner product of their
-vectors to the log odds. So the model can learn that an insult is worse beside the mention of a group. Terms are
-a text's distinct words and their first few bytes, hashed to 64 bits: in a smaller space, every long clean text
-would hold some rare word that collides with an insult.
+The model has a value for every pair of terms, so it can learn that an insult is worse beside the mention of a group.
+Terms are a text's distinct words and their first few bytes, hashed to 64 bits: in a smaller space, every long clean
+text would hold some rare word that collides with an insult. Tasks fit a model each to their share of the examples,
+and only those models meet, to be averaged.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordlake.functions.sampling import draw
 from recordlake.llm import batches
 from recordlake.llm.columns import draw_rows
+from recordlake.llm.factorization import FactorizationMachine, fit
 from recordlake.sources.scratch import materialize, release
 
 # Word beginnings of these lengths are terms too, so that an unseen inflection shares them with a seen one.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 _IS_LETTER = np.array([chr(byte).isalnum() or byte >= 128 for byte in range(256)])
-
-
-class FactorizationMachine(NamedTuple):
-    """Weights and factors for the ascending hashes in ``terms``. Every other term counts for nothing."""
-
-    terms: np.ndarray
-    bias: float
-    weights: np.ndarray
-    factors: np.ndarray
-
-    def log_odds(self, rows: np.ndarray, features: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """For ``count`` texts, given as pairs of a text and a term's index. Also returns their sums of factors."""
-        factors = self.factors[features]
-        sums = _sum_by(rows, factors, count)
-        own = self.weights[features] - 0.5 * np.einsum("ij,ij->i", factors, factors)
-        return self.bias + np.bincount(rows, own, count) + 0.5 * np.einsum("ij,ij->i", sums, sums), sums
+_MODEL = "shard int, terms array<long>, bias double, weights array<double>, factors array<double>"
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 4_096,
+    task_examples: int = 4_096,
     rank: int = 4,
     seed: int = 0,
 ) -> FactorizationMachine:
-    """Fit the model to the ``text`` of at most ``max_examples`` documents, drawn evenly from those in ``labels``.
+    """Fit the model to all terms of at most ``max_examples`` whole texts, drawn evenly from those in ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null ids and labels are left out, an id with several labels is toxic
-    if any says so, and an id with several texts gives one of them. Spark finds at most ``max_terms`` terms that go
-    with the label most clearly, and only those are gathered for the fit. Without examples, every score is 0.1.
-
-    Common insults drown out rare ones, such as those of a small language. So the terms are tested a second time,
-    without the toxic examples that a first model already explains.
+    if any says so, and an id with several texts gives one of them. A task fits at most ``task_examples``, with its
+    share of the toxic ones. Without examples, every score is 0.1.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = materialize(known.agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")))
-    drawn = materialize(draw_rows(known, "doc_id", known.count(), max_examples, seed))
-    # This is the only pass over the corpus; all later ones read the examples.
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-
-    terms = _telling_terms(examples, max_terms)
-    model = _fit(terms, *_gather(examples, terms), rank, seed)
-    # Scoring and counting in one stage would keep two Python workers on every core.
-    explained = materialize(score(examples.where("toxic"), model, 0.5).where("predicted = 1").select("doc_id"))
-    unexplained = examples.join(F.broadcast(explained), "doc_id", "anti")
-    more = np.union1d(terms, _telling_terms(unexplained, max_terms - len(terms)))
-    if len(more) > len(terms):
-        model = _fit(more, *_gather(examples, more), rank, seed)
-    release(known, drawn, examples, explained)
-    return model
+    count = known.count()
+    shards = math.ceil(min(count, max_examples) / task_examples) or 1
+    dealt = F.row_number().over(Window.orderBy("toxic", draw(seed + 1, "doc_id"))) % shards
+    drawn = materialize(draw_rows(known, "doc_id", count, max_examples, seed).withColumn("shard", dealt))
+
+    def fit_shard(examples: pa.Table) -> pa.Table:
+        examples = examples.sort_by([("doc_id", "ascending"), ("text", "descending")])
+        examples = examples.take(np.unique(examples["doc_id"].to_numpy(), return_index=True)[1])
+        shard, toxic = examples["shard"][:1], examples["toxic"].to_numpy().astype(float)
+        model = fit(*_all_features(examples["text"].combine_chunks()), toxic, rank, seed + shard[0].as_py())
+        flat = model._replace(factors=model.factors.ravel())
+        return pa.table({"shard": shard, **{name: [values] for name, values in flat._asdict().items()}})
+
+    # This is the only pass over the corpus.
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").repartitionById(shards, "shard")
+    fitted = sorted(examples.groupBy("shard").applyInArrow(fit_shard, _MODEL).collect())
+    models = [
+        FactorizationMachine(np.array(terms, np.int64), bias, np.array(weights), np.reshape(factors, (-1, rank)))
+        for _, terms, bias, weights, factors in fitted
+    ]
+    release(known, drawn)
+    return FactorizationMachine.mean(models) if models else fit(*np.zeros((4, 0), np.int64), rank, seed)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3) -> DataFrame:
     """The documents with ``score``, the probability of being toxic, and ``predicted``, 1 from ``threshold`` on.
 
-    Only the text counts, and all of it. A null or empty one scores like a text with no known term.
+    Only the text counts, and all of it, so repeated rows score alike. A null or empty one scores like a text with no
+    known term. No rows give no rows.
     """
 
     def of_chunk(chunk: pa.Array) -> pa.Array:
-        return pa.array(_sigmoid(model.log_odds(*_features(chunk, model.terms), len(chunk))[0]))
+        return pa.array(model.probabilities(*known_features(chunk, model.terms), len(chunk)))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -94,6 +84,27 @@ def score(docs: DataFrame, model: FactorizationMachine, threshold: float = 0.3)
     return docs.withColumn("score", toxicity("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def known_features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a text and the index of one of these terms in it, once and in order."""
+    hashes, owners, which = _word_terms(texts)
+    index = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
+    hits = (index >= 0).any(axis=1)[which]
+    return _distinct_pairs(owners[hits], index[which[hits]])
+
+
+def _all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All terms of the texts, and :func:`known_features` for them."""
+    holders, held = [], []
+    for rows in batches.chunks(texts):
+        hashes, owners, which = _word_terms(texts[rows])
+        terms, index = np.unique(hashes, return_inverse=True)
+        owners, features = _distinct_pairs(owners, index.reshape(hashes.shape)[which])
+        holders.append(owners + rows.start)
+        held.append(terms[features])
+    encoded = pa.array(np.concatenate(held)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), np.concatenate(holders), encoded.indices.to_numpy().astype(np.int64)
+
+
 def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The terms of each distinct word, and for every word its text and which distinct word it is."""
     words = batches.split_words(pc.utf8_lower(texts), lambda data: ~_IS_LETTER[data])
@@ -104,98 +115,5 @@ def _word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.column_stack([whole, *stems]).view(np.int64), words.owners(), which
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a text and the index of a known term in it, once and in order."""
-    hashes, owners, which = _word_terms(texts)
-    index = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
-    hits = (index >= 0).any(axis=1)[which]
-    found = index[which[hits]]
-    return np.divmod(np.unique((owners[hits, None] * len(terms) + found)[found >= 0]), max(len(terms), 1))
-
-
-def _gather(examples: DataFrame, terms: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """For every example, by ascending id, the indexes of the terms that it holds; and the labels."""
-
-    def of_chunk(chunk: pa.Array) -> pa.Array:
-        rows, found = _features(chunk, terms)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chunk) + 1)), found.astype(np.int32))
-
-    @F.arrow_udf("array<int>")
-    def features(texts: pa.Array) -> pa.Array:
-        return batches.by_chunks(of_chunk, texts)
-
-    rows = examples.select("doc_id", "toxic", features("text").alias("features")).toArrow().sort_by("doc_id")
-    return rows["features"].combine_chunks(), rows["toxic"].to_numpy().astype(float)
-
-
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose G-test against the label beats what chance gives among so many, the clearest first."""
-
-    def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            hashes, owners, which = _word_terms(batch["text"])
-            terms, index = np.unique(hashes, return_inverse=True)
-            pairs = np.sort(owners[:, None] * len(terms) + index.reshape(hashes.shape)[which], axis=None)
-            owner, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(terms), 1))
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            # The row without a term counts the examples themselves.
-            yield pa.record_batch(
-                {
-                    "term": pa.array(np.append(terms, 0), mask=np.arange(len(terms) + 1) == len(terms)),
-                    "texts": np.append(np.bincount(term, minlength=len(terms)), len(toxic)),
-                    "toxic": np.append(np.bincount(term[toxic[owner]], minlength=len(terms)), toxic.sum()),
-                }
-            )
-
-    counted = examples.select("text", "toxic").mapInArrow(count, "term long, texts long, toxic long").groupBy("term")
-    counts = counted.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    counts = materialize(counts.where("texts > 1 OR term IS NULL"))
-    totals = (F.max(F.when(F.isnull("term"), F.col(name))) for name in ("texts", "toxic"))
-    candidates, texts, toxic = counts.agg(F.count("term"), *totals).first()
-    if not candidates or toxic in (0, texts):
-        return np.zeros(0, np.int64)
-
-    def fit(hits: Column, trials: Column) -> Column:
-        return sum(F.coalesce(n * F.log(F.try_divide(n, trials)), F.lit(0.0)) for n in (hits, trials - hits))
-
-    with_term = fit(F.col("toxic"), F.col("texts")) + fit(toxic - F.col("toxic"), texts - F.col("texts"))
-    tested = counts.where(F.isnotnull("term")).withColumn("g", 2 * (with_term - fit(F.lit(toxic), F.lit(texts))))
-    telling = tested.where(F.col("g") >= 2 * math.log(candidates) - 4).orderBy(F.desc("g"), "term").limit(max_terms)
-    return np.sort(telling.toArrow()["term"].to_numpy())
-
-
-def _fit(
-    terms: np.ndarray, examples: pa.Array, toxic: np.ndarray, rank: int, seed: int, steps: int = 1_500, batch: int = 512
-) -> FactorizationMachine:
-    """Proximal AdaGrad on the logistic loss. Lasso penalties leave a weight or factors only where they are needed."""
-    random = np.random.default_rng(seed)
-    bias = math.log((toxic.sum() + 0.1) / ((1 - toxic).sum() + 0.9))
-    # Column 0 holds the weights and the others the factors.
-    values = np.column_stack([np.zeros(len(terms)), random.normal(0, 0.1, (len(terms), rank))])
-    squares, bias_square = np.full(values.shape, 1e-8), 1e-8
-    rates, penalties = np.array([2.0] + [0.1] * rank), np.array([0.05] + [0.5] * rank) / max(len(toxic), 1)
-    for _ in range(steps if len(terms) else 0):
-        chosen = random.integers(len(toxic), size=batch)
-        lists = examples.take(chosen)
-        rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        log_odds, sums = FactorizationMachine(terms, bias, values[:, 0], values[:, 1:]).log_odds(rows, features, batch)
-        errors = (_sigmoid(log_odds) - toxic[chosen]) / batch
-        slopes = np.column_stack([np.ones(len(rows)), sums[rows] - values[features, 1:]])
-        gradient = _sum_by(features, errors[rows, None] * slopes, len(terms))
-
-        squares += gradient**2
-        step = rates / np.sqrt(squares)
-        values -= step * gradient
-        values = np.sign(values) * np.maximum(np.abs(values) - step * penalties, 0)
-        bias_square += errors.sum() ** 2
-        bias -= errors.sum() / math.sqrt(bias_square)
-    used = values.any(axis=1)
-    return FactorizationMachine(terms[used], bias, values[used, 0], values[used, 1:])
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, count) for column in values.T]).astype(float)
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+def _distinct_pairs(owners: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(batches.ascending_distinct((owners[:, None] << 32 | features)[features >= 0]), 2**32)

@@ -1,4 +1,9 @@
+import math
 import random
+from itertools import combinations
+
+import pyarrow as pa
+import pytest
 
 from recordlake.llm import queries, toxicity
 from recordlake.llm.corpus import read_corpus
@@ -18,12 +23,27 @@ def test_held_out_accuracy(spark, data_dir):
     assert pairs.count((1, 1)) > pairs.count((1, 0))
 
 
-def test_an_interaction_that_no_sum_of_weights_can_express(spark):
+def test_scores_are_sums_over_terms_and_pairs_and_the_pairs_move_them(spark, data_dir):
+    docs = read_corpus(spark, data_dir)
+    model = queries.toxicity_model(docs, read_corpus(spark, data_dir, "labels"))
+    moved = 0
+    for text, score in toxicity.score(docs, model).where("length(text) < 3000").select("text", "score").collect():
+        _, held = toxicity.known_features(pa.array([text]), model.terms)
+        additive = model.bias + sum(model.weights[held])
+        pairs = sum(model.factors[one] @ model.factors[other] for one, other in combinations(held, 2))
+        assert score == pytest.approx(1 / (1 + math.exp(-additive - pairs)))
+        moved += abs(score - 1 / (1 + math.exp(-additive))) > 0.1
+    assert moved > 0
+
+
+@pytest.mark.parametrize(("neutral", "task_examples"), [(0, 4_096), (6, 4_096), (0, 250)])
+def test_an_interaction_that_no_sum_of_weights_can_express(spark, neutral, task_examples):
     # Made-up slurs: each is toxic beside one made-up group and harmless beside the other.
     rng, pairs = random.Random(1), [("grux", "elves"), ("snib", "orcs"), ("grux", "orcs"), ("snib", "elves"), ()]
-    kinds = [rng.choices(range(5), [1, 1, 1, 1, 6])[0] for _ in range(1_500)]
+    kinds = [rng.choices(range(5), [1, 1, 1, 1, neutral])[0] for _ in range(1_500)]
     docs = documents(spark, [" ".join([*prose(rng, 10), *pairs[kind]]) for kind in kinds])
-    model = toxicity.train(docs, labelled(spark, [(doc, int(kind < 2)) for doc, kind in enumerate(kinds[:1_000])]))
+    labels = labelled(spark, [(doc, int(kind < 2)) for doc, kind in enumerate(kinds[:1_000])])
+    model = toxicity.train(docs, labels, task_examples=task_examples)
     assert by_id(toxicity.score(docs, model), "predicted") == {doc: int(kind < 2) for doc, kind in enumerate(kinds)}
 
 
