@@ -9,11 +9,9 @@ The trees are a column, so they can be stored beside the texts between jobs.
 import base64
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import pairwise
 
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +22,8 @@ from recordlake.llm.columns import attach, with_fields
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Places where a pre-token ends whatever lies beyond the character on either side.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[,;。，、]")
-# The tokenizer's own matcher overflows on very long runs of white space, so longer texts are cut up for it.
-_LONGEST_MATCH = 100_000
+# The same pre-tokens. The matcher notes no way back into a long run of white space, on which it would overflow.
+_SAFE_PRE_TOKENS = PRE_TOKENS.replace(r"\s+(?!\S)", r"(?:\s{256}(?=\s\s))*+\s+(?!\S)")
 
 _TREE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 _TREE_DDL = "struct<chars: array<int>, tokens: array<int>>"
@@ -36,6 +34,7 @@ def with_token_trees(docs: DataFrame, ranks: bytes, leaf_chars: int = 256) -> Da
     """The documents with their ``token_tree`` and ``n_tokens``, for a vocabulary in tiktoken's file format.
 
     A leaf has about ``leaf_chars`` characters. Special tokens are plain text; a null or empty text has 0 tokens.
+    Texts of every length are counted whole and alike. Repeated rows get equal trees, and no rows give none.
     """
 
     @F.arrow_udf(_TREE_DDL)
@@ -80,17 +79,8 @@ def apply_edits(docs: DataFrame, ranks: bytes, leaf_chars: int = 256) -> DataFra
 def token_counter(ranks: bytes) -> Callable[[str], int]:
     """A function that counts the tokens of a text."""
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-
-    @cache
-    def encoder(pattern: str) -> Callable[[str], list[int]]:
-        return tiktoken.Encoding("counting", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
-
-    def count(text: str) -> int:
-        if len(text) < _LONGEST_MATCH:
-            return len(encoder(PRE_TOKENS)(text))
-        return sum(len(encoder("(?s).+")(match[0])) for match in regex.finditer(PRE_TOKENS, text))
-
-    return count
+    encoding = tiktoken.Encoding("counting", pat_str=_SAFE_PRE_TOKENS, mergeable_ranks=merges, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 class TokenTree:

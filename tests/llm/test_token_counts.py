@@ -1,6 +1,8 @@
+import base64
 import random
 
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from recordlake.llm import token_counts
@@ -17,6 +19,12 @@ def ranks():
     return tokenizer_file("byte_bpe_50k.tiktoken")
 
 
+def plain_counter(ranks):
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("plain", pat_str=token_counts.PRE_TOKENS, mergeable_ranks=merges, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
+
+
 def edited(spark, docs, edits, ranks, leaf_chars=256):
     counted = token_counts.with_token_trees(docs, ranks, leaf_chars)
     return token_counts.apply_edits(
@@ -26,7 +34,7 @@ def edited(spark, docs, edits, ranks, leaf_chars=256):
 
 @pytest.mark.parametrize("leaf_chars", [1, 12])
 def test_counts_after_edits_equal_a_full_encoding(spark, ranks, leaf_chars):
-    rng, count = random.Random(leaf_chars), token_counts.token_counter(ranks)
+    rng, count = random.Random(leaf_chars), plain_counter(ranks)
     parts = [
         "the", "re", "'", "s", "ll", " ", " ", " ", "\n", " ", "\x1c", "12", ",", "。", "語", "😀", "_", "<|endoftext|>"
     ]
@@ -45,7 +53,7 @@ def test_counts_after_edits_equal_a_full_encoding(spark, ranks, leaf_chars):
 
 
 def test_stored_trees_spare_a_very_long_text_its_encoding(spark, ranks, tmp_path):
-    text, count = " ".join(prose(random.Random(1), 150_000)), token_counts.token_counter(ranks)
+    text, count = " ".join(prose(random.Random(1), 150_000)), plain_counter(ranks)
     token_counts.with_token_trees(documents(spark, [text]), ranks).write.parquet(str(tmp_path / "trees"))
     stored = spark.read.parquet(str(tmp_path / "trees"))
     edits = small_frame(spark, [(0, 1, 500_000, 500_003, "new words")], EDITS)
@@ -57,11 +65,19 @@ def test_stored_trees_spare_a_very_long_text_its_encoding(spark, ranks, tmp_path
 
 
 def test_very_long_runs_without_a_boundary(spark, ranks):
-    texts, count = ["a" * 200_000, "a" + " " * 1_200_000 + "a"], token_counts.token_counter(ranks)
+    texts, count = ["a" * 200_000, "a" + " " * 1_200_000 + "a"], plain_counter(ranks)
     counts = by_id(token_counts.with_token_trees(documents(spark, texts), ranks), "n_tokens")
     assert counts == {0: 50 * count("a" * 4_000), 1: 1_200_001}
 
 
+def test_short_and_long_runs_are_counted_as_by_the_plain_tokenizer(spark, ranks):
+    # Regular expression engines disagree on whether U+0558 is a letter.
+    texts = ["a\u0558's" * repeats for repeats in (24_000, 26_000)]
+    texts += ["a" + space * length + end for space in " \n" for length in (*range(255, 261), 514) for end in ("", "a")]
+    counts = by_id(token_counts.with_token_trees(documents(spark, texts), ranks), "n_tokens")
+    assert counts == dict(enumerate(map(plain_counter(ranks), texts)))
+
+
 def test_odd_rows_and_edits(spark, ranks):
     docs = with_clashing_columns(documents(spark, [None, "a b", "a b", "a b", "a b"], [0, 1, 1, 2, None]))
     edits = [
