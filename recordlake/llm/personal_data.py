@@ -6,12 +6,14 @@ rounds as in Snowball and Espresso: a pattern is as good as its instances, and a
 Trusted patterns then reveal identifiers that no form describes. Everything is built from Spark's own functions.
 """
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.llm.columns import attach, row_key, text_or_empty
 from recordlake.operators.lookup import broadcast_if_small
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import frees_spent, materialize
 
 # The forms of the four kinds. Possessive repeats and look-behinds keep a match linear in the text and off the stack.
 FORMS = {
@@ -27,20 +29,21 @@ SPAN_FIELDS = ("start", "end", "kind", "learned", "confidence")
 _PART = r"[A-Za-z0-9@._%+/()\[\]*-]"
 _SIGN = r"[0-9@]|\[at\]|\(at\)"
 _CANDIDATE = rf"(?<!{_PART})(?={_PART}*?(?:{_SIGN})){_PART}++(?: \(?[0-9]{_PART}*+)*+"
-_SHORTEST_CANDIDATE = 6
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CONTEXT_CHARS = 64
 # Patterns are hashed to at most so many slots, which are broadcast to sieve the words of the corpus.
 _SIEVE_SLOTS = 2**20
 _NOT_LETTERS = r"\P{L}++"
 
 
+@frees_spent
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     min_support: int = 3,
     min_confidence: float = 0.6,
-    rounds: int = 3,
+    rounds: int | None = None,
+    min_chars: int = 6,
+    context_chars: int = 64,
 ) -> DataFrame:
     """The documents with ``spans`` of ``start``, ``end``, ``kind``, ``learned`` and ``confidence``, in text order.
 
@@ -50,10 +53,14 @@ def find_personal_data(
 
     A pattern needs ``min_support`` distinct known instances of one kind. Its confidence is the share of its
     occurrences in the corpus that an identifier follows, times that kind's share of its known instances.
-    Null and empty texts have no spans. Repeated rows get the same spans and, holding the same values, add no support.
+    Patterns are read from the ``context_chars`` before an identifier, and learn none shorter than ``min_chars``.
+    The bootstrap runs until a round discovers nothing, unless it is told to stop after so many ``rounds``.
+
+    Null and empty texts have no spans, very long ones are searched whole in linear time, and no rows give no rows.
+    Repeated rows get the same spans and, holding the same values, add no support.
     """
     texts = docs.select(row_key().alias("row"), text_or_empty().alias("text"))
-    mentions = materialize(_mentions(texts))
+    mentions = materialize(_mentions(texts, min_chars, context_chars))
     cued = mentions.select("*", F.explode("patterns").alias("pattern")).drop("patterns")
     known = mentions.where(F.isnotnull("kind")).select("value", "kind")
     if seeds is not None:
@@ -73,7 +80,7 @@ def find_personal_data(
     return with_spans.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _mentions(texts: DataFrame) -> DataFrame:
+def _mentions(texts: DataFrame, min_chars: int, context_chars: int) -> DataFrame:
     """Every span found by form, and every candidate clear of those, which has no ``kind``, with its ``patterns``."""
 
     def matches(form: str | None, pattern: str) -> Column:
@@ -84,12 +91,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
         return F.struct(F.lit(form).cast("string").alias("form"), pairs.alias("pairs"))
 
     searches = F.array(*(matches(*form) for form in (*FORMS.items(), (None, _CANDIDATE))))
+    patterns = _patterns(F.lower(F.right("pair.gap", F.lit(context_chars))))
     found = (
         texts.where(F.col("text").rlike(_SIGN))
         .select("row", F.inline(searches))
         .select("row", "form", F.posexplode("pairs").alias("number", "pair"))
         .where(F.isnotnull("pair.value"))
-        .select("row", "form", "number", "pair.value", F.length("pair.gap").alias("gap"), _patterns(F.col("pair.gap")))
+        .select("row", "form", "number", "pair.value", F.length("pair.gap").alias("gap"), patterns)
         .repartition("row")
         .dropDuplicates(["row", "form", "number"])
     )
@@ -98,7 +106,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
     trimmed = F.when(F.isnull("form"), F.rtrim("value", F.lit(".-_/()[]*%"))).otherwise(F.col("value"))
     found = found.withColumn("value", trimmed).withColumn("end", F.col("start") + F.length("value"))
-    found = found.where(_is_valid(F.col("form"), F.col("value"))).withColumnRenamed("form", "kind")
+    found = found.where(_is_valid(F.col("form"), F.col("value"), min_chars)).withColumnRenamed("form", "kind")
 
     # A candidate is clear if the spans before it have ended and those after it have not begun.
     in_row, by_form = Window.partitionBy("row"), F.isnotnull("kind")
@@ -109,7 +117,7 @@ def _mentions(texts: DataFrame) -> DataFrame:
     return wanted.select("row", "start", "end", "kind", "value", "patterns")
 
 
-def _is_valid(form: Column, value: Column) -> Column:
+def _is_valid(form: Column, value: Column, min_chars: int) -> Column:
     digits = F.regexp_replace(value, "[^0-9]+", "")
     doubled = F.lit([2 * digit - 9 * (digit > 4) for digit in range(10)])
     from_right = F.transform(F.split(F.reverse(digits), ""), lambda digit: digit.try_cast("int"))
@@ -122,13 +130,12 @@ def _is_valid(form: Column, value: Column) -> Column:
         .when(form == "ip", value.rlike(rf"\A{_BYTE}(?:\.{_BYTE}){{3}}\z"))
         .when(form == "card", F.length(digits).between(12, 19) & passes_luhn)
         .when(form == "phone", F.length(digits).between(9, 15))
-        .otherwise(F.length(value) >= _SHORTEST_CANDIDATE)
+        .otherwise(F.length(value) >= min_chars)
     )
 
 
-def _patterns(gap: Column) -> Column:
+def _patterns(context: Column) -> Column:
     """The last word and the last two words of the text before a mention, if only a few marks follow them."""
-    context = F.lower(F.right(gap, F.lit(_CONTEXT_CHARS)))
     close = r"[^\p{L}0-9]{0,4}\z"
     one = F.regexp_extract(context, rf"(?<!\p{{L}})(\p{{L}}++){close}", 1)
     two = F.regexp_extract(context, rf"(?<!\p{{L}})(\p{{L}}++{_NOT_LETTERS}\p{{L}}++){close}", 1)
@@ -160,14 +167,19 @@ def _graph(texts: DataFrame, cued: DataFrame, min_support: int, min_confidence:
     return materialize(edges.drop("mentions").join(broadcast_if_small(specific), "pattern"))
 
 
-def _bootstrap(graph: DataFrame, known: DataFrame, min_support: int, min_confidence: float, rounds: int) -> DataFrame:
-    """Every known or discovered ``value`` with its likeliest kind and the confidence in it."""
+def _bootstrap(
+    graph: DataFrame, known: DataFrame, min_support: int, min_confidence: float, rounds: int | None
+) -> DataFrame:
+    """Every known or discovered ``value`` with its likeliest kind and the confidence in it.
+
+    What one round discovers no later one takes back, so the rounds come to an end.
+    """
     seeds = known.groupBy("value").agg(
         F.struct(F.lit(1.0).alias("confidence"), F.min("kind").alias("kind")).alias("found")
     )
-    instances = seeds = materialize(seeds)
+    instances = materialize(seeds)
     size = instances.count()
-    for _ in range(rounds):
+    for _ in itertools.islice(itertools.count(), rounds):
         votes = graph.join(instances, "value").groupBy("pattern", "specificity", "found.kind")
         votes = votes.agg(F.sum("found.confidence").alias("weight"), F.count("*").alias("support"))
         # Half an imagined counter-example makes a pattern with few instances less sure.
@@ -176,7 +188,7 @@ def _bootstrap(graph: DataFrame, known: DataFrame, min_support: int, min_confide
         trusted = trusted.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
         best = trusted.groupBy("pattern").agg(F.max(F.struct("confidence", "kind")))
         reached = attach(graph, F.col("pattern"), best, "found").where(F.isnotnull("found")).select("value", "found")
-        instances = materialize(reached.union(seeds).groupBy("value").agg(F.max("found").alias("found")))
+        instances = materialize(reached.union(instances).groupBy("value").agg(F.max("found").alias("found")))
         if size == (size := instances.count()):
             break
     return instances

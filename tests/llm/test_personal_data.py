@@ -6,7 +6,7 @@ import re
 from recordlake.llm import personal_data
 from recordlake.sources.dataset import small_frame
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
 def digits(value):
@@ -90,6 +90,20 @@ def test_patterns_spread_from_seeds_in_rounds(spark, as_if_large):
     assert learned(spark, texts) == sorted(("phone", number) for number in [*local * 2, "555-0177"])
 
 
+def test_a_long_chain_of_patterns_is_followed_as_far_as_a_plain_search_follows_it(spark):
+    rng = random.Random(2)
+    cues = ["hotline", "fax", "pager", "desk", "mobile", "telex", "lobby", "gate"]
+    groups = [[f"+1 555 010 99{n:02}" for n in range(20)]] + [[f"55{g}-01{n:02}" for n in range(20)] for g in range(8)]
+    # Each word announces the numbers of two groups, but the chain breaks where "lobby" has too few of the first.
+    after = {cue: groups[at][: 2 if cue == "lobby" else 20] + groups[at + 1] for at, cue in enumerate(cues)}
+    texts = [f"{prose(rng, 1)[0]} {cue} {number}." for cue, numbers in after.items() for number in numbers]
+    reached = set(groups[0])
+    for _ in cues:
+        reached |= {number for numbers in after.values() if len(reached & set(numbers)) >= 3 for number in numbers}
+    assert {number for _, number in learned(spark, texts)} == reached - set(groups[0])
+    assert len(reached) == 140
+
+
 def test_given_seeds_teach_a_new_kind_and_copies_of_one_seed_teach_nothing(spark):
     texts = [f"Passport no. X{n}00001" for n in range(5)] + ["Mail a@b.cc"] * 9 + ["Mail c[at]d.ee"]
     seeds = small_frame(
