@@ -6,31 +6,39 @@ in. A query's own buckets bound how far its neighbours can be. It then visits pe
 to hold a neighbour first, until the tables together find one at that distance with the wanted probability. Their
 candidates are merged and ranked exactly.
 
-The index is dealt into shards by id, so no bucket or group of equal vectors can overload a task.
+Buckets are dealt into cells, a task searches one cell at a time, and a query travels only to the cells that it probes.
+So the shuffle grows with vectors times tables plus queries times probes. A crowded bucket is cut over several cells,
+and a cell that many queries probe is copied for each block of them, so no group of equal vectors overloads a task.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recordlake.llm import batches
 from recordlake.llm.columns import draw_rows
+from recordlake.operators.lookup import count_fits_broadcast
 from recordlake.settings import shuffle_partitions
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import frees_spent, materialize, release
 
-# A task holds one shard of the index and one block of the queries.
-SHARD_ROWS = 65_536
+# A task holds one cell of the index and one block of the queries that probe it.
+CELL_ROWS = 65_536
 BLOCK_QUERIES = 8_192
 # A slot is this many times as wide as the usual distance to the last wanted neighbour.
 WIDTH_FACTOR = 2.5
 
-# Working arrays of these sizes stay in the processor's cache.
+# Buckets count as crowded from a size that leaves at most this many, so their list can go to every task.
+_MOST_CROWDED = 1_000_000
+# So many queries are probed, and shortlisted, at a time. That bounds the working arrays.
 _QUERIES_AT_ONCE = 64
-_ROWS_AT_ONCE = 1_024
+_SHORTLISTS_AT_ONCE = 512
+_VISITS = pa.list_(pa.struct({"cell": pa.int64(), "probes": pa.list_(pa.int64())}))
+_VISITS_DDL = "array<struct<cell: long, probes: array<long>>>"
 _RESULT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -58,31 +66,63 @@ class HashFamily(NamedTuple):
         return self.locate(np.pad(queries / lengths[:, None], ((0, 0), (0, 1)))), lengths * self.longest
 
 
+class Layout(NamedTuple):
+    """Which of so many ``cells`` hold a bucket. Each of the ascending ``crowded`` ones has ``pieces`` in a row."""
+
+    cells: int
+    crowded: np.ndarray
+    pieces: np.ndarray
+
+    def pieces_of(self, buckets: np.ndarray) -> np.ndarray:
+        """Over how many cells each bucket is cut."""
+        at = np.searchsorted(self.crowded, buckets)
+        return np.where(np.append(self.crowded, 0)[at] == buckets, np.append(self.pieces, 1)[at], 1)
+
+    def homes(self, ids: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The cell that holds each id, for each bucket in its row."""
+        return (self._first_cells(buckets) + _spread(ids)[:, None] % self.pieces_of(buckets)) % self.cells
+
+    def visits(self, probes: np.ndarray | None) -> list[dict]:
+        """Every ``cell`` that holds some of the buckets, with those ``probes``. Without any, all cells are scanned."""
+        if probes is None:
+            return [{"cell": cell, "probes": None} for cell in range(self.cells)]
+        pieces = self.pieces_of(probes)
+        cells = batches.ranges(self._first_cells(probes), pieces) % self.cells
+        order = np.argsort(cells)
+        distinct, starts = np.unique(cells[order], return_index=True)
+        by_cell = np.split(probes.repeat(pieces)[order], starts[1:])
+        return [{"cell": cell, "probes": own} for cell, own in zip(distinct, by_cell)]
+
+    def _first_cells(self, buckets: np.ndarray) -> np.ndarray:
+        return _spread(buckets) % self.cells
+
+
 class Index(NamedTuple):
-    """Every usable vector with its ``shard`` and its ``buckets``, and how they were hashed."""
+    """Every usable vector with its ``buckets`` and the ``cells`` that hold it for them, and how they were chosen."""
 
     entries: DataFrame
-    shards: int
+    layout: Layout
     family: HashFamily
 
 
 def build_index(
-    vectors: DataFrame, k: int = 20, tables: int = 16, hashes: int = 8, sample_rows: int = 4_096, seed: int = 0
+    vectors: DataFrame, k: int = 20, tables: int = 16, hashes: int = 8, sample_rows: int = 200, seed: int = 0
 ) -> Index:
-    """Hash every row of ``vec_id`` and ``embedding``. The slot width is fitted to ``k`` on ``sample_rows`` of them.
+    """Hash every row of ``vec_id`` and ``embedding``.
 
+    The slot width is fitted to the distance from ``sample_rows`` of them to their ``k``-th neighbour among all.
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-    component. Shorter vectors are padded with zeros. Other columns are ignored.
+    component. Shorter vectors are padded with zeros. Other columns are ignored. In an empty index nothing is found.
     """
     rows = _usable(vectors)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     count, longest, dimensions = rows.agg(F.count("*"), F.max(length), F.max(F.size("vector"))).first()
     longest, dimensions = longest or 1.0, dimensions or 1
     sample = _matrix(draw_rows(rows, "id", count, sample_rows, seed).toArrow()["vector"], dimensions)
     random = np.random.default_rng(seed)
     family = HashFamily(
         longest,
-        WIDTH_FACTOR * _usual_distance(sample, longest, math.ceil(k * len(sample) / max(count, 1))),
+        WIDTH_FACTOR * _usual_distance(rows, sample, longest, k),
         random.standard_normal((dimensions + 1, tables * hashes)),
         random.random((tables, hashes)),
         random.integers(-(2**63), 2**63, (tables, hashes + 1)),
@@ -90,14 +130,21 @@ def build_index(
 
     @F.arrow_udf("array<long>")
     def buckets(batch: pa.Array) -> pa.Array:
-        found = family.buckets(family.locate(_lift(_matrix(batch, dimensions), longest)))
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * tables, found.ravel())
+        return _lists(family.buckets(family.locate(_lift(_matrix(batch, dimensions), longest))))
+
+    hashed = materialize(rows.withColumn("buckets", buckets("vector")))
+    layout = _layout(hashed, count * tables)
+
+    @F.arrow_udf("array<long>")
+    def cells(ids: pa.Array, found: pa.Array) -> pa.Array:
+        return _lists(layout.homes(ids.to_numpy(), found.flatten().to_numpy().reshape(-1, tables)))
 
-    shards = max(1, math.ceil(count / SHARD_ROWS))
-    entries = rows.withColumns({"shard": F.pmod(F.xxhash64("id"), F.lit(shards)), "buckets": buckets("vector")})
-    return Index(materialize(entries), shards, family)
+    entries = materialize(hashed.withColumn("cells", cells("id", "buckets")))
+    release(hashed)
+    return Index(entries, layout, family)
 
 
+@frees_spent
 def search(index: Index, queries: DataFrame, k: int = 20, recall: float = 0.96, max_probes: int = 32) -> DataFrame:
     """Each query's ``k`` best matches as ``query_id``, ``rank``, ``vec_id`` and ``score``, the exact inner product.
 
@@ -106,24 +153,21 @@ def search(index: Index, queries: DataFrame, k: int = 20, recall: float = 0.96,
     which ``max_probes`` buckets a table cannot promise that, or yield too few candidates, scans all rows instead.
     An id that comes more than once, as query or match, is listed once with its best score.
     """
-    family, rows = index.family, _usable(queries)
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(count / BLOCK_QUERIES), min(cores // index.shards, count // k))
+    family, layout, rows = index.family, index.layout, _usable(queries)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(_VISITS_DDL)
     def own_buckets(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(family.buckets(family.locate_queries(vectors)[0])), pa.list_(pa.int64()))
+        return pa.array(list(map(layout.visits, family.buckets(family.locate_queries(vectors)[0]))), _VISITS)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(_VISITS_DDL)
     def likely_buckets(vectors: pa.Array, least_scores: pa.Array) -> pa.Array:
         parts = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(vectors), _QUERIES_AT_ONCE))
         probes = (_probes(family, vectors[part], least_scores[part], recall, max_probes) for part in parts)
-        return pa.array([buckets for part in probes for buckets in part], pa.list_(pa.int64()))
+        return pa.concat_arrays([pa.array(list(map(layout.visits, part)), _VISITS) for part in probes])
 
-    at_home = _visit(index, rows.withColumn("probes", own_buckets("vector")), blocks, k)
+    at_home = _visit(index, rows.withColumn("visits", own_buckets("vector")), k)
     bounds = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
-    bounded = rows.join(bounds, "id", "left").withColumn("probes", likely_buckets("vector", "score"))
-    return _visit(index, materialize(bounded.drop("score")), blocks, k)
+    return _visit(index, rows.join(bounds, "id", "left").withColumn("visits", likely_buckets("vector", "score")), k)
 
 
 def probe_sequence(positions: np.ndarray, spread: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,52 +206,93 @@ def _probes(
     ]
 
 
-def _visit(index: Index, queries: DataFrame, blocks: int, k: int) -> DataFrame:
-    """The best ``k`` in the buckets that each query ``probes``, or in all if that is null."""
-    dimensions = len(index.family.projections) - 1
+def _layout(hashed: DataFrame, entries: int) -> Layout:
+    cells, piece_rows = math.ceil(entries / CELL_ROWS) or 1, max(CELL_ROWS // 4, entries // _MOST_CROWDED)
+    sizes = hashed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    crowded = sizes.where(F.col("count") > piece_rows).toArrow().sort_by("bucket")
+    return Layout(cells, crowded["bucket"].to_numpy(), np.minimum(-(-crowded["count"].to_numpy() // piece_rows), cells))
+
 
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _visit(index: Index, queries: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` among all candidates that each query's ``visits`` find."""
+    dimensions = len(index.family.projections) - 1
 
     def tiled(side: DataFrame) -> GroupedData:
-        return side.repartition(shuffle_partitions(side), "shard", "block").groupBy("shard", "block")
+        return side.drop("blocks").repartition(shuffle_partitions(side), "cell", "block").groupBy("cell", "block")
 
     def search_tile(entries: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(entries, block, dimensions, k) if len(entries) and len(block) else _RESULT.empty_table()
 
-    asked = queries.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "shard": every(index.shards)})
-    tiles = tiled(index.entries.withColumn("block", every(blocks))).cogroup(tiled(asked))
-    best = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double")
-    # An id lies in one shard, so nothing is found twice.
+    asked = materialize(queries).select("id", "vector", F.inline("visits"))
+    blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
+    blocks = F.broadcast(blocks) if count_fits_broadcast(index.layout.cells) else blocks
+    asked = asked.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    # A cell that no query probes has no blocks, and its vectors stay where they are.
+    held = index.entries.withColumn("cell", F.explode(F.array_distinct("cells")))
+    held = held.join(blocks, "cell").selectExpr(
+        "id",
+        "vector",
+        "cell",
+        "explode(sequence(0L, blocks - 1)) AS block",
+        "filter(buckets, (bucket, at) -> cells[at] = cell) AS buckets",
+        "cells[0] = cell AS is_first_copy",
+    )
+    best = tiled(held).cogroup(tiled(asked)).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    merged = best.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_tile(entries: pa.Table, block: pa.Table, dimensions: int, k: int) -> pa.Table:
-    entries = entries.sort_by("id")
-    ids, vectors = entries["id"].to_numpy(), _matrix(entries["vector"], dimensions)
-    buckets = entries["buckets"].combine_chunks()
-    flat = buckets.flatten().to_numpy()
-    order = np.argsort(flat)
-    ordered, members = flat[order], buckets.value_parent_indices().to_numpy()[order]
-
-    found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for query_id, query, probes in zip(block["id"].to_pylist(), _matrix(block["vector"], dimensions), block["probes"]):
-        merged = np.full(len(ids), not probes.is_valid)
-        if probes.is_valid:
-            low, high = (np.searchsorted(ordered, probes.values.to_numpy(), side) for side in ("left", "right"))
-            merged[members[batches.ranges(low, high - low)]] = True
-        candidates = np.flatnonzero(merged & (ids != query_id))
-        pieces = np.split(candidates, range(_ROWS_AT_ONCE, len(candidates), _ROWS_AT_ONCE))
-        scores = np.concatenate([np.einsum("ij,j->i", vectors.take(piece, axis=0), query) for piece in pieces])
-        best = _best(ids[candidates], scores, k)
-        found[query_id] = _best(*map(np.concatenate, zip(best, found[query_id])), k) if query_id in found else best
+    cell, found = _Cell(entries, dimensions), {}
+    for part in block.combine_chunks().to_batches(_SHORTLISTS_AT_ONCE):
+        queries = _matrix(part["vector"], dimensions)
+        for query_id, query, rows in zip(part["id"].to_pylist(), queries, cell.shortlists(queries, part["probes"], k)):
+            rows = rows[cell.ids[rows] != query_id]
+            # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
+            best = _best(cell.ids[rows], np.einsum("ij,j->i", cell.vectors[rows], query), k)
+            found[query_id] = _best(*map(np.concatenate, zip(best, found[query_id])), k) if query_id in found else best
 
     matches, scores = zip(*found.values())
     asked = np.repeat(list(found), list(map(len, matches)))
     return pa.table([asked, np.concatenate(matches), np.concatenate(scores)], schema=_RESULT)
 
 
+class _Cell:
+    """The vectors of one cell by ascending id, and the rows of each bucket. Those of None stand for a full scan."""
+
+    def __init__(self, entries: pa.Table, dimensions: int):
+        entries = entries.sort_by("id")
+        self.ids, self.vectors = entries["id"].to_numpy(), _matrix(entries["vector"], dimensions)
+        self._rows = _rows_by_bucket(entries["buckets"].combine_chunks())
+        self._rows[None] = np.flatnonzero(entries["is_first_copy"])
+        self._repeats = np.count_nonzero(self.ids[1:] == self.ids[:-1])
+        self._rounding = 1e-12 * np.linalg.norm(self.vectors, axis=1).max()
+
+    def shortlists(self, queries: np.ndarray, probes: pa.Array, k: int) -> list[np.ndarray]:
+        """For each query, those rows of its buckets that can be among its best ``k``, by a product per bucket."""
+        wanted, slack = k + 1 + self._repeats, self._rounding * np.linalg.norm(queries, axis=1)
+        floors, pairs = np.full(len(queries), -np.inf), [np.zeros(0, np.int64)]
+        for bucket, askers in _rows_by_bucket(probes).items():
+            if len(askers) and (rows := self._rows.get(bucket)) is not None:
+                scores = queries[askers] @ self.vectors[rows].T
+                if len(rows) >= wanted:
+                    floors[askers] = np.maximum(floors[askers], np.partition(scores, -wanted)[:, -wanted])
+                asker, row = np.nonzero(scores >= (floors - slack)[askers, None])
+                pairs.append(askers[asker] << 32 | rows[row])
+        askers, rows = np.divmod(batches.ascending_distinct(np.concatenate(pairs)), 2**32)
+        return np.split(rows, np.searchsorted(askers, np.arange(1, len(queries))))
+
+
+def _rows_by_bucket(lists: pa.Array) -> dict[int | None, np.ndarray]:
+    """The rows whose list has each bucket, and under None those without a list."""
+    buckets, lengths = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    order = np.argsort(buckets)
+    distinct, starts = np.unique(buckets[order], return_index=True)
+    rows = np.split(np.repeat(np.arange(len(lists)), lengths)[order], starts[1:])
+    return dict(zip(distinct.tolist(), rows)) | {None: np.flatnonzero(lists.is_null())}
+
+
 def _enough_probes(chances: np.ndarray, recall: float) -> np.ndarray:
     """The probes of all tables, likeliest first, up to the one that reaches the recall; none if they fall short."""
     missed = np.log(np.maximum(1 - np.cumsum(chances, axis=1), 1e-300))
@@ -228,7 +313,9 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
+    # Vectors of single precision are shuffled as they are, and widened in the tasks.
+    precision = "float" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "double"
+    rows = vectors.selectExpr("bigint(vec_id) AS id", f"cast(embedding AS array<{precision}>) AS vector")
     finite = "forall(vector, x -> ifnull(abs(x) < double('inf'), false))"
     return rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
@@ -246,14 +333,33 @@ def _lift(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))])
 
 
-def _usual_distance(sample: np.ndarray, longest: float, k: int) -> float:
-    """The median distance from some of the sample to their ``k``-th neighbour in it, leaving out copies."""
-    sample = np.unique(sample, axis=0)
-    if len(sample) <= k:
+def _usual_distance(rows: DataFrame, sample: np.ndarray, longest: float, k: int) -> float:
+    """The median distance from the sample's vectors to their ``k``-th neighbour among the rows, leaving out copies."""
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True) / longest
+
+    def nearest(vectors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [np.zeros(0)] * len(directions)
+        for batch in vectors:
+            cosines = (directions @ _matrix(batch["vector"], sample.shape[1]).T).round(12)
+            best = [np.unique(np.append(known, found))[-k - 1 :] for known, found in zip(best, cosines)]
+        askers = np.repeat(np.arange(len(best)), list(map(len, best)))
+        yield pa.record_batch({"asker": askers, "cosine": np.concatenate(best)})
+
+    if not len(sample):
         return 1.0
-    queries = sample[:: max(1, len(sample) // 200)]
-    cosines = queries @ sample.T / np.linalg.norm(queries, axis=1, keepdims=True) / longest
-    return float(np.median(_distance(np.sort(cosines)[:, -k - 1])))
+    found = rows.select("vector").mapInArrow(nearest, "asker long, cosine double")
+    ranked = found.withColumn("rank", F.dense_rank().over(Window.partitionBy("asker").orderBy(F.desc("cosine"))))
+    cosines = ranked.where(F.col("rank") == k + 1).distinct().toArrow()["cosine"].to_numpy()
+    return float(np.median(_distance(cosines))) if len(cosines) else 1.0
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
+def _spread(numbers: np.ndarray) -> np.ndarray:
+    """Evenly spread numbers that are not negative."""
+    return (batches.scramble(numbers.view(np.uint64)) >> 1).view(np.int64)
 
 
 def _distance(cosine: np.ndarray | float) -> np.ndarray:

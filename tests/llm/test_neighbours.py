@@ -17,7 +17,7 @@ def vectors_of(spark, rows):
 
 @pytest.mark.parametrize("shape", ["sphere", "clusters", "uneven lengths"])
 def test_recall_against_brute_force(spark, monkeypatch, shape):
-    monkeypatch.setattr(neighbours, "SHARD_ROWS", 1_500)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 1_500)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 80)
     rng = np.random.default_rng(1)
     matrix = rng.standard_normal((3_000, 32))
@@ -51,7 +51,8 @@ def test_probes_come_in_order_of_their_chance():
     assert chances[0] == pytest.approx(list(map(chance, expected)), abs=1e-3)
 
 
-def test_clustered_data_needs_few_buckets(spark):
+def test_clustered_data_needs_few_buckets_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 200)
     rng = np.random.default_rng(2)
     matrix = 0.1 * rng.standard_normal((4_000, 32)) + rng.standard_normal((50, 32))[rng.integers(50, size=4_000)]
     matrix /= np.linalg.norm(matrix, axis=1)[:, None]
@@ -59,11 +60,15 @@ def test_clustered_data_needs_few_buckets(spark):
     least = np.sort(matrix @ matrix[0])[-21]
     [probes] = neighbours._probes(index.family, pa.array([matrix[0]]), pa.array([least]), 0.96, 32)
     assert 20 < index.entries.where(F.arrays_overlap("buckets", F.lit(probes))).count() < 200
+    assert len(index.layout.visits(probes)) < index.layout.cells / 3
 
 
-def test_ties_go_to_the_smaller_id_among_many_copies(spark):
+def test_many_copies_are_spread_over_cells_and_ties_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
     vectors = vectors_of(spark, [(number, [0.1, 0.7, 0.3]) for number in range(300)])
-    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 2"), 4)
+    index = neighbours.build_index(vectors)
+    assert max(rows_of(index.entries.select(F.explode("cells")).groupBy("col").count(), "count")) < (150,)
+    found = neighbours.search(index, vectors.where("vec_id = 2"), 4)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 
