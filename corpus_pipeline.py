@@ -2,16 +2,19 @@
 
 Each stage's result is written as Parquet to the shared folder and read back by the next, so a lost executor
 costs no earlier stage. All stages but the last return the five columns of the documents and no others.
-Null and empty texts pass through as documents without words, and an empty table stays empty.
+Null and empty texts pass through as documents without words, and an empty table stays empty. Very long texts are
+processed whole. Repeated rows are treated alike until near-dedup, which keeps one of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.llm import line_dedup, mixing, queries, simhash
 from recordlake.llm.corpus import read_corpus, use_small_batches
 from recordlake.sources.files import OwnFolder
-from recordlake.sources.scratch import shared_folder
+from recordlake.sources.scratch import frees_spent, shared_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,12 +61,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Once a stage is written, the one before it is removed."""
+    """Apply the stages to the folder's ``documents``. Once a stage is written, all that led to it is removed."""
+
+    @frees_spent
+    def write(stage: Callable[[SparkSession, DataFrame, str], DataFrame], rows: DataFrame, path: str) -> DataFrame:
+        result = stage(spark, rows, sf_dir)
+        result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
     docs, before = read_corpus(spark, sf_dir), None
     for name, stage in STAGES:
-        result, folder = stage(spark, docs, sf_dir), OwnFolder(spark, shared_folder(spark), name)
-        result.write.parquet(folder.path)
+        folder = OwnFolder(spark, shared_folder(spark), name)
+        docs = write(stage, docs, folder.path)
         if before:
             before.remove()
-        docs, before = spark.read.schema(result.schema).parquet(folder.path), folder
+        before = folder
     return docs

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm.columns import SPACES, ascii_lower, attach, row_key, spare_name, text_or_empty
 from recordlake.settings import shuffle_partitions
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import frees_spent, materialize
 
 
 def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False) -> DataFrame:
@@ -20,6 +20,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, min_length: int = 1,
     white space at its ends and with A-Z in lower case. Keys of at least ``min_length`` code points that at least
     ``min_documents`` documents hold lose all their lines, or with ``keep_first`` all but the first by
     ``doc_id`` and position. Rows with one ``doc_id``, null included, count as one document.
+    Every line of a very long text counts, and only hashes of lines are shuffled. No rows give no rows.
     """
     lines = materialize(_hashed_lines(docs, min_length))
     common = _common_keys(lines.where(F.isnotnull("key")), min_documents)
@@ -56,6 +57,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return attach(docs, row_key(), changed, bitmap).withColumn(lines, split).withColumns(results).drop(bitmap, lines)
 
 
+@frees_spent
 def drop_common_lines(
     docs: DataFrame, min_documents: int = 10, min_length: int = 1, keep_first: bool = False
 ) -> DataFrame:

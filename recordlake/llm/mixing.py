@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.sampling import draw
 from recordlake.llm.columns import attach, spare_name, text_or_empty, word_count
 from recordlake.operators.ordered import with_running_totals
-from recordlake.sources.scratch import materialize
+from recordlake.sources.scratch import frees_spent, materialize
 
 TOLERANCE = 1e-10
 MAX_NEWTON_STEPS = 100
@@ -24,6 +24,7 @@ ROUNDING_BINS = 256
 SORTED_ROWS = 10_000
 
 
+@frees_spent
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] | Mapping[str | None, float],
@@ -43,6 +44,7 @@ def mix_sources(
 
     Each source comes within half a document of its target, and the result does not depend on partitioning.
     A null source is a source, one without words gets no copies, and rows with one ``doc_id`` are drawn together.
+    A very long text is counted and taken whole. No rows give no rows.
     """
     size = F.greatest((word_count(text_or_empty()) if size is None else size).cast("long"), F.lit(0))
     prior = F.lit(1.0) if prior is None else F.greatest(F.nanvl(prior.cast("double"), F.lit(0.0)), F.lit(0.0))

@@ -34,6 +34,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     Fingerprints that differ in at most ``radius`` bits are linked, and a component is named by its least
     ``doc_id``. A null id links like any other but names nothing. Repeated rows come back as often as they are
     given, and other columns are not returned. See :func:`fingerprint` for empty and short texts.
+    Every shingle of a very long text counts. No rows give no rows.
     """
     return _components(docs, shingle_words, radius).selectExpr(
         "row.doc_id", "row", "fingerprint", "leader.row.doc_id AS component_id"

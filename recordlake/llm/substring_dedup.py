@@ -43,6 +43,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     smaller ``doc_id`` also holds. Runs are judged on the input. ``spans`` say, in words, where each passage stood
     and where an earlier document has it; they may overlap. A null, empty or short text stays as it is. Rows with
     the same id take nothing from each other, and a row without one neither loses nor causes the loss of anything.
+    A very long text is searched from end to end by the task that reads it. No rows give no rows.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(row_key().alias("row"), "text")
     with scratch_tables(docs.sparkSession) as store:
