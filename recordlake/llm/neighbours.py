@@ -6,9 +6,10 @@ in. A query's own buckets bound how far its neighbours can be. It then visits pe
 to hold a neighbour first, until the tables together find one at that distance with the wanted probability. Their
 candidates are merged and ranked exactly.
 
-Buckets are dealt into cells, a task searches one cell at a time, and a query travels only to the cells that it probes.
-So the shuffle grows with vectors times tables plus queries times probes. A crowded bucket is cut over several cells,
-and a cell that many queries probe is copied for each block of them, so no group of equal vectors overloads a task.
+Buckets are dealt into cells, and the index is shuffled by cell once, with at most a copy of a vector for each table.
+After that it stays where it is, and a query travels only to the cells that it probes. A crowded bucket is cut over
+several cells, and a cell that very many queries probe is copied for each further block of them, so no group of equal
+vectors overloads a task.
 """
 
 import math
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from recordlake.llm import batches
 from recordlake.llm.columns import draw_rows
 from recordlake.operators.lookup import count_fits_broadcast
-from recordlake.settings import shuffle_partitions
+from recordlake.settings import session_settings, shuffle_partitions
 from recordlake.sources.scratch import frees_spent, materialize, release
 
 # A task holds one cell of the index and one block of the queries that probe it.
 CELL_ROWS = 65_536
-BLOCK_QUERIES = 8_192
+BLOCK_QUERIES = 65_536
 # A slot is this many times as wide as the usual distance to the last wanted neighbour.
 WIDTH_FACTOR = 2.5
 
@@ -98,7 +99,7 @@ class Layout(NamedTuple):
 
 
 class Index(NamedTuple):
-    """Every usable vector with its ``buckets`` and the ``cells`` that hold it for them, and how they were chosen."""
+    """Every usable vector in each ``cell`` that holds some of its ``buckets``, and how those were chosen."""
 
     entries: DataFrame
     layout: Layout
@@ -139,7 +140,12 @@ def build_index(
     def cells(ids: pa.Array, found: pa.Array) -> pa.Array:
         return _lists(layout.homes(ids.to_numpy(), found.flatten().to_numpy().reshape(-1, tables)))
 
-    entries = materialize(hashed.withColumn("cells", cells("id", "buckets")))
+    copies = hashed.withColumn("cells", cells("id", "buckets")).withColumn("cell", F.explode(F.array_distinct("cells")))
+    own_buckets = "filter(buckets, (bucket, at) -> cells[at] = cell) AS buckets"
+    entries = copies.selectExpr("id", "vector", "cell", own_buckets, "cells[0] = cell AS is_first_copy")
+    # A checkpoint remembers how its rows are partitioned only if its plan was not adaptive.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        entries = materialize(entries.repartition(shuffle_partitions(rows), "cell").sortWithinPartitions("cell"))
     release(hashed)
     return Index(entries, layout, family)
 
@@ -227,17 +233,12 @@ def _visit(index: Index, queries: DataFrame, k: int) -> DataFrame:
     blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
     blocks = F.broadcast(blocks) if count_fits_broadcast(index.layout.cells) else blocks
     asked = asked.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    # A cell that no query probes has no blocks, and its vectors stay where they are.
-    held = index.entries.withColumn("cell", F.explode(F.array_distinct("cells")))
-    held = held.join(blocks, "cell").selectExpr(
-        "id",
-        "vector",
-        "cell",
-        "explode(sequence(0L, blocks - 1)) AS block",
-        "filter(buckets, (bucket, at) -> cells[at] = cell) AS buckets",
-        "cells[0] = cell AS is_first_copy",
-    )
-    best = tiled(held).cogroup(tiled(asked)).applyInArrow(search_tile, "query_id long, vec_id long, score double")
+    at_rest = index.entries.groupBy("cell").cogroup(asked.where("block = 0").groupBy("cell"))
+    busy = index.entries.join(blocks.where("blocks > 1"), "cell")
+    copied = tiled(busy.withColumn("block", F.expr("explode(sequence(1L, blocks - 1))")))
+    tiles = at_rest, copied.cogroup(tiled(asked.where("block > 0")))
+    first, further = (tile.applyInArrow(search_tile, "query_id long, vec_id long, score double") for tile in tiles)
+    best = first.union(further)
     merged = best.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

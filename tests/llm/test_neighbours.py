@@ -59,7 +59,7 @@ def test_clustered_data_needs_few_buckets_and_cells(spark, monkeypatch):
     index = neighbours.build_index(vectors_of(spark, enumerate(matrix.tolist())))
     least = np.sort(matrix @ matrix[0])[-21]
     [probes] = neighbours._probes(index.family, pa.array([matrix[0]]), pa.array([least]), 0.96, 32)
-    assert 20 < index.entries.where(F.arrays_overlap("buckets", F.lit(probes))).count() < 200
+    assert 20 < index.entries.where(F.arrays_overlap("buckets", F.lit(probes))).select("id").distinct().count() < 200
     assert len(index.layout.visits(probes)) < index.layout.cells / 3
 
 
@@ -67,11 +67,17 @@ def test_many_copies_are_spread_over_cells_and_ties_go_to_the_smaller_id(spark,
     monkeypatch.setattr(neighbours, "CELL_ROWS", 40)
     vectors = vectors_of(spark, [(number, [0.1, 0.7, 0.3]) for number in range(300)])
     index = neighbours.build_index(vectors)
-    assert max(rows_of(index.entries.select(F.explode("cells")).groupBy("col").count(), "count")) < (150,)
+    assert max(rows_of(index.entries.groupBy("cell").count(), "count")) < (150,)
     found = neighbours.search(index, vectors.where("vec_id = 2"), 4)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3), (4, 4)]
 
 
+def test_the_index_is_read_by_cell_without_a_shuffle(spark, capsys):
+    index = neighbours.build_index(vectors_of(spark, [(1, [1.0, 2.0]), (2, [3.0, 1.0])]))
+    index.entries.groupBy("cell").count().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [
