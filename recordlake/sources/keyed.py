@@ -1,11 +1,15 @@
 """A table with one row for each key, kept up to date without rewriting it for every small batch."""
 
+import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.operators.latest import latest_per_key
+from recordlake.operators.lookup import lookup
 from recordlake.schema import KEY, ddl
 from recordlake.sources import files
 from recordlake.sources.tables import SnapshotTable
@@ -13,6 +17,12 @@ from recordlake.sources.tables import SnapshotTable
 # Many small files slow readers down long before their bytes add up.
 _SPARE_FILES = 1_000
 _ADDED = "added"
+# Up to so many customers are asked for by key, and Parquet then reads only the pages that can hold them.
+PUSHED_KEYS = 1_000
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# Spark hands a longer list to Parquet in a form that skips only what lies outside its whole range.
+_KEYS_PER_LIST = 10
+_MOST_SCANS = 16
 
 
 class _Versions(SnapshotTable):
@@ -42,11 +52,12 @@ class _Versions(SnapshotTable):
         return self.spark.read.schema(self._schema).parquet(self.stored_location(), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, path: str) -> None:
+        """Within a bucket, rows are sorted by customer across files, so that one page of each write holds a key."""
         if self.buckets == 1:
             rows.write.parquet(path)
         else:
-            filed = rows.withColumn("bucket", self.bucket()).hint("rebalance", "bucket")
-            filed.write.partitionBy("bucket").parquet(path)
+            filed = rows.withColumn("bucket", self.bucket()).repartitionByRange("bucket", KEY)
+            filed.sortWithinPartitions("bucket", KEY).write.options(**_SMALL_PAGES).partitionBy("bucket").parquet(path)
 
     def _register_stored(self) -> None:
         self.create(self._schema)
@@ -103,8 +114,24 @@ class KeyedTable:
 
     def stored_in(self, buckets: Sequence[str]) -> DataFrame:
         """The stored rows of those buckets, winners or not. The files of other buckets are not opened."""
-        label = F.regexp_extract("_metadata.file_path", rf"/bucket=([0-9]+of{self.versions.buckets})/[^/]*\z", 1)
-        return self.versions.read().where(label.isin("", *buckets)).where(self.versions.bucket().isin(*buckets))
+        return self.versions.read().where(self._is_filed_in(buckets)).where(self.versions.bucket().isin(*buckets))
+
+    def stored_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, winners or not, of the customers that these rows name.
+
+        Of a table with buckets, only the pages of a few customers are read, and only the buckets of many.
+        """
+        customers = rows.select(KEY).dropna().distinct()
+        few = customers.select(KEY, self.versions.bucket()).take(PUSHED_KEYS + 1)
+        if len(few) > PUSHED_KEYS:
+            return lookup(self.stored_in(self.buckets_of(rows)), customers, [KEY], "semi")
+        # Every bucket has a page whose range spans a key, so a scan asks only for the keys of its own buckets.
+        stored, touched = self.versions.read(), sorted({bucket for _, bucket in few})
+        scans = (
+            stored.where(self._is_filed_in(own) & _is_among([key for key, bucket in few if bucket in own]))
+            for own in batched(touched, math.ceil(len(touched) / _MOST_SCANS) or 1)
+        )
+        return reduce(DataFrame.union, scans, stored.limit(0))
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The greatest of these rows for every key, in the table's types. Those of a 32-bit key are widened."""
@@ -128,6 +155,10 @@ class KeyedTable:
         self._show(self._ranked())
         self.versions.extend(self.winners(rows))
 
+    def _is_filed_in(self, buckets: Sequence[str]) -> Column:
+        label = F.regexp_extract("_metadata.file_path", rf"/bucket=([0-9]+of{self.versions.buckets})/[^/]*\z", 1)
+        return label.isin("", *buckets)
+
     def _ranked(self) -> str:
         """The winners among the stored rows, in SQL for the view."""
         order = ", ".join(f"{name} DESC NULLS LAST" for name in self._order)
@@ -142,3 +173,9 @@ class KeyedTable:
         location = self.versions.stored_location()
         whole, added = files.usage(self.spark, location), files.usage(self.spark, f"{location}/{_ADDED}")
         return 2 * added.size >= whole.size or 2 * added.files >= whole.files + _SPARE_FILES * self.versions.buckets
+
+
+def _is_among(keys: Sequence[int]) -> Column:
+    if len(keys) <= _KEYS_PER_LIST:
+        return F.expr(f"{KEY} IN ({', '.join(map(str, keys)) or 'NULL'})")
+    return _is_among(keys[: len(keys) // 2]) | _is_among(keys[len(keys) // 2 :])

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordlake.operators.latest import latest_per_key
-from recordlake.operators.lookup import lookup
 from recordlake.operators.ordered import with_next
 from recordlake.plans.cdc.events import DELETE, LOG_POS, sound
 from recordlake.plans.cdc.mirror import apply_changes
@@ -31,7 +30,7 @@ def interval_table(spark: SparkSession, name: str, location: str, buckets: int =
 
     A late event can only bring an interval's end closer, so the row with the closest end wins.
     Deletes are stored too, hidden, because they end the intervals of events that are yet to arrive.
-    A batch reads only the buckets of its own customers, so a large table should have thousands.
+    A small batch reads only the pages that hold its own customers, and a large one only their buckets.
     """
     interval = {
         LOG_POS: "bigint",
@@ -69,9 +68,7 @@ def track_intervals(spark: SparkSession, feed: Feed, intervals: KeyedTable) -> S
 def _with_stored_neighbours(arrived: DataFrame, intervals: KeyedTable) -> DataFrame:
     """Add the stored events of the same customers, except those that were closed before the earliest arrival."""
     earliest = arrived.agg(F.min(LOG_POS)).first()[0]
-    near = intervals.stored_in(intervals.buckets_of(arrived))
-    reachable = near.where(F.isnull("closed_at") | (F.col("closed_at") >= F.lit(earliest)))
-    stored = lookup(reachable, arrived.select(KEY).distinct(), [KEY], "semi")
+    stored = intervals.stored_for(arrived).where(F.isnull("closed_at") | (F.col("closed_at") >= F.lit(earliest)))
     return arrived.unionByName(stored.select(*_EVENT, F.lit(False).alias("arrived")))
 
 

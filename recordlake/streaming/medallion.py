@@ -8,6 +8,7 @@ from recordlake.functions.text import UNKNOWN
 from recordlake.plans.cdc import landing, mirror
 from recordlake.plans.customers import country, income, person_type
 from recordlake.schema import CHANGE_SCHEMA, PHONE
+from recordlake.sources.dataset import small_frame
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.scratch import materialize, release
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
@@ -15,6 +16,8 @@ from recordlake.streaming.feed import Feed
 
 _GROUP = ["country", "person_type"]
 _COUNTS = ["customers", "changed_customers", "with_phone"]
+# The precision of a double, and the exponent of the least one.
+_SIGNIFICANT_BITS, _LEAST_EXPONENT = 53, -1074
 
 
 def refresh_lake(
@@ -27,43 +30,73 @@ def refresh_lake(
 ) -> StreamingQuery:
     """Keep all three layers current. ``silver`` is a :func:`recordlake.plans.cdc.mirror.mirror_table`, seeded or not.
 
-    Gold has the live customers of every country and person type. It is added up from subtotals for each of
-    Silver's buckets, and a batch counts only the buckets that it touched again. Nothing is ever subtracted, so a
-    batch that stopped between two layers is simply run once more.
+    Gold has the live customers of every country and person type. A batch reads the Silver rows of its own customers,
+    takes what they were from stored subtotals and adds what they become. The subtotals are saved with the batch's
+    number before Silver changes, so a batch that stopped between two layers is run once more and counted once.
+    Silver must have no other writer meanwhile. A stream with a new checkpoint counts it afresh.
     """
     silver.create()
-    subtotals = SnapshotTable(spark, f"{gold.name}_subtotals", f"{gold.location}/subtotals")
-    if not (subtotals.attach().exists() and gold.attach().exists()):
-        gold.replace(_summary(subtotals.replace(_subtotals(silver, silver.versions.read()))))
+    subtotals = SnapshotTable(spark, f"{gold.name}_totals", f"{gold.location}/totals").attach()
 
-    def carry(events: DataFrame, _: int) -> None:
+    def save(rows: DataFrame, number: int) -> DataFrame:
+        # The row without a group carries the number, even if no customer is left.
+        mark = small_frame(rows.sparkSession, [(feed.checkpoint, number)], "checkpoint string, batch bigint")
+        return subtotals.replace(rows.unionByName(mark, allowMissingColumns=True))
+
+    def counted() -> int | None:
+        return subtotals.read().where(F.col("checkpoint") == feed.checkpoint).agg(F.max("batch")).first()[0]
+
+    def count_afresh(number: int) -> DataFrame:
+        return save(_subtotals(_shares(silver.winners(silver.versions.read()), 1)), number)
+
+    if not (subtotals.exists() and gold.attach().exists()):
+        gold.replace(_summary(count_afresh(-1)))
+
+    def carry(events: DataFrame, number: int) -> None:
         landing.land(events, bronze, quarantine)
         changes = materialize(mirror.from_bronze(landing.read_back(events, bronze)))
-        if touched := silver.buckets_of(changes):
-            silver.upsert(changes)
-            others = subtotals.read().where(~F.col("bucket").isin(touched))
-            gold.replace(_summary(subtotals.replace(others.unionByName(_subtotals(silver, silver.stored_in(touched))))))
+        last = counted()
+        totals = count_afresh(number - 1) if last is None or last > number else subtotals.read()
+        if last != number:
+            before = materialize(silver.winners(silver.stored_for(changes)))
+            moved = _shares(before, -1).union(_shares(silver.winners(before.unionByName(changes)), 1))
+            totals = save(_subtotals(totals.select(moved.columns).union(moved)), number)
+            release(before)
+        silver.upsert(changes)
+        gold.replace(_summary(totals))
         release(changes)
 
     return feed.for_each_batch(feed.read(spark, CHANGE_SCHEMA), carry)
 
 
-def _subtotals(silver: KeyedTable, stored: DataFrame) -> DataFrame:
-    groups = (country().alias("country"), F.ifnull(person_type(), F.lit(UNKNOWN)).alias("person_type"))
-    return (
-        silver.winners(stored)
-        .where("NOT deleted")
-        .groupBy(silver.versions.bucket().alias("bucket"), *groups)
-        .agg(
-            F.count("*").alias("customers"),
-            F.count(mirror.APPLIED).alias("changed_customers"),
-            F.count(PHONE).alias("with_phone"),
-            F.count(income()).alias("incomes"),
-            F.sum(income()).alias("income"),
-        )
+def _shares(current: DataFrame, sign: int) -> DataFrame:
+    """What each live customer adds to its group, or takes from it.
+
+    An income is a whole number of ``units`` of a power of two. Those add up without rounding, so taking an income
+    away leaves no trace of it, however large it was.
+    """
+    exponent = F.greatest(F.floor(F.log2(income())) - _SIGNIFICANT_BITS, F.lit(_LEAST_EXPONENT))
+    counts = {
+        "customers": F.lit(True),
+        "changed_customers": F.isnotnull(mirror.APPLIED),
+        "with_phone": F.isnotnull(PHONE),
+        "incomes": income().isNotNull(),
+    }
+    return current.where("NOT deleted").select(
+        country().alias("country"),
+        F.ifnull(person_type(), F.lit(UNKNOWN)).alias("person_type"),
+        exponent.alias("exponent"),
+        *((holds.cast("long") * sign).alias(name) for name, holds in counts.items()),
+        ((income() / F.pow(2.0, exponent)).cast("long") * sign).cast("decimal(38, 0)").alias("units"),
     )
 
 
+def _subtotals(shares: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*_COUNTS, "incomes", "units"))
+    return shares.groupBy(*_GROUP, "exponent").agg(*sums).where("customers != 0")
+
+
 def _summary(subtotals: DataFrame) -> DataFrame:
-    average = F.try_divide(F.sum("income"), F.sum("incomes")).alias("avg_income")
-    return subtotals.groupBy(_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS), average)
+    total = F.sum(F.col("units").cast("double") * F.pow(2.0, "exponent"))
+    average = F.try_divide(total, F.sum("incomes")).alias("avg_income")
+    return subtotals.where("batch IS NULL").groupBy(_GROUP).agg(*(F.sum(name).alias(name) for name in _COUNTS), average)

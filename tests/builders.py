@@ -89,3 +89,8 @@ def data_files(folder: str) -> dict[str, bytes]:
     """The content of every Parquet file below a local folder, by its relative path."""
     root = Path(folder.removeprefix("file:"))
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*.parquet")}
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much a local session has read from files so far."""
+    return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")

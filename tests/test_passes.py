@@ -10,7 +10,7 @@ from recordlake.plans.etl.headers import header_drift
 from recordlake.plans.etl.load import load_files
 from recordlake.settings import session_settings
 from recordlake.sources.files import usage
-from tests.builders import HEADER, TODAY, line, write_csv
+from tests.builders import HEADER, TODAY, bytes_read, line, write_csv
 
 RECORDS = 12_000
 # The readers drop a twelfth field, so the files are large and still quick to judge.
@@ -35,14 +35,11 @@ def multiline(tmp_path_factory) -> str:
 
 @pytest.fixture
 def passes(spark) -> Callable[[str, Callable], float]:
-    def bytes_read() -> int:
-        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
-
     def measure(folder: str, job: Callable) -> float:
-        size, before = usage(spark, folder).size, bytes_read()
+        size, before = usage(spark, folder).size, bytes_read(spark)
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
             job()
-        return (bytes_read() - before) / size
+        return (bytes_read(spark) - before) / size
 
     return measure
 

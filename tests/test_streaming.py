@@ -18,9 +18,10 @@ from recordlake.plans.etl import load, maintenance
 from recordlake.plans.etl.current import current_table
 from recordlake.schema import KEY, PARTITION, RECORD, UPDATED
 from recordlake.sources.dataset import read_table
+from recordlake.sources.files import usage
 from recordlake.streaming import activity, changes, ingest, medallion, quality
 from recordlake.streaming.feed import Feed
-from tests.builders import NOON, TODAY, event, events, history, layer, line, write_csv
+from tests.builders import NOON, TODAY, bytes_read, event, events, history, layer, line, write_csv
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -135,6 +136,36 @@ def test_gold_follows_moves_and_deletes_after_a_stop_between_the_layers(spark, w
     assert rows_of(tables[0].read(), "log_pos") == [(5,), (6,), (9,)]
 
 
+def test_gold_counts_a_stopped_batch_once_and_a_huge_income_leaves_no_trace(spark, workspace, feed, monkeypatch):
+    silver, gold = mirror_table(*workspace.place("silver")), workspace.snapshot("gold")
+    tables = workspace.partitioned("bronze"), silver, gold, workspace.table("quarantine")
+    seed(silver, layer(spark, {"vl_renda": 1e300}, {KEY: 2, "vl_renda": 0.1}, {KEY: 3, "vl_renda": 0.0}))
+    events(spark, event(1, "D", 1)).coalesce(1).write.parquet(f"{feed.inbox}/first")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(silver, "upsert", None)
+        medallion.refresh_lake(spark, feed, *tables).awaitTermination()
+    for resumed in (feed, Feed(feed.inbox, f"{feed.checkpoint}-anew")):
+        medallion.refresh_lake(spark, resumed, *tables).awaitTermination()
+        assert rows_of(gold.read()) == [("BRASIL", "PF", 2, 0, 2, 0.05)]
+
+
+def test_a_hundred_scattered_changes_read_a_small_share_of_a_large_silver_table(spark, workspace, feed):
+    silver, gold = mirror_table(*workspace.place("silver"), buckets=4), workspace.snapshot("gold")
+    tables = workspace.partitioned("bronze"), silver, gold, workspace.table("quarantine")
+    customers = spark.range(3_000_000).selectExpr(f"id AS {KEY}", "md5(string(id)) AS nm_cliente")
+    seed(silver, customers.unionByName(layer(spark), allowMissingColumns=True))
+    medallion.refresh_lake(spark, feed, *tables).awaitTermination()
+
+    events(spark, *(event(n, "U", n * 29_989) for n in range(100))).coalesce(1).write.parquet(f"{feed.inbox}/few")
+    before = bytes_read(spark)
+    # Vectored reads would not be counted.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    medallion.refresh_lake(spark, feed, *tables).awaitTermination()
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    assert 0.02 < (bytes_read(spark) - before) / usage(spark, silver.versions.location).size < 0.2
+    assert rows_of(gold.read(), "country", "customers") == [("BRASIL", 100), ("UNKNOWN", 2_999_900)]
+
+
 def test_silver_follows_updates_in_any_order(spark, workspace, feed, play, odd_dir):
     silver, quarantine = current_table(*workspace.place("silver")), workspace.table("quarantine")
     updates = read_table(spark, odd_dir, "update_history")
