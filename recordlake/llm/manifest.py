@@ -32,6 +32,8 @@ OWN_PLACE = "*"
 _NODE = "tree string, position long, width long, digest string"
 _PROVED = StructType().add("subroot", "string").add("proof", "string")
 _STEP_END = "/"
+# Cut points fall at random, so ranges are uneven. With many small ones, each task still gets a like share.
+_RANKED_TOGETHER = 128
 
 
 class Shape(NamedTuple):
@@ -66,10 +68,10 @@ def prove(leaves: DataFrame, shape: Shape = Shape()) -> DataFrame:
     are ordered by their leaves, and repeated rows each get a leaf and a proof. No rows give no rows.
     """
     ranked = leaves.select(F.col("source").cast("string").alias("tree"), "doc_id", "leaf", F.struct("*").alias("row"))
-    in_sources = _sweep_up(_labelled(ranked.withColumnRenamed("leaf", "digest"), "doc_id", shape), shape)
+    in_sources = _sweep_up(_labelled(ranked.withColumnRenamed("leaf", "digest"), "doc_id"), shape)
     subroots = in_sources.pop()
     overall = subroots.selectExpr("string(NULL) AS tree", "tree AS source", "digest", "struct(tree, digest) AS row")
-    *in_dataset, top = _sweep_up(_labelled(overall, "source", shape), shape)
+    *in_dataset, top = _sweep_up(_labelled(overall, "source"), shape)
     release(subroots)
 
     proved = _sweep_down(in_dataset, top.selectExpr("tree", "position", "digest AS subroot", "'' AS proof"), shape)
@@ -102,10 +104,10 @@ def verify(docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[st
     return attach(docs, leaf_digest(columns), proven, "verified").withColumn("verified", F.isnotnull("verified"))
 
 
-def _labelled(rows: DataFrame, order: str, shape: Shape) -> DataFrame:
+def _labelled(rows: DataFrame, order: str) -> DataFrame:
     """The lowest nodes of every ``tree``: each with its ``position`` among them, and their number as ``width``."""
     rows = materialize(rows.withColumns({"copy": F.monotonically_increasing_id(), "one": F.lit(1)}))
-    counted = with_running_totals(rows, ["tree"], [order, "digest", "copy"], ["one"], range_rows=shape.block)
+    counted = with_running_totals(rows, ["tree"], [order, "digest", "copy"], ["one"], range_rows=_RANKED_TOGETHER)
     labels = "running_one - 1 AS position", "total_one AS width"
     nodes = materialize(counted.selectExpr("tree", *labels, "digest", "row"))
     release(rows)
