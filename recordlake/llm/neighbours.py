@@ -171,7 +171,8 @@ def search(index: Index, queries: DataFrame, k: int = 20, recall: float = 0.96,
         probes = (_probes(family, vectors[part], least_scores[part], recall, max_probes) for part in parts)
         return pa.concat_arrays([pa.array(list(map(layout.visits, part)), _VISITS) for part in probes])
 
-    at_home = _visit(index, rows.withColumn("visits", own_buckets("vector")), k)
+    unbounded = {"visits": own_buckets("vector"), "score": F.lit(None).cast("double")}
+    at_home = _visit(index, rows.withColumns(unbounded), k)
     bounds = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
     return _visit(index, rows.join(bounds, "id", "left").withColumn("visits", likely_buckets("vector", "score")), k)
 
@@ -220,7 +221,7 @@ def _layout(hashed: DataFrame, entries: int) -> Layout:
 
 
 def _visit(index: Index, queries: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` among all candidates that each query's ``visits`` find."""
+    """The best ``k`` that each query's ``visits`` find. None below its ``score``, if it has one, leaves a cell."""
     dimensions = len(index.family.projections) - 1
 
     def tiled(side: DataFrame) -> GroupedData:
@@ -229,7 +230,7 @@ def _visit(index: Index, queries: DataFrame, k: int) -> DataFrame:
     def search_tile(entries: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(entries, block, dimensions, k) if len(entries) and len(block) else _RESULT.empty_table()
 
-    asked = materialize(queries).select("id", "vector", F.inline("visits"))
+    asked = materialize(queries).select("id", "vector", "score", F.inline("visits"))
     blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("blocks"))
     blocks = F.broadcast(blocks) if count_fits_broadcast(index.layout.cells) else blocks
     asked = asked.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
@@ -248,7 +249,8 @@ def _search_tile(entries: pa.Table, block: pa.Table, dimensions: int, k: int) ->
     cell, found = _Cell(entries, dimensions), {}
     for part in block.combine_chunks().to_batches(_SHORTLISTS_AT_ONCE):
         queries = _matrix(part["vector"], dimensions)
-        for query_id, query, rows in zip(part["id"].to_pylist(), queries, cell.shortlists(queries, part["probes"], k)):
+        shortlists = cell.shortlists(queries, part["probes"], part["score"].fill_null(-np.inf).to_numpy(), k)
+        for query_id, query, rows in zip(part["id"].to_pylist(), queries, shortlists):
             rows = rows[cell.ids[rows] != query_id]
             # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
             best = _best(cell.ids[rows], np.einsum("ij,j->i", cell.vectors[rows], query), k)
@@ -270,10 +272,10 @@ class _Cell:
         self._repeats = np.count_nonzero(self.ids[1:] == self.ids[:-1])
         self._rounding = 1e-12 * np.linalg.norm(self.vectors, axis=1).max()
 
-    def shortlists(self, queries: np.ndarray, probes: pa.Array, k: int) -> list[np.ndarray]:
+    def shortlists(self, queries: np.ndarray, probes: pa.Array, least_scores: np.ndarray, k: int) -> list[np.ndarray]:
         """For each query, those rows of its buckets that can be among its best ``k``, by a product per bucket."""
         wanted, slack = k + 1 + self._repeats, self._rounding * np.linalg.norm(queries, axis=1)
-        floors, pairs = np.full(len(queries), -np.inf), [np.zeros(0, np.int64)]
+        floors, pairs = least_scores.copy(), [np.zeros(0, np.int64)]
         for bucket, askers in _rows_by_bucket(probes).items():
             if len(askers) and (rows := self._rows.get(bucket)) is not None:
                 scores = queries[askers] @ self.vectors[rows].T
