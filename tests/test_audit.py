@@ -98,7 +98,8 @@ def test_the_report_of_source_files(spark, tmp_path):
         f"- Some records have no {PARTITION}, and no update date to derive it from.",
     } <= set(lines)
     assert lines[-1].startswith(
-        "- ordinal 12, file_name 'a.csv', record_no 12, first_line 13: missing [], failed [name,person_type]; "
+        "- ordinal 12, file_name 'a.csv', record_no 12, first_line 13, last_line 13: "
+        "missing [], failed [name,person_type]; "
     )
     assert "tp_pessoa='XX'" in lines[-1]
     assert [row.line for row in audit.lines_frame(spark).orderBy("line_no").collect()] == [
