@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from recordlake.operators.ordered import with_running_totals
 from recordlake.settings import session_settings
 from recordlake.sources import files
-from recordlake.sources.splits import PLACE_COLUMNS, ROW, SPLIT_BY_SPLIT, numbered, pinned, with_place, with_split_facts
+from recordlake.sources.splits import (
+    PLACE_COLUMNS,
+    ROW,
+    SPLIT_BY_SPLIT,
+    numbered,
+    pinned,
+    streamed_split_by_split,
+    with_place,
+    with_split_facts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +41,16 @@ def scan_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """:func:`scan_lines` for the files that arrive in a folder. Start the stream with ``SPLIT_BY_SPLIT`` set."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """:func:`scan_lines` for the files that arrive in a folder."""
+
+    def read(session: SparkSession) -> DataFrame:
+        reader = session.readStream.option("recursiveFileLookup", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.text(str(path))
+
     with _required(spark, path):
-        return with_place(reader.text(str(path)))
+        return with_place(streamed_split_by_split(spark, read))
 
 
 def split_by_split(lines: DataFrame) -> tuple[DataFrame, int]:

@@ -7,9 +7,9 @@ Three things that Spark does have no handle in its Python API: fixing a scan's s
 stopping each after its first rows. They are reached through the JVM here and nowhere else.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.settings import shuffle_partitions
@@ -60,10 +60,18 @@ def pinned(rows: DataFrame, only: Collection[int] | None = None) -> DataFrame:
 
 def first_rows(rows: DataFrame, count: int) -> DataFrame:
     """The first rows of every partition, after which its scan stops. This is the first half of ``limit``."""
-    spark = rows.sparkSession
-    in_each_partition = rows.limit(count)._jdf.logicalPlan().child()
-    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
-    return DataFrame(datasets.ofRows(spark._jsparkSession, in_each_partition), spark)
+    return _frame_of(rows.sparkSession, rows.limit(count)._jdf.logicalPlan().child())
+
+
+def streamed_split_by_split(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The file stream that the function opens, with one split in each partition of every batch.
+
+    Files are cut by the settings that the reading session has when a batch starts, so a copy of the session reads.
+    """
+    reading = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in SPLIT_BY_SPLIT.items():
+        reading.conf.set(name, value)
+    return _frame_of(spark, read(reading)._jdf.logicalPlan())
 
 
 def with_split_facts(rows: DataFrame, splits: DataFrame, count: int, *facts: Column | str) -> DataFrame:
@@ -77,3 +85,7 @@ def with_split_facts(rows: DataFrame, splits: DataFrame, count: int, *facts: Col
 def stay_in_place(count: int) -> bool:
     """Whether :func:`with_split_facts` leaves the rows of so many splits in their partitions and their order."""
     return count <= BROADCAST_SPLITS
+
+
+def _frame_of(spark: SparkSession, plan) -> DataFrame:
+    return DataFrame(spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan), spark)

@@ -80,6 +80,14 @@ def test_every_file_reaches_bronze_once(spark, workspace, feed):
     assert bronze.partitions() == ["20260712", "20260713"]
 
 
+def test_more_small_files_than_cores_each_lose_their_header_and_keep_their_name(spark, workspace, feed):
+    bronze, keys = workspace.partitioned("bronze"), range(3 * spark.sparkContext.defaultParallelism)
+    for key in keys:
+        write_csv(Path(feed.inbox, f"{key}.csv"), line(cod_cliente=key))
+    ingest.files_to_bronze(spark, feed, bronze, TODAY).awaitTermination()
+    assert rows_of(bronze.read(), KEY, "file_name") == [(key, f"{key}.csv") for key in keys]
+
+
 def test_loads_the_stream_erasure_and_compaction_share_one_bronze_table(spark, workspace, feed, monkeypatch):
     bronze = workspace.partitioned("bronze")
 
