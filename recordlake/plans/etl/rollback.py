@@ -10,7 +10,7 @@ from recordlake.operators.lookup import lookup
 from recordlake.plans.customers import current_rows
 from recordlake.plans.etl.standardise import null_invalid_phone
 from recordlake.schema import BRONZE_TYPES, KEY, LAYER_COLUMNS, LAYER_TYPES, PARTITION, RECORD, UPDATED
-from recordlake.sources.keyed import KeyedTable
+from recordlake.sources.keyed import KeyedTable, Withdrawal
 from recordlake.sources.scratch import materialize, release
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
 
@@ -26,6 +26,7 @@ def withdraw_load(
 
     Its rows go to the quarantine. Returns the account: the customers whose current row it had brought, each either
     ``restored`` to its latest row in another load or ``removed``. Record ids are null if Bronze does not keep them.
+    Only the load's customers are ranked, and only the restored rows are written to the current table.
 
     The account is stored, as the table ``<current>_rollback_<date>``, before the current table changes, and Bronze
     gives up the rows last. So a rollback that stopped is finished by running it again, which returns the full account.
@@ -42,16 +43,15 @@ def withdraw_load(
 
     place = f"{current.name}_rollback_{day}", f"{current.versions.location}/rollbacks/{day}"
     account = SnapshotTable(current.spark, *place)
-    is_applied = current.versions.read().where(in_load).isEmpty()
-    if is_applied and account.attach().exists():
+    brought = current.versions.read().where(in_load)
+    if brought.isEmpty() and account.attach().exists():
         changes = account.read()
     else:
-        hit = materialize(_brought_by(current.read().where(in_load), stored.where(in_load)))
+        touched = lookup(current.versions.read(), brought.select(KEY).distinct(), [KEY], "semi")
+        hit = materialize(_brought_by(current.winners(touched).where(in_load), stored.where(in_load)))
         changes = account.replace(_account(hit, stored.where(~in_load), current.versions.read().where(~in_load)))
         release(hit)
-    if not is_applied:
-        restored = changes.where("action = 'restored'").select(*BRONZE_TYPES)
-        current.replace(current.versions.read().where(~in_load).unionByName(restored))
+    current.withdraw(Withdrawal(PARTITION, day), changes.where("action = 'restored'"))
     for table in filter(None, (silver, bronze)):
         table.drop_partition(day)
     return changes

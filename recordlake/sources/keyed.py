@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from recordlake.operators.latest import latest_per_key
 from recordlake.operators.lookup import lookup
 from recordlake.schema import KEY, ddl
 from recordlake.sources import files
-from recordlake.sources.tables import SnapshotTable
+from recordlake.sources.tables import SnapshotTable, quote
 
 # Many small files slow readers down long before their bytes add up.
 _SPARE_FILES = 1_000
-_ADDED = "added"
+_ADDED, _WITHDRAWN = "added", "withdrawn"
 # Up to so many customers are asked for by key, and Parquet then reads only the pages that can hold them.
 PUSHED_KEYS = 1_000
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
@@ -25,8 +26,23 @@ _KEYS_PER_LIST = 10
 _MOST_SCANS = 16
 
 
+class Withdrawal(NamedTuple):
+    """The stored rows whose ``column`` has this ``value``. Both are plain words, as they go into a folder's name."""
+
+    column: str
+    value: str
+
+    def condition(self) -> str:
+        """In SQL."""
+        return f"{self.column} <=> {quote(self.value)}"
+
+
 class _Versions(SnapshotTable):
-    """A snapshot that batches of rows can be added to, each in one step, with a folder for each bucket."""
+    """A snapshot that batches of rows can be added to, each in one step, with a folder for each bucket.
+
+    A batch may withdraw earlier rows, which reads then leave out. Every batch's name begins with the number of
+    withdrawals so far, so that none of them reaches the rows that came after it.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: str, buckets: int):
         super().__init__(spark, name, location)
@@ -36,20 +52,40 @@ class _Versions(SnapshotTable):
         """The label says how many buckets there are, so files that were written with another number are recognised."""
         return F.concat_ws("of", F.pmod(F.xxhash64(KEY), F.lit(self.buckets)), F.lit(self.buckets))
 
-    def extend(self, rows: DataFrame) -> None:
+    def extend(self, rows: DataFrame, withdrawal: Withdrawal | None = None) -> None:
         """Write the rows under a hidden name, which readers skip, and then show them all at once."""
-        added = f"{self.stored_location()}/{_ADDED}"
+        location = self.stored_location()
+        added, earlier = f"{location}/{_ADDED}", len(self.withdrawals(location))
         hidden = files.OwnFolder(self.spark, added, "_rows")
+        name = f"{_WITHDRAWN}/{earlier + 1}-{'-'.join(withdrawal)}" if withdrawal else f"{earlier}-{hidden.name[1:]}"
         try:
             self._write(rows, hidden.path)
-            files.move(self.spark, hidden.path, f"{added}/{hidden.name.removeprefix('_')}")
+            files.move(self.spark, hidden.path, f"{added}/{name}")
         finally:
             hidden.remove()
         self.spark.catalog.refreshTable(self.name)
 
+    def read(self) -> DataFrame:
+        """The stored rows that were not withdrawn."""
+        return super().read().where(self.standing(self.stored_location()))
+
     def read_now(self) -> DataFrame:
-        """The stored rows, unaffected by later additions."""
-        return self.spark.read.schema(self._schema).parquet(self.stored_location(), recursiveFileLookup=True)
+        """Those rows, unaffected by later additions."""
+        location = self.stored_location()
+        stored = self.spark.read.schema(self._schema).parquet(location, recursiveFileLookup=True)
+        return stored.where(self.standing(location))
+
+    def withdrawals(self, location: str) -> dict[int, Withdrawal]:
+        """Those of the version in that folder, by their numbers from 1."""
+        names = (name.split("-", 2) for name in files.data_names(self.spark, f"{location}/{_ADDED}/{_WITHDRAWN}"))
+        return {int(number): Withdrawal(column, value) for number, column, value in names}
+
+    def standing(self, location: str) -> str:
+        """In SQL, that a row was not withdrawn from the version in that folder. Those of other versions never were."""
+        path, version = "_metadata.file_path", f"/{location.rpartition('/')[2]}/"
+        seen = f"int('0' || regexp_extract({path}, '{version}{_ADDED}/(?:{_WITHDRAWN}/)?([0-9]+)-'))"
+        gone = [f"({rows.condition()} AND {seen} < {number})" for number, rows in self.withdrawals(location).items()]
+        return f"NOT (({' OR '.join(gone)}) AND contains({path}, '{version}'))" if gone else "true"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         """Within a bucket, rows are sorted by customer across files, so that one page of each write holds a key."""
@@ -155,6 +191,18 @@ class KeyedTable:
         self._show(self._ranked())
         self.versions.extend(self.winners(rows))
 
+    def withdraw(self, withdrawal: Withdrawal, successors: DataFrame) -> None:
+        """Forget some stored rows in one step, and write only the ``successors`` that are to win in their place.
+
+        Rows like them that are written later count as any others. The withdrawn ones stay in the files, unseen, until
+        the table is next rewritten. If none is left, nothing is written, but a withdrawal that stopped is finished.
+        """
+        if not self.versions.read().where(withdrawal.condition()).isEmpty():
+            self._show(self._ranked())
+            self.versions.extend(self.winners(successors), withdrawal)
+        if self.versions.withdrawals(self.versions.stored_location()):
+            self._show(self._ranked())
+
     def _is_filed_in(self, buckets: Sequence[str]) -> Column:
         label = F.regexp_extract("_metadata.file_path", rf"/bucket=([0-9]+of{self.versions.buckets})/[^/]*\z", 1)
         return label.isin("", *buckets)
@@ -163,7 +211,8 @@ class KeyedTable:
         """The winners among the stored rows, in SQL for the view."""
         order = ", ".join(f"{name} DESC NULLS LAST" for name in self._order)
         rank = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {order})"
-        return f"(SELECT * FROM (SELECT *, {rank} AS _rank FROM {self.versions.name}) WHERE _rank = 1)"
+        standing = f"{self.versions.name} WHERE {self.versions.standing(self.versions.stored_location())}"
+        return f"(SELECT * FROM (SELECT *, {rank} AS _rank FROM {standing}) WHERE _rank = 1)"
 
     def _show(self, winners: str) -> None:
         columns = ", ".join(name for name in self._types if name not in self._hidden)

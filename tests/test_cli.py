@@ -68,7 +68,7 @@ def test_batch_commands_find_their_tables_without_a_lasting_catalog(spark, works
     assert "20260712|" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("owner", "stopped_at"), [(KeyedTable, "replace"), (PartitionedTable, "drop_partition")])
+@pytest.mark.parametrize(("owner", "stopped_at"), [(KeyedTable, "withdraw"), (PartitionedTable, "drop_partition")])
 def test_a_stopped_rollback_of_loaded_files_is_finished_with_its_full_account(
     spark, workspace, tmp_path, run, forget, capsys, monkeypatch, owner, stopped_at
 ):
