@@ -4,6 +4,7 @@ A text falls into units wherever no piece can span two bytes. Units are segmente
 a lattice is built once for each distinct unit of the chunk.
 """
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -17,6 +18,9 @@ from recordlake.llm import batches
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
 # The length of the UTF-8 character that begins with each byte; 0 for a byte that continues one.
 _CHARACTER_BYTES = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
+# Numpy takes a step in all units at once. That does not pay for the last few, or this far from a unit's end.
+_FEW_UNITS = 16
+_LONG_UNIT = 1_024
 
 
 class Trie(NamedTuple):
@@ -107,8 +111,8 @@ def draw_paths(lattice: Lattice, seeds: np.ndarray) -> np.ndarray:
     at, node = lattice.unit_starts, lattice.unit_nodes
     streams = seeds - lattice.bounds[:-1].view(np.uint64) * _STRIDE
     streams = np.repeat(streams, np.diff(np.searchsorted(at, lattice.bounds)))
-    while len(at):
-        luck = (batches.scramble(streams + at.view(np.uint64) * _STRIDE) >> 11).view(np.int64) * 2.0**-53
+    while len(at) > _FEW_UNITS:
+        luck = _luck(streams, at)
         edge = lattice.first_edge[node]
         passing = np.flatnonzero(luck >= lattice.reach[edge])
         while len(passing):
@@ -118,9 +122,28 @@ def draw_paths(lattice: Lattice, seeds: np.ndarray) -> np.ndarray:
         node = lattice.target[edge]
         going = np.flatnonzero(node >= 0)
         at, node, streams = at[going] + lattice.length[edge[going]], node[going], streams[going]
+    ends = np.append(lattice.unit_starts, len(path))[np.searchsorted(lattice.unit_starts, at, "right")]
+    for begin, end, first, stream in zip(at, ends, node.tolist(), streams):
+        _draw_on(lattice, first, _luck(stream, np.arange(begin, end)), path[begin:end])
     return path
 
 
+def _luck(streams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A uniform number for each byte, which depends only on its text's seed and its place in that text."""
+    return (batches.scramble(streams + at.view(np.uint64) * _STRIDE) >> 11).view(np.int64) * 2.0**-53
+
+
+def _draw_on(lattice: Lattice, node: int, luck: np.ndarray, path: np.ndarray) -> None:
+    """Draw the rest of one unit, piece by piece."""
+    lattice, luck, path, at = Lattice(*map(memoryview, lattice)), memoryview(luck), memoryview(path), 0
+    while node >= 0:
+        edge = lattice.first_edge[node]
+        while luck[at] >= lattice.reach[edge]:
+            edge += 1
+        path[at] = edge
+        at, node = at + lattice.length[edge], lattice.target[edge]
+
+
 def _edges(
     vocabulary: Vocabulary, letters: np.ndarray, position: np.ndarray, left: np.ndarray
 ) -> tuple[np.ndarray, ...]:
@@ -152,15 +175,26 @@ def _log_probs(
     scores: np.ndarray, first_edge: np.ndarray, source: np.ndarray, target: np.ndarray, left: np.ndarray
 ) -> np.ndarray:
     """The backward pass: sum the weights of all ways from each node to the end of its unit, level by level."""
-    ahead = np.zeros(len(left) + 1)
-    levels = np.flatnonzero(np.diff(left, prepend=0, append=0)).tolist()
+    ahead, near = np.zeros(len(left) + 1), int(np.searchsorted(left, _LONG_UNIT))
+    levels = np.flatnonzero(np.diff(left[:near], prepend=0, append=0)).tolist()
     for low, high in zip(levels, levels[1:]):
         edges = slice(first_edge[low], first_edge[high])
         scores[edges] += ahead[target[edges]]
         ahead[low:high] = np.logaddexp.reduceat(scores[edges], first_edge[low:high] - edges.start)
+    _sum_on(near, *map(memoryview, (scores, first_edge, target, ahead)))
     return scores - ahead[source]
 
 
+def _sum_on(first: int, scores: memoryview, first_edge: memoryview, target: memoryview, ahead: memoryview) -> None:
+    """Go on with the backward pass, node by node."""
+    for node in range(first, len(first_edge) - 1):
+        total = -math.inf
+        for edge in range(first_edge[node], first_edge[node + 1]):
+            score = scores[edge] = scores[edge] + ahead[target[edge]]
+            total = max(total, score) + math.log1p(math.exp(-abs(total - score)))
+        ahead[node] = total
+
+
 def _reach(log_prob: np.ndarray, first_edge: np.ndarray) -> np.ndarray:
     reach, at, last = np.exp(log_prob), first_edge[:-1], first_edge[1:] - 1
     # No rounding may let a draw run past a node's last edge.

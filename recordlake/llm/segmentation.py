@@ -63,7 +63,7 @@ def sample_segmentations(
     ``k`` has them all, each for certain; a null or empty text has one, without ids. The draws depend only on
     the text, the ``seed`` and the ``key``, by default ``doc_id``, so repeated rows get the same samples.
     ``round_trip`` reports that every sample was decoded again and gave the text, byte for byte.
-    No rows give no rows. A very long text is encoded whole, slowly if no word ever ends in it.
+    No rows give no rows. A very long text is encoded whole, even if no word ever ends in it.
     """
 
     def of_chunk(texts: pa.Array, keys: pa.Array) -> pa.Array:

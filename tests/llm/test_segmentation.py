@@ -2,11 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from recordlake.llm import segmentation
+from recordlake.llm import lattice, segmentation
 from recordlake.llm.corpus import tokenizer_file
 from recordlake.llm.queries import SENTENCEPIECE_MODEL
 from recordlake.sources.dataset import small_frame
@@ -82,6 +84,22 @@ def test_draws_follow_the_key_and_not_the_batch(spark, vocabulary):
     assert among[2:4] == alone * 2 and among[0][1] != alone[0][1] != among[4][1]
 
 
+def test_long_units_get_the_weights_and_draws_of_short_ones(vocabulary, monkeypatch):
+    words = prose(random.Random(3), 500)
+    texts = pa.array(["a" * 5_000, "", f"x {'ab' * 900} y {'=' * 3_000}", "".join(words), " ".join(words), "é" * 2_000])
+
+    def drawn() -> tuple[np.ndarray, np.ndarray]:
+        built = lattice.lattice_of(vocabulary, texts)
+        return built.log_prob, lattice.draw_paths(built, np.arange(len(texts), dtype=np.uint64))
+
+    log_prob, path = drawn()
+    for few_units, long_unit in ((0, 10**9), (10**9, 0)):
+        monkeypatch.setattr(lattice, "_FEW_UNITS", few_units)
+        monkeypatch.setattr(lattice, "_LONG_UNIT", long_unit)
+        other_log_prob, other_path = drawn()
+        assert np.allclose(other_log_prob, log_prob, rtol=0, atol=1e-9) and np.array_equal(other_path, path)
+
+
 def test_decoding_odd_ids_and_sampling_no_documents(spark, vocabulary):
     ids = small_frame(spark, [(None,), ([],), ([1, 264, None, -5, 99_999, 2],), ([258],)], "ids array<int>")
     assert rows_of(ids.select(segmentation.decode(F.col("ids"), vocabulary))) == [(None,), ("",), ("a",), ("�",)]
