@@ -16,6 +16,7 @@ from recordlake.plans.etl import audited, current, headers, load, maintenance, r
 from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, TEXT_RECORD_SCHEMA
 from recordlake.sources.csv_scan import InParts
 from recordlake.sources.dataset import Workspace
+from recordlake.sources.deliveries import BrokenDelivery
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table, UnfitTable
 from recordlake.streaming import activity, changes, ingest, medallion, quality
@@ -191,10 +192,10 @@ def _screen(spark: SparkSession, args: Arguments) -> None:
     print(f"{screening.screen_files(spark, _input(args), args.clean, args.rejects).count()} faulty records")
 
 
-@_command("analyse", "input", "parts", "report", "date")
+@_command("analyse", "input", "parts", "report", "date", "by-line")
 def _analyse(spark: SparkSession, args: Arguments) -> None:
     """Report the five most-updated customers and the mean age of customer CSV files."""
-    print(analyse_files(spark, _input(args), args.report, args.date).text())
+    print(analyse_files(spark, _input(args), args.report, args.date, args.by_line).text())
 
 
 @_command("audit-files", "input", "parts", "report", "date", "by-line", "verdicts")
@@ -259,10 +260,11 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     account.show(account.count())
 
 
-@_command("stream-files", *_FEED, "parts", "table", "date")
+@_command("stream-files", *_FEED, "parts", "table", "date", "by-line")
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Append customer CSV files to a Bronze table as they arrive, by default under the day of each batch."""
-    ingest.files_to_bronze(spark, _feed(args), _partitioned(spark, args.table), args.date).awaitTermination()
+    bronze = _partitioned(spark, args.table)
+    ingest.files_to_bronze(spark, _feed(args), bronze, args.date, args.by_line).awaitTermination()
 
 
 @_command("stream-silver", *_FEED, "target", "quarantine")
@@ -364,5 +366,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = (builder.enableHiveSupport() if args.metastore else builder).getOrCreate()
     try:
         args.run(spark, args)
-    except (FileNotFoundError, UnfitTable, load.BrokenDelivery) as error:
+    except (FileNotFoundError, UnfitTable, BrokenDelivery) as error:
         raise SystemExit(str(error)) from error

@@ -3,15 +3,15 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.functions.dates import age_days
 from recordlake.plans.analysis.measures import UPDATES, mean_age, rank_by_updates
 from recordlake.schema import BORN, KEY
 from recordlake.sources import files
-from recordlake.sources.csv_files import read_typed
 from recordlake.sources.dataset import small_frame
+from recordlake.sources.deliveries import UNCLOSED, open_delivery
 
 
 @dataclass(frozen=True)
@@ -46,20 +46,38 @@ class Analysis:
 
 def analyse(records: DataFrame, run_date: date) -> Analysis:
     """Both results from one pass over the records."""
-    days = age_days(BORN, run_date)
-    customers = records.groupBy(KEY).agg(
-        F.count("*").alias(UPDATES), F.sum(days).alias("days"), F.count(days).alias("aged")
-    )
-    customers.persist()
+    customers = _by_customer(records, run_date).persist()
     try:
-        avg_age = customers.select(mean_age(F.sum("days"), F.sum("aged"))).first()[0]
-        return Analysis(run_date, rank_by_updates(customers).collect(), avg_age)
+        return _summed_up(customers, run_date)
     finally:
         customers.unpersist()
 
 
-def analyse_files(spark: SparkSession, input_path: str, report_path: str, run_date: date) -> Analysis:
-    """Analyse the customer CSV files at ``input_path`` and save the report."""
-    analysis = analyse(read_typed(spark, input_path), run_date)
+def analyse_files(
+    spark: SparkSession, input_path: str, report_path: str, run_date: date, by_line: bool = False
+) -> Analysis:
+    """Analyse the customer CSV files at ``input_path`` and save the report.
+
+    The records are those that a load would store, and files that it would refuse for an open quote are refused here
+    too, leaving the last report as it is. With ``by_line`` every line is a record, whatever its quotes.
+    """
+
+    def by_customer(records: DataFrame) -> DataFrame:
+        return _by_customer(records, run_date, F.bool_or(UNCLOSED).alias(UNCLOSED))
+
+    with open_delivery(spark, input_path, by_line, by_customer) as (customers, _):
+        analysis = _summed_up(customers, run_date)
     files.write_text(spark, report_path, analysis.text())
     return analysis
+
+
+def _by_customer(records: DataFrame, run_date: date, *more: Column) -> DataFrame:
+    days = age_days(BORN, run_date)
+    return records.groupBy(KEY).agg(
+        F.count("*").alias(UPDATES), F.sum(days).alias("days"), F.count(days).alias("aged"), *more
+    )
+
+
+def _summed_up(customers: DataFrame, run_date: date) -> Analysis:
+    avg_age = customers.select(mean_age(F.sum("days"), F.sum("aged"))).first()[0]
+    return Analysis(run_date, rank_by_updates(customers).collect(), avg_age)

@@ -12,8 +12,7 @@ A Bronze table that the load creates keeps a lasting ``record_id`` with every ro
 by. Records that come with an id keep it, and those of files get one that sorts in load, file and line order.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +35,11 @@ from recordlake.schema import (
     UPDATED,
     ddl,
 )
-from recordlake.sources.csv_files import POSITION, Delivery, TextFiles, read_delivery
+from recordlake.sources.csv_files import POSITION
+from recordlake.sources.deliveries import open_delivery
 from recordlake.sources.record_ids import reserve_ids
 from recordlake.sources.tables import PartitionedTable, check_fit
 
-_FILES_NAMED = 10
-
-
-class BrokenDelivery(ValueError):
-    """Files that end inside a quoted field, so that nobody can tell where their last records begin."""
-
 
 class Layers:
     """The tables of a load, each with the columns that it gets if it has to be created. Unfit ones are refused."""
@@ -81,7 +75,7 @@ def load_files(
     write. With ``by_line`` every line is a record, whatever its quotes.
     """
     layers = Layers({bronze: BRONZE_TYPES, silver: LAYER_TYPES}, existing)
-    with _parsed(spark, input_path, by_line) as (records, span):
+    with open_delivery(spark, input_path, by_line) as (records, span):
         layers.accept(records)
         records = with_record_ids(records, POSITION, span, bronze).select(RECORD, *SOURCE_COLUMNS, "file_name")
         write_layers(records, bronze, silver, processing_date, rerun)
@@ -190,30 +184,6 @@ def partition_totals(table: PartitionedTable) -> DataFrame:
     )
 
 
-@contextmanager
-def _parsed(spark: SparkSession, input_path: str, by_line: bool) -> Iterator[Delivery]:
-    """The typed records of the files, cached for the length of a block."""
-    with _cached(read_delivery(spark, input_path)) as delivery:
-        if by_line or not delivery.records.agg(F.bool_or("unclosed_quote")).first()[0]:
-            yield delivery
-            return
-    source = TextFiles(spark, input_path, multiline=True)
-    if broken := list(source.unclosed()):
-        named = ", ".join(broken[:_FILES_NAMED])
-        raise BrokenDelivery(f"{len(broken)} of the files end inside a quoted field: {named}")
-    with _cached(source.typed()) as delivery:
-        yield delivery
-
-
-@contextmanager
-def _cached(delivery: Delivery) -> Iterator[Delivery]:
-    delivery.records.persist()
-    try:
-        yield delivery
-    finally:
-        delivery.records.unpersist()
-
-
 def _write(rows: DataFrame, table: PartitionedTable, rerun: bool) -> None:
     if rerun:
         table.overwrite_partitions(rows)

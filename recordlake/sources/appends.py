@@ -1,6 +1,7 @@
 """Appends that can be repeated: what is stored already, by its id or its batch, is not stored again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +44,8 @@ class BatchAppender:
         self._table, self._ledger = table, ledger
         self._last: list[files.OwnFolder] = []
 
-    def append(self, number: int, rows: Callable[[], DataFrame]) -> None:
-        """Append the rows that the function gives, unless that batch was written before."""
+    def append(self, number: int, batch: AbstractContextManager[DataFrame]) -> None:
+        """Append the batch's rows. One that was written before is not even opened."""
         spark, waiting = self._table.spark, f"{self._table.stored_location()}/_batches"
         # The batch before this one is committed, so its note will not be asked for again.
         while self._last:
@@ -52,7 +53,8 @@ class BatchAppender:
         noted = files.matching_names(spark, f"{self._ledger}/{number}-*")
         if not noted:
             staged = files.OwnFolder(spark, waiting, str(number))
-            self._table.write_aside(rows(), staged.path)
+            with batch as rows:
+                self._table.write_aside(rows, staged.path)
             note = staged.namesake(self._ledger)
             files.make_folder(spark, note.path)
             noted, self._last = [note.name], [staged, note]

@@ -66,18 +66,18 @@ class TextFiles:
     """CSV files as untyped records, each file under its own header, of any width.
 
     With ``multiline`` a quoted field may hold line breaks, and be as long as its file. Without it every line is a
-    record, so a stray quote spoils only its own line.
+    record, so a stray quote spoils only its own line. ``only`` narrows the files at the path to those at some URIs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, multiline: bool = False):
+    def __init__(self, spark: SparkSession, path: str, multiline: bool = False, only: Sequence[str] = ()):
         self._multiline = None
         if multiline:
-            lines, self._count = split_by_split(scan_lines(spark, path, lineSep="\n"))
+            lines, self._count = split_by_split(scan_lines(spark, path, only, lineSep="\n"))
             self._multiline = MultilineRecords(lines, self._count)
             splits = self._multiline.splits.drop("ranges")
             splits = splits.join(self._multiline.first_records().drop("fields"), SPLIT, "left")
         else:
-            lines, self._count = split_by_split(scan_lines(spark, path).where("line != ''"))
+            lines, self._count = split_by_split(scan_lines(spark, path, only).where("line != ''"))
             self._lines = lines.withColumn("unclosed_quote", ends_in_quotes(F.col("line")))
             splits = _count_lines(self._lines)
         header = F.first("names").over(Window.partitionBy("source", "file_path").orderBy("file_block_start"))

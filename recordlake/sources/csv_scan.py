@@ -4,8 +4,10 @@ An input path is a file, a folder of files or a glob. Every file starts with a h
 """
 
 import logging
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,16 +30,18 @@ from recordlake.sources.splits import (
 log = logging.getLogger(__name__)
 
 _OFFSETS = ("_headers", "_file_offset", "_offset")
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 class InParts(str):
     """An input path below which a folder of ``part-NNNNN`` files, as Spark writes them, is one file of its name."""
 
 
-def scan_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Every ``line`` of the files with its split. A missing input is an error."""
+def scan_lines(spark: SparkSession, path: str, only: Sequence[str] = (), **options: str) -> DataFrame:
+    """Every ``line`` of the files, or ``only`` of those at these URIs, with its split. A missing input is an error."""
+    paths = [_GLOB_SIGNS.sub(r"\\\g<0>", unquote(uri)) for uri in only] or [str(path)]
     with _required(spark, path):
-        return with_place(spark.read.options(recursiveFileLookup=True, **options).text(str(path)))
+        return with_place(spark.read.options(recursiveFileLookup=True, **options).text(paths))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

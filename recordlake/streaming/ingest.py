@@ -1,5 +1,7 @@
 """Deliveries into Bronze and Silver as they arrive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +12,41 @@ from recordlake.plans.etl.load import with_record_ids
 from recordlake.plans.etl.standardise import to_bronze
 from recordlake.schema import BRONZE_SCHEMA, HISTORY_SCHEMA, LAYER_TYPES
 from recordlake.sources.appends import BatchAppender
-from recordlake.sources.csv_files import POSITION, typed_lines
+from recordlake.sources.csv_files import POSITION
 from recordlake.sources.csv_scan import stream_lines
+from recordlake.sources.deliveries import open_batch
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable, Table
 from recordlake.streaming.feed import Feed
 
 
 def files_to_bronze(
-    spark: SparkSession, feed: Feed, bronze: PartitionedTable, processing_date: date | None = None
+    spark: SparkSession,
+    feed: Feed,
+    bronze: PartitionedTable,
+    processing_date: date | None = None,
+    by_line: bool = False,
 ) -> StreamingQuery:
-    """Append every arriving CSV file to Bronze exactly once, with a row and its ``file_name`` for each line.
+    """Append every arriving CSV file to Bronze exactly once, with a row and its ``file_name`` for each record.
 
     Without a processing date, each batch goes to the partition of the day it runs on. The rows become ordinary
     files of the table, which loads, erasure and compaction may work on too, between batches.
+
+    The records are those that a load would store. A file that never closes a quote stops the stream before its batch
+    is written. It goes on once the file is mended, or with ``by_line``, which takes every line as a record.
     """
     bronze.create(BRONZE_SCHEMA)
     bronze.check(LAYER_TYPES)
     bronze.add_column("file_name", "string")
     appender = BatchAppender(bronze, f"{feed.checkpoint}/appended")
 
-    def bronze_rows(lines: DataFrame) -> DataFrame:
-        records, span = typed_lines(lines, feed.inbox)
-        return to_bronze(with_record_ids(records, POSITION, span, bronze), processing_date or date.today())
+    @contextmanager
+    def bronze_rows(lines: DataFrame) -> Iterator[DataFrame]:
+        with open_batch(lines, feed.inbox, by_line) as (records, span):
+            yield to_bronze(with_record_ids(records, POSITION, span, bronze), processing_date or date.today())
 
     def append(lines: DataFrame, number: int) -> None:
-        appender.append(number, lambda: bronze_rows(lines))
+        appender.append(number, bronze_rows(lines))
 
     return feed.for_each_batch(stream_lines(spark, feed.inbox, feed.files_per_batch), append)
 

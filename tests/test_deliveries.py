@@ -5,11 +5,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
+from recordlake.plans.analysis.report import analyse, analyse_files
 from recordlake.plans.etl import audited, current, load, rollback
 from recordlake.schema import KEY, LAYER_SCHEMA, LAYER_TYPES, PARTITION, PHONE, RECORD, ddl
 from recordlake.settings import session_settings
+from recordlake.sources.deliveries import BrokenDelivery
 from recordlake.sources.record_ids import FIRST_ID
 from recordlake.sources.tables import UnfitRows
 from recordlake.streaming.feed import Feed
@@ -19,6 +21,8 @@ from tests.compare import rows_of
 
 WEEK_BEFORE = date(2026, 7, 5)
 NARROW = ddl(LAYER_TYPES | {KEY: "int"})
+# Its second line looks like a record of customer 12.
+BROKEN_STREET = f"Rua A\n{line(cod_cliente=12, dt_nascimento_cliente=date(2020, 1, 1))}\nfundos"
 
 
 @pytest.fixture
@@ -53,13 +57,59 @@ def test_a_quoted_line_break_never_invents_a_customer(spark, tmp_path, layers, h
 
 def test_a_file_that_ends_inside_a_quote_is_refused_unless_read_by_line(spark, tmp_path, layers):
     path = write_csv(tmp_path / "a.csv", line(), '2,"Rui', line(cod_cliente=3))
-    with pytest.raises(load.BrokenDelivery, match="inside a quoted field: a.csv"):
+    with pytest.raises(BrokenDelivery, match="inside a quoted field: a.csv"):
         load.load_files(spark, path, *layers, TODAY)
     assert not any(table.exists() for table in layers)
     load.load_files(spark, path, *layers, TODAY, by_line=True)
     assert rows_of(layers[1].read(), KEY) == [(1,), (2,), (3,)]
 
 
+def test_the_analysis_counts_the_records_that_the_load_stores(spark, tmp_path, layers):
+    path = write_csv(tmp_path / "a.csv", line(nm_rua_cliente=f'"{BROKEN_STREET}"'), line(), line(cod_cliente=2))
+    load.load_files(spark, path, *layers, TODAY)
+    analysis = analyse_files(spark, path, str(tmp_path / "report.txt"), TODAY)
+    assert (analysis.top, analysis.avg_age) == ([(1, 1, 2), (2, 2, 1)], 46.15)
+    assert analysis == analyse(layers[0].read(), TODAY)
+
+
+def test_the_analysis_keeps_its_last_report_when_a_file_ends_inside_a_quote(spark, tmp_path):
+    path, report = write_csv(tmp_path / "a.csv", line(), '2,"Rui', line(cod_cliente=3)), tmp_path / "report.txt"
+    by_line = analyse_files(spark, path, str(report), TODAY, by_line=True)
+    assert [row[KEY] for row in by_line.top] == [3, 2, 1]
+    with pytest.raises(BrokenDelivery, match="a.csv"):
+        analyse_files(spark, path, str(report), TODAY)
+    assert report.read_text() == by_line.text()
+
+
+def test_the_file_stream_reads_line_breaks_whole_and_only_in_the_files_of_their_batch(spark, tmp_path, layers):
+    bronze, feed = layers[0], Feed(str(tmp_path / "in"), str(tmp_path / "progress"))
+    write_csv(tmp_path / "in" / "b 1+%20é.csv", line())
+    files_to_bronze(spark, feed, bronze, TODAY).awaitTermination()
+    # Taken as a pattern, this name would match the file before.
+    write_csv(tmp_path / "in" / "b [1]+%20é.csv", line(cod_cliente=2, nm_rua_cliente=f'"{BROKEN_STREET}"'))
+    write_csv(tmp_path / "in" / "more" / "c.csv", line(cod_cliente=3))
+    files_to_bronze(spark, feed, bronze, TODAY).awaitTermination()
+    assert [row[1:] for row in rows_of(bronze.read(), RECORD, KEY, "nm_rua_cliente", "file_name")] == [
+        (1, "Rua A", "b 1+%20é.csv"),
+        (2, BROKEN_STREET, "b [1]+%20é.csv"),
+        (3, "Rua A", "c.csv"),
+    ]
+
+
+@pytest.mark.parametrize(("by_line", "name"), [(False, "RUI"), (True, '"RUI')])
+def test_the_file_stream_stops_at_an_open_quote_and_goes_on_without_loss(spark, tmp_path, layers, by_line, name):
+    bronze, feed = layers[0], Feed(str(tmp_path / "in"), str(tmp_path / "progress"))
+    write_csv(tmp_path / "in" / "a.csv", line())
+    write_csv(tmp_path / "in" / "b.csv", '2,"Rui', line(cod_cliente=3))
+    with pytest.raises(StreamingQueryException, match="inside a quoted field: b.csv"):
+        files_to_bronze(spark, feed, bronze, TODAY).awaitTermination()
+    assert bronze.read().isEmpty()
+    if not by_line:
+        write_csv(tmp_path / "in" / "b.csv", '2,"Rui"', line(cod_cliente=3))
+    files_to_bronze(spark, feed, bronze, TODAY, by_line).awaitTermination()
+    assert rows_of(bronze.read(), KEY, "nm_cliente") == [(1, "ANA LIMA"), (2, name), (3, "ANA LIMA")]
+
+
 def test_tables_with_a_32_bit_key_take_what_fits_and_refuse_the_rest_before_any_write(spark, tmp_path, layers):
     bronze, silver = layers
     bronze.create(LAYER_SCHEMA)
