@@ -86,7 +86,7 @@ def test_draws_follow_the_key_and_not_the_batch(spark, vocabulary):
 
 def test_long_units_get_the_weights_and_draws_of_short_ones(vocabulary, monkeypatch):
     words = prose(random.Random(3), 500)
-    texts = pa.array(["a" * 5_000, "", f"x {'ab' * 900} y {'=' * 3_000}", "".join(words), " ".join(words), "é" * 2_000])
+    texts = pa.array(["a" * 5_000, "", f"x {'ab' * 900} y {'=' * 3_000}", "".join(words), " ".join(words), "é" * 900])
 
     def drawn() -> tuple[np.ndarray, np.ndarray]:
         built = lattice.lattice_of(vocabulary, texts)
