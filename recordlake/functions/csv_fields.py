@@ -18,7 +18,7 @@ _NOTATION = {"bigint": INTEGER, "int": INTEGER, "double": DECIMAL}
 def split_fields(line: Column) -> Column:
     """The unquoted, untrimmed fields. A quoted field may hold commas, line breaks and doubled quotes.
 
-    Text after a closing quote belongs to the field.
+    Text after a closing quote belongs to the field. A field whose quote is never closed stays as it is written.
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ",", -1))

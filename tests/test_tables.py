@@ -169,12 +169,16 @@ def test_a_folder_of_a_file_sink_is_never_rewritten(spark, table):
 
 
 def test_spent_intermediate_results_are_freed(spark, rows):
+    def entries():
+        # Further down, the state stores of earlier streams may still be writing snapshots.
+        return [files.list_names(spark, path) for path in (shared_folder(spark), spark.sparkContext.getCheckpointDir())]
+
     kept = materialize(rows((1, "a")))
-    before = files.usage(spark, shared_folder(spark))
+    before = entries()
     release(materialize(rows((2, "b"))))
     with scratch_tables(spark) as store:
-        assert rows_of(store(kept)) == [(1, "a")]
-    assert files.usage(spark, shared_folder(spark)) == before
+        assert rows_of(store(kept)) == [(1, "a")] and entries() != before
+    assert entries() == before
 
 
 def test_a_job_keeps_only_the_results_that_it_returns(spark, rows):
