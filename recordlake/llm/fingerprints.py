@@ -1,11 +1,11 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, from Spark's own functions alone.
 
-Paragraphs lie between line feeds and are the leaves. A section ends after an empty paragraph, or after one whose
-digest happens to begin with a small digit. Content decides, not counting, so an insertion changes one section and
-shifts no other. Equal roots mean equal texts. Where roots differ, the sections that both trees have are passed over,
-and only the paragraphs below the others are compared.
+Paragraphs lie between line feeds, and their sentences are the leaves. A section ends after an empty paragraph, or
+after one whose digest happens to begin with a small digit. Content decides, not counting, so an insertion changes one
+section and shifts no other. Equal roots mean equal texts. Where roots differ, the sections that both trees have are
+passed over, then the paragraphs that both have, and only the sentences below the others are compared.
 
-Every step sorts or walks a text's paragraphs once, so a very long text costs little more than its length.
+Every step sorts or walks a text's nodes once, so a very long text costs little more than its length.
 """
 
 from collections.abc import Callable
@@ -17,7 +17,9 @@ from recordlake.llm.columns import attach, spare_name, with_fields
 
 # One paragraph in eight ends a section.
 SECTION_DIGITS = ("0", "1")
-COMPARISON = ("equal", "likeness", "removed", "added")
+# A sentence takes its closing marks and spaces along, so the sentences of a paragraph add up to it.
+SENTENCE = r"(?s)(?=.)[^.!?。！？]*+[.!?。！？ ]*+"
+COMPARISON = ("equal", "likeness", "removed", "added", "removed_sentences", "added_sentences")
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
@@ -44,47 +46,78 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A root with ``sections`` that have ``paragraphs``. Every node has a ``digest`` and its ``chars``, without breaks.
+    """A root with ``sections`` of ``paragraphs`` of ``sentences``. Every node has a ``digest`` and its ``chars``.
 
-    A paragraph also has its ``number`` in the text, from 0. Each level hashes behind a letter of its own, so no
-    text can pass for a list of digests.
+    Line feeds are not counted. A paragraph also has its ``number`` in the text, and a sentence its ``place``, the
+    numbers of its ``paragraph`` and of the ``sentence`` there, all from 0. Each level hashes behind a letter of its
+    own, so no text can pass for a list of digests.
     """
 
     def paragraph(content: Column, number: Column) -> Column:
-        return F.struct(_digest("P", content), F.length(content).cast("long").alias("chars"), number.alias("number"))
+        def sentence(words: Column, at: Column) -> Column:
+            place = _struct(paragraph=number, sentence=at).alias("place")
+            return F.struct(_digest("T", words), F.length(words).cast("long").alias("chars"), place)
+
+        return _let(F.transform(_sentences(content), sentence), parent("P", "sentences", number.alias("number")))
 
     def ends_section(paragraphs: Column, at: Column) -> Column:
         return (paragraphs[at].chars == 0) | F.left(paragraphs[at].digest, F.lit(1)).isin(*SECTION_DIGITS)
 
-    def parent(letter: str, name: str) -> Callable[[Column], Column]:
-        return lambda nodes: F.struct(_digest(letter, F.array_join(nodes.digest, "")), _chars(nodes), nodes.alias(name))
+    def parent(letter: str, name: str, *more: Column) -> Callable[[Column], Column]:
+        def node(children: Column) -> Column:
+            digest = _digest(letter, F.array_join(children.digest, ""))
+            return F.struct(digest, _chars(children), *more, children.alias(name))
+
+        return node
 
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), paragraph)
+    paragraphs = F.transform(_paragraphs(text), paragraph)
     return _let(F.transform(_runs(paragraphs, ends_section), parent("S", "paragraphs")), parent("D", "sections"))
 
 
 def compare(old: Column, new: Column) -> Column:
     """Whether two trees are ``equal``, their ``likeness``, and the numbers of the paragraphs ``removed`` and ``added``.
 
-    The likeness is 1 for equal trees. Otherwise it is a little less than the share of both texts' characters that
-    lies in paragraphs which both have. A paragraph that only moved is no edit; one that is repeated more often is.
+    ``removed_sentences`` and ``added_sentences`` are the places of the edits within those. The likeness is 1 for equal
+    trees. Otherwise it is a little less than the share of both texts' characters that lies in sentences which both
+    have. What only moved is no edit; what is repeated more often is.
     """
 
     def compared(trees: Column) -> Column:
         sections = _unmatched(trees.sections)
         paragraphs = _unmatched(F.transform(sections, lambda side: F.flatten(side.paragraphs)))
-        nothing = F.array().cast("array<int>")
-        same = _struct(equal=F.lit(True), likeness=F.lit(1.0), removed=nothing, added=nothing)
+        none, nowhere = F.array().cast("array<int>"), F.array().cast("array<struct<paragraph: int, sentence: int>>")
+        same = result(F.lit(True), F.lit(1.0), none, none, nowhere, nowhere)
 
         def differing(edits: Column) -> Column:
-            likeness = (_chars(trees) - _chars(F.flatten(edits))) / (_chars(trees) + 1)
-            return _struct(equal=F.lit(False), likeness=likeness, removed=edits[0].number, added=edits[1].number)
+            def located(leaves: Column) -> Column:
+                likeness = (_chars(trees) - _chars(F.flatten(leaves))) / (_chars(trees) + 1)
+                places = edits[0].number, edits[1].number, leaves[0].place, leaves[1].place
+                return result(F.lit(False), likeness, *places)
+
+            return _let(_unmatched(F.transform(edits, lambda side: F.flatten(side.sentences))), located)
 
         return F.when(trees[0].digest == trees[1].digest, same).otherwise(_let(paragraphs, differing))
 
+    def result(*values: Column) -> Column:
+        return _struct(**dict(zip(COMPARISON, values, strict=True)))
+
     return _let(F.array(old, new), compared)
 
 
+def sentences_at(text: Column, places: Column) -> Column:
+    """The sentences of a text at places that :func:`compare` gave for its tree, to show what was edited."""
+    sentences = F.transform(_paragraphs(text), _sentences)
+    return _let(sentences, lambda cut: F.transform(places, lambda place: cut[place.paragraph][place.sentence]))
+
+
+def _paragraphs(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def _sentences(paragraph: Column) -> Column:
+    return F.regexp_extract_all(paragraph, F.lit(SENTENCE), 0)
+
+
 def _unmatched(two_lists: Column) -> Column:
     """Two lists of nodes, each without those that have a partner with their digest in the other."""
 
