@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordlake.llm.columns import attach
+from recordlake.operators.lookup import lookup
 from recordlake.operators.ordered import with_running_totals
 from recordlake.sources.scratch import materialize, release
 
@@ -104,6 +105,25 @@ def verify(docs: DataFrame, manifest: DataFrame, root: str, columns: Sequence[st
     return attach(docs, leaf_digest(columns), proven, "verified").withColumn("verified", F.isnotnull("verified"))
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From the manifests of two versions, every ``doc_id`` that differs: its ``rows_removed`` and ``rows_added``.
+
+    A changed row, or one that went to another source, counts as both. So this finds the missing and doubled rows
+    that :func:`verify` cannot see. Sources with equal subroots are passed over, and only the leaves of the others
+    are shuffled. Null ids count as one id, and an empty manifest is that of a dataset without rows.
+    """
+    columns = "doc_id", "leaf", "subroot"
+    signed = before.selectExpr(*columns, "-1 AS sign").union(after.selectExpr(*columns, "1 AS sign"))
+
+    def unbalanced(entries: DataFrame, *keys: str) -> DataFrame:
+        return entries.groupBy(*keys).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+
+    differing = materialize(unbalanced(signed, "subroot").select("subroot"))
+    leaves = unbalanced(lookup(signed, differing, ["subroot"], "semi"), "doc_id", "leaf")
+    counts = "sum(greatest(-surplus, 0)) AS rows_removed", "sum(greatest(surplus, 0)) AS rows_added"
+    return leaves.groupBy("doc_id").agg(*map(F.expr, counts))
+
+
 def _labelled(rows: DataFrame, order: str) -> DataFrame:
     """The lowest nodes of every ``tree``: each with its ``position`` among them, and their number as ``width``."""
     rows = materialize(rows.withColumns({"copy": F.monotonically_increasing_id(), "one": F.lit(1)}))

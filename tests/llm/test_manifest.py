@@ -51,3 +51,16 @@ def test_changed_rows_and_forged_entries_are_not_verified(spark):
     forged = changed.select("doc_id", manifest.leaf_digest().alias("leaf")).join(proved.drop("leaf"), "doc_id")
     checked = manifest.verify(changed, proved.unionByName(forged), proved.first().root)
     assert rows_of(checked, "doc_id", "verified") == [(doc, doc not in (3, 4)) for doc in range(12)]
+
+
+def test_changes_between_versions_include_missing_and_doubled_rows(spark):
+    def manifest_frame(rows: list[tuple]):
+        return small_frame(spark, manifest_of(rows), "doc_id long, leaf string, subroot string")
+
+    old = [(doc, "text", "pt", "abc"[doc % 3], 4) for doc in range(12)]
+    new = [row for row in old if row[0] not in (0, 3, 6)]
+    new += [(3, None, "pt", "a", 4), (6, "text", "pt", None, 4), old[1], old[1], (None, "", None, "a", 0)]
+    before, after = manifest_frame(old), with_clashing_columns(manifest_frame(new))
+    assert rows_of(manifest.changes(before, after)) == [(None, 0, 1), (0, 1, 0), (1, 0, 2), (3, 1, 1), (6, 1, 1)]
+    assert rows_of(manifest.changes(before, before)) == []
+    assert rows_of(manifest.changes(before, manifest_frame([]))) == [(doc, 1, 0) for doc in range(12)]
