@@ -12,8 +12,20 @@ from recordlake.plans.audit import gate, mending
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
-from recordlake.plans.etl import audited, current, headers, load, maintenance, retention, rollback, screening
-from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, TEXT_RECORD_SCHEMA
+from recordlake.plans.etl import (
+    audited,
+    capacity,
+    current,
+    headers,
+    load,
+    maintenance,
+    retention,
+    rollback,
+    salvage,
+    screening,
+)
+from recordlake.plans.etl.standardise import to_bronze
+from recordlake.schema import CHANGE_SCHEMA, HISTORY_SCHEMA, LOADED, PARTITION, TEXT_RECORD_SCHEMA
 from recordlake.sources.csv_scan import InParts
 from recordlake.sources.dataset import Workspace
 from recordlake.sources.deliveries import BrokenDelivery
@@ -141,6 +153,14 @@ def _load_audited(spark: SparkSession, args: Arguments) -> None:
     print(f"{figures.total_rows} records, of which {figures.valid_rows} are valid")
 
 
+@_command("load-salvaged", "input", "parts", "bronze", "silver", "quarantine", "date", "rerun", "existing")
+def _load_salvaged(spark: SparkSession, args: Arguments) -> None:
+    """Load CSV files that have stray quotes, with the records that those swallowed, and list every repair."""
+    tables = *_layers(spark, args), _partitioned(spark, args.quarantine)
+    counts = salvage.salvage_and_load(spark, _input(args), *tables, args.date, args.rerun, args.existing)
+    print(", ".join(f"{count} {repair}" for repair, count in sorted(counts.items())) or "no records")
+
+
 @_command("load-history", "input", "bronze", "silver", "first", "last", "rerun", "existing")
 def _load_history(spark: SparkSession, args: Arguments) -> None:
     """Run a range of loads from a Parquet update history."""
@@ -178,6 +198,23 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     print(f"{sum(moved.values())} rows of {len(moved)} loads archived")
 
 
+@_command("misfits", "input", "bronze")
+def _misfits(spark: SparkSession, args: Arguments) -> None:
+    """List the loads of a Parquet update history that a Bronze table's columns are too narrow for."""
+    history, bronze = _read(spark, args, HISTORY_SCHEMA), _partitioned(spark, args.bronze)
+    bronze.check({})
+    found = capacity.misfits_by_load(to_bronze(history, history[LOADED]), bronze.types()).where("unfit_rows > 0")
+    for day, column, data_type, _, count, first in found.orderBy(PARTITION, "column_name").toLocalIterator():
+        print(f"{day}: {column} {data_type} is too narrow for {count} of the records, first for {first}")
+
+
+@_command("widen", "table", "target")
+def _widen(spark: SparkSession, args: Arguments) -> None:
+    """Copy a Bronze or Silver table with narrow columns to one that takes every delivery."""
+    written = capacity.widen(_partitioned(spark, args.table), PartitionedTable(*_target(spark, args)).attach())
+    print(f"{len(written)} partitions copied")
+
+
 @_command("headers", "input", "parts")
 def _headers(spark: SparkSession, args: Arguments) -> None:
     """List the CSV files whose header would make the load fill the wrong columns."""

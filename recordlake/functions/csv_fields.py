@@ -34,6 +34,16 @@ def stays_in_quotes(line: Column) -> Column:
     return ~line.contains('"') | ends_in_quotes(F.concat(F.lit('"'), line))
 
 
+def closes_before_text(line: Column) -> Column:
+    """For a line that begins inside a quoted field: whether text follows the quote that closes it."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE}"(?!,|\r?\z)')
+
+
+def without_open_quote(line: Column) -> Column:
+    """A line that :func:`ends_in_quotes`, without the quote that it leaves open."""
+    return F.regexp_replace(line, rf'\A((?:{_CLOSED_FIELD},)*+)"', "$1")
+
+
 def first_record(text: Column) -> Column:
     """The first record of a file that begins with this text; null unless a line feed ends it there."""
     record = F.regexp_extract(text, rf"\A(?:\r?\n)*+((?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD})\n", 1)

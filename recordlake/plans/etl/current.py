@@ -11,6 +11,7 @@ from recordlake.plans.customers import VERSION_ORDER, current_rows, keyed
 from recordlake.plans.etl.standardise import null_invalid_phone, to_bronze
 from recordlake.schema import ATTRIBUTES, BRONZE_TYPES, KEY, LAYER_COLUMNS, LOADED, PARTITION, RECORD, UPDATED
 from recordlake.sources.appends import append_once
+from recordlake.sources.casts import read_back
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
 
@@ -22,7 +23,8 @@ def current_table(spark: SparkSession, name: str, location: str) -> KeyedTable:
 
 def current_of_partitions(silver: DataFrame) -> DataFrame:
     """The newest row of every customer in a partitioned Silver table. The values settle a tie, so runs agree."""
-    return latest_per_key(keyed(silver), [KEY], [UPDATED, PARTITION, *ATTRIBUTES]).select(LAYER_COLUMNS)
+    rows = keyed(read_back(silver, BRONZE_TYPES))
+    return latest_per_key(rows, [KEY], [UPDATED, PARTITION, *ATTRIBUTES]).select(LAYER_COLUMNS)
 
 
 def as_silver_rows(updates: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def apply_updates(updates: DataFrame, current: KeyedTable, quarantine: Table) ->
 def apply_load(bronze: PartitionedTable, current: KeyedTable, load_date: date) -> None:
     """Upsert one load from a Bronze table that keeps record ids, reading only that load's partition."""
     bronze.check(BRONZE_TYPES)
-    rows = keyed(bronze.only(bronze.read(), [stamp_of(load_date)]))
+    rows = keyed(bronze.only(read_back(bronze.read(), BRONZE_TYPES), [stamp_of(load_date)]))
     current.upsert(null_invalid_phone(rows).select(*BRONZE_TYPES))
 
 

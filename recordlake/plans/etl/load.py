@@ -5,8 +5,9 @@ With ``rerun`` it takes the place of what its date holds, which makes it safe to
 whether it had finished or had stopped half way. Other partitions are never touched.
 
 Both tables are checked before either is written. With ``existing`` they must be in the catalog already;
-otherwise a missing one is created. No load changes a table's columns or types. One with a 32-bit key is loaded like
-any other, but a delivery with a key that does not fit is refused as a whole.
+otherwise a missing one is created. No load changes a table's columns or types. One with a 32-bit key, decimal
+incomes or texts of bounded length is loaded like any other, but a delivery with a value that does not fit is refused
+as a whole.
 
 A Bronze table that the load creates keeps a lasting ``record_id`` with every row, which rollback and retention go
 by. Records that come with an id keep it, and those of files get one that sorts in load, file and line order.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.dates import stamp_of
 from recordlake.operators.latest import latest_per_key
 from recordlake.plans.customers import VERSION_ORDER
-from recordlake.plans.etl.standardise import stamp_partition, standardise, to_bronze, to_silver
+from recordlake.plans.etl.standardise import null_invalid_phone, stamp_partition, standardise, to_bronze, to_silver
 from recordlake.schema import (
     BRONZE_TYPES,
     KEY,
@@ -52,7 +53,11 @@ class Layers:
 
     def accept(self, records: DataFrame) -> None:
         """Refuse records that any of the tables cannot hold. Only then create those that are missing."""
-        check_fit(records, self._found)
+        # Values are checked as each layer stores them. The stamp of any date is as long as the load's.
+        rows = to_bronze(records, date.max)
+        for table in self._found:
+            is_bronze = RECORD in self._tables[table]
+            check_fit(rows if is_bronze else null_invalid_phone(rows), [table])
         for table, types in self._tables.items():
             if table not in self._found:
                 table.create(ddl(types))

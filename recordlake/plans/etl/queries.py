@@ -3,9 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recordlake.plans.etl import current, load, maintenance, retention
-from recordlake.schema import KEY, PARTITION, RECORD, UPDATED
+from recordlake.plans.etl import capacity, current, load, maintenance, retention
+from recordlake.plans.etl.standardise import to_bronze
+from recordlake.schema import KEY, LOADED, PARTITION, RECORD, UPDATED
 from recordlake.sources.dataset import RUN_DATE, Workspace, read_history, read_table
 
 
@@ -36,3 +38,8 @@ def bronze_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     load.load_bronze(read_history(spark, data_dir), bronze)
     retention.archive_superseded(bronze, archive, run_date)
     return retention.whereabouts(bronze, archive).select(RECORD, "location", KEY, UPDATED, PARTITION)
+
+
+def load_type_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every load and column, the values that a Bronze table of compact types would refuse."""
+    return capacity.misfits_by_load(to_bronze(read_history(spark, data_dir), F.col(LOADED)), capacity.COMPACT_TYPES)

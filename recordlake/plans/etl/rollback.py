@@ -10,6 +10,7 @@ from recordlake.operators.lookup import lookup
 from recordlake.plans.customers import current_rows
 from recordlake.plans.etl.standardise import null_invalid_phone
 from recordlake.schema import BRONZE_TYPES, KEY, LAYER_COLUMNS, LAYER_TYPES, PARTITION, RECORD, UPDATED
+from recordlake.sources.casts import read_back
 from recordlake.sources.keyed import KeyedTable, Withdrawal
 from recordlake.sources.scratch import materialize, release
 from recordlake.sources.tables import PartitionedTable, SnapshotTable, Table
@@ -78,7 +79,7 @@ def _brought_by(current_rows_of_load: DataFrame, load_rows: DataFrame) -> DataFr
 
 def _account(hit: DataFrame, in_bronze: DataFrame, in_current: DataFrame) -> DataFrame:
     """What becomes of each customer. Updates that never passed through Bronze count too, if they are still stored."""
-    remaining = null_invalid_phone(in_bronze).select(*BRONZE_TYPES).unionByName(in_current)
+    remaining = null_invalid_phone(read_back(in_bronze, BRONZE_TYPES)).select(*BRONZE_TYPES).unionByName(in_current)
     best = current_rows(lookup(remaining, hit, [KEY], "semi")).withColumn("action", F.lit("restored"))
     action = F.ifnull("action", F.lit("removed")).alias("action")
     return hit.join(best, KEY, "left").select(KEY, action, "withdrawn_record_id", RECORD, *LAYER_COLUMNS[1:])

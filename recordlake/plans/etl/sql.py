@@ -1,6 +1,7 @@
 """The results of the table jobs in plain SQL."""
 
 from recordlake.plans.common_sql import (
+    BRONZE_VALUES,
     CURRENT_ROWS,
     CURRENT_SILVER,
     NEWEST_FIRST,
@@ -44,3 +45,24 @@ SELECT record_id,
        cod_cliente, dt_atualizacao, {stamp('dt_carga')} AS anomesdia
 FROM aged
 """
+
+# For every column of a compact table: its type, and what a value that fits it looks like.
+_FITS = {
+    "cod_cliente": ("int", "cod_cliente BETWEEN -2147483648 AND 2147483647"),
+    "nm_cliente": ("varchar(40)", "length(nm_cliente) <= 40"),
+    "nm_pais_cliente": ("varchar(30)", "length(nm_pais_cliente) <= 30"),
+    "nm_cidade_cliente": ("varchar(30)", "length(nm_cidade_cliente) <= 30"),
+    "nm_rua_cliente": ("varchar(60)", "length(nm_rua_cliente) <= 60"),
+    "num_casa_cliente": ("smallint", "num_casa_cliente BETWEEN -32768 AND 32767"),
+    "num_telefone_cliente": ("varchar(14)", "length(num_telefone_cliente) <= 14"),
+    "tp_pessoa": ("char(2)", "length(tp_pessoa) = 2"),
+    "vl_renda": ("decimal(9,2)", "abs(vl_renda) < 1e7 AND round(vl_renda, 2) = vl_renda"),
+}
+LOAD_TYPE_MISFITS = f"""
+WITH bronze AS (SELECT record_id, cod_cliente, {BRONZE_VALUES}, {stamp('dt_carga')} AS anomesdia FROM update_history)
+""" + " UNION ALL ".join(
+    f"""SELECT anomesdia, '{name}' AS column_name, '{data_type}' AS column_type, count({name}) AS filled_rows,
+               count(*) FILTER (NOT ({fits})) AS unfit_rows, min(record_id) FILTER (NOT ({fits})) AS first_record_id
+        FROM bronze GROUP BY anomesdia"""
+    for name, (data_type, fits) in _FITS.items()
+)

@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.csv_fields import ends_in_quotes, field_at, parse_field, split_fields
+from recordlake.operators.ordered import with_running_totals
 from recordlake.schema import SOURCE_COLUMNS, SOURCE_TYPES, TEXT_FIELDS
+from recordlake.sources import csv_repair
 from recordlake.sources.csv_records import RECORD_KEY, MultilineRecords, join_lines
 from recordlake.sources.csv_scan import in_file_order, scan_lines, source_of, split_by_split, with_numbers
 from recordlake.sources.scratch import materialize, release
 from recordlake.sources.splits import PLACE, ROW, ROWS_PER_SPLIT, SPLIT, first_rows, stay_in_place, with_split_facts
 
 POSITION = "position"
+# At a hundred bytes each, these are the lines of a file of seven terabytes.
+LINES_PER_FILE = 2**36
 
 # Makes fewer or shorter lines of the ``field_lines`` of long records.
 Abridger = Callable[[DataFrame], DataFrame]
@@ -116,6 +120,45 @@ class TextFiles:
         """The names of the files in which records end inside a quoted field, and how many do."""
         return dict(sorted(self._splits.where("unclosed > 0").groupBy("file_name").sum("unclosed").collect()))
 
+    def damaged(self) -> list[str]:
+        """The names of the multiline files in which a stray quote has swallowed lines or is never closed."""
+        found = csv_repair.pieces(self._multiline).where("damaged").select(SPLIT).distinct()
+        return sorted(row[0] for row in self._splits.join(found, SPLIT).select("file_name").distinct().collect())
+
+    def repaired(self, names: Sequence[str] = TEXT_FIELDS) -> tuple[DataFrame, int]:
+        """The records of multiline files with those that stray quotes swallowed, and the span of their positions.
+
+        Each has its ``position`` in file and line order, ``file_name``, ``first_line``, named fields and ``repair``;
+        see :mod:`recordlake.sources.csv_repair`. All but intact ones keep their ``line`` as written, and a fragment
+        has no fields. Lines that a stray quote in the header swallows are fragments, as nothing names their fields.
+        """
+        found = csv_repair.pieces(self._multiline).withColumn("in_first", F.col(ROW) == 0)
+        # Only the first line of a damaged header is dropped as a header.
+        found = found.withColumn(ROW, F.col(ROW) + F.col("follows").cast("int"))
+        facts = _indexes_by_name(names).alias("_at"), F.size("header").alias("width"), "has_header", "lines_before"
+        placed = self._numbered(found, *facts)
+        repaired = csv_repair.with_repairs(placed, F.expr("if(in_first AND has_header, NULL, width)"))
+        unread = f"repair = '{csv_repair.FRAGMENT}' OR _at[{{0}}] IS NULL"
+        value = f"if({unread}, NULL, ifnull(get(fields, _at[{{0}}]), '')) AS `{{1}}`"
+        starts, span = self._file_starts()
+        return with_split_facts(repaired, starts, self._count, "file_start").selectExpr(
+            f"file_start + lines_before + first AS {POSITION}",
+            "file_name",
+            "lines_before + first + 1 AS first_line",
+            "repair",
+            "if(damaged, line, NULL) AS line",
+            *(value.format(*field) for field in enumerate(names)),
+        ), span
+
+    def _file_starts(self) -> tuple[DataFrame, int]:
+        """For every split, the position of its file's first line. Each file gets room for the lines of a long one."""
+        files = self._splits.withColumn("files", F.col("has_header").cast("int")).select(
+            SPLIT, "all", "order", "file_block_start", "files"
+        )
+        counted = with_running_totals(files, ["all"], ["order", "file_block_start"], ["files"], self._count)
+        starts = counted.selectExpr(SPLIT, f"(running_files - 1) * {LINES_PER_FILE} AS file_start")
+        return starts, self._count * LINES_PER_FILE
+
     def _numbered(self, records: DataFrame, *facts: Column | str) -> DataFrame:
         return with_numbers(records, self._splits, self._count, *facts)
 

@@ -45,7 +45,7 @@ class MultilineRecords:
     ``splits`` has every split's place, its ``lines_before`` in the file and how many records, ``rows``, begin in it.
     ``stitched`` has the headers and the records that cross splits, each as one ``line``, unless they are ``long``.
     Of those, ``field_lines`` has the ``text`` of every ``line_no`` of every ``field``, which is ``partial`` if the
-    field has other lines too. Both are None if no record is long.
+    field has other lines too, and ``long_lines`` reads their lines as written. All three are None if no record is long.
     """
 
     def __init__(self, lines: DataFrame, count: int):
@@ -87,10 +87,12 @@ class MultilineRecords:
             short = short.union(lines_of(pinned(lines, found.crossed), "aside AND NOT is_long"))
         stitched = short.groupBy(EXTENT).agg(joined(line).alias("line"))
         self.stitched = materialize(stitched.withColumn("line", _ended(line)))
-        self.long = self.field_lines = None
+        self.long = self.long_lines = self.field_lines = None
         if found.with_long:
-            self.long = materialize(ranges.where("is_long AND number >= 0").select(EXTENT))
-            self.field_lines = _field_lines(lines_of(pinned(lines, found.with_long), "is_long"))
+            ranges = materialize(ranges.where("is_long").drop("ranges"))
+            self.long = ranges.where("number >= 0").select(EXTENT)
+            self.long_lines = lines_of(pinned(lines, found.with_long), "is_long")
+            self.field_lines = _field_lines(self.long_lines)
 
     def in_place(self) -> DataFrame:
         """The records that lie within one split and are not long, each as one ``line``, in their split's order."""

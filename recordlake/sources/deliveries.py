@@ -2,7 +2,7 @@
 
 Nearly every delivery has a record on each line, and reading it so takes one pass. That pass also notes whether a line
 ends inside a quoted field. Only then are the files read anew with their line breaks. If one of them never closes its
-quote, :class:`BrokenDelivery` is raised before the caller has seen a record.
+quote, or a stray quote swallows lines, :class:`BrokenDelivery` is raised before the caller has seen a record.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +22,7 @@ _FILES_NAMED = 10
 
 
 class BrokenDelivery(ValueError):
-    """Files that end inside a quoted field, so that nobody can tell where their last records begin."""
+    """Files with a stray or unclosed quote, so that nobody can be sure where the records after it begin."""
 
 
 def _unreduced(records: DataFrame) -> DataFrame:
@@ -58,13 +58,17 @@ def _whole(lines: Delivery, read_anew: Callable[[], TextFiles], reduce: Reducer)
             yield delivery
             return
     source = read_anew()
-    if broken := list(source.unclosed()):
-        named = ", ".join(broken[:_FILES_NAMED])
-        raise BrokenDelivery(f"{len(broken)} of the files end inside a quoted field: {named}")
+    _refuse(list(source.unclosed()), "end inside a quoted field")
+    _refuse(source.damaged(), "lose lines to a stray quote")
     with _cached(source.typed(), reduce) as delivery:
         yield delivery
 
 
+def _refuse(broken: list[str], fault: str) -> None:
+    if broken:
+        raise BrokenDelivery(f"{len(broken)} of the files {fault}: {', '.join(broken[:_FILES_NAMED])}")
+
+
 @contextmanager
 def _cached(delivery: Delivery, reduce: Reducer) -> Iterator[Delivery]:
     rows = reduce(delivery.records).persist()

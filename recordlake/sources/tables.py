@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recordlake.schema import PARTITION
 from recordlake.settings import session_settings
-from recordlake.sources import files
+from recordlake.sources import casts, files
 from recordlake.sources.splits import FILE_BY_FILE
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,6 @@ _VERSION = re.compile(r"v([0-9]{9})-")
 _FINISHED = "_SUCCESS"
 # Spark's file sink lists its files here, and readers then see no others.
 _SINK_LOG = "_spark_metadata"
-# The types of whole numbers, narrowest first. A column of any of them takes the values that fit.
-_INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 
 class UnfitTable(ValueError):
@@ -39,7 +37,7 @@ class UnfitTable(ValueError):
 
 
 class UnfitRows(UnfitTable):
-    """Rows that a table cannot take, because ``count`` of them hold a number too large for its ``column``."""
+    """Rows that a table cannot take, because ``count`` of them hold a value that its ``column`` would change."""
 
     def __init__(self, table: str, column: str, data_type: str, count: int):
         super().__init__(f"Table {table} has {column} {data_type}, which is too narrow for {count} of the records")
@@ -92,14 +90,18 @@ class Table:
     def check(self, types: Mapping[str, str]) -> None:
         """Raise :class:`UnfitTable` unless the table exists and has these columns and types, in any order.
 
-        A whole number may have another width; see :func:`check_fit`.
+        A number or a text may have another width; see :func:`check_fit`.
         """
         if not self.exists():
             raise UnfitTable(f"Table {self.name} does not exist")
-        found = _types_of(self.read())
-        if faults := [f"{name} {wanted}" for name, wanted in types.items() if not _takes(found.get(name), wanted)]:
+        found = self.types()
+        if faults := [f"{name} {kind}" for name, kind in types.items() if not casts.takes(found.get(name), kind)]:
             raise UnfitTable(f"Table {self.name} lacks {', '.join(faults)}")
 
+    def types(self) -> dict[str, str]:
+        """The declared type of every column, by its name in lower case."""
+        return casts.declared_types(self.read())
+
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column unless the table has it. The stored rows read as null there."""
         if name not in self.read().columns:
@@ -140,17 +142,16 @@ class Table:
         # A micro-batch comes with a session of its own, which may remember an earlier location.
         session = rows.sparkSession
         session.catalog.refreshTable(self.name)
-        given, stored = _types_of(rows), session.table(self.name).dtypes
-        return rows.select([self._as_stored(name, given.get(name.lower()), wanted) for name, wanted in stored])
+        given, stored = casts.value_types(rows), session.table(self.name)
+        wanted = zip(stored.columns, casts.declared_types(stored).values())
+        return rows.select([self._as_stored(name, given.get(name.lower()), kind).alias(name) for name, kind in wanted])
 
     def _as_stored(self, name: str, given: str | None, wanted: str) -> Column:
-        """Whatever the session's settings, a number that does not fit fails the write: none is wrapped or nulled."""
+        """A value that does not fit fails the write: none is wrapped, rounded, cut or nulled."""
         if given is None:
-            return F.lit(None).cast(wanted).alias(name)
-        if given == wanted or not _takes(wanted, given):
-            return F.col(name)
-        refused = F.raise_error(f"Table {self.name} has {name} {wanted}, which is too narrow for a record")
-        return F.when(_overflows(name, wanted), refused).otherwise(F.col(name).try_cast(wanted)).alias(name)
+            return F.lit(None).cast("string" if casts.takes(wanted, "string") else wanted)
+        refusal = f"Table {self.name} has {name} {wanted}, which is too narrow for a record"
+        return casts.as_stored(F.col(name), given, wanted, refusal)
 
 
 class SnapshotTable(Table):
@@ -338,33 +339,20 @@ class PartitionedTable(Table):
 
 
 def check_fit(rows: DataFrame, tables: Iterable[Table]) -> None:
-    """Raise :class:`UnfitRows` if a number is too large for its column. Unless one is narrower, no row is read."""
-    given = _types_of(rows)
-    narrower = [
-        (table.name, name, wanted)
+    """Raise :class:`UnfitRows` if a column would change a value. Unless one is narrower, no row is read."""
+    given = casts.value_types(rows)
+    narrower = {
+        (table.name, name, wanted): unfit
         for table in tables
-        for name, wanted in _types_of(table.read()).items()
-        if given.get(name) in _INTEGERS and wanted in _INTEGERS[: _INTEGERS.index(given[name])]
-    ]
+        for name, wanted in table.types().items()
+        if (unfit := casts.misfits(F.col(name), given.get(name), wanted)) is not None
+    }
     if narrower:
-        counts = rows.agg(*(F.count_if(_overflows(name, wanted)) for _, name, wanted in narrower)).first()
-        for column, count in zip(narrower, counts):
+        for column, count in zip(narrower, rows.agg(*map(F.count_if, narrower.values())).first()):
             if count:
                 raise UnfitRows(*column, count)
 
 
-def _types_of(rows: DataFrame) -> dict[str, str]:
-    return {name.lower(): data_type for name, data_type in rows.dtypes}
-
-
-def _takes(column_type: str | None, value_type: str) -> bool:
-    return column_type == value_type or (column_type in _INTEGERS and value_type in _INTEGERS)
-
-
-def _overflows(name: str, data_type: str) -> Column:
-    return F.isnotnull(name) & F.col(name).try_cast(data_type).isNull()
-
-
 def _folder_value(folder: str) -> str | None:
     value = unquote(folder.partition("=")[2])
     return None if value == _NULL_PARTITION else value
