@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.plans.analysis.report import analyse_files
-from recordlake.plans.audit import gate, mending
+from recordlake.plans.audit import gate, mending, scorecards
 from recordlake.plans.audit.report import audit_files, audit_table
 from recordlake.plans.catalog import all_queries
 from recordlake.plans.cdc import erasure, landing, mirror
@@ -48,6 +48,7 @@ _OPTIONS = {
     "metastore": {"action": "store_true", "help": "use the tables of the cluster's Hive metastore"},
     "parts": {"action": "store_true", "help": "take a folder of part-NNNNN files as one file of the folder's name"},
     "by-line": {"action": "store_true", "help": "take every line as a record, even one that leaves a quote open"},
+    "headers": {"action": "store_true", "help": "refuse the delivery if a header departs from the declared schema"},
     "verdicts": {"help": "new folder in which to save every record with its verdicts, as Parquet"},
     "current": {"metavar": "NAME=LOCATION", "help": "current Silver table to merge the load into as well"},
     "days": {"type": int, "default": retention.DAYS_KEPT, "help": "loads up to so many days old stay whole"},
@@ -132,11 +133,13 @@ def _feed(args: Arguments) -> Feed:
     return Feed(_input(args), args.checkpoint, args.files_per_batch, args.interval)
 
 
-@_command("load", "input", "parts", "bronze", "silver", "current", "date", "rerun", "existing", "by-line")
+@_command("load", "input", "parts", "bronze", "silver", "current", "date", "rerun", "existing", "by-line", "headers")
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load customer CSV files into Bronze and Silver."""
     if args.current and args.rerun:
         raise SystemExit("A current table would keep rows of the replaced load: roll that back instead of --rerun")
+    if args.headers:
+        headers.require_declared(spark, _input(args))
     place, (bronze, silver) = args.current and _located(spark, args.current), _layers(spark, args)
     load.load_files(spark, _input(args), bronze, silver, args.date, args.rerun, args.existing, args.by_line)
     if place:
@@ -242,6 +245,14 @@ def _audit_files(spark: SparkSession, args: Arguments) -> None:
     print(audit.text())
 
 
+@_command("scorecard", "input")
+def _scorecard(spark: SparkSession, args: Arguments) -> None:
+    """List the files with failing records, most first, from the verdicts that audit-files saved."""
+    failing = scorecards.by_file(spark.read.parquet(args.input)).where("failed_rows > 0")
+    for file in failing.orderBy(failing.failed_rows.desc(), "file_name").toLocalIterator():
+        print(f"{file.file_name}: {file.failed_rows} of {file.total_rows} fail; worst rule: {file.worst_rule}")
+
+
 @_command("audit-table", "table", "report", "date")
 def _audit_table(spark: SparkSession, args: Arguments) -> None:
     """Audit the quality of a Bronze or Silver table."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.text import names_where
 from recordlake.schema import PHONE, SOURCE_COLUMNS, SOURCE_PHONE
 from recordlake.sources.csv_headers import read_headers
+from recordlake.sources.deliveries import refuse
 
 
 def header_drift(spark: SparkSession, input_path: str) -> DataFrame:
@@ -32,3 +33,9 @@ def header_drift(spark: SparkSession, input_path: str) -> DataFrame:
         )
         .withColumn("safe_to_load", F.expr("missing_columns = '' AND moved_columns = ''"))
     )
+
+
+def require_declared(spark: SparkSession, input_path: str) -> None:
+    """Raise :class:`BrokenDelivery` unless every file is ``safe_to_load``. Call it before a load by position."""
+    unsafe = header_drift(spark, input_path).where("NOT safe_to_load").select("file_name")
+    refuse(sorted(row[0] for row in unsafe.collect()), "lack a declared column or have it elsewhere")

@@ -58,13 +58,14 @@ def _whole(lines: Delivery, read_anew: Callable[[], TextFiles], reduce: Reducer)
             yield delivery
             return
     source = read_anew()
-    _refuse(list(source.unclosed()), "end inside a quoted field")
-    _refuse(source.damaged(), "lose lines to a stray quote")
+    refuse(list(source.unclosed()), "end inside a quoted field")
+    refuse(source.damaged(), "lose lines to a stray quote")
     with _cached(source.typed(), reduce) as delivery:
         yield delivery
 
 
-def _refuse(broken: list[str], fault: str) -> None:
+def refuse(broken: list[str], fault: str) -> None:
+    """Raise :class:`BrokenDelivery` if any files have the fault, and name the first few."""
     if broken:
         raise BrokenDelivery(f"{len(broken)} of the files {fault}: {', '.join(broken[:_FILES_NAMED])}")
 

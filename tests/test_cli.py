@@ -1,12 +1,13 @@
 """The command line, run in the tests' session."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordlake.cli import main
 from recordlake.schema import KEY, PARTITION, RECORD
 from recordlake.sources.keyed import KeyedTable
 from recordlake.sources.tables import PartitionedTable
-from tests.builders import event, events, history, line, text_records, write_csv
+from tests.builders import HEADER, event, events, history, layer, line, text_records, write_csv
 from tests.compare import rows_of
 
 
@@ -182,3 +183,26 @@ def test_a_query_takes_the_given_date(spark, tmp_path, run):
     history(spark, {}).write.parquet(str(tmp_path / "update_history.parquet"))
     run("query customer_ages --input ./ --output ./ages --date 2000-05-17")
     assert rows_of(spark.read.parquet(str(tmp_path / "ages")), "completed_years") == [(20,)]
+
+
+def test_a_damaged_export_is_refused_scored_and_salvaged(workspace, tmp_path, run, capsys):
+    # Made-up damage: the two dates are swapped in the header, and the first name has a stray quote.
+    header = HEADER.replace("dt_nascimento_cliente,dt_atualizacao", "dt_atualizacao,dt_nascimento_cliente")
+    write_csv(tmp_path / "in" / "a.csv", line(nm_cliente='"Ana'), line(cod_cliente=2), header=header)
+    with pytest.raises(SystemExit, match="have it elsewhere: a.csv"):
+        run("load --input ./in --bronze @bronze --silver @silver --headers")
+    run("audit-files --input ./in --report ./quality.txt --verdicts ./verdicts --by-line")
+    run("scorecard --input ./verdicts")
+    run("load-salvaged --input ./in --bronze @bronze --silver @silver --quarantine @repairs")
+    assert "a.csv: 2 of 2 fail; worst rule: name\n1 mended, 1 recovered\n" in capsys.readouterr().out
+    assert rows_of(workspace.table("silver").read().selectExpr(KEY, "year(dt_atualizacao)")) == [(1, 1980), (2, 1980)]
+
+
+def test_a_narrow_table_names_its_misfits_and_is_widened(spark, workspace, tmp_path, run, capsys):
+    workspace.partitioned("bronze").append(layer(spark, {}).withColumn(KEY, F.col(KEY).cast("int")))
+    history(spark, {}, {KEY: 2**31}).write.parquet(str(tmp_path / "history"))
+    run("misfits --input ./history --bronze @bronze")
+    run("widen --table @bronze --target @wide")
+    run("misfits --input ./history --bronze @wide")
+    misfit = "20260712: cod_cliente int is too narrow for 1 of the records, first for 2"
+    assert capsys.readouterr().out == f"{misfit}\n1 partitions copied\n"
