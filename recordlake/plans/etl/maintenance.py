@@ -38,12 +38,13 @@ def compact(table: PartitionedTable, file_bytes: int = FILE_BYTES, keep_copies:
 
     A partition that needs neither is left alone, and none ends with more files than it had.
     With ``keep_copies`` no row is dropped, as befits Bronze, where a repeat is a record of its own.
+    Each new file is written by one task, straight from the files it merges. Rows are shuffled only to drop copies.
     """
-    rows = table.read()
-    stored = rows.select(table.column, "_metadata.file_path", "_metadata.file_size")
+    rows, partition = table.read(), F.col(table.column).cast("string").alias(table.column)
+    stored = rows.select(partition, "_metadata.file_path", "_metadata.file_size")
     sizes = stored.distinct().groupBy(table.column).agg(F.count("*").alias("files"), F.sum("file_size").alias("size"))
     # Comparing fingerprints keeps this shuffle narrow; a collision only causes a needless rewrite.
-    doubled = rows.groupBy(table.column, F.xxhash64(*rows.columns)).count().where("count > 1").select(table.column)
+    doubled = rows.groupBy(table.column, F.xxhash64(*rows.columns)).count().where("count > 1").select(partition)
     with_copies = () if keep_copies else {row[0] for row in doubled.distinct().collect()}
 
     wanted_files = {}
@@ -52,16 +53,10 @@ def compact(table: PartitionedTable, file_bytes: int = FILE_BYTES, keep_copies:
         if wanted < files or value in with_copies:
             wanted_files[value] = wanted
 
-    def layout(kept: DataFrame) -> DataFrame:
-        plan = small_frame(kept.sparkSession, wanted_files.items(), "_partition string, _files int")
-        file_number = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
-        return (
-            kept.join(F.broadcast(plan), F.col(table.column).eqNullSafe(F.col("_partition")), "left")
-            .repartition(max(1, sum(wanted_files.values())), table.column, file_number)
-            .drop(*plan.columns)
-        )
+    def kept(old: DataFrame) -> DataFrame:
+        return old if keep_copies else table.clustered(old.distinct())
 
-    table.rewrite_partitions(wanted_files, lambda old: old if keep_copies else old.distinct(), layout)
+    table.rewrite_partitions(wanted_files, kept, most_files=wanted_files)
     return list(wanted_files)
 
 

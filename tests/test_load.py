@@ -4,13 +4,16 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from recordlake.plans.analysis.report import analyse_files
 from recordlake.plans.etl import current, load, maintenance, rollback
 from recordlake.plans.etl.standardise import rename_phone
 from recordlake.schema import KEY, LAYER_COLUMNS, LAYER_SCHEMA, LAYER_TYPES, PARTITION, PHONE, RECORD, ddl
-from recordlake.sources import files
+from recordlake.settings import session_settings
+from recordlake.sources import files, tables
+from recordlake.sources.splits import SPLIT_BY_SPLIT
 from recordlake.sources.tables import UnfitTable
 from tests.builders import GOOD_PHONE, TODAY, data_files, history, layer, line, write_csv
 from tests.compare import rows_of
@@ -214,6 +217,42 @@ def test_compaction_drops_copies_and_never_adds_files(spark, layers):
     assert maintenance.compact(silver, file_bytes=1) == []
 
 
+def test_compaction_shares_a_large_partition_evenly_even_if_its_rows_are_equal(spark, layers):
+    bronze, _ = layers
+    bronze.append(spark.range(0, 1_200, 1, 12).select(F.lit(1).alias(KEY), F.lit("busy").alias(PARTITION)))
+    size = sum(map(len, data_files(bronze.location).values()))
+
+    # As if every file were large enough to be a split of its own.
+    with session_settings(spark, SPLIT_BY_SPLIT):
+        assert maintenance.compact(bronze, file_bytes=size // 4, keep_copies=True) == ["busy"]
+    assert rows_of(bronze.read().groupBy("_metadata.file_path").count(), "count") == [(300,)] * 4
+
+
+@pytest.mark.parametrize("keep_copies", [True, False])
+def test_compaction_merges_each_file_in_a_task_of_its_own_that_reads_no_shuffle(
+    spark, layers, monkeypatch, capsys, keep_copies
+):
+    bronze, _ = layers
+    partition = F.expr("get(array('a', 'b/ %'), int(id % 3))").alias(PARTITION)
+    bronze.append(spark.range(0, 60, 1, 4).select((F.col("id") % 30).alias(KEY), partition))
+    expected = rows_of(bronze.read() if keep_copies else bronze.read().distinct())
+    plans, tasks, write = [], [], DataFrameWriter.parquet
+
+    def watched_write(writer, *args):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        tasks.append(writer._df.rdd.getNumPartitions())
+        write(writer, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    monkeypatch.setattr(tables, "_MERGED_AT_ONCE", 2)
+    assert set(maintenance.compact(bronze, keep_copies=keep_copies)) == {"a", "b/ %", None}
+    assert rows_of(bronze.read()) == expected
+    assert len(data_files(bronze.location)) == 3
+    assert tasks[1:] == [2, 1]
+    assert ["Exchange" in plan for plan in plans] == [not keep_copies, False, False]
+
+
 def test_the_analysis_report(spark, tmp_path):
     born = ["2006-07-12", "1996-07-12", "2099-01-01", "never"]
     lines = [line(cod_cliente=key, dt_nascimento_cliente=day) for key, day in zip([7, "", 7, 9], born)]
