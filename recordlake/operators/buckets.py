@@ -5,6 +5,7 @@ Equal values are collapsed first. A crowded bucket is split by finer signatures
 helps, and what then remains is cut into tiles that different tasks compare.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -18,6 +19,8 @@ from recordlake.sources.scratch import materialize
 # A bucket is crowded once it holds more pairs than this.
 BUCKET_PAIRS = 4_096
 TILE_ROWS = 1_024
+# About so many entries go to a task that holds all of its own in memory.
+TASK_ENTRIES = 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -62,6 +65,22 @@ def bucket_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     return side(left, "a", "b").join(side(right, "b", "a"), ["bucket", "tile_a", "tile_b"])
 
 
+def gather_cells(entries: DataFrame) -> DataFrame:
+    """For pairing entries with each other: one shuffle, without a sort, that puts each ``cell`` in one partition.
+
+    A cell is a whole bucket, or two tiles of a crowded one. Any two entries of a bucket meet in exactly one cell with
+    a ``side`` that adds up to 0. The partitions grow in number with the entries, so that each fits in memory.
+    """
+    total = entries.agg(F.sum("tiles")).first()[0] or 0
+    own, other = F.expr("int(pmod(xxhash64(id), tiles))"), F.col("other_tile")
+    cells = entries.withColumn("other_tile", F.explode(F.expr("sequence(0, tiles - 1)"))).select(
+        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("cell"),
+        *(name for name in entries.columns if name not in ("bucket", "tiles")),
+        F.signum(own - other).cast("byte").alias("side"),
+    )
+    return cells.repartition(max(shuffle_partitions(entries), math.ceil(total / TASK_ENTRIES)), "cell")
+
+
 def with_copies(
     matches: DataFrame, rows: DataFrame, distinct: DataFrame, if_equal: Sequence[Column | str]
 ) -> DataFrame:

@@ -8,9 +8,14 @@ address, is split by its texts' rarest runs, of which two similar texts must sha
 Within a bucket, texts are first compared by 128 parity bits, which every run of a text flips one of.
 Two texts differ in at least as many runs as bits, so this rules out most pairs for next to nothing and
 never a similar one (Sandes et al., "Bitmap Filter", 2017).
+
+A text has an entry for every band, and these make up most of the data. So they are shuffled only once,
+and compared in the task that they arrive in.
 """
 
+import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +34,8 @@ BUCKET_ROWS = 512
 
 # The chance that one band holds a pair at the threshold; it sets the number of hashes in a band.
 _BAND_HIT_RATE = 0.25
+# How many of its texts are counted, on average, to size a bucket of BUCKET_ROWS.
+_COUNTED_ROWS = 32
 
 _ENTRY = ["id", "runs", "low_bits", "high_bits"]
 
@@ -43,16 +50,9 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     if not 0.5 <= threshold <= 0.95:
         raise ValueError("threshold must lie between 0.5 and 0.95")
     texts = buckets.distinct_values(rows, ["text"])
-    entries = _entries(texts, threshold)
-    # The similarity reaches the threshold only if at most this share of both texts' runs is not shared.
-    unshared = (1 - threshold) / (1 + threshold)
-    differing_bits = F.expr("bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     matches = (
-        buckets.bucket_pairs(entries, entries)
-        .where("id_a < id_b")
-        .where(differing_bits <= F.ceil(unshared * F.expr("runs_a + runs_b")))
-        .select("id_a", "id_b")
+        _candidates(_entries(texts, threshold), threshold)
         # A pair is small but costly to verify, so Spark must not merge these partitions.
         .repartition(shuffle_partitions(rows), "id_a", "id_b")
         .distinct()
@@ -65,6 +65,37 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     return buckets.with_copies(kept, rows, texts, [F.lit(1.0)])
 
 
+def _candidates(entries: DataFrame, threshold: float) -> DataFrame:
+    """``id_a`` below ``id_b``, once for every bucket that two texts share, unless their parity bits rule them out."""
+    # The similarity reaches the threshold only if at most this share of both texts' runs is not shared.
+    unshared = (1 - threshold) / (1 + threshold)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        held = pa.Table.from_batches(batches)
+        order = np.argsort(held["cell"].to_numpy())
+        cells, sides, runs = (held[name].to_numpy()[order] for name in ("cell", "side", "runs"))
+        halves = [held[name].to_numpy()[order].view(np.uint64) for name in ("low_bits", "high_bits")]
+        ids, left = held["id"].combine_chunks().take(order), np.arange(len(order))
+        # Every entry meets the next one of its cell, then the one after that, so no more pairs are held than entries.
+        for gap in itertools.count(1):
+            left = left[left + gap < len(cells)]
+            left = left[cells[left] == cells[left + gap]]
+            if not len(left):
+                return
+            right = left + gap
+            differing_bits = sum(np.bitwise_count(bits[left] ^ bits[right]) for bits in halves)
+            close = differing_bits <= np.ceil(unshared * (runs[left] + runs[right]))
+            kept = left[close & (sides[left] + sides[right] == 0)]
+            if len(kept):
+                yield pa.record_batch([ids.take(kept), ids.take(kept + gap)], ["one", "other"])
+
+    cells = buckets.gather_cells(entries)
+    pairs = cells.mapInArrow(compare, cells.selectExpr("id AS one", "id AS other").schema)
+    return pairs.where("one != other").selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b")
+
+
 def _entries(texts: DataFrame, threshold: float) -> DataFrame:
     """Every text in the buckets of its bands."""
     signature = _signature(F.col("text"), BANDS, int(math.log(_BAND_HIT_RATE) / math.log(threshold)))
@@ -72,7 +103,8 @@ def _entries(texts: DataFrame, threshold: float) -> DataFrame:
     entries = signed.select(F.explode("buckets").alias("bucket"), F.lit(True).alias("whole"), *_ENTRY)
 
     def split(crowded: DataFrame) -> DataFrame:
-        rarest = _rarest_runs(texts.join(crowded.select("id").distinct(), "id", "semi"), threshold)
+        crowded = materialize(crowded)
+        rarest = _rarest_runs(materialize(lookup(texts, crowded.select("id").distinct(), ["id"], "semi")), threshold)
         parts = crowded.join(rarest, "id").withColumn("run", F.explode("rarest"))
         return parts.select(F.xxhash64("bucket", "run").alias("bucket"), F.lit(False).alias("whole"), *_ENTRY)
 
@@ -80,7 +112,13 @@ def _entries(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _crowded(entries: DataFrame) -> DataFrame:
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_and("whole").alias("splittable"))
+    """Most buckets hold a single text, so an exact count would shuffle a row for nearly every entry.
+
+    The sizes are estimated instead. They only choose how a bucket is compared, and every way finds the same pairs.
+    """
+    one_in = max(1, BUCKET_ROWS // _COUNTED_ROWS)
+    counted = entries.where(F.pmod(F.xxhash64("id"), one_in) == 0).groupBy("bucket")
+    sizes = counted.agg((F.count("*") * one_in).alias("size"), F.bool_and("whole").alias("splittable"))
     return sizes.where(F.col("size") > BUCKET_ROWS)
 
 

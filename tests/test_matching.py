@@ -3,15 +3,17 @@
 import itertools
 import os
 import random
+import re
 from pathlib import Path
 
 import pytest
 
-from recordlake.operators import jaccard
+from recordlake.operators import buckets, jaccard
 from recordlake.plans.customers import current_rows
 from recordlake.plans.matching.pairs import similar_name_and_address
 from recordlake.schema import KEY
-from recordlake.sources.dataset import read_history
+from recordlake.settings import session_settings
+from recordlake.sources.dataset import read_history, small_frame
 from tests.builders import history
 from tests.compare import rows_of
 
@@ -62,3 +64,36 @@ def test_the_same_pairs_are_found_at_any_bucket_size(spark, monkeypatch):
     whole = rows_of(similar_name_and_address(updates))
     monkeypatch.setattr(jaccard, "BUCKET_ROWS", 2)
     assert rows_of(similar_name_and_address(updates)) == whole and len(whole) > 20
+
+
+def test_band_entries_are_shuffled_once_and_never_sorted(spark, capsys):
+    updates = history(spark, {KEY: 1}, {KEY: 2, "nm_cliente": "Rui Costa"})
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        similar_name_and_address(updates).explain("formatted")
+    assert re.findall(r"\) (\w*Exchange|Sort)\nInput .*low_bits", capsys.readouterr().out) == ["Exchange"]
+
+
+def test_two_entries_of_a_bucket_meet_once_and_more_entries_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TASK_ENTRIES", 10)
+    entries = [(number % 2, 5 if number % 2 else 1, number) for number in range(60)]
+    cells = buckets.gather_cells(small_frame(spark, entries, "bucket bigint, tiles int, id bigint"))
+    tasks = cells.rdd.glom().collect()
+    met = [
+        tuple(sorted((one.id, other.id)))
+        for task in tasks
+        for one, other in itertools.combinations(task, 2)
+        if one.cell == other.cell and one.side + other.side == 0
+    ]
+    assert sorted(met) == [(a, b) for a, b in itertools.combinations(range(60), 2) if a % 2 == b % 2]
+    assert len(tasks) == 18
+
+
+def test_estimated_bucket_sizes_change_no_pair(spark, monkeypatch):
+    chance, street = random.Random(4), " AVENIDA PRESIDENTE GETULIO VARGAS, CONDOMINIO SOL NATAL"
+    texts = [(f"key {number}", "".join(chance.choices("ABCDEFGH", k=9)) + street) for number in range(150)]
+    rows = small_frame(spark, texts, "id string, text string")
+    whole = rows_of(jaccard.similar_pairs(rows, 0.8))
+    monkeypatch.setattr(jaccard, "BUCKET_ROWS", 8)
+    monkeypatch.setattr(jaccard, "_COUNTED_ROWS", 2)
+    monkeypatch.setattr(buckets, "TILE_ROWS", 8)
+    assert rows_of(jaccard.similar_pairs(rows, 0.8)) == whole and len(whole) > 20
